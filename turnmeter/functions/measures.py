@@ -1,8 +1,5 @@
 """The figures that reports share, so that each means the same everywhere."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,30 +10,32 @@ from turnmeter.functions.ratios import rounded_usd
 PRICES = dict(zip(COUNTERS, ("usd_in", "usd_out", "usd_cache_read", "usd_cache_write")))
 TOKENS_PER_PRICE = 1_000_000
 
+# The event types that reports count, by the column that shows them.
+TYPE_COUNTS = {"messages": "message", "tool_uses": "tool_use", "errors": "error"}
+
 
 def is_event(*types: str) -> Column:
-    return F.col("event").isin(*types)
+    return F.expr(f"event in ({', '.join(map(repr, types))})")
 
 
 def is_activity() -> Column:
     """Events that happened at their time, which a day's productivity summary did not."""
-    return F.col("event") != "productivity"
+    return F.expr("event <> 'productivity'")
 
 
 def in_known_session() -> Column:
     """False for the stand-in session, whose events have nothing to do with each other."""
-    return F.col("session_id") != UNKNOWN_SESSION
+    return F.expr(f"session_id <> '{UNKNOWN_SESSION}'")
 
 
 def tokens() -> Column:
     """A row's four counters added up."""
-    return reduce(operator.add, map(F.col, COUNTERS))
+    return F.expr(" + ".join(COUNTERS))
 
 
 def list_cost() -> Column:
     """What a row's counters cost at the prices in the same row; null without prices."""
-    amounts = (F.col(counter) * F.col(price) for counter, price in PRICES.items())
-    return reduce(operator.add, amounts) / TOKENS_PER_PRICE
+    return F.expr(" + ".join(f"{counter} * {price}" for counter, price in PRICES.items())) / TOKENS_PER_PRICE
 
 
 def or_zero(value: Column | str) -> Column:
@@ -49,19 +48,15 @@ def sum_or_zero(value: Column | str) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) as {name}") for name in names]
 
 
 def type_counts() -> list[Column]:
-    return [
-        F.count_if(is_event("message")).alias("messages"),
-        F.count_if(is_event("tool_use")).alias("tool_uses"),
-        F.count_if(is_event("error")).alias("errors"),
-    ]
+    return [F.expr(f"count_if(event = '{event}') as {name}") for name, event in TYPE_COUNTS.items()]
 
 
 def time_span() -> list[Column]:
-    return [F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")]
+    return [F.expr("min(ts) as first_seen"), F.expr("max(ts) as last_seen")]
 
 
 def effort() -> list[Column]:
@@ -70,7 +65,7 @@ def effort() -> list[Column]:
 
 
 def session_count() -> Column:
-    return F.count_distinct("session_id").alias("sessions")
+    return F.expr("count(distinct session_id) as sessions")
 
 
 def token_totals() -> list[Column]:

@@ -17,6 +17,8 @@ def task_ids(text: Column, pattern: str = TASK_ID_PATTERN) -> Column:
 
     Raises ``ValueError`` unless ``pattern`` is a Java regular expression.
     """
+    if pattern == TASK_ID_PATTERN:
+        return F.array_distinct(F.regexp_extract_all(_if_hyphenated(text), F.lit(pattern), 0))
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
     if _group_count(pattern):
         groups = F.regexp_extract_all(text, F.lit(pattern), 1)
@@ -36,7 +38,7 @@ def sole_task_id(text: Column, pattern: str = TASK_ID_PATTERN) -> Column:
 
 def marked_task_id(text: Column) -> Column:
     """The upper-cased ID behind the text's first marker; else null."""
-    marked = F.regexp_extract_all(text, F.lit(MARKER_PATTERN.replace(r"\s", SPACE)), 1)
+    marked = F.regexp_extract_all(_if_hyphenated(text), F.lit(MARKER_PATTERN.replace(r"\s", SPACE)), 1)
     return F.upper(F.get(marked, 0))
 
 
@@ -45,6 +47,11 @@ def file_task_id(text: Column, pattern: str = TASK_ID_PATTERN) -> Column:
     return F.coalesce(sole_task_id(text, pattern), first_word(text))
 
 
+def _if_hyphenated(text: Column) -> Column:
+    """Empties text without a hyphen, which holds no key. That test is far cheaper than the search."""
+    return F.when(~text.contains("-"), "").otherwise(text)
+
+
 def _group_count(pattern: str) -> int:
     """Compiles the pattern with the engine that will run it, since Python's dialect differs."""
     try:

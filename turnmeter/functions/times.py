@@ -4,7 +4,7 @@ Spark's ``timestampdiff``, ``date_trunc`` and ``unix_millis`` pass through the s
 and shift around daylight-saving changes, so these helpers work with intervals instead.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,12 +27,20 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def time_literal(moment: datetime) -> Column:
-    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz'{as_utc(moment).isoformat()}'")
+
+
+def day_literal(day: date) -> Column:
+    return F.expr(f"date'{day.isoformat()}'")
+
+
+def interval(length: timedelta) -> Column:
+    return F.expr(f"interval {length // MICROSECOND} microseconds")
 
 
 def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     """The number of whole units from ``start`` to ``end``."""
-    return F.call_function("div", end - start, F.lit(unit))
+    return F.call_function("div", end - start, interval(unit))
 
 
 def since_epoch(time: Column, unit: timedelta) -> Column:
@@ -40,7 +48,7 @@ def since_epoch(time: Column, unit: timedelta) -> Column:
 
 
 def from_epoch(count: Column, unit: timedelta) -> Column:
-    return time_literal(_EPOCH) + F.lit(unit) * count
+    return time_literal(_EPOCH) + interval(unit) * count
 
 
 def time_slot(time: Column, width: timedelta) -> Column:
@@ -49,7 +57,7 @@ def time_slot(time: Column, width: timedelta) -> Column:
 
 
 def slot_start(time: Column, width: timedelta) -> Column:
-    return time_literal(datetime.min) + F.lit(width) * time_slot(time, width)
+    return time_literal(datetime.min) + interval(width) * time_slot(time, width)
 
 
 def day_of(time: Column | str = "ts") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import in_known_session, is_activity, is_event, or_zero, session_count, sum_or_zero, tokens
-from turnmeter.functions.times import MILLISECOND, MINUTE, day_of, elapsed, time_slot, week_of
+from turnmeter.functions.times import MILLISECOND, MINUTE, day_of, elapsed, interval, time_slot, week_of
 from turnmeter.operators.json_objects import with_meta
 from turnmeter.operators.ordered import previous, running, sum_before, time_chunk
 from turnmeter.operators.percentiles import percentile_position
@@ -32,7 +32,7 @@ def task_active_time(events: DataFrame, idle_gap: timedelta = IDLE_GAP) -> DataF
         previous_ts=previous(F.col("ts")),
     )
     start, end = F.col("previous_ts"), F.col("ts")
-    earned = F.when(end - start <= F.lit(idle_gap), elapsed(start, end, MILLISECOND))
+    earned = F.when(end - start <= interval(idle_gap), elapsed(start, end, MILLISECOND))
     return timed.groupBy("user_name", "task_id").agg(
         F.count("*").alias("events"), session_count(), sum_or_zero(earned).alias("active_ms")
     )
@@ -46,12 +46,12 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     spans = (
         events.filter(is_activity() & in_known_session())
         .groupBy(day_of().alias("event_day"), "session_id")
-        .agg(F.min("ts").alias("opens"), F.max("ts").alias("closes"))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     )
     instants = (
-        spans.unpivot("event_day", ["opens", "closes"], "change", "ts")
+        spans.select("event_day", F.posexplode(F.array("first", "last")).alias("is_last", "ts"))
         .groupBy("event_day", "ts")
-        .agg(*(F.count_if(F.col("change") == change).alias(change) for change in ("opens", "closes")))
+        .agg(F.sum(1 - F.col("is_last")).alias("opens"), F.sum("is_last").alias("closes"))
     )
     still_open = sum_before(F.col("opens") - F.col("closes"))
     swept = running(instants, ["event_day"], time_slot(F.col("ts"), MINUTE), ["ts"], still_open=still_open)

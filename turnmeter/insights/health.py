@@ -13,15 +13,18 @@ _JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[":
 
 
 def key_conflicts(events: DataFrame, inbox: DataFrame) -> DataFrame:
-    """The keys that were sent with different contents, of which the store keeps only the first."""
+    """The keys that were sent with different contents, of which the store keeps only the first.
+
+    The store holds a key once, so only keys that were also handed in can be in conflict.
+    """
     version = ("session_id", "event", "task_id", "model", *COUNTERS, "cost_usd")
     stored, handed_in = (
-        rows.select(*EVENT_KEY, *version, F.lit(is_stored).alias("in_store"))
+        rows.dropna(subset=list(EVENT_KEY)).select(*EVENT_KEY, *version, F.lit(is_stored).alias("in_store"))
         for rows, is_stored in ((events, True), (inbox, False))
     )
     return (
-        stored.unionByName(handed_in)
-        .filter(F.col("source").isNotNull() & F.col("ext_id").isNotNull())
+        stored.join(handed_in.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
+        .unionByName(handed_in)
         .withColumns({counter: or_zero(counter) for counter in COUNTERS})
         .groupBy(*EVENT_KEY, *version)
         .agg(F.count("*").alias("copies"), F.bool_or("in_store").alias("in_store"))

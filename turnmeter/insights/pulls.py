@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.functions.times import time_slot
+from turnmeter.functions.times import interval, time_slot
 from turnmeter.operators.ordered import following, max_before, running, time_chunk
 from turnmeter.operators.throttle import throttle
 from turnmeter.sources.editor import answered_pages
@@ -27,13 +27,13 @@ def pull_schedule(turn_ends: DataFrame, pause: timedelta = PULL_PAUSE, lookback:
         turns.distinct()
         .withColumn("slot", time_slot(fired, pause))
         .join(pauses, ["user_name", "slot"])
-        .filter((fired >= pulled) & (fired < pulled + F.lit(pause)))
+        .filter((fired >= pulled) & (fired < pulled + interval(pause)))
         .groupBy("user_name", pulled)
         .agg(
             F.min(F.when(fired == pulled, F.col("turn_end_id"))).alias("turn_end_id"),
             (F.count("*") - 1).alias("throttled"),
         )
-        .select("turn_end_id", "user_name", (pulled - F.lit(lookback)).alias("window_start"), pulled, "throttled")
+        .select("turn_end_id", "user_name", (pulled - interval(lookback)).alias("window_start"), pulled, "throttled")
     )
 
 

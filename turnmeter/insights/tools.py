@@ -1,8 +1,6 @@
 """How tools behave: their own error rates and durations, streaks of failures, and their order."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import in_known_session, is_event, session_count, sums
@@ -12,7 +10,7 @@ from turnmeter.operators.ordered import following, previous, running, time_chunk
 from turnmeter.operators.percentiles import exact_percentiles
 from turnmeter.operators.reuse import computed_once, materialized
 from turnmeter.plans.latency import LATENCY_PERCENTS
-from turnmeter.sources.transcripts import is_tool_call, is_tool_result, line_chunk, parse_lines
+from turnmeter.sources.transcripts import IS_TOOL_CALL, IS_TOOL_RESULT, blocks_where, line_chunk, parse_lines
 
 _PLACE = ("line_no", "index")
 
@@ -24,7 +22,7 @@ def call_outcomes(lines: DataFrame) -> DataFrame:
     the same file.
     """
     blocks = (
-        _lines_with(lines, lambda block: is_tool_call(block) | is_tool_result(block))
+        _lines_with(lines, f"{IS_TOOL_CALL} or {IS_TOOL_RESULT}")
         .select("transcript_path", "line_no", "ts", F.inline("blocks"))
         .withColumn("is_call", F.col("type") == "tool_use")
         .drop("type")
@@ -52,7 +50,7 @@ def failure_streaks(lines: DataFrame, min_failures: int = 2) -> DataFrame:
     A line that a file holds twice counts once. Failures are in one run when the same success is the
     next to follow them.
     """
-    replies = _lines_with(lines, is_tool_result).select(
+    replies = _lines_with(lines, IS_TOOL_RESULT).select(
         "transcript_path", "line_no", "uuid", F.when(F.col("uuid").isNull(), F.col("line_no")).alias("unkeyed"), "blocks"
     )
     results = (
@@ -78,9 +76,9 @@ def failure_streaks(lines: DataFrame, min_failures: int = 2) -> DataFrame:
     )
 
 
-def _lines_with(lines: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
+def _lines_with(lines: DataFrame, wanted: str) -> DataFrame:
     """The parsed lines that have a wanted block, with only those as their ``blocks``."""
-    return computed_once(parse_lines(lines), "blocks", F.filter("blocks", wanted)).filter(F.size("blocks") > 0)
+    return computed_once(parse_lines(lines), "blocks", blocks_where(wanted)).filter(F.size("blocks") > 0)
 
 
 def transitions(events: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from turnmeter.sources.transcripts import transcript_records
 from turnmeter.storage.event_store import EventStore, Load
 from turnmeter.storage.table import Table
 
+# The tables that ``rebuild_store`` takes, in order.
+RAW_FEEDS = ("transcript_lines", "usage_pages", "daily_pages", "turn_ends")
+
 
 def backfill_transcripts(
     spark: SparkSession,

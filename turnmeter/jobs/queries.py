@@ -33,7 +33,7 @@ def transcript_backfill(spark: SparkSession, data_dir: str, run_time: datetime =
     """Import all transcripts into the store, and return the events that it did not hold yet."""
     lines = read_table(spark, data_dir, "transcript_lines")
     load = ingest.backfill_transcripts(spark, lines, copy_of_store(spark, data_dir).path, run_time)
-    return receipts.transcript_events(load.written())
+    return receipts.transcript_events(load.written)
 
 
 def usage_api_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def usage_api_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid handed-in events to the store, and return those that were new."""
     load = ingest.append_inbox(read_table(spark, data_dir, "event_inbox"), copy_of_store(spark, data_dir).path)
-    return load.written().select(F.col("origin_no").alias("inbox_id"), *EVENT_SCHEMA)
+    return load.written.select(F.col("origin_no").alias("inbox_id"), *EVENT_SCHEMA)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_store_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from all raw feeds, and return its daily tokens and cost per source."""
-    feeds = (read_table(spark, data_dir, table) for table in ("transcript_lines", "usage_pages", "daily_pages", "turn_ends"))
+    feeds = (read_table(spark, data_dir, table) for table in ingest.RAW_FEEDS)
     load = ingest.rebuild_store(*feeds, scratch_folder(spark, "store"))
     return receipts.daily_totals(load.snapshot.read())
 

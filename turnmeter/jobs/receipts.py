@@ -28,7 +28,7 @@ def transcript_events(stored: DataFrame) -> DataFrame:
 def sent_and_written(load: Load) -> DataFrame:
     """Per event type and day: the rows a load was sent, those it wrote, and what these add up to."""
     written = (
-        with_meta(load.written(), {"linesAdded": "bigint"}, only=is_event("productivity"))
+        with_meta(load.written, {"linesAdded": "bigint"}, only=is_event("productivity"))
         .groupBy("event", "event_day")
         .agg(F.count("*").alias("written"), *spend(), sum_or_zero("linesAdded").alias("lines_added"))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import is_event, sum_or_zero, sums, tokens, type_counts
 from turnmeter.functions.times import day_of
+from turnmeter.operators.partitioning import spread_by_day
 from turnmeter.operators.reuse import cached
-from turnmeter.storage.table import Table, spread_by_day
+from turnmeter.storage.table import Table
 
 _KEYS = {"event_day": "date", "source": "string", "project": "string", "model": "string"}
 _FIGURES = {**dict.fromkeys(("events", "messages", "tool_uses", "errors", "tokens"), "bigint"), "cost_usd": "double"}

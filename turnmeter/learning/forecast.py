@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import is_event, sum_or_zero, tokens
-from turnmeter.functions.times import day_of
+from turnmeter.functions.times import day_literal, day_of
 
 # A forecast below this is reported as no tokens at all.
 NEGLIGIBLE_TOKENS = 0.001
@@ -21,7 +21,7 @@ def forecast_tokens(events: DataFrame, first_day: date, weeks: int = 8) -> DataF
     """
     if weeks < 2:
         raise ValueError(f"a trend needs at least 2 weeks, not {weeks}")
-    start = F.lit(first_day.isoformat()).cast("date")
+    start = day_literal(first_day)
     day = F.datediff(day_of(), start) + 7 * weeks
     middle = (weeks - 1) / 2
     spread = 7 * sum((week - middle) ** 2 for week in range(weeks))

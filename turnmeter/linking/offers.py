@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmeter.functions.task_ids import TASK_ID_PATTERN, file_task_id, marked_task_id, only_one, sole_task_id, task_ids
 from turnmeter.operators.reuse import computed_once
 from turnmeter.sources.records import or_default
+from turnmeter.sources.tables import read_table
 
 # Offers apply by time, starts before prompts, then by their id.
 OFFER_ORDER = ("set_at", "from_prompt", "offer_id")
@@ -34,6 +35,12 @@ def all_offers(starts: DataFrame, prompts: DataFrame, pattern: str = TASK_ID_PAT
     return start_offers(starts, pattern).unionByName(prompt_offers(prompts, pattern))
 
 
+def read_offers(spark: SparkSession, data_dir: str, pattern: str = TASK_ID_PATTERN) -> DataFrame:
+    """The offers of the starts and prompts in a folder of input tables."""
+    starts, prompts = (read_table(spark, data_dir, table) for table in ("session_starts", "user_prompts"))
+    return all_offers(starts, prompts, pattern)
+
+
 def _offers(rows: DataFrame, id_column: str, from_prompt: bool, found: Mapping[str, Column]) -> DataFrame:
     """``found`` maps each way of finding a task, best first, to the task that it finds."""
     tasks = {how: F.col("_found")[how] for how in found}

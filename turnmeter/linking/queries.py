@@ -12,10 +12,6 @@ from turnmeter.storage.scratch import scratch_folder
 ISSUE_PATTERNS = {"issue_number": "#([0-9]+)", "gh_key": "gh-[0-9]+"}
 
 
-def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offers.all_offers(read_table(spark, data_dir, "session_starts"), read_table(spark, data_dir, "user_prompts"))
-
-
 def prompt_task_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task that each prompt mentions, and the one that it marks."""
     return offers.tasks_in_prompts(read_table(spark, data_dir, "user_prompts"))
@@ -40,18 +36,18 @@ def prompt_task_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of which task each session was linked to, from when, and how."""
-    return timeline.write_timeline(read_offers(spark, data_dir), scratch_folder(spark, "task_timeline"))
+    return timeline.write_timeline(offers.read_offers(spark, data_dir), scratch_folder(spark, "task_timeline"))
 
 
 def stamp_line_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcript line with the task that its session had then, or else that of its branch."""
-    settings = timeline.accepted_offers(read_offers(spark, data_dir))
+    settings = timeline.accepted_offers(offers.read_offers(spark, data_dir))
     return transcripts.line_tasks(read_table(spark, data_dir, "transcript_lines"), settings)
 
 
 def task_effort_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assistant effort per task, straight from transcripts, session starts and prompts."""
-    settings = timeline.accepted_offers(read_offers(spark, data_dir))
+    settings = timeline.accepted_offers(offers.read_offers(spark, data_dir))
     return transcripts.task_effort(read_table(spark, data_dir, "transcript_lines"), settings)
 
 

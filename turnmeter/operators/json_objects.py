@@ -21,12 +21,15 @@ def with_object(rows: DataFrame, name: str, text: Column, members: Schema | None
     envelope_type = struct_type({"values": f"array<{object_type}>", "closed": "boolean"})
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = computed_once(rows, name, F.from_json(wrapped, envelope_type, _STRICT))
-    envelope = F.col(name)
-    is_one_value = envelope["closed"] & (F.size(envelope["values"]) == 1)
-    return parsed.withColumn(name, F.when(is_one_value, F.get(envelope["values"], 0)))
+    only_value = f"case when {name}.closed and size({name}.values) = 1 then {name}.values[0] end"
+    return parsed.withColumn(name, F.expr(only_value))
 
 
 def with_meta(events: DataFrame, members: Schema, only: Column | None = None) -> DataFrame:
-    """Add top-level members of the events' ``meta`` as columns; ``only`` limits which are parsed."""
-    text = F.col("meta") if only is None else F.when(only, F.col("meta"))
-    return with_object(events, "_meta", text, members).select(*events.columns, "_meta.*")
+    """Add top-level members of the events' ``meta`` as columns; ``only`` limits which are parsed.
+
+    Text that names none of the members, not even through an escape, is not parsed at all.
+    """
+    could_have = F.expr(" or ".join(f"contains(meta, r'{part}')" for part in (*members, r"\u")))
+    text = F.when(could_have if only is None else only & could_have, F.col("meta"))
+    return with_object(events, "_meta", text, members).select("*", "_meta.*").drop("_meta")

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnmeter.functions.measures import or_zero
+
 _BAND_BITS = 16
 
 
@@ -30,8 +32,9 @@ def exact_percentiles(
         .groupBy(*keys, value)
         .agg(F.sum(times).alias("_times"))
         .select(
+            # Join keys that cannot be null get no filter, so both uses of the counts share one scan.
             F.struct(*keys).alias("_group"),
-            F.shiftright(value, _BAND_BITS).alias("_band"),
+            or_zero(F.shiftright(value, _BAND_BITS)).alias("_band"),
             F.col(value).alias("_value"),
             "_times",
         )

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.storage.scratch import scratch_folder
+from turnmeter.storage.scratch import scratch_folder, temporary_folder
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -26,10 +26,10 @@ def shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     differ. Packing the other columns prevents that, so select the needed ones beforehand.
     """
     others = [name for name in rows.columns if name not in keys]
-    for key in keys:
-        rows = rows.filter(F.col(key).isNotNull())
-    packed = rows.select(*keys, F.array(F.struct(*others)).alias("_row"))
-    return packed.repartition(*keys).select(*keys, F.inline("_row"))
+    keyed = rows.filter(" and ".join(f"`{key}` is not null" for key in keys))
+    packed = keyed.select(*keys, F.array(F.struct(*others)).alias("_row"))
+    # For a plain inline, Spark would add a filter that builds every packed row a second time.
+    return packed.repartition(*keys).select(*keys, F.inline_outer("_row"))
 
 
 @contextmanager
@@ -49,6 +49,16 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives the optimizer their true size in place of an estimate.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, for the length of the block, so that a stream leaves nothing behind."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.functions.times import as_utc, time_literal
+from turnmeter.functions.times import as_utc, day_literal, time_literal
 
 # How many days each period reaches back.
 PERIOD_DAYS = {"24h": 1, "7d": 7, "30d": 30, "all": None}
@@ -77,7 +77,7 @@ def bucketed(rows: DataFrame, group_by: Names, groupings: Mapping[str, str]) ->
 def _since(rows: DataFrame, start: datetime | None) -> Column:
     condition = F.lit(True)
     if start and "event_day" in rows.columns:
-        condition &= F.col("event_day") >= F.lit(start.date().isoformat()).cast("date")
+        condition &= F.col("event_day") >= day_literal(start.date())
     if start and "ts" in rows.columns:
         condition &= F.col("ts") >= time_literal(start)
     return condition

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnmeter.events import COUNTERS
-from turnmeter.functions.measures import effort, is_event, or_zero, session_count, sums, tokens
+from turnmeter.functions.measures import TYPE_COUNTS, effort, is_event, or_zero, session_count, sums, tokens
 from turnmeter.functions.ratios import rounded_ratio
 from turnmeter.functions.times import day_of
 from turnmeter.linking.state import active_links, active_task, task_state_table
@@ -17,8 +17,6 @@ from turnmeter.storage.event_store import EventStore
 
 TOOLS_PER_TASK = 8
 
-_TYPE_COUNTS = ("messages", "tool_uses", "errors")
-
 
 def task_summaries(events: DataFrame) -> DataFrame:
     """Totals, error rate and latency of every task that has a message."""
@@ -27,7 +25,7 @@ def task_summaries(events: DataFrame) -> DataFrame:
     session_days = linked.groupBy("task_id", "session_id", day_of().alias("day")).agg(*effort(), *sums(*COUNTERS))
     totals = session_days.groupBy("task_id").agg(
         session_count(),
-        *sums(*_TYPE_COUNTS, *COUNTERS, "tokens"),
+        *sums(*TYPE_COUNTS, *COUNTERS, "tokens"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.count_distinct("day").alias("days_active"),
@@ -82,7 +80,7 @@ def task_report(events: DataFrame, task_id: str) -> DataFrame:
 
 def active_task_totals(task_states: DataFrame, events: DataFrame) -> DataFrame:
     """Each person's active task, with the totals of everyone's work on it."""
-    figures = [or_zero(name).alias(name) for name in ("sessions", *_TYPE_COUNTS, "tokens")]
+    figures = [or_zero(name).alias(name) for name in ("sessions", *TYPE_COUNTS, "tokens")]
     has_data = (or_zero("messages") > 0).alias("has_data")
     return (
         active_links(task_states)

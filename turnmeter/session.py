@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A month or two of day folders is listed sooner directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A stream's batches run the same plans, whose generated classes outnumber the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -4,11 +4,10 @@ Pulls of the two APIs overlap, so most rows land many times. Each row therefore
 made from its content, and of the rows with one key the first to have landed counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.events import EDITOR_SOURCE, Schema, struct_type
-from turnmeter.functions.measures import or_zero
 from turnmeter.functions.task_ids import TASK_ID_PATTERN, sole_task_id
 from turnmeter.functions.text import after_last_slash
 from turnmeter.functions.times import MILLISECOND, parse_any_time, parse_epoch_millis, since_epoch
@@ -75,75 +74,75 @@ def billing_rows(usage_pages: DataFrame, *, own_rows_only: bool = False) -> Data
     A page lists the whole team. ``own_rows_only`` leaves out rows that are known to belong to
     someone other than the page's owner.
     """
-    row = F.col("_row")
-    ts = parse_epoch_millis(row["timestamp"])
-    rows = _page_rows(usage_pages, "usageEvents", _BILLING_LAYOUT, F.when(ts.isNull(), "unreadable timestamp"))
+    rows = _page_rows(usage_pages, "usageEvents", _BILLING_LAYOUT)
     if own_rows_only:
-        email, owner = row["userEmail"], F.col("owner_email")
-        rows = rows.filter(~F.coalesce((email != "") & (owner != "") & (email != owner), F.lit(False)))
-
-    cents = row["chargedCents"].cast("string")
-    identity = [row["timestamp"], row["conversationId"], row["model"], row["userEmail"], cents]
-    digest = F.sha1(F.array_join(F.array(*identity), "|", null_replacement=""))
-    return rows.select(
+        rows = rows.filter("(nullif(entry.userEmail, '') = nullif(owner_email, '')) is not false")
+    cents = "cast(entry.chargedCents as string)"
+    identity = f"array(entry.timestamp, entry.conversationId, entry.model, entry.userEmail, {cents})"
+    derived = {
+        "ts": parse_epoch_millis(F.col("entry.timestamp")),
+        "session_id": or_default("session_id", "entry.conversationId"),
+    }
+    return rows.withColumns(derived).selectExpr(
         *LANDING_ORDER,
-        F.concat(F.lit(BILLING_KEY_PREFIX), F.substring(digest, 1, BILLING_KEY_DIGITS)).alias("ext_id"),
-        ts.alias("ts"),
-        row["conversationId"].alias("conversation_id"),
-        or_default("session_id", row["conversationId"]),
+        f"'{BILLING_KEY_PREFIX}' || left(sha1(array_join({identity}, '|', '')), {BILLING_KEY_DIGITS}) as ext_id",
+        "ts",
+        "entry.conversationId as conversation_id",
+        "session_id",
         "user_name",
-        row["model"].alias("model"),
-        *(or_zero(row["tokenUsage"][member]).alias(counter) for counter, member in TOKEN_MEMBERS.items()),
-        (cents.try_cast("double") / 100).alias("cost_usd"),
-        row["userEmail"].alias("email"),
-        row["kind"].alias("kind"),
-        row["isHeadless"].alias("is_headless"),
-        "reason",
-        "payload",
+        "entry.model",
+        *(f"coalesce(entry.tokenUsage.{member}, 0) as {counter}" for counter, member in TOKEN_MEMBERS.items()),
+        f"try_cast({cents} as double) / 100 as cost_usd",
+        "entry.userEmail as email",
+        "entry.kind",
+        "entry.isHeadless as is_headless",
+        *_rejection("ts is null", "unreadable timestamp"),
     )
 
 
 def productivity_rows(daily_pages: DataFrame) -> DataFrame:
     """One row per person, day and landing; broken pages and unusable rows have a ``reason``."""
-    row = F.col("_row")
-    person, day = row["userId"], row["day"]
-    rows = _page_rows(daily_pages, "data", _DAILY_LAYOUT, F.when(person.isNull() | day.isNull(), "no userId or day"))
-    return rows.select(
-        *LANDING_ORDER,
-        F.concat(F.lit(DAILY_KEY_PREFIX), person, F.lit(":"), day).alias("ext_id"),
-        person.alias("api_user_id"),
-        day.alias("day_text"),
-        F.concat(F.lit(DAILY_SESSION_PREFIX), day).alias("session_id"),
-        F.coalesce(parse_any_time(row["date"]), parse_any_time(day), "pulled_at").alias("ts"),
-        "pulled_at",
-        "user_name",
-        row["mostUsedModel"].alias("model"),
-        row["email"].alias("email"),
-        *(or_zero(row[member]).alias(column) for column, (member, _) in PRODUCTIVITY_MEMBERS.items()),
-        "reason",
-        "payload",
+    ts = F.coalesce(parse_any_time(F.coalesce("entry.date", "entry.day")), "pulled_at")
+    return (
+        _page_rows(daily_pages, "data", _DAILY_LAYOUT)
+        .withColumn("ts", ts)
+        .selectExpr(
+            *LANDING_ORDER,
+            f"'{DAILY_KEY_PREFIX}' || entry.userId || ':' || entry.day as ext_id",
+            "entry.userId as api_user_id",
+            "entry.day as day_text",
+            f"'{DAILY_SESSION_PREFIX}' || entry.day as session_id",
+            "ts",
+            "pulled_at",
+            "user_name",
+            "entry.mostUsedModel as model",
+            "entry.email",
+            *(f"coalesce(entry.{member}, 0) as {column}" for column, (member, _) in PRODUCTIVITY_MEMBERS.items()),
+            *_rejection("entry.userId is null or entry.day is null", "no userId or day"),
+        )
     )
 
 
-def _page_rows(pages: DataFrame, member: str, layout: Schema, row_fault: Column) -> DataFrame:
-    """Each entry of the pages' list as ``_row`` at ``position``, and one row for a broken page."""
-    parsed = with_object(pages, "_page", F.col("body"), {member: f"array<{struct_type(layout)}>"})
-    entries = F.col("_page")[member]
+def _page_rows(pages: DataFrame, member: str, layout: Schema) -> DataFrame:
+    """Each ``entry`` of the pages' list at its ``position``; a broken page is one row without either."""
+    entries = f"_page.{member}"
     # Only a broken page keeps its text, or the text would be copied to every one of its rows.
-    rows = (
-        parsed.filter(entries.isNull() | (F.size(entries) > 0))
-        .withColumn("body", F.when(entries.isNull(), F.col("body")))
-        .select(*pages.columns, F.posexplode_outer(entries).alias("position", "_row"))
-    )
-    is_broken = F.col("position").isNull()
-    return rows.withColumns(
-        {
-            "reason": F.when(is_broken, "broken page").otherwise(row_fault),
-            "payload": F.when(is_broken, F.col("body")).when(row_fault.isNotNull(), F.to_json("_row")),
-        }
+    return (
+        with_object(pages, "_page", F.col("body"), {member: f"array<{struct_type(layout)}>"})
+        .filter(f"{entries} is null or size({entries}) > 0")
+        .withColumn("body", F.expr(f"if({entries} is null, body, null)"))
+        .selectExpr(*pages.columns, f"posexplode_outer({entries}) as (position, entry)")
     )
 
 
+def _rejection(is_unusable: str, reason: str) -> list[str]:
+    """The ``reason`` and ``payload`` columns of ``_page_rows``."""
+    return [
+        f"case when position is null then 'broken page' when {is_unusable} then '{reason}' end as reason",
+        f"case when position is null then body when {is_unusable} then to_json(entry) end as payload",
+    ]
+
+
 def usable(rows: DataFrame) -> DataFrame:
     """The billing or productivity rows without a fault."""
     return rows.filter(F.col("reason").isNull()).drop("reason", "payload")
@@ -175,36 +174,38 @@ def turn_end_rows(turn_ends: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataF
 
 def billing_records(usage_pages: DataFrame, *, own_rows_only: bool = False) -> DataFrame:
     """Billing pages as message records. They name neither task nor project."""
-    meta = meta_json(cursorEmail=F.col("email"), kind=F.col("kind"), isHeadless=F.col("is_headless"))
-    return _page_records(billing_rows(usage_pages, own_rows_only=own_rows_only), "usage_pages", "message", meta)
+    return as_records(
+        billing_rows(usage_pages, own_rows_only=own_rows_only),
+        source=f"'{EDITOR_SOURCE}'",
+        event="'message'",
+        meta=meta_json(cursorEmail="email", kind="kind", isHeadless="is_headless"),
+        origin="'usage_pages'",
+        origin_no="page_id",
+        origin_part="position",
+    )
 
 
 def productivity_records(daily_pages: DataFrame) -> DataFrame:
     """Productivity pages as productivity records, whose counters go into ``meta``."""
-    counters = {member: F.col(column) for column, (_, member) in PRODUCTIVITY_MEMBERS.items()}
-    meta = meta_json(email=F.col("email"), day=F.col("day_text"), **counters)
-    return _page_records(productivity_rows(daily_pages), "daily_pages", "productivity", meta)
+    counters = {member: column for column, (_, member) in PRODUCTIVITY_MEMBERS.items()}
+    return as_records(
+        productivity_rows(daily_pages),
+        source=f"'{EDITOR_SOURCE}'",
+        event="'productivity'",
+        meta=meta_json(email="email", day="day_text", **counters),
+        origin="'daily_pages'",
+        origin_no="page_id",
+        origin_part="position",
+    )
 
 
 def turn_end_records(turn_ends: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:
     """Turn-end notices as stop records."""
     return as_records(
         turn_end_rows(turn_ends, pattern),
-        source=F.lit(EDITOR_SOURCE),
-        event=F.lit("stop"),
-        meta=meta_json(status=F.col("status"), generationId=F.col("generation_id")),
-        origin=F.lit("turn_ends"),
-        origin_no=F.col("turn_end_id"),
-    )
-
-
-def _page_records(rows: DataFrame, feed: str, event: str, meta: Column) -> DataFrame:
-    return as_records(
-        rows,
-        source=F.lit(EDITOR_SOURCE),
-        event=F.lit(event),
-        meta=meta,
-        origin=F.lit(feed),
-        origin_no=F.col("page_id"),
-        origin_part=F.col("position"),
+        source=f"'{EDITOR_SOURCE}'",
+        event="'stop'",
+        meta=meta_json(status="status", generationId="generation_id"),
+        origin="'turn_ends'",
+        origin_no="turn_end_id",
     )

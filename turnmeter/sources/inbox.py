@@ -1,6 +1,6 @@
 """Events that other programs hand in: the rules they must meet, and their defaults."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.events import COUNTERS, EVENT_TYPES, SOURCES
@@ -16,35 +16,33 @@ def with_faults(inbox: DataFrame) -> DataFrame:
 
     Nothing is trimmed and case matters. Time, counters, cost and meta may be left out.
     """
-    cost = F.col("cost_usd")
-    passes = {
-        "ts": _left_out_or("ts", parse_utc_time(F.col("ts")).isNotNull()),
-        "source": F.col("source").isin(*SOURCES),
-        "session_id": F.col("session_id") != "",
-        "user_name": F.col("user_name") != "",
-        "event": F.col("event").isin(*EVENT_TYPES),
-        **{counter: _left_out_or(counter, F.col(counter) >= 0) for counter in COUNTERS},
-        "cost_usd": _left_out_or("cost_usd", (cost >= 0) & ~F.isnan(cost)),
-        "meta": _left_out_or("meta", F.col("_meta").isNotNull()),
+    rules = {
+        "ts": "ts is null or _time is not null",
+        "source": f"source in {SOURCES}",
+        "session_id": "session_id <> ''",
+        "user_name": "user_name <> ''",
+        "event": f"event in {EVENT_TYPES}",
+        **{counter: f"{counter} is null or {counter} >= 0" for counter in COUNTERS},
+        "cost_usd": "cost_usd is null or (cost_usd >= 0 and not isnan(cost_usd))",
+        "meta": "meta is null or _meta is not null",
     }
-    faults = F.concat_ws(",", *(F.when(ok, None).otherwise(name) for name, ok in passes.items()))
-    checked = with_object(inbox, "_meta", F.col("meta"), {}).withColumn("faults", faults).drop("_meta")
-    return checked.withColumn("is_valid", F.col("faults") == "")
+    broken = (F.expr(f"if({rule}, null, '{name}')") for name, rule in rules.items())
+    return (
+        with_object(inbox, "_meta", F.col("meta"), {})
+        .withColumn("_time", parse_utc_time(F.col("ts")))
+        .withColumn("faults", F.concat_ws(",", *broken))
+        .withColumn("is_valid", F.col("faults") == "")
+        .drop("_meta", "_time")
+    )
 
 
 def inbox_records(inbox: DataFrame) -> DataFrame:
     """The inbox as records. An event without a time gets the time at which it was received."""
-    is_rejected = ~F.col("is_valid")
-    as_handed_in = F.to_json(F.struct(*inbox.columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return as_records(
-        with_faults(inbox),
-        ts=F.coalesce(parse_utc_time(F.col("ts")), "received_at"),
-        origin=F.lit(INBOX_ORIGIN),
-        origin_no=F.col("inbox_id"),
-        reason=F.when(is_rejected, F.col("faults")),
-        payload=F.when(is_rejected, as_handed_in),
+        with_faults(inbox).withColumn("given_time", parse_utc_time(F.col("ts"))),
+        ts="coalesce(given_time, received_at)",
+        origin=f"'{INBOX_ORIGIN}'",
+        origin_no="inbox_id",
+        reason="nullif(faults, '')",
+        payload=f"if(is_valid, null, to_json(struct({', '.join(inbox.columns)})))",
     )
-
-
-def _left_out_or(name: str, rule: Column) -> Column:
-    return F.col(name).isNull() | rule

@@ -13,27 +13,31 @@ from turnmeter.events import COUNTERS, DEFAULT_USER, EVENT_SCHEMA, ORIGIN_SCHEMA
 
 RECORD_SCHEMA = {**EVENT_SCHEMA, **ORIGIN_SCHEMA, **REJECTION_SCHEMA}
 
-# What is stored for a column that the sender left out; null for all others.
-DEFAULTS = {"session_id": UNKNOWN_SESSION, "user_name": DEFAULT_USER, **dict.fromkeys(COUNTERS, 0), "meta": "{}"}
-
-
-def or_default(name: str, value: Column | str | None = None) -> Column:
-    """Event column ``name`` taken from ``value``, or from itself, with its default for null."""
-    return F.coalesce(name if value is None else value, F.lit(DEFAULTS[name])).alias(name)
-
-
-def as_records(rows: DataFrame, keep: Sequence[str] = (), **columns: Column) -> DataFrame:
-    """Shape rows as records from ``columns``, else their own columns, else the defaults."""
-    rows = rows.withColumns(columns)
-    present = set(rows.columns)
-    shaped = []
-    for name, kind in RECORD_SCHEMA.items():
-        value = F.expr(f"cast({name if name in present else 'null'} as {kind})")
-        shaped.append(or_default(name, value) if name in DEFAULTS else value.alias(name))
-    return rows.select(*shaped, *keep)
-
-
-def meta_json(*, keep_nulls: bool = False, **members: Column) -> Column:
-    """An event's ``meta`` text with the given members."""
-    fields = (value.alias(name) for name, value in members.items())
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": str(not keep_nulls).lower()})
+# What is stored, in SQL, for a column that the sender left out; null for all others.
+DEFAULTS = {
+    "session_id": f"'{UNKNOWN_SESSION}'",
+    "user_name": f"'{DEFAULT_USER}'",
+    **dict.fromkeys(COUNTERS, "0"),
+    "meta": "'{}'",
+}
+
+
+def or_default(name: str, value: str | None = None) -> Column:
+    """Event column ``name`` taken from the SQL ``value``, or from itself, with its default for null."""
+    return F.expr(f"coalesce({value or name}, {DEFAULTS[name]}) as {name}")
+
+
+def as_records(rows: DataFrame, keep: Sequence[str] = (), **values: str) -> DataFrame:
+    """Shape rows as records from the SQL ``values``, else their own columns, else the defaults."""
+    values = {name: name for name in rows.columns} | values
+    shaped = [
+        f"cast(coalesce({values.get(name, 'null')}, {DEFAULTS.get(name, 'null')}) as {kind}) as {name}"
+        for name, kind in RECORD_SCHEMA.items()
+    ]
+    return rows.selectExpr(*shaped, *keep)
+
+
+def meta_json(*, keep_nulls: bool = False, **members: str) -> str:
+    """The SQL for an event's ``meta`` text, from the SQL of its members."""
+    fields = ", ".join(f"'{name}', {value}" for name, value in members.items())
+    return f"to_json(named_struct({fields}), map('ignoreNullFields', '{not keep_nulls}'))"

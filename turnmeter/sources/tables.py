@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnmeter.events import EVENT_SCHEMA, Schema, column_list
 from turnmeter.functions.measures import PRICES
+from turnmeter.operators.partitioning import spread_text
 from turnmeter.storage.folders import Location
 from turnmeter.storage.table import no_rows
 
@@ -84,10 +85,19 @@ SCHEMAS: dict[str, Schema] = {
     "model_prices": {"model": "string", **dict.fromkeys(PRICES.values(), "double")},
 }
 
+# The feeds that consist of text to be parsed, with the columns that identify a row.
+_TEXT_FEED_IDS = {
+    "transcript_lines": ("transcript_path", "line_no"),
+    "usage_pages": ("page_id",),
+    "daily_pages": ("page_id",),
+    "user_prompts": ("prompt_id",),
+}
+
 
 def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet in the layout of ``table``: one file, or all files below a folder."""
-    return spark.read.schema(column_list(SCHEMAS[table])).parquet(str(path), recursiveFileLookup=True)
+    rows = spark.read.schema(column_list(SCHEMAS[table])).parquet(str(path), recursiveFileLookup=True)
+    return spread_text(rows, _TEXT_FEED_IDS[table]) if table in _TEXT_FEED_IDS else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, *, optional: bool = False) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.events import COUNTERS, TRANSCRIPT_SOURCE, struct_type
-from turnmeter.functions.measures import is_event, or_zero
 from turnmeter.functions.task_ids import TASK_ID_PATTERN, sole_task_id
 from turnmeter.functions.text import folder_name, is_blank
 from turnmeter.functions.times import parse_zoned_time, wait_ms
@@ -32,12 +31,35 @@ _MESSAGE_LAYOUT = {"role": "string", "model": "string", "stop_reason": "string",
 _LINE_LAYOUT = dict.fromkeys(("uuid", "timestamp", "sessionId", "cwd", "gitBranch"), "string")
 _BLOCK_LAYOUT = {**dict.fromkeys(("type", "id", "name", "tool_use_id"), "string"), "is_error": "variant"}
 
+# Conditions, in SQL, on a ``block`` of a parsed line.
+IS_TOOL_CALL = "(role = 'assistant' and block.type = 'tool_use')"
+IS_TOOL_RESULT = "(role = 'user' and block.type = 'tool_result')"
+
+# Content is text or a list of anything, so it is read as a variant and cast block by block: an odd
+# block then hides no other. Only the JSON boolean counts as a failure.
+_BLOCKS = f"""
+    transform(
+        try_variant_get(_line.message.content, '$', 'array<{struct_type(_BLOCK_LAYOUT)}>'),
+        (block, index) -> named_struct(
+            'index', index,
+            'type', block.type,
+            'name', block.name,
+            'call_id', if(block.type = 'tool_use', block.id, block.tool_use_id),
+            'failed', (try_cast(block.is_error as boolean) and schema_of_variant(block.is_error) = 'BOOLEAN') is true
+        )
+    )
+"""
+
+# The keys of a line's tool calls and errors. They are null without uuid, so such lines never collide.
+_TOOL_USE_KEY = "uuid || ':t' || tool_index"
+_TOOL_ERROR_KEY = "uuid || ':e' || block.index"
+
 LINES_PER_CHUNK = 2**15
 
 
 def line_chunk() -> Column:
     """The chunk for scans along a file, so that a huge file is shared among tasks."""
-    return F.call_function("div", F.col("line_no"), F.lit(LINES_PER_CHUNK))
+    return F.expr(f"line_no div {LINES_PER_CHUNK}")
 
 
 def parse_lines(lines: DataFrame, *, content: bool = True) -> DataFrame:
@@ -46,61 +68,40 @@ def parse_lines(lines: DataFrame, *, content: bool = True) -> DataFrame:
     ``is_turn`` marks an assistant line with a usage object, even an empty one. With ``content``,
     ``blocks`` holds the content list without its texts, and is empty if the content is no list.
     """
-    # Content is text or a list of anything, so it is read as a variant and cast block by block.
     message = {**_MESSAGE_LAYOUT, "content": "variant"} if content else _MESSAGE_LAYOUT
     parsed = with_object(lines, "_line", F.col("raw_line"), {**_LINE_LAYOUT, "message": struct_type(message)})
-    line, usage = F.col("_line"), F.col("_line.message.usage")
-    columns = {
-        "is_object": line.isNotNull(),
-        "uuid": line["uuid"],
-        "session_id": or_default("session_id", line["sessionId"]),
+    derived = {
+        "session_id": or_default("session_id", "_line.sessionId"),
         "user_name": or_default("user_name"),
-        "ts": parse_zoned_time(line["timestamp"]),
-        "project": folder_name(line["cwd"]),
-        "git_branch": line["gitBranch"],
-        **{name: F.col(f"_line.message.{name}") for name in ("role", "model", "stop_reason")},
-        "is_turn": F.col("_line.message.role").eqNullSafe("assistant") & usage.isNotNull(),
-        **{counter: or_zero(usage[member]) for counter, member in USAGE_MEMBERS.items()},
-        "web_search": or_zero(usage["server_tool_use"]["web_search_requests"]),
-        "web_fetch": or_zero(usage["server_tool_use"]["web_fetch_requests"]),
-        "service_tier": usage["service_tier"],
+        "ts": parse_zoned_time(F.col("_line.timestamp")),
+        "project": folder_name(F.col("_line.cwd")),
     }
+    usage = "_line.message.usage"
+    copied = [
+        "_line is not null as is_object",
+        "_line.uuid",
+        "_line.gitBranch as git_branch",
+        "_line.message.role",
+        "_line.message.model",
+        "_line.message.stop_reason",
+        f"_line.message.role <=> 'assistant' and {usage} is not null as is_turn",
+        *(f"coalesce({usage}.{member}, 0) as {counter}" for counter, member in USAGE_MEMBERS.items()),
+        f"coalesce({usage}.server_tool_use.web_search_requests, 0) as web_search",
+        f"coalesce({usage}.server_tool_use.web_fetch_requests, 0) as web_fetch",
+        f"{usage}.service_tier",
+    ]
     if content:
-        columns["blocks"] = _blocks(F.col("_line.message.content"))
-    return parsed.withColumns(columns).drop("_line")
-
-
-def _blocks(content: Column) -> Column:
-    def described(block: Column, index: Column) -> Column:
-        flag = block["is_error"]
-        is_true = (F.schema_of_variant(flag) == "BOOLEAN") & flag.try_cast("boolean")
-        return F.struct(
-            index.alias("index"),
-            block["type"].alias("type"),
-            block["name"].alias("name"),
-            F.when(block["type"] == "tool_use", block["id"]).otherwise(block["tool_use_id"]).alias("call_id"),
-            F.coalesce(is_true, F.lit(False)).alias("failed"),
-        )
-
-    blocks = F.try_variant_get(content, "$", f"array<{struct_type(_BLOCK_LAYOUT)}>")
-    return F.coalesce(F.transform(blocks, described), F.array())
-
+        copied.append(f"coalesce({_BLOCKS}, array()) as blocks")
+    return parsed.withColumns(derived).selectExpr("* except (_line)", *copied)
 
-def is_tool_call(block: Column) -> Column:
-    return (F.col("role") == "assistant") & (block["type"] == "tool_use")
 
-
-def is_tool_result(block: Column) -> Column:
-    return (F.col("role") == "user") & (block["type"] == "tool_result")
-
-
-def is_tool_error(block: Column) -> Column:
-    return is_tool_result(block) & block["failed"]
+def blocks_where(condition: str) -> Column:
+    return F.expr(f"filter(blocks, block -> {condition})")
 
 
 def event_blocks() -> Column:
     """The blocks that become events: the calls of a turn, or the failed results of a user line."""
-    return F.filter("blocks", lambda block: (F.col("is_turn") & is_tool_call(block)) | is_tool_error(block))
+    return blocks_where(f"(is_turn and {IS_TOOL_CALL}) or ({IS_TOOL_RESULT} and block.failed)")
 
 
 def with_latency(parsed: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def tool_uses(lines: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:
         "transcript_path",
         "line_no",
         "tool_index",
-        _tool_use_key(F.col("tool_index")).alias("ext_id"),
+        F.expr(_TOOL_USE_KEY).alias("ext_id"),
         "session_id",
         "ts",
         "tool",
@@ -193,14 +194,14 @@ def tool_uses(lines: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:
 def tool_errors(lines: DataFrame) -> DataFrame:
     """One row per failed tool result, keyed by its place among all the line's blocks."""
     replies = parse_lines(lines).filter(F.col("role") == "user")
-    return replies.select("*", F.inline(event_blocks())).select(
+    return replies.withColumn("block", F.explode(event_blocks())).selectExpr(
         "transcript_path",
         "line_no",
-        F.col("index").alias("block_index"),
-        _tool_error_key(F.col("index")).alias("ext_id"),
+        "block.index as block_index",
+        f"{_TOOL_ERROR_KEY} as ext_id",
         "session_id",
         "ts",
-        F.col("call_id").alias("tool_use_id"),
+        "block.call_id as tool_use_id",
     )
 
 
@@ -216,44 +217,42 @@ def event_lines(lines: DataFrame) -> DataFrame:
 
 def gives_records() -> Column:
     """Whether a row of ``event_lines`` gives anything, rather than only moving its file's clock."""
-    return F.col("is_turn") | (F.size("blocks") > 0) | F.col("payload").isNotNull()
+    return F.expr("is_turn or size(blocks) > 0 or payload is not null")
 
 
 def line_records(prepared: DataFrame) -> DataFrame:
     """The records of ``event_lines`` that have been given ``latency_ms``, a time and ``task_id``."""
-    is_turn, is_broken = F.col("is_turn"), F.col("payload").isNotNull()
     # A null in front of the blocks stands for the line itself.
-    parts = F.when(is_turn | is_broken, F.array_prepend("blocks", F.lit(None))).otherwise(F.col("blocks"))
-    part, block = F.col("origin_part"), F.col("block")
-    rows = prepared.select("*", F.posexplode(parts).alias("origin_part", "block")).withColumn(
-        "event", F.when(is_turn & (part == 0), "message").when(is_turn, "tool_use").when(~is_broken, "error")
+    parts = "if(is_turn or payload is not null, array_prepend(blocks, null), blocks)"
+    rows = prepared.selectExpr("*", f"posexplode({parts}) as (origin_part, block)").selectExpr(
+        "*",
+        "origin_part - 1 as tool_index",
+        "case when not is_turn then 'error' when origin_part = 0 then 'message' else 'tool_use' end as event",
     )
-    is_message, is_call, is_error = is_event("message"), is_event("tool_use"), is_event("error")
     message_meta = meta_json(
         keep_nulls=True,
-        stop_reason=F.col("stop_reason"),
-        latency_ms=F.col("latency_ms"),
-        n_tools=F.size("blocks"),
-        tools=F.col("blocks.name"),
-        web_search=F.col("web_search"),
-        web_fetch=F.col("web_fetch"),
-        service_tier=F.col("service_tier"),
-        gitBranch=F.col("git_branch"),
+        stop_reason="stop_reason",
+        latency_ms="latency_ms",
+        n_tools="size(blocks)",
+        tools="blocks.name",
+        web_search="web_search",
+        web_fetch="web_fetch",
+        service_tier="service_tier",
+        gitBranch="git_branch",
     )
+    error_meta = meta_json(keep_nulls=True, tool_use_id="block.call_id")
     return as_records(
         rows,
         keep=["landed_at"],
-        source=F.lit(TRANSCRIPT_SOURCE),
-        tool=F.when(is_call, block["name"]),
-        model=F.when(is_turn, F.col("model")),
-        **{counter: F.when(is_message, F.col(counter)) for counter in COUNTERS},
-        ext_id=F.when(is_message, F.col("uuid"))
-        .when(is_call, _tool_use_key(part - 1))
-        .when(is_error, _tool_error_key(block["index"])),
-        meta=F.when(is_message, message_meta).when(is_error, meta_json(keep_nulls=True, tool_use_id=block["call_id"])),
-        origin=F.col("transcript_path"),
-        origin_no=F.col("line_no"),
-        reason=F.when(is_broken, "line is not a JSON object"),
+        source=f"'{TRANSCRIPT_SOURCE}'",
+        tool="if(event = 'tool_use', block.name, null)",
+        model="if(is_turn, model, null)",
+        **{counter: f"if(event = 'message', {counter}, 0)" for counter in COUNTERS},
+        ext_id=f"case event when 'message' then uuid when 'error' then {_TOOL_ERROR_KEY} else {_TOOL_USE_KEY} end",
+        meta=f"case event when 'message' then {message_meta} when 'error' then {error_meta} end",
+        origin="transcript_path",
+        origin_no="line_no",
+        reason="if(payload is null, null, 'line is not a JSON object')",
     )
 
 
@@ -261,12 +260,3 @@ def transcript_records(lines: DataFrame, pattern: str = TASK_ID_PATTERN) -> Data
     """The records of whole transcripts, linked to tasks by their branch alone."""
     prepared = with_latency(event_lines(lines)).filter(gives_records())
     return line_records(with_branch_task(timed_by_landing(prepared), pattern))
-
-
-def _tool_use_key(index: Column) -> Column:
-    """Null for a line without uuid, so that such lines do not collide with each other."""
-    return F.concat("uuid", F.lit(":t"), index.cast("string"))
-
-
-def _tool_error_key(index: Column) -> Column:
-    return F.concat("uuid", F.lit(":e"), index.cast("string"))

@@ -3,21 +3,23 @@
 import json
 import logging
 import math
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnmeter.events import EVENT_KEY, EVENT_SCHEMA, ORIGIN_SCHEMA, REJECTION_SCHEMA
 from turnmeter.functions.times import day_of
 from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.joins import narrowed_to
-from turnmeter.operators.ranking import numbered
-from turnmeter.operators.reuse import cached
+from turnmeter.operators.partitioning import spread_by_day
+from turnmeter.operators.reuse import staged
 from turnmeter.storage.manifests import retrying
-from turnmeter.storage.table import Progress, Snapshot, Table, spread_by_day
+from turnmeter.storage.table import Progress, Snapshot, Table
 
 STORE_SCHEMA = {"event_id": "bigint", **EVENT_SCHEMA, **ORIGIN_SCHEMA, "event_day": "date"}
 ORIGIN_ORDER = tuple(ORIGIN_SCHEMA)
@@ -25,6 +27,10 @@ ORIGIN_ORDER = tuple(ORIGIN_SCHEMA)
 # About 128 MB of Parquet.
 ROWS_PER_FILE = 3_000_000
 
+# The number of usable events of a load, repeats included, by type and day.
+Tally = Mapping[tuple[str, date], int]
+
+_NEIGHBOURS = 4096
 _LAST_ID = "last_event_id"
 _log = logging.getLogger(__name__)
 
@@ -33,36 +39,31 @@ _log = logging.getLogger(__name__)
 class Load:
     """What became of the records of one load."""
 
-    # The usable events, repeats included, by type and day.
-    tally: Mapping[tuple[str, date], int]
+    tally: Tally
     rejected: int
-    inserted: int
     snapshot: Snapshot
 
-    @property
-    def sent(self) -> int:
-        return sum(self.tally.values())
-
-    @property
-    def received(self) -> int:
-        return self.sent + self.rejected
-
-    @property
-    def duplicates(self) -> int:
-        return self.sent - self.inserted
+    @cached_property
+    def written(self) -> DataFrame:
+        """The inserted events, read back from the store."""
+        return self.snapshot.read_last_write()
 
     def counts(self) -> dict[str, int]:
-        return {name: getattr(self, name) for name in ("received", "rejected", "sent", "duplicates", "inserted")}
+        """How many records were received, rejected and sent on, and how many of those were new."""
+        sent, inserted = sum(self.tally.values()), self.written.count()
+        return {
+            "received": sent + self.rejected,
+            "rejected": self.rejected,
+            "sent": sent,
+            "duplicates": sent - inserted,
+            "inserted": inserted,
+        }
 
     def sent_per_day(self) -> DataFrame:
         rows = [{"event": event, "event_day": str(day), "sent": count} for (event, day), count in self.tally.items()]
         tally = F.from_json(F.lit(json.dumps(rows)), "array<struct<event:string,event_day:date,sent:bigint>>")
         return self.snapshot.table.spark.range(1, numPartitions=1).select(F.inline(tally))
 
-    def written(self) -> DataFrame:
-        """The inserted events, read back from the store."""
-        return self.snapshot.read_last_write()
-
 
 class EventStore:
     """The store at ``path``, which is created by its first write. Several jobs may write at once."""
@@ -100,28 +101,26 @@ class EventStore:
         so a caller that may repeat a load names it with ``progress`` and asks ``has_loaded`` first.
         With ``from_empty`` the result takes the place of all that is stored.
         """
-        with cached(records):
+        with staged(records) as records:
             is_usable = F.col("reason").isNull()
             tally = dict(records.groupBy(F.when(is_usable, F.struct("event", day_of()))).count().collect())
-            rejected, sent, days = tally.pop(None, 0), sum(tally.values()), {day for _, day in tally}
+            rejected = tally.pop(None, 0)
             if rejected:
                 rejects = records.filter(~is_usable).select(*self.quarantine.schema)
                 retrying(lambda: self.quarantine.add(first_per_key(rejects, ORIGIN_ORDER, list(REJECTION_SCHEMA))))
             events = records.filter(is_usable).drop(*REJECTION_SCHEMA)
-            tasks = max(1, math.ceil(sent / ROWS_PER_FILE), min(len(days), self.spark.sparkContext.defaultParallelism))
 
             def append() -> Load:
                 snapshot = self.events.snapshot()
                 if from_empty:
                     snapshot = Snapshot(self.events, snapshot.version)
-                last_id = snapshot.progress.get(_LAST_ID, 0)
-                fresh = _not_yet_stored(events, sent, order, snapshot).withColumn("event_day", day_of())
-                with numbered(fresh, "event_id", ["event_day", *order], tasks, last_id + 1) as (rows, inserted):
-                    written = snapshot.add(rows, {**(progress or {}), _LAST_ID: last_id + inserted})
-                return Load(tally, rejected, inserted, written)
+                fresh = _not_yet_stored(events, sum(tally.values()), order, snapshot)
+                rows, last_id = _with_ids(fresh, tally, order, snapshot.progress.get(_LAST_ID, 0))
+                return Load(tally, rejected, snapshot.add(rows, {**(progress or {}), _LAST_ID: last_id}))
 
             load = retrying(append)
-        _log.info("loaded %s into %s", load.counts(), self.path)
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("loaded %s into %s", load.counts(), self.path)
         return load
 
     def has_loaded(self, progress: Progress) -> bool:
@@ -155,5 +154,34 @@ def _not_yet_stored(events: DataFrame, count: int, order: Sequence[str], snapsho
     return fresh.unionByName(events.filter(F.col("ext_id").isNull()))
 
 
+def _with_ids(events: DataFrame, tally: Tally, order: Sequence[str], last_id: int) -> tuple[DataFrame, int]:
+    """Number the events above ``last_id`` and arrange them for writing, in one shuffle.
+
+    Each day gets a block of ids and enough lanes for its rows, and each lane numbers and writes its
+    own. Neighbours in a feed that share session and time share a lane, so their ids keep their
+    order. The same events always get the same ids. Also returns the highest id that was set aside.
+    """
+    per_day, plan, all_lanes = Counter(), {}, 0
+    for (_, day), count in tally.items():
+        per_day[day] += count
+    for day, count in sorted(per_day.items()):
+        lanes = math.ceil(count / ROWS_PER_FILE)
+        plan[day.isoformat()] = {"first_id": last_id + 1, "lanes": lanes}
+        last_id, all_lanes = last_id + count * lanes, all_lanes + lanes
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(all_lanes, cores), math.ceil(per_day.total() / ROWS_PER_FILE))
+
+    plans = F.from_json(F.lit(json.dumps(plan)), "map<string, struct<first_id: bigint, lanes: bigint>>")
+    place = F.row_number().over(Window.partitionBy("event_day", "_lane").orderBy(*order))
+    numbered = (
+        events.withColumns({"event_day": day_of(), "_plan": plans[day_of().cast("string")]})
+        .withColumn("_lane", F.expr(f"pmod(xxhash64(session_id, ts, origin, origin_no div {_NEIGHBOURS}), _plan.lanes)"))
+        .repartition(tasks, "event_day", "_lane")
+        .withColumn("_place", place)
+        .withColumn("event_id", F.expr("_plan.first_id + (_place - 1) * _plan.lanes + _lane"))
+    )
+    return numbered, last_id
+
+
 def _arranged(events: DataFrame) -> DataFrame:
     return spread_by_day(events, "event_day").sortWithinPartitions("event_day", "event_id")

@@ -33,13 +33,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

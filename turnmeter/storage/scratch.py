@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +14,33 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared folder, which lasts until the application ends."""
-    parent = Location(spark, _shared_folder(spark)) / f"turnmeter-{uuid.uuid4().hex}"
-    parent.make_temporary_folder()
-    return f"{parent.path}/{label}"
+    folder = _OwnFolder(spark)
+    folder.remove_at_exit()
+    return f"{folder.path}/{label}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the cluster's shared folder, which lasts until the block ends."""
+    folder = _OwnFolder(spark)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+class _OwnFolder(Location):
+    """A folder that is created here under a random name: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{_shared_folder(spark).rstrip('/')}/turnmeter-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

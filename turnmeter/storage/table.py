@@ -132,7 +132,6 @@ class Snapshot:
         write = _write_prefix(version) + uuid.uuid4().hex
         typed = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in table.schema.items()))
         typed.write.parquet(f"{table.path}/data/{write}", partitionBy=table.day_column)
-
         manifest = {"folders": [*kept, *self._folders_of(write)], "progress": {**self.progress, **(progress or {})}}
         manifests.publish(table.spark, table.path, version, manifest)
         return Snapshot(table, version, **manifest)
@@ -142,11 +141,6 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*(f"cast(null as {kind}) as `{name}`" for name, kind in schema.items())).limit(0)
 
 
-def spread_by_day(rows: DataFrame, day_column: str) -> DataFrame:
-    """Arrange rows for a write by day: small days share a task and large ones are split."""
-    return rows.hint("rebalance", day_column)
-
-
 def days_of(rows: DataFrame, day_column: str) -> list[date]:
     """The distinct days among the rows, of which the calendar allows only so many."""
     return sorted(day for (day,) in rows.select(day_column).distinct().collect())

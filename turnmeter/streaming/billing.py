@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmeter.functions.measures import spend, sum_or_zero, sums, tokens
-from turnmeter.functions.times import DAY, HOUR, day_of, slot_start, time_slot
+from turnmeter.functions.times import DAY, HOUR, day_of, interval, slot_start, time_slot
 from turnmeter.operators.dedupe import first_per_key
-from turnmeter.operators.ordered import as_of_join
+from turnmeter.operators.ordered import following, running
+from turnmeter.operators.partitioning import spread_by_day
 from turnmeter.operators.reuse import cached
 from turnmeter.sources.editor import LANDING_ORDER, billing_rows, usable
 from turnmeter.sources.tables import stream_landed
-from turnmeter.storage.table import Progress, Snapshot, Table, days_of, spread_by_day
+from turnmeter.storage.table import Progress, Snapshot, Table, days_of
 from turnmeter.streaming.sinks import for_each_batch
 
 # A turn ends at most this long after each of its requests.
@@ -29,7 +30,7 @@ _HOURLY_KEYS = {"hour_start": "timestamp_ntz", "model": "string"}
 _SEEN = {"ext_id": "string", "event_day": "date"}
 # Requests, and turn ends, which are the rows with a turn_end_id.
 _ACTIVITY = {
-    "conversation_id": "string",
+    "conversation": "string",
     "ts": "timestamp_ntz",
     "turn_end_id": "bigint",
     "tokens": "bigint",
@@ -102,8 +103,10 @@ def track_turn_costs(
         day_of("fired_at").alias("event_day"),
     )
     requests = _requests(spark, usage_page_landing).withColumn("tokens", tokens())
-    landed = turns.unionByName(requests, allowMissingColumns=True).select(*_ACTIVITY, *LANDING_ORDER)
-    return for_each_batch(landed, add_batch, checkpoint, every)
+    # A row without a conversation is given one of its own, in which it meets no other.
+    conversation = F.expr("coalesce('conversation ' || conversation_id, ext_id)")
+    landed = turns.unionByName(requests, allowMissingColumns=True).withColumn("conversation", conversation)
+    return for_each_batch(landed.select(*_ACTIVITY, *LANDING_ORDER), add_batch, checkpoint, every)
 
 
 def _costs_around(changes: DataFrame, activity: DataFrame) -> DataFrame:
@@ -112,24 +115,22 @@ def _costs_around(changes: DataFrame, activity: DataFrame) -> DataFrame:
     With time cut into slots of a turn's greatest length, those are the turns in a row's own slot
     and the next, and their requests go back one slot further.
     """
-    is_turn, slot = F.col("turn_end_id").isNotNull(), time_slot(F.col("ts"), MAX_TURN_LENGTH)
+    slot = time_slot(F.col("ts"), MAX_TURN_LENGTH)
     slots = (
-        changes.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("conversation_id", (slot + F.col("offset")).alias("slot"))
-        .agg(F.bool_or(F.col("offset") >= 0).alias("affected"))
+        changes.selectExpr("*", "explode(array(-1, 0, 1)) as offset")
+        .groupBy("conversation", (slot + F.col("offset")).alias("slot"))
+        .agg(F.expr("bool_or(offset >= 0) as affected"))
     )
-    rows = activity.withColumn("slot", slot).join(slots, ["conversation_id", "slot"])
-    turns = rows.filter(is_turn).select("conversation_id", "ts", "turn_end_id", F.col("ts").alias("ended"), "affected")
-    requests = rows.filter(~is_turn).select("conversation_id", "ts", "tokens", "cost_usd")
-    assigned = (
-        as_of_join(requests, turns, ["conversation_id"], "ts", after="turn", same_time_is_after=True)
-        .filter(F.col("turn.affected") & (F.col("turn.ended") <= F.col("ts") + F.lit(MAX_TURN_LENGTH)))
-        .select("turn.turn_end_id", F.lit(1).alias("requests"), "tokens", "cost_usd")
+    rows = activity.withColumn("slot", slot).join(slots, ["conversation", "slot"]).drop(*_SEEN)
+    as_turn = F.expr("if(turn_end_id is null, null, struct(turn_end_id, ts, affected))")
+    # A request has no turn_end_id, so it sorts before the turn ends of the same instant.
+    placed = running(rows, ["conversation"], F.col("slot"), ["ts", "turn_end_id"], next_turn=following(as_turn))
+    return (
+        placed.withColumn("turn", F.coalesce(as_turn, "next_turn"))
+        .filter(F.col("turn.affected") & (F.col("turn.ts") <= F.col("ts") + interval(MAX_TURN_LENGTH)))
+        .groupBy(F.col("turn.turn_end_id").alias("turn_end_id"))
+        .agg(F.count("tokens").alias("requests"), *(sum_or_zero(name).alias(name) for name in ("tokens", "cost_usd")))
     )
-    # Turns without a conversation are in no slot, so the batch's own turns are listed as well.
-    listed = turns.filter("affected").select("turn_end_id").unionByName(changes.filter(is_turn).select("turn_end_id"))
-    totals = [sum_or_zero(name).alias(name) for name in _SPEND]
-    return assigned.unionByName(listed, allowMissingColumns=True).groupBy("turn_end_id").agg(*totals)
 
 
 def _requests(spark: SparkSession, landing: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmeter.functions.measures import is_activity, is_event, sums, tokens
-from turnmeter.functions.times import day_of, time_slot
+from turnmeter.functions.times import day_of, interval, time_slot
 from turnmeter.insights.activity import IDLE_GAP
+from turnmeter.operators.partitioning import spread_by_day
 from turnmeter.sources.tables import stream_landed
-from turnmeter.storage.table import Progress, Table, spread_by_day
+from turnmeter.storage.table import Progress, Table
 from turnmeter.streaming.sinks import for_each_batch
 
 _FIGURES = ("events", "tool_uses", "tokens")
@@ -42,7 +43,7 @@ def track_bursts(
         stored = table.snapshot()
         if stored.has_reached(progress):
             return
-        if first_day := spans.agg(day_of(F.min("started") - F.lit(idle_gap))).first()[0]:
+        if first_day := spans.agg(day_of(F.min("started") - interval(idle_gap))).first()[0]:
             days = [day for day in stored.days() if day >= first_day]
             merged = merge_spans(stored.read(days).drop("end_day").unionByName(spans), idle_gap)
             stored.replace(spread_by_day(merged.withColumn("end_day", day_of("ended")), "end_day"), days, progress)
@@ -71,7 +72,7 @@ def merge_spans(spans: DataFrame, idle_gap: timedelta = IDLE_GAP) -> DataFrame:
     return (
         spans.groupBy("user_name", time_slot(F.col("started"), idle_gap).alias("slot"))
         .agg(*totals)
-        .withColumn("follows_gap", F.col("started") > busy_until + F.lit(idle_gap))
+        .withColumn("follows_gap", F.col("started") > busy_until + interval(idle_gap))
         .withColumn("burst", F.count_if("follows_gap").over(in_order))
         .groupBy("user_name", "burst")
         .agg(*totals)

@@ -12,7 +12,7 @@ from turnmeter.functions.task_ids import TASK_ID_PATTERN
 from turnmeter.linking.timeline import stamp_tasks, timeline_table
 from turnmeter.operators.dedupe import last_per_key
 from turnmeter.operators.joins import narrowed_to
-from turnmeter.operators.reuse import cached
+from turnmeter.operators.reuse import staged
 from turnmeter.sources import editor, transcripts
 from turnmeter.sources.inbox import inbox_records
 from turnmeter.sources.tables import stream_landed
@@ -93,7 +93,7 @@ def capture_transcripts(
         stored_clocks = clock_table.snapshot()
         if stored_clocks.has_reached(progress):
             return
-        with cached(lines):
+        with staged(lines) as lines:
             count = lines.count()
             clocks = narrowed_to(stored_clocks.read(), lines, _FILE, count)
             # The clocks move last, so that a batch that is run again finds them as they were.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnmeter.functions.measures import is_event
 from turnmeter.jobs import receipts
 from turnmeter.jobs.queries import copy_of_store
-from turnmeter.linking.queries import read_offers
+from turnmeter.linking.offers import read_offers
 from turnmeter.linking.state import task_state_table
 from turnmeter.linking.timeline import write_timeline
 from turnmeter.sources.tables import read_table
