@@ -66,7 +66,7 @@ def rebuild_store(
     the new one is complete. Ids start afresh, so summaries that follow them must be rebuilt too.
     """
     feeds = [
-        transcript_records(transcript_lines, pattern).drop("landed_at"),
+        transcript_records(transcript_lines, pattern),
         editor.billing_records(usage_pages),
         editor.productivity_records(daily_pages),
         editor.turn_end_records(turn_ends, pattern),

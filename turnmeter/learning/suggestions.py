@@ -1,8 +1,9 @@
 """The task that an unlinked session most likely belongs to.
 
-People stay with a task for days, so the evidence for a task is that the nearest linked sessions of
-the same person or project worked on it, or that the branch names it in a way too loose for the
-linking rules. A logistic regression learns from the linked sessions what each kind is worth.
+People stay with a task for days. So the evidence for a task is that the nearest linked sessions of
+the same person or project worked on it, that it was a main task of the person's week, or that the
+branch names it in a way too loose for the linking rules. A logistic regression learns from the
+linked sessions what each kind is worth.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import in_known_session, is_activity, is_event, sum_or_zero
 from turnmeter.functions.task_ids import sole_task_id, task_ids
-from turnmeter.functions.times import HOUR, elapsed
+from turnmeter.functions.times import DAY, HOUR, elapsed, time_slot
 from turnmeter.learning.saved import load_model, save_model
 from turnmeter.operators.dedupe import last_per_key
 from turnmeter.operators.json_objects import with_meta
@@ -22,8 +23,11 @@ from turnmeter.storage.table import no_rows
 
 # A neighbouring session this many hours away counts half.
 HALF_WEIGHT_HOURS = 48
+# A main task of a week has at least this share of its linked sessions.
+MAIN_TASK_SHARE = 0.2
 
-_EVIDENCE = ("person_and_project", "person", "project", "branch")
+_EVIDENCE = ("person_and_project", "person", "project", "week", "branch")
+_CANDIDATE = ("session_id", "task_id", "suggested_task_id")
 _SUGGESTION_SCHEMA = {
     "session_id": "string",
     "user_name": "string",
@@ -70,15 +74,15 @@ def _session_profiles(events: DataFrame, task_states: DataFrame) -> DataFrame:
 
 def _candidates(sessions: DataFrame) -> DataFrame:
     """Each session's possible tasks, with the amount and the weight of every kind of evidence."""
-    evidence = _from_neighbours(sessions).unionByName(_from_branches(sessions))
+    evidence = _from_neighbours(sessions).unionByName(_from_weeks(sessions)).unionByName(_from_branches(sessions))
     of_kind = [F.when(F.col("kind") == kind, F.col("weight")) for kind in _EVIDENCE]
     features = F.array(*map(F.count, of_kind), *map(sum_or_zero, of_kind))
-    return evidence.groupBy("session_id", "task_id", "suggested_task_id").agg(features.alias("features"))
+    return evidence.groupBy(*_CANDIDATE).agg(features.alias("features"))
 
 
 def _from_neighbours(sessions: DataFrame) -> DataFrame:
     """A session is never its own neighbour, so a linked one is a fair example of an unlinked one."""
-    person, project = F.lower(F.trim("user_name")), F.nullif("project", F.lit(""))
+    person, project = _person(), F.nullif("project", F.lit(""))
     contexts = {"person_and_project": F.concat(person, F.lit("\n"), project), "person": person, "project": project}
     in_contexts = sessions.withColumns(contexts).unpivot(["session_id", "started", "task_id"], list(contexts), "kind", "context")
     link = F.when(F.col("task_id").isNotNull(), F.struct("task_id", "started"))
@@ -100,6 +104,30 @@ def _from_neighbours(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _from_weeks(sessions: DataFrame) -> DataFrame:
+    """The main tasks of the person and project in two overlapping weeks, without the session's own vote."""
+    half_week = time_slot(F.col("started"), DAY * 3.5)
+    week = ["person", "project", "week"]
+    placed = sessions.select(
+        "session_id", "task_id", _person(), "project", F.explode(F.array(half_week, half_week + 1)).alias("week")
+    )
+    votes = placed.dropna(subset="task_id").groupBy(*week, F.col("task_id").alias("suggested_task_id")).count()
+    totals = votes.groupBy(*week).agg(F.sum("count").alias("linked"))
+    could_be_main = votes.join(totals, week).filter(F.col("count") >= (F.col("linked") - 1) * MAIN_TASK_SHARE)
+
+    for_task = F.expr("count - int(task_id <=> suggested_task_id)")
+    others = F.expr("linked - int(task_id is not null)")
+    return (
+        placed.join(could_be_main, week)
+        .filter((for_task > 0) & (for_task >= others * MAIN_TASK_SHARE))
+        .select(*_CANDIDATE, F.lit("week").alias("kind"), (for_task / (others + 1)).alias("weight"))
+    )
+
+
+def _person() -> Column:
+    return F.lower(F.trim("user_name")).alias("person")
+
+
 def _from_branches(sessions: DataFrame) -> DataFrame:
     """Known tasks that a branch names in lower case or beside another.
 

@@ -4,6 +4,8 @@ Lines are rows of (``transcript_path``, ``line_no``, ``user_name``, ``landed_at`
 Their order is that of the file, never that of their timestamps, which can run backwards.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -220,7 +222,7 @@ def gives_records() -> Column:
     return F.expr("is_turn or size(blocks) > 0 or payload is not null")
 
 
-def line_records(prepared: DataFrame) -> DataFrame:
+def line_records(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records of ``event_lines`` that have been given ``latency_ms``, a time and ``task_id``."""
     # A null in front of the blocks stands for the line itself.
     parts = "if(is_turn or payload is not null, array_prepend(blocks, null), blocks)"
@@ -243,7 +245,7 @@ def line_records(prepared: DataFrame) -> DataFrame:
     error_meta = meta_json(keep_nulls=True, tool_use_id="block.call_id")
     return as_records(
         rows,
-        keep=["landed_at"],
+        keep,
         source=f"'{TRANSCRIPT_SOURCE}'",
         tool="if(event = 'tool_use', block.name, null)",
         model="if(is_turn, model, null)",
