@@ -29,7 +29,21 @@ PHRASES = [
     *("#task ab-7", "TASK\u00a0:\ufeffcd-8", "multitask: ab-9x", "Tarefa :\nzz-1", "# Task AB-1", "tas\u212a: ab-1"),
     *("#412", "#7", "gh-412", "GH-5", "UTF-8", "\ufeff", "\u2003", "\u0085", "ABCDEFGHIJK-1", "A-1", "AB-1-2"),
 ]
-NOT_OBJECTS = ["", " \t", "\u00a0", "null", "42", "[]", '"x"', "log rotated", '{"a":', '{"a":1} x', "{}{}", "{'a':1}", "[{}]"]
+NOT_OBJECTS = [
+    "",
+    " \t",
+    "\u00a0",
+    "null",
+    "42",
+    "[]",
+    '"x"',
+    "log rotated",
+    '{"a":',
+    '{"a":1} x',
+    "{}{}",
+    "{'a':1}",
+    "[{}]",
+]
 
 _MIDNIGHTS = [datetime(2025, 7, day) for day in (30, 1, 20, 21, 23, 24, 25, 28, 31)]
 # Beside those: the hour that New York skips in spring, the first day of a forecast's history, and the future.
@@ -51,7 +65,9 @@ class _Maker(Random):
 
     def time(self) -> datetime:
         minutes = self.choice([2, 10, 30]) * self.randint(-3, 3)
-        return self.pick(_MOMENTS) + timedelta(minutes=minutes, microseconds=self.pick([0, 0, 1, -1, 1000, -1000, 45_000_500]))
+        return self.pick(_MOMENTS) + timedelta(
+            minutes=minutes, microseconds=self.pick([0, 0, 1, -1, 1000, -1000, 45_000_500])
+        )
 
     def amount(self) -> int:
         return self.choice([0, 0, 1, 50, self.randint(0, 90_000), self.randint(0, 3) * 2**31])
@@ -124,8 +140,14 @@ class _Maker(Random):
             return self.choice(NOT_OBJECTS)
         moment, blocks = self.time(), []
         for _ in range(self.randint(0, 4)):
-            call_id, flag = self.pick([f"c{number}" for number in range(60)], 0.1), self.pick([True, True, False, None, "true", 1])
-            blocks.append(self.choice([rows.call(self.pick(TOOLS, 0.1), call_id), rows.result(call_id, flag)] * 3 + [None, 5, "x"]))
+            call_id, flag = self.pick(
+                [f"c{number}" for number in range(60)], 0.1
+            ), self.pick([True, True, False, None, "true", 1])
+            blocks.append(
+                self.choice(
+                    [rows.call(self.pick(TOOLS, 0.1), call_id), rows.result(call_id, flag)] * 3 + [None, 5, "x"]
+                )
+            )
         usage = self.some(
             **{member: self.amount() for member in USAGE_MEMBERS.values()},
             service_tier="standard",
@@ -179,7 +201,11 @@ class _Maker(Random):
         pages = []
         for _ in range(70):
             listed = [
-                known | self.some(kind="included", isHeadless=True, tokenUsage={name: self.amount() for name in TOKEN_MEMBERS.values()})
+                known | self.some(
+                    kind="included",
+                    isHeadless=True,
+                    tokenUsage={name: self.amount() for name in TOKEN_MEMBERS.values()},
+                )
                 for known in self.choices(requests, k=self.randint(0, 16))
             ]
             start = self.time()
@@ -201,7 +227,13 @@ class _Maker(Random):
             )
 
         return [
-            self.broken(rows.daily_page(*(day() for _ in range(self.randint(0, 5))), pulled_at=self.pick(_MOMENTS), user_name=self.pick(USERS, 0.2)))
+            self.broken(
+                rows.daily_page(
+                    *(day() for _ in range(self.randint(0, 5))),
+                    pulled_at=self.pick(_MOMENTS),
+                    user_name=self.pick(USERS, 0.2),
+                )
+            )
             for _ in range(60)
         ]
 
@@ -212,7 +244,9 @@ class _Maker(Random):
                 user_name=self.pick(USERS, 0.1),
                 conversation_id=self.conversation(),
                 generation_id=self.pick(["", *(f"g{number}" for number in range(200))], 0.4),
-                workspace_roots=self.pick([[self.choice(PATHS), "/other"], [self.choice(PATHS)], [], [None, "/other"]], 0.1),
+                workspace_roots=self.pick(
+                    [[self.choice(PATHS), "/other"], [self.choice(PATHS)], [], [None, "/other"]], 0.1
+                ),
                 branch=self.pick(BRANCHES, 0.1),
                 model=self.pick(MODELS, 0.1),
                 status=self.pick(["completed", "aborted"], 0.1),
@@ -222,12 +256,19 @@ class _Maker(Random):
 
     def session_starts(self) -> list[dict]:
         return self.with_repeats([
-            rows.session_start(self.time(), session_id=self.pick(SESSIONS[:30], 0.1), task_file_text=self.text(), branch=self.pick(BRANCHES, 0.1))
+            rows.session_start(
+                self.time(),
+                session_id=self.pick(SESSIONS[:30], 0.1),
+                task_file_text=self.text(),
+                branch=self.pick(BRANCHES, 0.1),
+            )
             for _ in range(80)
         ])
 
     def user_prompts(self) -> list[dict]:
-        return self.with_repeats([rows.prompt(self.time(), self.text(), session_id=self.pick(SESSIONS, 0.1)) for _ in range(250)])
+        return self.with_repeats(
+            [rows.prompt(self.time(), self.text(), session_id=self.pick(SESSIONS, 0.1)) for _ in range(250)]
+        )
 
     def task_states(self) -> list[dict]:
         return [
@@ -236,5 +277,10 @@ class _Maker(Random):
         ]
 
     def model_prices(self) -> list[dict]:
-        prices = {"large": (12.0, 60.0, 1.2, 15.0), "small": (0.35, 1.75, 0.05, 0.0), "": (0.0,) * 4, "unused": (1.0,) * 4}
+        prices = {
+            "large": (12.0, 60.0, 1.2, 15.0),
+            "small": (0.35, 1.75, 0.05, 0.0),
+            "": (0.0,) * 4,
+            "unused": (1.0,) * 4,
+        }
         return [{"model": model, **dict(zip(PRICES.values(), four))} for model, four in prices.items()]

@@ -56,7 +56,13 @@ def epoch_ms(moment: datetime) -> int:
 
 
 def event(kind: str = "message", *, meta: dict | str = "{}", **columns) -> dict:
-    plain = {"ts": START, "source": TRANSCRIPT_SOURCE, "session_id": "s", "user_name": "ana", **dict.fromkeys(COUNTERS, 0)}
+    plain = {
+        "ts": START,
+        "source": TRANSCRIPT_SOURCE,
+        "session_id": "s",
+        "user_name": "ana",
+        **dict.fromkeys(COUNTERS, 0),
+    }
     text = meta if isinstance(meta, str) else json.dumps(meta)
     return {"event_id": next(_ids), "event": kind, "meta": text, **plain, **columns}
 
@@ -102,7 +108,14 @@ def request(ts: datetime, tokens: int = 1, **members) -> dict:
 
 def usage_page(*requests: dict | None, **columns) -> dict:
     span = {"window_start": at(minutes=-30), "pulled_at": START}
-    return {"page_id": next(_ids), "pull_id": 1, "page_no": 1, **span, "body": json.dumps({"usageEvents": requests}), **columns}
+    return {
+        "page_id": next(_ids),
+        "pull_id": 1,
+        "page_no": 1,
+        **span,
+        "body": json.dumps({"usageEvents": requests}),
+        **columns,
+    }
 
 
 def daily_page(*days: dict | None, **columns) -> dict:

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.rows import event, land, tuples
+from tests.rows import event, handed_in, land, tuples
 from turnmeter.cli import main
 from turnmeter.streaming.aggregates import daily_token_table
 
@@ -37,9 +37,16 @@ def test_from_raw_feeds_to_reports(run, data_root, tmp_path):
     assert run("refresh-rollup", store=store, output=tmp_path / "rollup") == [{"changed_days": []}]
 
 
-def test_a_stream_works_off_what_has_landed(spark, run, tmp_path):
-    land(tmp_path / "usage_events", "usage_events", [event(tokens_in=3)])
-    run("stream", "daily-tokens", landing=tmp_path, output=tmp_path / "tokens", checkpoint=tmp_path / "checkpoint")
+def test_a_summary_stream_sees_each_stored_event_once(spark, run, tmp_path):
+    store, landing = tmp_path / "store", tmp_path / "landing"
+    for tokens in (1, 2):
+        land(landing / "event_inbox", "event_inbox", [handed_in(tokens_in=tokens)])
+        run("stream", "inbox", landing=landing, output=store, checkpoint=tmp_path / "inbox progress")
+        run("compact", store=store)
+        assert run("forward-events", store=store, landing=landing) == [{"forwarded": 1}]
+    land(landing / "usage_events/_draft-of-a-stopped-run", "usage_events", [event(tokens_in=99)])
+    assert run("forward-events", store=store, landing=landing) == [{"forwarded": 0}]
+    run("stream", "daily-tokens", landing=landing, output=tmp_path / "tokens", checkpoint=tmp_path / "token progress")
     assert tuples(daily_token_table(spark, tmp_path / "tokens").read(), "total") == [(3,)]
 
 
@@ -47,7 +54,9 @@ def test_a_ready_made_query_is_printed(run, data_root):
     assert run("query", "top_tools", data_dir=data_root / "sf0.01")[0].keys() == {"tool", "uses"}
 
 
-@pytest.mark.parametrize(("options", "complaint"), [({"limit": 99}, "from 1 to 50"), ({"user": "ana"}, "takes no --user")])
+@pytest.mark.parametrize(
+    ("options", "complaint"), [({"limit": 99}, "from 1 to 50"), ({"user": "ana"}, "takes no --user")]
+)
 def test_bad_options_end_with_a_message(run, capsys, tmp_path, options, complaint):
     with pytest.raises(SystemExit):
         run("report", "top_tools", store=tmp_path, **options)

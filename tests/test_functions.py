@@ -106,7 +106,18 @@ def test_exact_halves_round_up(spark):
 def test_only_one_whole_object_counts_as_json(spark):
     # The broken texts are made up for this test.
     objects = ['{"a": 1}', " {} ", '{"a": "wrong type"}']
-    others = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": [1', "{'a': 1}", '{"a": NaN}', "[{}]", "null", "7", ""]
+    others = [
+        '{"a": 1} x',
+        '{"a": 1},{"a": 2}',
+        '{"a": 1}]',
+        '{"a": [1',
+        "{'a': 1}",
+        '{"a": NaN}',
+        "[{}]",
+        "null",
+        "7",
+        "",
+    ]
     texts = spark.range(1).select(F.explode(F.lit(objects + others)).alias("text"))
     parsed = with_object(texts, "parsed", F.col("text"), {"a": "bigint"})
     assert [row.text for row in parsed.collect() if row.parsed is not None] == objects

@@ -43,7 +43,9 @@ def test_a_folder_of_transcripts_is_imported_once(spark, tmp_path):
 
 
 def test_a_second_import_of_pages_adds_nothing(table, tmp_path):
-    pages = table("usage_pages", [usage_page(request(at())), usage_page(body=None)]), table("daily_pages", [daily_page(DAY)])
+    pages = table(
+        "usage_pages", [usage_page(request(at())), usage_page(body=None)]
+    ), table("daily_pages", [daily_page(DAY)])
     assert ingest.backfill_usage_api(*pages, tmp_path).counts()["inserted"] == 2
     assert ingest.backfill_usage_api(*pages, tmp_path).counts()["inserted"] == 0
 
@@ -59,7 +61,9 @@ def test_rebuilding_again_or_after_a_stop_leaves_the_same_store(spark, table, tm
     store = EventStore(spark, tmp_path)
     ingest.rebuild_store(*feeds, tmp_path)
     first = tuples(store.read())
-    assert tuples(store.read(), "event") == [(kind,) for kind in ("error", "message", "message", "productivity", "stop", "tool_use")]
+    assert tuples(store.read(), "event") == [
+        (kind,) for kind in ("error", "message", "message", "productivity", "stop", "tool_use")
+    ]
 
     with stop_before_publishing("/events"):
         ingest.rebuild_store(*feeds, tmp_path)
@@ -77,7 +81,12 @@ def test_valid_and_rejected_rows_are_written_apart_and_unchanged(table, tmp_path
 
 
 def test_relinking_changes_only_the_task_and_only_days_that_need_it(spark, table, tmp_path):
-    events = [event(tokens_in=5), event(task_id="OWN-1"), event(session_id="unknown"), event(session_id="x", ts=at(days=-1))]
+    events = [
+        event(tokens_in=5),
+        event(task_id="OWN-1"),
+        event(session_id="unknown"),
+        event(session_id="x", ts=at(days=-1)),
+    ]
     states = table("task_states", [task_state("s", "AB-1"), task_state("unknown", "AB-2")])
     store, changes = EventStore(spark, tmp_path / "store"), tmp_path / "changes"
     store.publish(table("usage_events", events))
@@ -90,7 +99,9 @@ def test_relinking_changes_only_the_task_and_only_days_that_need_it(spark, table
 
     expected = table("usage_events", [events[0] | {"task_id": "AB-1"}, *events[1:]])
     assert tuples(store.read(), *expected.columns) == tuples(expected)
-    assert tuples(relink.change_table(spark, changes).read(), "event_id", "task_id") == [(events[0]["event_id"], "AB-1")]
+    assert tuples(
+        relink.change_table(spark, changes).read(), "event_id", "task_id"
+    ) == [(events[0]["event_id"], "AB-1")]
     assert day_before in store.events.snapshot().folders
 
 
@@ -99,18 +110,25 @@ def test_the_rollup_reads_on_from_where_it_stopped(spark, table, tmp_path):
     early = [event(ts=at(days=-20), tokens_in=1), event(tokens_in=2)]
     rollup.refresh_rollup(table("usage_events", early), tmp_path)
     newest_day = summary.snapshot().folders[-1]
-    events = table("usage_events", [*early, event(ts=at(days=-20), tokens_in=4), event("stop", ts=at(days=-20), tokens_in=8)])
+    events = table(
+        "usage_events", [*early, event(ts=at(days=-20), tokens_in=4), event("stop", ts=at(days=-20), tokens_in=8)]
+    )
 
     with stop_before_publishing(tmp_path.name):
         rollup.refresh_rollup(events, tmp_path)
     assert rollup.refresh_rollup(events, tmp_path) == [date(2025, 7, 8)]
     assert rollup.refresh_rollup(events, tmp_path) == []
-    assert tuples(summary.read(), "event_day", "events", "tokens") == [(date(2025, 7, 8), 3, 5), (date(2025, 7, 28), 1, 2)]
+    assert tuples(summary.read(), "event_day", "events", "tokens") == [
+        (date(2025, 7, 8), 3, 5),
+        (date(2025, 7, 28), 1, 2),
+    ]
     assert newest_day in summary.snapshot().folders
 
 
 def test_an_older_pull_never_replaces_a_newer_one(spark, table, tmp_path):
-    morning, evening, noon = (daily_page(DAY | {"totalLinesAdded": hour}, pulled_at=at(hours=hour)) for hour in (1, 9, 3))
+    morning, evening, noon = (
+        daily_page(DAY | {"totalLinesAdded": hour}, pulled_at=at(hours=hour)) for hour in (1, 9, 3)
+    )
     for page in (morning, evening, noon, evening):
         productivity.upsert_productivity(table("daily_pages", [page]), tmp_path)
     stored = productivity.productivity_table(spark, tmp_path).snapshot()

@@ -28,7 +28,10 @@ def test_prices_are_the_best_that_are_not_negative(spark, table, random, tmp_pat
         for model, rates in truth.items()
         for row in counts
     ]
-    events += [event(model="one row", tokens_in=10, tokens_out=10, cost_usd=0.5), event(model="no tokens", cost_usd=0.25)]
+    events += [
+        event(model="one row", tokens_in=10, tokens_out=10, cost_usd=0.5),
+        event(model="no tokens", cost_usd=0.25),
+    ]
     events += [event(model="exact", tokens_in=9, cost_usd=cost) for cost in (None, 0.0, -1.0, math.inf, math.nan)]
     events = table("usage_events", events)
     learned = {row.model: row for row in prices.learn_prices(events, tmp_path).collect()}
@@ -53,7 +56,9 @@ def test_expected_latency_exposes_a_slowdown_in_held_out_turns(table, random, tm
 
     past = [timed(model, -9) for model in ("small", "large") for _ in range(500)]
     recent = [timed("small", 1), timed("large", 1), timed("large", 1, slowdown=5), timed("unseen", 1), timed(None, 1)]
-    review = latency.review_latency(table("usage_events", [*past, *recent, event(meta={"latency_ms": 0})]), at(), tmp_path)
+    review = latency.review_latency(
+        table("usage_events", [*past, *recent, event(meta={"latency_ms": 0})]), at(), tmp_path
+    )
 
     slowdowns = [slowdown for _, slowdown in tuples(review.scores, "event_id", "slowdown")]
     assert slowdowns == pytest.approx([1, 1, 5, 1, 1], rel=0.2)
@@ -67,9 +72,13 @@ def session(name: str, messages: int, tool_uses: int, tokens_out: int) -> list[d
 
 
 def test_segments_are_settled_and_beat_a_cut_by_length(table, random, tmp_path):
-    sizes = [(random.randint(1, 20), int(random.expovariate(0.1)), int(random.lognormvariate(7, 2))) for _ in range(301)]
+    sizes = [
+        (random.randint(1, 20), int(random.expovariate(0.1)), int(random.lognormvariate(7, 2))) for _ in range(301)
+    ]
     events = [row for number, size in enumerate(sizes) for row in session(f"s{number}", *size)]
-    found = segments.segment_sessions(table("usage_events", events + session("unknown", 1, 1, 1) + session("mute", 0, 1, 0)), tmp_path)
+    found = segments.segment_sessions(
+        table("usage_events", events + session("unknown", 1, 1, 1) + session("mute", 0, 1, 0)), tmp_path
+    )
 
     rows = tuples(found, "messages", "session_id", "tool_uses", "tokens_out", "segment")
     points = np.log1p([(row[0], *row[2:4]) for row in rows])
@@ -78,7 +87,9 @@ def test_segments_are_settled_and_beat_a_cut_by_length(table, random, tmp_path):
     distances = np.array([((points - points[labels == label].mean(0)) ** 2).sum(1) for label in range(4)])
     assert len(rows) == 301
     assert (distances.argmin(0) == labels).mean() >= 0.99
-    assert distances[labels, range(301)].sum() <= sum(((run - run.mean(0)) ** 2).sum() for run in np.array_split(points, 4))
+    assert distances[labels, range(301)].sum() <= sum(
+        ((run - run.mean(0)) ** 2).sum() for run in np.array_split(points, 4)
+    )
 
     twin = segments.session_sizes(table("usage_events", session("new", rows[0][0], *rows[0][2:4])))
     assert segments.assign_segments(twin, tmp_path).first().segment == labels[0]
@@ -116,12 +127,16 @@ def test_suggestions_recover_hidden_links_and_know_when_they_are_sure(spark, dat
     events, states = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("usage_events", "task_states"))
     is_hidden = F.pmod(F.xxhash64("session_id"), F.lit(5)) == 0
     truth = dict(states.filter(is_hidden).select("session_id", "task_id").collect())
-    blinded = events.withColumns({"task_id": F.when(~is_hidden, F.col("task_id")), "meta": F.when(is_hidden, "{}").otherwise(F.col("meta"))})
+    blinded = events.withColumns(
+        {"task_id": F.when(~is_hidden, F.col("task_id")), "meta": F.when(is_hidden, "{}").otherwise(F.col("meta"))}
+    )
     suggested = suggestions.suggest_tasks(blinded, states.filter(~is_hidden), tmp_path).collect()
 
     linked = {row.session_id for row in states.filter(~is_hidden).collect()}
     assert len({row.session_id for row in suggested} - linked) == len(suggested)
-    judged = sorted((row.confidence, row.suggested_task_id == truth[row.session_id]) for row in suggested if row.session_id in truth)
+    judged = sorted(
+        (row.confidence, row.suggested_task_id == truth[row.session_id]) for row in suggested if row.session_id in truth
+    )
     confidences, hits = np.array(judged).T
     commonest = max(map(list(truth.values()).count, truth.values())) / len(truth)
     assert hits.mean() > max(0.3, 2 * commonest)
@@ -130,15 +145,22 @@ def test_suggestions_recover_hidden_links_and_know_when_they_are_sure(spark, dat
 
 
 def test_without_linked_sessions_nothing_is_suggested(table, tmp_path):
-    events = table("usage_events", [event(session_id="a"), event(session_id="b"), event(session_id="unknown", task_id="AB-1")])
+    events = table(
+        "usage_events", [event(session_id="a"), event(session_id="b"), event(session_id="unknown", task_id="AB-1")]
+    )
     assert suggestions.suggest_tasks(events, table("task_states", []), tmp_path).isEmpty()
 
 
 def test_planted_runaways_rank_first_with_their_reason(table, random, tmp_path):
-    def usual(name: str, tokens: int = 20_000, wait: int = 5_000, tools: str = "ABCDEF", error_share: float = 0.05) -> list[dict]:
+    def usual(
+        name: str, tokens: int = 20_000, wait: int = 5_000, tools: str = "ABCDEF", error_share: float = 0.05
+    ) -> list[dict]:
         length = random.randint(15, 40)
         spread = [random.uniform(0.5, 1.5) for _ in range(2)]
-        rows = [event(session_id=name, cache_read=int(tokens * spread[0]), meta={"latency_ms": int(wait * spread[1])}) for _ in range(length)]
+        rows = [
+            event(session_id=name, cache_read=int(tokens * spread[0]), meta={"latency_ms": int(wait * spread[1])})
+            for _ in range(length)
+        ]
         rows += [event("tool_use", session_id=name, tool=random.choice(tools)) for _ in range(length)]
         return rows + [event("error", session_id=name) for _ in range(length) if random.random() < error_share]
 

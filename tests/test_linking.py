@@ -13,7 +13,9 @@ def test_timeline_and_current_task_equal_a_replay_one_row_at_a_time(table):
         session, moment, task = f"s{random.randint(0, 99)}", at(minutes=20 * random.randint(0, 5)), f"AB-{number}"
         how = random.choice(["file", "branch", "explicit", "prompt", None])
         if how in ("file", "branch"):
-            starts.append(session_start(moment, session_id=session, **{"task_file_text" if how == "file" else "branch": task}))
+            starts.append(
+                session_start(moment, session_id=session, **{"task_file_text" if how == "file" else "branch": task})
+            )
         else:
             text = {"explicit": f"#task {task} not CD-1", "prompt": f"look at {task}", None: f"{task} or CD-1"}[how]
             prompts.append(prompt(moment, text, session_id=session))

@@ -30,7 +30,9 @@ def random():
 
 
 def test_scans_cross_chunk_borders(frame, random):
-    rows = [(random.choice(KEYS), place, random.choice([None, None, None, random.randint(-9, 9)])) for place in range(400)]
+    rows = [
+        (random.choice(KEYS), place, random.choice([None, None, None, random.randint(-9, 9)])) for place in range(400)
+    ]
     value = F.col("value")
     scans = {"back": previous(value), "ahead": following(value), "total": sum_before(value), "most": max_before(value)}
     scanned = running(frame(rows, "key", "place", "value"), ["key"], F.expr("place div 6"), ["place"], **scans)
@@ -39,7 +41,9 @@ def test_scans_cross_chunk_borders(frame, random):
     for key, place, own in rows:
         before = [v for k, p, v in rows if k == key and p < place and v is not None]
         after = [v for k, p, v in rows if k == key and p > place and v is not None]
-        expected.append((key, place, own, *(before[-1:] or [None]), *(after[:1] or [None]), sum(before), max(before, default=None)))
+        expected.append(
+            (key, place, own, *(before[-1:] or [None]), *(after[:1] or [None]), sum(before), max(before, default=None))
+        )
     assert tuples(scanned) == sorted(expected)
 
 
@@ -68,12 +72,22 @@ def test_as_of_join_finds_the_nearest_marks(frame, random, same_time_is_after):
 
 def test_percentiles_are_values_at_their_sorted_position(frame, random):
     groups = {None: list(range(1, 11)), 0: [5]}
-    groups |= {size: [random.choice([0, 65_535, 65_536, random.randint(-9, 10**6)]) for _ in range(size)] for size in range(2, 62)}
+    groups |= {
+        size: [random.choice([0, 65_535, 65_536, random.randint(-9, 10**6)]) for _ in range(size)]
+        for size in range(2, 62)
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(99, None)]
-    found = exact_percentiles(frame(rows, "key", "value"), ["key"], "value", {"p0": 0, "p50": 50, "p95": 95, "p100": 100})
+    found = exact_percentiles(
+        frame(rows, "key", "value"), ["key"], "value", {"p0": 0, "p50": 50, "p95": 95, "p100": 100}
+    )
 
     expected = {
-        key: (len(values), sum(values), max(values), *(sorted(values)[p * (len(values) - 1) // 100] for p in (0, 50, 95, 100)))
+        key: (
+            len(values),
+            sum(values),
+            max(values),
+            *(sorted(values)[p * (len(values) - 1) // 100] for p in (0, 50, 95, 100)),
+        )
         for key, values in groups.items()
     }
     assert {row[0]: row[1:] for row in found.collect()} == expected
@@ -121,7 +135,7 @@ def test_one_row_per_key_keeps_the_whole_row_even_with_nulls(frame):
 
 def test_numbers_are_consecutive_across_partitions(frame, random):
     values = random.sample(range(10_000), 300)
-    with numbered(frame([(value,) for value in values], "value"), "number", ["value"], 5, start=10) as (rows, count):
+    with numbered(frame([(value,) for value in values], "value"), "number", ["value"], start=10) as (rows, count):
         assert count == 300
         assert tuples(rows, "number", "value") == list(enumerate(sorted(values), 10))
 

@@ -70,7 +70,10 @@ def test_totals_have_a_row_even_without_events(table):
 
 def test_the_task_report_falls_back_to_the_active_task(spark, table, tmp_path):
     store, state = str(tmp_path / "store"), str(tmp_path / "state")
-    events = [event(task_id="AB-1", model="m"), *(event("tool_use", task_id=task, tool="Read") for task in ("AB-1", "AB-2"))]
+    events = [
+        event(task_id="AB-1", model="m"),
+        *(event("tool_use", task_id=task, tool="Read") for task in ("AB-1", "AB-2")),
+    ]
     EventStore(spark, store).publish(table("usage_events", events))
     assert "no session is linked" in tasks.report_on_task(spark, store, task_state_path=state).notice
 

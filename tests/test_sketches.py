@@ -10,8 +10,12 @@ from turnmeter.insights import sketches
 def test_estimated_percentiles_are_close_in_rank(table):
     random = Random(2)
     latencies = {"busy": [int(random.lognormvariate(8, 1)) for _ in range(30_000)], None: [0, 0, 9], "": [4]}
-    events = [event(project=project, meta={"latency_ms": value}) for project, values in latencies.items() for value in values]
-    estimates = sketches.latency_estimates(table("usage_events", [*events, event(project="untimed")]).repartition(6)).collect()
+    events = [
+        event(project=project, meta={"latency_ms": value}) for project, values in latencies.items() for value in values
+    ]
+    estimates = sketches.latency_estimates(
+        table("usage_events", [*events, event(project="untimed")]).repartition(6)
+    ).collect()
 
     assert {row.project for row in estimates} == latencies.keys()
     for row in estimates:
@@ -40,4 +44,7 @@ def test_heavy_spenders_are_exact_even_when_all_names_share_counters(table, monk
     monkeypatch.setattr(sketches, "COUNTERS_PER_DIMENSION", 2)
     spent = {"at the limit": 100, "just under": 99, **{f"s{number}": 1 for number in range(9_801)}}
     events = table("usage_events", [event(session_id=name, tokens_out=tokens) for name, tokens in spent.items()])
-    assert tuples(sketches.heavy_spenders(events)) == [("session", "at the limit", 100, 10_000), ("user", "ana", 10_000, 10_000)]
+    assert tuples(sketches.heavy_spenders(events)) == [
+        ("session", "at the limit", 100, 10_000),
+        ("user", "ana", 10_000, 10_000),
+    ]

@@ -29,7 +29,12 @@ from turnmeter.sources.transcript_files import read_transcript_files
 
 
 def test_a_transcript_gives_full_events(table):
-    usage = {"input_tokens": 1, "output_tokens": 2, "cache_creation_input_tokens": 4, "server_tool_use": {"web_fetch_requests": 3}}
+    usage = {
+        "input_tokens": 1,
+        "output_tokens": 2,
+        "cache_creation_input_tokens": 4,
+        "server_tool_use": {"web_fetch_requests": 3},
+    }
     place = {"cwd": "/src/app/", "gitBranch": "fix/AB-1"}
     lines = transcript(
         "a.jsonl",
@@ -80,7 +85,9 @@ def test_latency_follows_file_order_across_a_huge_file(table):
 
 
 def test_billing_keys_hash_the_values_as_written(table):
-    requests = [request(at(), chargedCents=cents, userEmail="ana@corp.example", isHeadless=False) for cents in (10, 0.0001)]
+    requests = [
+        request(at(), chargedCents=cents, userEmail="ana@corp.example", isHeadless=False) for cents in (10, 0.0001)
+    ]
     requests += [{"timestamp": str(epoch_ms(at()))}, {"timestamp": "pending"}]
     pages = table("usage_pages", [usage_page(*requests), usage_page(), usage_page(body="<html>")])
     whole, tiny, bare, unreadable, broken = editor.billing_records(pages).orderBy("origin_no", "origin_part").collect()
@@ -88,7 +95,13 @@ def test_billing_keys_hash_the_values_as_written(table):
     written = ["c|m|ana@corp.example|10", "c|m|ana@corp.example|0.0001", "|||"]
     keys = ["cursor:" + hashlib.sha1(f"{epoch_ms(at())}|{text}".encode()).hexdigest()[:24] for text in written]
     assert [whole.ext_id, tiny.ext_id, bare.ext_id] == keys
-    assert (whole.source, whole.event, whole.ts, whole.cost_usd, whole.task_id) == ("cursor", "message", at(), 0.1, None)
+    assert (
+        whole.source,
+        whole.event,
+        whole.ts,
+        whole.cost_usd,
+        whole.task_id,
+    ) == ("cursor", "message", at(), 0.1, None)
     assert json.loads(whole.meta) == {"cursorEmail": "ana@corp.example", "isHeadless": False}
     assert (bare.session_id, bare.user_name, bare.tokens_in, bare.cost_usd) == ("unknown", "self", 0, None)
     assert (unreadable.reason, broken.reason, broken.payload) == ("unreadable timestamp", "broken page", "<html>")
@@ -102,9 +115,15 @@ def test_the_owner_filter_drops_only_rows_known_to_be_of_others(table):
 
 
 def test_productivity_counters_go_into_meta(table):
-    page = daily_page({"userId": "u1", "day": "2025-07-01", "totalLinesAdded": 9, "mostUsedModel": "m"}, {"day": "2025-07-01"})
+    page = daily_page(
+        {"userId": "u1", "day": "2025-07-01", "totalLinesAdded": 9, "mostUsedModel": "m"}, {"day": "2025-07-01"}
+    )
     day, nobody = editor.productivity_records(table("daily_pages", [page])).orderBy("origin_part").collect()
-    assert (day.ext_id, day.session_id, day.ts) == ("cursor-daily:u1:2025-07-01", "daily:2025-07-01", datetime(2025, 7, 1))
+    assert (day.ext_id, day.session_id, day.ts) == (
+        "cursor-daily:u1:2025-07-01",
+        "daily:2025-07-01",
+        datetime(2025, 7, 1),
+    )
     zeros = {member: 0 for _, member in editor.PRODUCTIVITY_MEMBERS.values()}
     assert json.loads(day.meta) == {"day": "2025-07-01", **zeros, "linesAdded": 9}
     assert nobody.reason == "no userId or day"
@@ -123,9 +142,19 @@ def test_turn_ends_take_project_and_task_from_their_first_root(table):
 
 
 def test_faults_name_every_broken_column_in_order(table):
-    wrong = {"ts": "2025-06-31T00:00:00Z", "source": None, "user_name": "", "cache_read": -1, "cost_usd": float("nan"), "meta": "[]"}
+    wrong = {
+        "ts": "2025-06-31T00:00:00Z",
+        "source": None,
+        "user_name": "",
+        "cache_read": -1,
+        "cost_usd": float("nan"),
+        "meta": "[]",
+    }
     checked = with_faults(table("event_inbox", [handed_in(session_id=" ", cost_usd=-0.0), handed_in(**wrong)]))
-    assert tuples(checked, "faults", "is_valid") == [("", True), ("ts,source,user_name,cache_read,cost_usd,meta", False)]
+    assert tuples(checked, "faults", "is_valid") == [
+        ("", True),
+        ("ts,source,user_name,cache_read,cost_usd,meta", False),
+    ]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["read whole", "split among tasks"])
@@ -143,7 +172,9 @@ def test_files_are_read_as_numbered_lines(spark, tmp_path, whole_file_bytes):
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
 
     read = read_transcript_files(session, str(tmp_path), NOW, whole_file_bytes=whole_file_bytes)
-    expected = [(name, *line) for name, lines in files.items() if name.endswith(".jsonl") for line in enumerate(lines, 1)]
+    expected = [
+        (name, *line) for name, lines in files.items() if name.endswith(".jsonl") for line in enumerate(lines, 1)
+    ]
     assert tuples(read, "transcript_path", "line_no", "raw_line") == sorted(expected)
 
 

@@ -1,5 +1,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 from unittest import mock
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.faults import stop_before_publishing
 from tests.rows import at, event, handed_in, iso, tuples
+from turnmeter.operators import joins
 from turnmeter.operators.reuse import staged
 from turnmeter.sources.inbox import inbox_records
-from turnmeter.storage import event_store
+from turnmeter.storage import event_ids
 from turnmeter.storage import table as tables
 from turnmeter.storage.event_store import EventStore
 from turnmeter.storage.manifests import ConcurrentWriteError
@@ -44,17 +46,23 @@ def test_a_write_from_an_outdated_snapshot_is_refused(spark, tmp_path):
     assert tuples(numbers.read()) == [(0,)]
 
 
-def test_upserts_match_null_keys_and_are_folded_together(spark, tmp_path, monkeypatch):
+def test_upserts_match_null_keys_and_folding_spares_old_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
     latest = Table(spark, tmp_path, {"key": "string", "value": "int"}, keys=["key"])
-    for value, key in enumerate([None, "a", None, "b"]):
-        latest.add(spark.range(1).select(F.lit(key).alias("key"), F.lit(value).alias("value")))
-    assert tuples(latest.read()) == [(None, 2), ("a", 1), ("b", 3)]
-    assert len(latest.snapshot().folders) == 2
+    oldest_folders = []
+    for value, key in enumerate([None, "a", None, "b", "a", "c", "b"]):
+        folders = latest.add(spark.range(1).select(F.lit(key).alias("key"), F.lit(value).alias("value"))).folders
+        assert len(folders) <= 3
+        oldest_folders.append(folders[0])
+    assert tuples(latest.read()) == [(None, 2), ("a", 4), ("b", 6), ("c", 5)]
+    # The first fold outlasts the second, and is rewritten once as many versions have followed as it covers.
+    assert [len(list(run)) for _, run in groupby(oldest_folders)] == [3, 3, 1]
 
 
 def test_publishing_keeps_every_value_and_a_second_time_doubles_nothing(spark, table, tmp_path):
-    events = table("usage_events", [event(ts=at(days=-30), project=""), event(ext_id=""), event(), event(ts=at(days=9))])
+    events = table(
+        "usage_events", [event(ts=at(days=-30), project=""), event(ext_id=""), event(), event(ts=at(days=9))]
+    )
     store = EventStore(spark, tmp_path)
     store.publish(events)
     store.publish(events)
@@ -90,8 +98,19 @@ def test_the_first_write_of_a_key_wins_whatever_its_day(spark, table, tmp_path):
     assert tuples(store.quarantine.read(), "origin_no", "reason") == [(inbox[2]["inbox_id"], "tokens_in")]
 
 
+@pytest.mark.parametrize("small_batch_limit", [10, 0], ids=["keys broadcast", "keys shuffled"])
+def test_the_check_for_repeats_can_be_narrowed_to_nearby_days(spark, table, tmp_path, monkeypatch, small_batch_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", small_batch_limit)
+    store = EventStore(spark, tmp_path, repeat_days=1)
+    store.publish(
+        table("usage_events", [event(source="other", ext_id=str(back), ts=at(days=-back)) for back in (1, 2)])
+    )
+    load = store.load(inbox_records(table("event_inbox", [handed_in(ext_id="1"), handed_in(ext_id="2")])))
+    assert tuples(load.written, "ext_id") == [("2",)]
+
+
 def test_a_large_day_is_split_into_lanes_with_unique_ids_in_arrival_order(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(event_store, "ROWS_PER_FILE", 20)
+    monkeypatch.setattr(event_ids, "ROWS_PER_FILE", 20)
     inbox = [handed_in(ts=iso(at(seconds=number % 30, days=number // 150))) for number in range(170)]
     stored = EventStore(spark, tmp_path).load(inbox_records(table("event_inbox", inbox))).written
     by_id = tuples(stored, "ts", "event_id", "origin_no")
@@ -125,7 +144,7 @@ def test_working_files_go_to_the_shared_folder_and_staged_ones_are_removed(spark
     assert set(Path(shared).iterdir()) == before
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = master

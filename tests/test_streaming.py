@@ -26,7 +26,7 @@ from tests.rows import (
 )
 from turnmeter.linking.state import task_state_table
 from turnmeter.storage.event_store import EventStore
-from turnmeter.streaming import aggregates, billing, bursts, capture, latency
+from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort
 
 
 class Stream:
@@ -127,7 +127,9 @@ def test_task_state_follows_event_time_not_arrival(spark, stream):
     job = stream(aggregates.track_task_state, "session_starts", "user_prompts")
     job.run([], [prompt(at(9), "#task AB-9", session_id="marked"), prompt(at(9), "see CD-9")])
     job.run([session_start(at(days=-40), branch="CD-1")], [prompt(at(1), "#task AB-1", session_id="marked")])
-    assert tuples(task_state_table(spark, job.output).read(), "session_id", "task_id") == [("marked", "AB-9"), ("s", "CD-1")]
+    assert tuples(
+        task_state_table(spark, job.output).read(), "session_id", "task_id"
+    ) == [("marked", "AB-9"), ("s", "CD-1")]
 
 
 def test_a_late_message_counts_on_its_own_day_once(spark, stream):
@@ -137,23 +139,31 @@ def test_a_late_message_counts_on_its_own_day_once(spark, stream):
         job.run([event(ts=at(days=-90), tokens_in=4, cost_usd=0.00003)])
     job.run()
     job.repeat_last_batch()
-    assert tuples(aggregates.daily_token_table(spark, job.output).read(), "total", "cost_usd") == [(2, 0.0), (5, 0.0001)]
+    assert tuples(
+        aggregates.daily_token_table(spark, job.output).read(), "total", "cost_usd"
+    ) == [(2, 0.0), (5, 0.0001)]
 
 
 def test_a_session_in_several_batches_counts_once_for_its_task(spark, stream):
-    job = stream(aggregates.track_task_effort, "usage_events")
+    job = stream(task_effort.track_task_effort, "usage_events")
     job.run([event(task_id="AB-1"), event(task_id="AB-2")])
-    job.run([event(task_id="AB-1", ts=at(days=-9)), event("error", task_id="AB-1", session_id="other")])
+    with stop_before_publishing("ledger"):
+        job.run([event(task_id="AB-1", ts=at(days=-9)), event("error", task_id="AB-1", session_id="other")])
+    job.run()
     job.repeat_last_batch()
-    effort = aggregates.task_effort_table(spark, job.output).snapshot()
-    assert tuples(effort.read(), "sessions", "messages", "errors", "first_seen") == [(1, 1, 0, at()), (2, 2, 1, at(days=-9))]
+    effort = task_effort.task_effort_table(spark, job.output).snapshot()
+    assert tuples(
+        effort.read(), "sessions", "messages", "errors", "first_seen"
+    ) == [(1, 1, 0, at()), (2, 2, 1, at(days=-9))]
     assert tuples(effort.read_last_write(), "task_id") == [("AB-1",)]
 
 
 def test_late_tool_calls_withdraw_an_alert(spark, stream):
     job = stream(aggregates.watch_tool_errors, "usage_events")
     job.run([*(event("tool_use") for _ in range(10)), event("error"), event("error")])
-    assert tuples(aggregates.standing_alerts(spark, job.output), "window_start") == [(at(minutes=-back),) for back in (45, 30, 15, 0)]
+    assert tuples(
+        aggregates.standing_alerts(spark, job.output), "window_start"
+    ) == [(at(minutes=-back),) for back in (45, 30, 15, 0)]
     job.run([event("tool_use", ts=at(minutes=-1))])
     assert tuples(aggregates.standing_alerts(spark, job.output), "window_start") == [(at(),)]
 
@@ -166,7 +176,10 @@ def test_a_late_event_joins_two_bursts_across_midnight(spark, stream):
     old_day = stored.snapshot().folders[0]
     job.run([event("tool_use", ts=at(hours=15))])
     job.repeat_last_batch()
-    assert tuples(stored.read(), "started", "ended", "events") == [(at(days=-5), at(days=-5), 1), (at(hours=14.5), at(hours=15.5), 3)]
+    assert tuples(stored.read(), "started", "ended", "events") == [
+        (at(days=-5), at(days=-5), 1),
+        (at(hours=14.5), at(hours=15.5), 3),
+    ]
     assert old_day in stored.snapshot().folders
 
 
@@ -191,12 +204,19 @@ def test_a_late_turn_end_takes_its_requests_from_the_next_turn(spark, stream):
     with stop_before_publishing("turns"):
         job.run([late])
     job.run()
-    assert tuples(costs.read(), "turn_end_id", "tokens") == [(after_midnight["turn_end_id"], 2), (late["turn_end_id"], 101)]
+    assert tuples(costs.read(), "turn_end_id", "tokens") == [
+        (after_midnight["turn_end_id"], 2),
+        (late["turn_end_id"], 101),
+    ]
 
 
 def test_streamed_percentiles_are_within_one_percent_from_a_small_state(spark, stream):
     random = Random(5)
-    latencies = {"busy": [int(random.lognormvariate(8, 2)) for _ in range(20_000)], None: [0, 0, 1, 255, 257], "once": [2**40 + 1]}
+    latencies = {
+        "busy": [int(random.lognormvariate(8, 2)) for _ in range(20_000)],
+        None: [0, 0, 1, 255, 257],
+        "once": [2**40 + 1],
+    }
     events = [event(model=model, meta={"latency_ms": value}) for model, values in latencies.items() for value in values]
     random.shuffle(events)
     job = stream(latency.track_latency, "usage_events")

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnmeter.catalog import QUERIES
 from turnmeter.functions.task_ids import TASK_ID_PATTERN
-from turnmeter.jobs import ingest, productivity, relink, rollup, snapshot
+from turnmeter.jobs import forward, ingest, productivity, relink, rollup, snapshot
 from turnmeter.linking import offers, state, timeline
 from turnmeter.plans import reports, tasks
 from turnmeter.plans.parameters import DEFAULT_PERIOD, PERIODS, period_start
 from turnmeter.session import build_session
 from turnmeter.sources.tables import read_table
 from turnmeter.storage.event_store import EventStore
-from turnmeter.streaming import aggregates, billing, bursts, capture, latency
+from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort
 
 # Each streaming job, with the feeds whose landing folders it takes.
 STREAMS = {
@@ -26,7 +26,7 @@ STREAMS = {
     "inbox": (capture.capture_inbox, ["event_inbox"]),
     "task-state": (aggregates.track_task_state, ["session_starts", "user_prompts"]),
     "daily-tokens": (aggregates.track_daily_tokens, ["usage_events"]),
-    "task-effort": (aggregates.track_task_effort, ["usage_events"]),
+    "task-effort": (task_effort.track_task_effort, ["usage_events"]),
     "tool-errors": (aggregates.watch_tool_errors, ["usage_events"]),
     "latency": (latency.track_latency, ["usage_events"]),
     "bursts": (bursts.track_bursts, ["usage_events"]),
@@ -48,6 +48,7 @@ _OPTIONS = {
     "landing": {"help": "folder with a subfolder per feed, named like its table"},
     "every": {"help": "keep running, with a batch this often, e.g. '1 minute'"},
     "segments": {"action": "store_true", "help": "transcripts land as text segments, not as Parquet"},
+    "repeat_days": {"type": int, "help": "look for repeats only this many days around a batch's, not in all"},
     "report_name": {"choices": reports.REPORTS},
     "stream_name": {"choices": STREAMS},
     "query_name": {"choices": QUERIES, "metavar": "query_name", "help": "one of: %(choices)s"},
@@ -61,7 +62,9 @@ def _command(function: Callable) -> Callable:
 
 
 @_command
-def report(spark, report_name, *, store, now=None, period=DEFAULT_PERIOD, group_by=None, limit=None, user=None, source=None):
+def report(
+    spark, report_name, *, store, now=None, period=DEFAULT_PERIOD, group_by=None, limit=None, user=None, source=None
+):
     """Print one of the nine period reports."""
     now, plan = now or _present(), reports.REPORTS[report_name]
     start = period_start(now, period)
@@ -162,10 +165,30 @@ def compact(spark, *, store, min_writes=2):
 
 
 @_command
-def stream(spark, stream_name, *, landing, output, checkpoint, every=None, pattern=None, timeline_path=None, segments=None):
+def forward_events(spark, *, store, landing):
+    """Land the store's new events for the streams that summarise them."""
+    return {"forwarded": forward.forward_new_events(spark, store, f"{landing}/usage_events")}
+
+
+@_command
+def stream(
+    spark,
+    stream_name,
+    *,
+    landing,
+    output,
+    checkpoint,
+    every=None,
+    pattern=None,
+    timeline_path=None,
+    segments=None,
+    repeat_days=None,
+):
     """Run a streaming job: over what has landed, or continuously."""
     job, feeds = STREAMS[stream_name]
-    options = _accepted(job, every=every, pattern=pattern, timeline_path=timeline_path, segments=segments)
+    options = _accepted(
+        job, every=every, pattern=pattern, timeline_path=timeline_path, segments=segments, repeat_days=repeat_days
+    )
     job(spark, *(f"{landing}/{feed}" for feed in feeds), output, checkpoint, **options).awaitTermination()
 
 

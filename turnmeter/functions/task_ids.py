@@ -1,5 +1,7 @@
 """Finding issue-tracker IDs in branch names, task files and prompts."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ def sole_task_id(text: Column, pattern: str = TASK_ID_PATTERN) -> Column:
 def marked_task_id(text: Column) -> Column:
     """The upper-cased ID behind the text's first marker; else null."""
     marked = F.regexp_extract_all(_if_hyphenated(text), F.lit(MARKER_PATTERN.replace(r"\s", SPACE)), 1)
-    return F.upper(F.get(marked, 0))
+    return F.translate(F.get(marked, 0), ascii_lowercase, ascii_uppercase)
 
 
 def file_task_id(text: Column, pattern: str = TASK_ID_PATTERN) -> Column:

@@ -8,7 +8,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnmeter.functions.measures import in_known_session, is_activity, is_event, or_zero, session_count, sum_or_zero, tokens
+from turnmeter.functions.measures import (
+    in_known_session,
+    is_activity,
+    is_event,
+    or_zero,
+    session_count,
+    sum_or_zero,
+    tokens,
+)
 from turnmeter.functions.times import MILLISECOND, MINUTE, day_of, elapsed, interval, time_slot, week_of
 from turnmeter.operators.json_objects import with_meta
 from turnmeter.operators.ordered import previous, running, sum_before, time_chunk
@@ -107,7 +115,8 @@ def token_spikes(events: DataFrame, factor: float = 3, history: int = 28, min_hi
     count, usual = F.size("recent"), F.col("usual_tokens")
     return (
         daily.withColumn("recent", F.sort_array(F.collect_list("tokens").over(days_before)))
-        .withColumns({"history_days": count, "usual_tokens": F.get("recent", percentile_position(50, count).cast("int"))})
+        .withColumn("history_days", count)
+        .withColumn("usual_tokens", F.get("recent", percentile_position(50, count).cast("int")))
         .filter((count >= min_history) & (usual > 0) & (F.col("tokens") > usual * factor))
         .withColumn("ratio", F.col("tokens") / usual)
         .drop("recent")

@@ -124,9 +124,10 @@ def editor_usage_by_task(events: DataFrame) -> DataFrame:
     editor = events.filter(F.col("source") == EDITOR_SOURCE)
     messages = editor.filter(is_event("message") & F.col("task_id").isNull())
     stops = editor.filter(is_event("stop") & in_known_session())
+    turns = stops.select("session_id", "ts", "event_id", "task_id", "project")
     matched = as_of_join(
         messages.select("session_id", "ts", tokens().alias("tokens"), "cost_usd"),
-        first_per_key(stops.select("session_id", "ts", "event_id", "task_id", "project"), ["session_id", "ts"], ["event_id"]),
+        first_per_key(turns, ["session_id", "ts"], ["event_id"]),
         ["session_id"],
         "ts",
         before="last_stop",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnmeter.functions.measures import in_known_session, sums, tokens
+from turnmeter.functions.measures import in_known_session, sum_or_zero, sums, tokens
 from turnmeter.operators.components import with_component_totals
 from turnmeter.operators.joins import DEFAULT_SALTS
 from turnmeter.operators.reuse import materialized
@@ -12,12 +12,12 @@ from turnmeter.sources.transcripts import parse_lines
 
 def linked_task_groups(events: DataFrame) -> DataFrame:
     """Every task with the group of all tasks that a chain of shared sessions links it to."""
-    worked_on = materialized(
-        events.filter(F.col("task_id").isNotNull()).groupBy("task_id", "session_id").agg(F.sum(tokens()).alias("tokens"))
-    )
+    linked = events.filter(F.col("task_id").isNotNull())
+    worked_on = materialized(linked.groupBy("task_id", "session_id").agg(F.sum(tokens()).alias("tokens")))
+    tasks = worked_on.groupBy("task_id").agg(*sums("tokens"))
     links = _link_holders(worked_on.filter(in_known_session()), "session_id", "task_id")
     totals = [F.count("*").alias("group_tasks"), F.sum("tokens").alias("group_tokens")]
-    grouped = with_component_totals(worked_on.groupBy("task_id").agg(*sums("tokens")), "task_id", links, "group_id", *totals)
+    grouped = with_component_totals(tasks, "task_id", links, "group_id", totals)
     return grouped.select("task_id", "group_id", "group_tasks", "tokens", "group_tokens")
 
 
@@ -25,22 +25,25 @@ def resume_families(lines: DataFrame) -> DataFrame:
     """Every transcript with the family of all files that a chain of shared line uuids links it to."""
     path = "transcript_path"
     keyed = parse_lines(lines, content=False).filter(F.col("uuid") != "")
-    links = materialized(_link_holders(keyed, "uuid", path, "line_no").groupBy(path, "linked_to").count())
-    is_original = F.col("linked_to").isNull()
+    # Exactly one line of each uuid links to no other, and all the rest are copies.
+    links = materialized(
+        _link_holders(keyed, "uuid", path, "line_no")
+        .groupBy(path, "linked_to")
+        .agg(F.count_if(F.col("linked_to").isNull()).alias("uuids"), F.count("linked_to").alias("copies"))
+    )
     files = (
         lines.select(path)
-        .distinct()
         .unionByName(links, allowMissingColumns=True)
-        .fillna({"count": 0})
         .groupBy(path)
-        .agg(
-            F.sum(F.when(is_original, F.col("count")).otherwise(0)).alias("uuids"),
-            F.sum(F.when(is_original, 0).otherwise(F.col("count"))).alias("copies"),
-        )
+        .agg(sum_or_zero("uuids").alias("uuids"), sum_or_zero("copies").alias("copies"))
     )
-    totals = {"family_files": F.count("*"), "family_uuids": F.sum("uuids"), "family_copies": F.sum("copies")}
-    named = [total.alias(name) for name, total in totals.items()]
-    return with_component_totals(files, path, links.drop("count"), "family_id", *named).select(path, "family_id", *totals)
+    totals = [
+        F.count("*").alias("family_files"),
+        F.sum("uuids").alias("family_uuids"),
+        F.sum("copies").alias("family_copies"),
+    ]
+    families = with_component_totals(files, path, links.select(path, "linked_to"), "family_id", totals)
+    return families.select(path, "family_id", "family_files", "family_uuids", "family_copies")
 
 
 def _link_holders(rows: DataFrame, shared: str, holder: str, *row_id: str) -> DataFrame:
@@ -49,12 +52,11 @@ def _link_holders(rows: DataFrame, shared: str, holder: str, *row_id: str) -> Da
     The rows of a value are spread over salts. Each links to the first of its salt, and those link to
     the first of all, whose own ``linked_to`` is null.
     """
-
-    def link_to_first(*group: str):
-        window = Window.partitionBy(*group).orderBy(holder, *row_id)
-        return F.when(F.row_number().over(window) > 1, F.first(holder).over(window))
-
-    salted = rows.select(shared, holder, *row_id, F.pmod(F.xxhash64(holder, *row_id), F.lit(DEFAULT_SALTS)).alias("_salt"))
-    within_salts = salted.withColumn("linked_to", link_to_first(shared, "_salt"))
-    firsts_together = within_salts.withColumn("_salt", F.when(F.col("linked_to").isNotNull(), F.col("_salt")))
-    return firsts_together.select(holder, F.coalesce("linked_to", link_to_first(shared, "_salt")).alias("linked_to"))
+    same_salt = Window.partitionBy(shared, "salt").orderBy(holder, *row_id)
+    first_of_salt = F.when(F.row_number().over(same_salt) > 1, F.first(holder).over(same_salt))
+    return (
+        rows.withColumn("salt", F.pmod(F.xxhash64(holder, *row_id), F.lit(DEFAULT_SALTS)))
+        .withColumn("linked_to", first_of_salt)
+        .withColumn("salt", F.when(F.col("linked_to").isNotNull(), F.col("salt")))
+        .select(holder, F.coalesce("linked_to", first_of_salt).alias("linked_to"))
+    )

@@ -1,6 +1,9 @@
-"""Checks on the data itself: lost corrections, changing formats, and usage without a task."""
+"""Checks on the data itself: lost corrections, changing formats, rejected input, and usage without a task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmeter.events import COUNTERS, EVENT_KEY
@@ -51,6 +54,18 @@ def meta_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def rejection_summary(records_by_feed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and reason: the records that a load would set aside, and their share of the feed's."""
+    feeds = (records.select(F.lit(feed).alias("feed"), "reason") for feed, records in records_by_feed.items())
+    return (
+        reduce(DataFrame.unionByName, feeds)
+        .groupBy("feed", "reason")
+        .agg(F.count("*").alias("records"))
+        .withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("feed")))
+        .filter(F.col("reason").isNotNull())
+    )
+
+
 def tracking_coverage(events: DataFrame) -> DataFrame:
     """Per week and project: the share of tokens linked to a task, and sessions with none or several."""
     known, tasks = in_known_session(), F.col("tasks")

@@ -5,10 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.functions.times import interval, time_slot
+from turnmeter.functions.measures import sum_or_zero
+from turnmeter.functions.times import MILLISECOND, day_of, interval, time_slot, wait_ms
 from turnmeter.operators.ordered import following, max_before, running, time_chunk
+from turnmeter.operators.percentiles import exact_percentiles
+from turnmeter.operators.reuse import materialized
 from turnmeter.operators.throttle import throttle
-from turnmeter.sources.editor import answered_pages
+from turnmeter.sources.editor import answered_pages, billing_rows, usable
 from turnmeter.sources.records import or_default
 
 # The least time between two pulls of one person, and how far back each pull asks.
@@ -16,7 +19,9 @@ PULL_PAUSE = timedelta(seconds=120)
 PULL_LOOKBACK = timedelta(minutes=30)
 
 
-def pull_schedule(turn_ends: DataFrame, pause: timedelta = PULL_PAUSE, lookback: timedelta = PULL_LOOKBACK) -> DataFrame:
+def pull_schedule(
+    turn_ends: DataFrame, pause: timedelta = PULL_PAUSE, lookback: timedelta = PULL_LOOKBACK
+) -> DataFrame:
     """The turn ends that trigger a pull, with its span and the number held back until the next."""
     fired, pulled = F.col("fired_at"), F.col("window_end")
     turns = turn_ends.select("turn_end_id", or_default("user_name"), fired)
@@ -58,3 +63,16 @@ def pull_gaps(usage_pages: DataFrame, turn_ends: DataFrame) -> DataFrame:
     )
     uncovered = placed.filter(is_turn & (F.col("gap_start").isNull() | (F.col("gap_start") < F.col("at"))))
     return uncovered.groupBy("user_name", "gap_start", "gap_end").agg(F.count("*").alias("turns"))
+
+
+def arrival_delays(usage_pages: DataFrame, lookback: timedelta = PULL_LOOKBACK) -> DataFrame:
+    """Per day: how long its requests took to show up in any pull, and how many exceeded ``lookback``."""
+    requests = usable(billing_rows(usage_pages)).groupBy("ext_id", "ts").agg(F.min("pulled_at").alias("first_pulled"))
+    delay = wait_ms(F.col("ts"), F.col("first_pulled"))
+    delays = materialized(requests.groupBy(day_of().alias("event_day"), delay.alias("delay_ms")).count())
+    is_late = F.col("delay_ms") > lookback // MILLISECOND
+    late = delays.groupBy("event_day").agg(sum_or_zero(F.when(is_late, F.col("count"))).alias("beyond_lookback"))
+    figures = exact_percentiles(delays, ["event_day"], "delay_ms", {"p50_ms": 50, "p95_ms": 95}, weight=F.col("count"))
+    return figures.join(late, "event_day").selectExpr(
+        "event_day", "count as requests", "beyond_lookback", "p50_ms", "p95_ms", "max as max_ms"
+    )

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from turnmeter.insights import activity, costs, groups, health, pulls, sketches, tools
+from turnmeter.sources.editor import billing_rows, productivity_rows
+from turnmeter.sources.inbox import inbox_records
 from turnmeter.sources.tables import AS_OF, read_events, read_table
 from turnmeter.storage.scratch import scratch_folder
 
@@ -94,6 +96,12 @@ def meta_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.meta_profile(read_events(spark, data_dir))
 
 
+def rejected_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why pages, rows and handed-in events are set aside, to tell their senders what to fix."""
+    parsers = {"usage_pages": billing_rows, "daily_pages": productivity_rows, "event_inbox": inbox_records}
+    return health.rejection_summary({feed: parse(read_table(spark, data_dir, feed)) for feed, parse in parsers.items()})
+
+
 def task_tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each project's weekly usage is linked to a task."""
     return health.tracking_coverage(read_events(spark, data_dir))
@@ -109,6 +117,11 @@ def usage_pull_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.pull_gaps(read_table(spark, data_dir, "usage_pages"), read_table(spark, data_dir, "turn_ends"))
 
 
+def billing_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long billed requests take to reach a pull, to choose the lookback and trust recent totals."""
+    return pulls.arrival_delays(read_table(spark, data_dir, "usage_pages"))
+
+
 def linked_task_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks grouped by the sessions they share, with the effort of each whole group."""
     return groups.linked_task_groups(read_events(spark, data_dir))

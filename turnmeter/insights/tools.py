@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import in_known_session, is_event, session_count, sums
 from turnmeter.functions.times import wait_ms
-from turnmeter.operators.dedupe import first_per_key
+from turnmeter.operators.dedupe import first_per_key, without_copies
 from turnmeter.operators.ordered import following, previous, running, time_chunk
 from turnmeter.operators.percentiles import exact_percentiles
 from turnmeter.operators.reuse import computed_once, materialized
@@ -32,7 +32,11 @@ def call_outcomes(lines: DataFrame) -> DataFrame:
     by_duration = materialized(
         first_per_key(calls, ["call_id"], ["transcript_path", *_PLACE])
         .groupBy(F.col("name").alias("tool"), wait_ms(F.col("ts"), F.col("answer.ts")).alias("duration_ms"))
-        .agg(F.count("*").alias("calls"), F.count("answer").alias("answered"), F.count_if("answer.failed").alias("failed"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count("answer").alias("answered"),
+            F.count_if("answer.failed").alias("failed"),
+        )
     )
     totals = by_duration.groupBy("tool").agg(*sums("calls", "answered", "failed"))
     durations = exact_percentiles(by_duration, ["tool"], "duration_ms", LATENCY_PERCENTS, weight=F.col("calls"))
@@ -50,11 +54,9 @@ def failure_streaks(lines: DataFrame, min_failures: int = 2) -> DataFrame:
     A line that a file holds twice counts once. Failures are in one run when the same success is the
     next to follow them.
     """
-    replies = _lines_with(lines, IS_TOOL_RESULT).select(
-        "transcript_path", "line_no", "uuid", F.when(F.col("uuid").isNull(), F.col("line_no")).alias("unkeyed"), "blocks"
-    )
+    replies = _lines_with(lines, IS_TOOL_RESULT).select("transcript_path", "line_no", "uuid", "blocks")
     results = (
-        first_per_key(replies, ["uuid", "transcript_path", "unkeyed"], ["line_no"])
+        without_copies(replies, "uuid", ["line_no"], within=["transcript_path"])
         .select("transcript_path", "line_no", F.inline("blocks"))
         .select("transcript_path", *_PLACE, "failed")
     )

@@ -50,8 +50,8 @@ def event_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid and rejected handed-in events apart, and say of each which columns break a rule."""
-    folder = scratch_folder(spark, "checked_inbox")
-    valid, rejected = ingest.split_inbox(read_table(spark, data_dir, "event_inbox"), f"{folder}/valid", f"{folder}/rejected")
+    inbox, folder = read_table(spark, data_dir, "event_inbox"), scratch_folder(spark, "checked_inbox")
+    valid, rejected = ingest.split_inbox(inbox, f"{folder}/valid", f"{folder}/rejected")
     verdicts = valid.withColumn("faults", F.lit("")).unionByName(rejected)
     return verdicts.select("inbox_id", (F.col("faults") == "").alias("is_valid"), "faults")
 
@@ -90,4 +90,4 @@ def report_snapshot_export(spark: SparkSession, data_dir: str, now: datetime = A
     """Publish every report for every period as JSON, and return each document's number of entries."""
     path = scratch_folder(spark, "report_snapshot")
     snapshot.export_snapshot(read_events(spark, data_dir), now, path)
-    return snapshot.read_snapshot(spark, path).select("period", "report", F.size("entries").cast("bigint").alias("entries"))
+    return snapshot.read_snapshot(spark, path).selectExpr("period", "report", "bigint(size(entries)) as entries")

@@ -37,10 +37,9 @@ def sent_and_written(load: Load) -> DataFrame:
 
 def inbox_outcomes(inbox: DataFrame, store: EventStore) -> DataFrame:
     """Per call that handed events in: how many were rejected, dropped as repeats, and inserted."""
-    inserted, rejected = (
-        rows.filter(F.col("origin") == INBOX_ORIGIN).select(F.col("origin_no").alias("inbox_id"), F.lit(kept).alias("kept"))
-        for rows, kept in ((store.read(), True), (store.quarantine.read(), False))
-    )
+    from_inbox = F.col("origin") == INBOX_ORIGIN
+    inserted = store.read().filter(from_inbox).selectExpr("origin_no as inbox_id", "true as kept")
+    rejected = store.quarantine.read().filter(from_inbox).selectExpr("origin_no as inbox_id", "false as kept")
     kept = F.col("kept")
     return (
         inbox.join(inserted.unionByName(rejected), "inbox_id", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import in_known_session, sum_or_zero, tokens
+from turnmeter.operators.joins import lookup
 from turnmeter.storage.event_store import EventStore
 from turnmeter.storage.manifests import retrying
 from turnmeter.storage.table import Table, days_of
@@ -26,17 +27,16 @@ def relink_untracked(task_states: DataFrame, store_path: str, changes_path: str)
     links = task_states.select("session_id", "task_id")
     could_link = F.col("task_id").isNull() & in_known_session()
 
-    def with_session_task(events: DataFrame, how: str) -> DataFrame:
-        # A plain shuffle on both sides, which adaptive execution splits where a session is hot.
-        return events.filter(could_link).drop("task_id").join(links, "session_id", how)
+    def with_session_task(events: DataFrame) -> DataFrame:
+        return lookup(events.filter(could_link).drop("task_id"), links, "session_id", spread_by="event_id")
 
     def relink() -> DataFrame:
         snapshot = store.events.snapshot()
-        found = with_session_task(snapshot.read(), "inner").withColumn("tokens", tokens())
+        found = with_session_task(snapshot.read()).dropna(subset="task_id").withColumn("tokens", tokens())
         changes = change_list.add(found).read_last_write()
         if days := days_of(changes, "event_day"):
             events = snapshot.read(days)
-            store.rewrite(snapshot, events.filter(~could_link).unionByName(with_session_task(events, "left")), days)
+            store.rewrite(snapshot, events.filter(~could_link).unionByName(with_session_task(events)), days)
         return changes
 
     return retrying(relink)

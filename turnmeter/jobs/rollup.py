@@ -43,7 +43,7 @@ def refresh_rollup(events: DataFrame, path: str) -> list[date]:
     )
     with cached(increments):
         last_ids = dict(increments.groupBy("event_day").agg(F.max("last_id")).collect())
-        if last_ids:
-            merged = summary.read(last_ids).unionByName(increments.drop("last_id")).groupBy(*_KEYS).agg(*sums(*_FIGURES))
-            summary.replace(spread_by_day(merged, "event_day"), last_ids, {_READ_UP_TO: max(last_ids.values())})
-    return sorted(last_ids)
+        if days := sorted(last_ids):
+            merged = summary.read(days).unionByName(increments.drop("last_id")).groupBy(*_KEYS).agg(*sums(*_FIGURES))
+            summary.replace(spread_by_day(merged, "event_day"), days, {_READ_UP_TO: max(last_ids.values())})
+    return days

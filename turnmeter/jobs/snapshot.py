@@ -65,7 +65,7 @@ def _documents(events: DataFrame, now: datetime) -> DataFrame:
     parts = [
         _blank_documents(events.sparkSession),
         *(_entries(name, rows, order) for name, (rows, order) in lists.items()),
-        *(rows.select("period", F.lit(name).alias("report"), _as_json(rows).alias("totals")) for name, rows in totals.items()),
+        *(_totals(name, rows) for name, rows in totals.items()),
     ]
     # Entries are rows of finished reports: one per day, stop reason or place in a top list.
     entries = F.array_join(F.sort_array(F.collect_list("entry"))["text"], ",")
@@ -94,6 +94,10 @@ def _entries(report: str, rows: DataFrame, order: Sequence[Column]) -> DataFrame
     return rows.select("period", F.lit(report).alias("report"), entry.alias("entry"))
 
 
+def _totals(report: str, rows: DataFrame) -> DataFrame:
+    return rows.select("period", F.lit(report).alias("report"), _as_json(rows).alias("totals"))
+
+
 def _as_json(rows: DataFrame) -> Column:
     options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
     return F.to_json(F.struct(*(name for name in rows.columns if name != "period")), options)

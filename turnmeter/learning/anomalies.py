@@ -4,6 +4,7 @@ Normal sessions are described by the mean and covariance of their features, and
 its Mahalanobis distance from them. An odd mix so stands out even if no single figure is extreme.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -12,13 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import in_known_session, is_activity, is_event, or_zero, sums, tokens, type_counts
-from turnmeter.learning.features import log_count
 from turnmeter.learning.saved import load_parameters, save_parameters
 from turnmeter.operators.json_objects import with_meta
 from turnmeter.operators.ranking import numbered
 from turnmeter.operators.reuse import materialized
 
-FEATURES = ("length", "tokens_per_message", "tool_calls_per_message", "one_tool_repeated", "error_share", "latency")
+# Each feature's SQL over a session's figures. Ratios are damped, so that tiny sessions look plain.
+FEATURES = {
+    "length": "log1p(messages)",
+    "tokens_per_message": "log1p(try_divide(tokens, messages))",
+    "tool_calls_per_message": "log1p(tool_uses / (messages + 3))",
+    "one_tool_repeated": "top_tool_uses / (tool_uses + 10)",
+    "error_share": "log1p(errors / (tool_uses + 10))",
+    "latency": "log1p(avg_latency_ms / 1000)",
+}
 # One normal session in a thousand scores above this: the root of that chi-squared quantile for six features.
 UNUSUAL_SCORE = 4.74
 # Added to every variance, so that a feature that hardly varies cannot swamp the others.
@@ -36,39 +44,37 @@ class Normal:
 
     def scored(self, sessions: DataFrame) -> DataFrame:
         """Add the ``score``, and as ``main_reason`` the feature that contributes most to it."""
-        offsets = [f"coalesce({name} - double('{mean!r}'), 0)" for name, mean in zip(FEATURES, self.means)]
-        parts = [
-            F.expr(f"{own} * (" + " + ".join(f"{other} * double('{by!r}')" for other, by in zip(offsets, row)) + ")")
-            for own, row in zip(offsets, np.linalg.inv(self.covariance).tolist())
-        ]
-        largest = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("name")) for part, name in zip(parts, FEATURES)))
-        return sessions.withColumns({"score": F.sqrt(F.abs(sum(parts))), "main_reason": largest["name"]})
+        precision = F.from_json(F.lit(json.dumps(np.linalg.inv(self.covariance).tolist())), "array<array<double>>")
+        offsets, parts = F.col("offsets"), F.col("parts")
+        largest = F.array_position(parts, F.array_max(parts)).cast("int")
+        return (
+            sessions.withColumn("offsets", _offsets(self.means))
+            .withColumn("parts", F.zip_with(offsets, precision, lambda own, row: own * _dot(row, offsets)))
+            .withColumn("score", F.sqrt(F.abs(_total(parts))))
+            .withColumn("main_reason", F.element_at(F.lit(list(FEATURES)), largest))
+        )
 
 
 def session_features(events: DataFrame) -> DataFrame:
-    """Every real session's figures and features. Shares are smoothed, so tiny sessions look plain."""
-    is_call, latency = is_event("tool_use"), F.col("latency_ms")
-    activity = with_meta(events.filter(is_activity() & in_known_session()), {"latency_ms": "bigint"}, is_event("message"))
-    sessions = (
-        activity.groupBy("session_id", F.when(is_call, F.col("tool")).alias("called_tool"))
-        .agg(*type_counts(), F.sum(tokens()).alias("tokens"), F.count(latency).alias("timed"), F.sum(latency).alias("waited"))
+    """Every real session's figures and features."""
+    activity = events.filter(is_activity() & in_known_session())
+    return (
+        with_meta(activity, {"latency_ms": "bigint"}, only=is_event("message"))
+        .groupBy("session_id", F.when(is_event("tool_use"), F.col("tool")).alias("called_tool"))
+        .agg(
+            *type_counts(),
+            F.sum(tokens()).alias("tokens"),
+            F.count("latency_ms").alias("timed"),
+            F.sum("latency_ms").alias("waited"),
+        )
         .groupBy("session_id")
         .agg(
             *sums(*_FIGURES),
             F.max("tool_uses").alias("top_tool_uses"),
             F.try_divide(F.sum("waited"), F.sum("timed")).alias("avg_latency_ms"),
         )
+        .withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
     )
-    messages, calls = F.col("messages"), F.col("tool_uses")
-    features = (
-        log_count(messages),
-        F.when(messages > 0, log_count(F.col("tokens") / messages)),
-        log_count(calls / (messages + 3)),
-        F.col("top_tool_uses") / (calls + 10),
-        log_count(F.col("errors") / (calls + 10)),
-        F.when(F.col("avg_latency_ms").isNotNull(), log_count(F.col("avg_latency_ms") / 1000)),
-    )
-    return sessions.withColumns(dict(zip(FEATURES, features)))
 
 
 def rank_sessions(events: DataFrame, model_path: str) -> DataFrame:
@@ -80,8 +86,7 @@ def rank_sessions(events: DataFrame, model_path: str) -> DataFrame:
     save_parameters(spark, asdict(_fit(ordinary)), model_path)
 
     scores = score_sessions(sessions, model_path)
-    oddest_first = scores.withColumn("_order", -F.col("score"))
-    with numbered(oddest_first, "rank", ["_order", "session_id"], spark.sparkContext.defaultParallelism, 1) as (ranked, _):
+    with numbered(scores, "rank", [F.desc("score"), "session_id"], start=1) as (ranked, _):
         return materialized(ranked.select("rank", *scores.columns)).orderBy("rank")
 
 
@@ -95,9 +100,21 @@ def score_sessions(sessions: DataFrame, model_path: str) -> DataFrame:
 
 
 def _fit(sessions: DataFrame) -> Normal:
-    """A missing feature, such as the latency of an editor session, counts as the mean."""
     means = sessions.agg(F.array(*(or_zero(F.avg(name)) for name in FEATURES))).first()[0]
-    offsets: list[Column] = [or_zero(F.col(name) - mean) for name, mean in zip(FEATURES, means)]
-    products = sessions.agg(F.array(*(or_zero(F.avg(left * right)) for left in offsets for right in offsets))).first()[0]
     size = len(FEATURES)
-    return Normal(means, (np.reshape(products, (size, size)) + VARIANCE_FLOOR * np.eye(size)).tolist())
+    products = [f"coalesce(avg(offsets[{row}] * offsets[{column}]), 0)" for row, column in np.ndindex(size, size)]
+    averages = sessions.withColumn("offsets", _offsets(means)).selectExpr(*products).first()
+    return Normal(means, (np.reshape(list(averages), (size, size)) + VARIANCE_FLOOR * np.eye(size)).tolist())
+
+
+def _offsets(means: Sequence[float]) -> Column:
+    """How far each feature is from its mean; 0 for a missing one, such as an editor session's latency."""
+    return F.array(*(or_zero(F.col(name) - mean) for name, mean in zip(FEATURES, means)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return _total(F.zip_with(left, right, lambda one, other: one * other))

@@ -29,7 +29,9 @@ def forecast_tokens(events: DataFrame, first_day: date, weeks: int = 8) -> DataF
         events.filter(is_event("message") & day.between(0, 7 * weeks - 1))
         .groupBy("project")
         .agg(
-            F.array(*(sum_or_zero(F.when(day % 7 == weekday, tokens())) / weeks for weekday in range(7))).alias("levels"),
+            F.array(
+                *(sum_or_zero(F.when(day % 7 == weekday, tokens())) / weeks for weekday in range(7))
+            ).alias("levels"),
             (F.sum((F.floor(day / 7) - middle) * tokens()) / spread).alias("weekly_slope"),
         )
     )

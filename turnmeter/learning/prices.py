@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from turnmeter.events import COUNTERS, column_list
 from turnmeter.functions.measures import PRICES, TOKENS_PER_PRICE, is_event, list_cost
+from turnmeter.operators.joins import lookup
 from turnmeter.sources.tables import SCHEMAS
 from turnmeter.storage.table import Table
 
@@ -23,7 +24,7 @@ def learn_prices(events: DataFrame, path: str) -> DataFrame:
     billed = events.filter(is_event("message") & F.col("model").isNotNull() & (cost > 0) & (cost < float("inf")))
     prices = price_table(events.sparkSession, path).replace(_fitted_prices(billed)).read()
     return (
-        billed.join(prices, "model")
+        lookup(billed, prices, "model", spread_by="event_id")
         .groupBy("model")
         .agg(
             F.count("*").alias("messages"),

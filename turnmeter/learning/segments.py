@@ -11,11 +11,11 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.functions.measures import in_known_session, is_event, sum_or_zero
+from turnmeter.functions.measures import in_known_session, is_event, sum_or_zero, sums
 from turnmeter.learning.features import log_count
 from turnmeter.learning.saved import load_parameters, save_parameters
 from turnmeter.operators.ranking import numbered
-from turnmeter.operators.reuse import cached, materialized
+from turnmeter.operators.reuse import materialized
 
 FEATURES = ("messages", "tool_uses", "tokens_out")
 SEGMENTS = 4
@@ -79,41 +79,36 @@ def fit_segments(sessions: DataFrame, segments: int = SEGMENTS) -> Segmentation:
     if not count:
         return model
     scaled = model.scaled(sessions)
-    centres = _centres_of_runs(scaled, segments)
-    with cached(scaled.groupBy(*_AXES).agg(F.count("*").alias("weight"))) as points:
-        for _ in range(MAX_STEPS):
-            improved = _step(points, centres, segments)
-            if improved is None:
-                break
-            centres = improved
-    return replace(model, centres=centres)
+    points = materialized(scaled.groupBy(*_AXES).agg(F.count("*").alias("weight")))
+    return replace(model, centres=_settle(points, _centres_of_runs(scaled, segments), segments))
 
 
 def _centres_of_runs(scaled: DataFrame, segments: int) -> list[list[float]]:
     """The mean points of near-equal runs of the sessions by messages, longer runs first."""
-    tasks = scaled.sparkSession.sparkContext.defaultParallelism
-    with numbered(scaled, "place", ["messages", "session_id"], tasks) as (placed, count):
+    with numbered(scaled, "place", ["messages", "session_id"]) as (placed, count):
         length, longer = divmod(count, segments)
         starts = [run * length + min(run, longer) for run in range(segments)]
         run = F.size(F.filter(F.lit(starts), lambda start: start <= F.col("place")))
         return [centre for _, centre in sorted(placed.groupBy(run).agg(F.array(*map(F.avg, _AXES))).collect())]
 
 
-def _step(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]] | None:
-    """Better centres, or None if these have settled. An unused segment takes the worst-served point."""
-    weight, nearest = F.col("weight"), _nearest(centres)
-    mean = F.array(*(F.sum(F.col(axis) * weight) / F.sum(weight) for axis in _AXES))
-    worst = F.max(F.array(nearest["distance"], *_AXES))
-    groups = sorted(points.groupBy(nearest["segment"]).agg(mean.alias("mean"), worst.alias("worst")).collect())
-    means = [group.mean for group in groups]
-    distance, *point = max(group.worst for group in groups)
-    if len(means) < segments:
-        return [*means, point] if distance > _SAME_POINT else None
-
-    moves = _nearest(means)["segment"] != nearest["segment"]
-    after = points.groupBy(_nearest(means)["segment"]).agg(mean, sum_or_zero(F.when(moves, weight)), F.sum(weight))
-    _, next_means, moved, sizes = zip(*sorted(after.collect()))
-    return None if sum(moved) <= SETTLED_SHARE * sum(sizes) else list(next_means)
+def _settle(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Move the centres to their points' means until the means would draw nearly the same borders."""
+    mean = F.array(*(F.expr(f"sum({axis} * weight) / sum(weight)") for axis in _AXES)).alias("mean")
+    worst = F.max(F.array("nearest.distance", *_AXES)).alias("worst")
+    moved = F.expr("sum(if(nearest.segment = earlier.segment, 0, weight)) as moved")
+    earlier = None
+    for _ in range(MAX_STEPS):
+        assigned = points.withColumns({"nearest": _nearest(centres), "earlier": _nearest(earlier or centres)})
+        groups = sorted(assigned.groupBy("nearest.segment").agg(mean, worst, moved, *sums("weight")).collect())
+        if earlier and sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.weight for group in groups):
+            return earlier
+        earlier, centres = centres, [group.mean for group in groups]
+        distance, *point = max(group.worst for group in groups)
+        if len(centres) < segments and distance > _SAME_POINT:
+            # An unused segment starts over at the point that is served worst.
+            earlier, centres = None, [*centres, point]
+    return centres
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

@@ -52,7 +52,8 @@ def suggest_tasks(events: DataFrame, task_states: DataFrame, model_path: str) ->
         return no_rows(spark, _SUGGESTION_SCHEMA)
     save_model(spark, LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples), model_path)
 
-    scored = load_model(spark, LogisticRegressionModel, model_path).transform(candidates.filter(F.col("task_id").isNull()))
+    model = load_model(spark, LogisticRegressionModel, model_path)
+    scored = model.transform(candidates.filter(F.col("task_id").isNull()))
     rated = scored.select("session_id", "suggested_task_id", vector_to_array("probability")[1].alias("confidence"))
     best = last_per_key(rated, ["session_id"], ["confidence", "suggested_task_id"])
     return sessions.join(best, "session_id").select(*_SUGGESTION_SCHEMA)
@@ -64,8 +65,9 @@ def _session_profiles(events: DataFrame, task_states: DataFrame) -> DataFrame:
     def latest(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("ts", "event_id"))).alias(name)
 
-    activity = with_meta(events.filter(is_activity() & in_known_session()), {"gitBranch": "string"}, is_event("message"))
-    sessions = activity.groupBy("session_id").agg(
+    activity = events.filter(is_activity() & in_known_session())
+    with_branch = with_meta(activity, {"gitBranch": "string"}, only=is_event("message"))
+    sessions = with_branch.groupBy("session_id").agg(
         F.min("ts").alias("started"), *map(latest, ("user_name", "project", "gitBranch", "task_id"))
     )
     links = task_states.select("session_id", F.col("task_id").alias("linked_task"))
@@ -84,7 +86,9 @@ def _from_neighbours(sessions: DataFrame) -> DataFrame:
     """A session is never its own neighbour, so a linked one is a fair example of an unlinked one."""
     person, project = _person(), F.nullif("project", F.lit(""))
     contexts = {"person_and_project": F.concat(person, F.lit("\n"), project), "person": person, "project": project}
-    in_contexts = sessions.withColumns(contexts).unpivot(["session_id", "started", "task_id"], list(contexts), "kind", "context")
+    in_contexts = sessions.withColumns(contexts).unpivot(
+        ["session_id", "started", "task_id"], list(contexts), "kind", "context"
+    )
     link = F.when(F.col("task_id").isNotNull(), F.struct("task_id", "started"))
     placed = running(
         in_contexts,
@@ -138,4 +142,4 @@ def _from_branches(sessions: DataFrame) -> DataFrame:
         "session_id", "task_id", F.explode(task_ids(F.upper(branch))).alias("suggested_task_id")
     )
     known = sessions.select(F.col("task_id").alias("suggested_task_id")).distinct()
-    return named.join(known, "suggested_task_id", "left_semi").withColumns({"kind": F.lit("branch"), "weight": F.lit(1.0)})
+    return named.join(known, "suggested_task_id", "left_semi").selectExpr("*", "'branch' as kind", "1.0d as weight")

@@ -27,7 +27,8 @@ def link_starts(starts: DataFrame, state_path: str, pattern: str = TASK_ID_PATTE
 
     def merge() -> DataFrame:
         before = state.snapshot()
-        after = before.add(deciding_offers(start_offers(starts, pattern)).join(before.read(), "session_id", "left_anti"))
+        offered = deciding_offers(start_offers(starts, pattern))
+        after = before.add(offered.join(before.read(), "session_id", "left_anti"))
         kept = before.read().withColumn("outcome", F.lit("kept"))
         return kept.unionByName(after.read_last_write().withColumn("outcome", F.lit("linked")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnmeter.functions.measures import session_count, sums, time_span, tokens
 from turnmeter.functions.task_ids import TASK_ID_PATTERN
 from turnmeter.linking.timeline import stamp_tasks
-from turnmeter.operators.dedupe import first_per_key
+from turnmeter.operators.dedupe import without_copies
 from turnmeter.operators.reuse import computed_once
 from turnmeter.sources.transcripts import event_blocks, parse_lines, timed_by_landing, with_branch_task
 
@@ -27,7 +27,6 @@ def task_effort(lines: DataFrame, settings: DataFrame, pattern: str = TASK_ID_PA
     rows = with_branch_task(timed_by_landing(counted), pattern).select(
         *_PLACE,
         "uuid",
-        F.when(F.col("uuid").isNull(), F.struct(*_PLACE)).alias("_unkeyed_line"),
         "session_id",
         "ts",
         "task_id",
@@ -36,7 +35,7 @@ def task_effort(lines: DataFrame, settings: DataFrame, pattern: str = TASK_ID_PA
         F.when(is_turn, 0).otherwise(blocks).alias("errors"),
         F.when(is_turn, tokens()).otherwise(0).alias("tokens"),
     )
-    originals = first_per_key(rows, ["uuid", "_unkeyed_line"], _PLACE).drop(*_PLACE, "uuid", "_unkeyed_line")
+    originals = without_copies(rows, "uuid", _PLACE).drop(*_PLACE, "uuid")
     return (
         stamp_tasks(originals, settings)
         .groupBy("task_id")

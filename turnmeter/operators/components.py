@@ -5,6 +5,7 @@ adds edges, and the number of passes grows with the logarithm of the longest cha
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from turnmeter.operators.reuse import materialized
 EDGES_PER_TASK = 100_000
 
 
-def with_component_totals(nodes: DataFrame, key: str, edges: DataFrame, label: str, *totals: Column) -> DataFrame:
+def with_component_totals(
+    nodes: DataFrame, key: str, edges: DataFrame, label: str, totals: Sequence[Column]
+) -> DataFrame:
     """Label each node with the least ``key`` of its component, and add aggregates over the component.
 
     ``edges`` has two columns of keys. A node without edges is a component of its own.

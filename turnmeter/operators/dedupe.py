@@ -16,6 +16,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def without_copies(rows: DataFrame, id_column: str, place: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The first row of each id by its unique ``place``. Rows without an id all stay."""
+    marked = rows.withColumn("_own_place", F.when(F.col(id_column).isNull(), F.struct(*place)))
+    return first_per_key(marked, [id_column, *within, "_own_place"], place).drop("_own_place")
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnmeter.operators.partitioning import estimated_bytes
+
 # Only 8-byte hashes are broadcast, so this many rows are 16 MB whatever the keys hold.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 8 * 2**20
 DEFAULT_SALTS = 256
 
 
@@ -22,6 +25,13 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_r
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a stored table with one row per key: broadcast if its files are small, else salted."""
+    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, spread_by)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Left-join a table with one row per key, spreading each key's rows over up to ``salts`` tasks.
 

@@ -28,15 +28,17 @@ def top_places(rows: DataFrame, limit: int, order: Sequence[Column], per: Sequen
 
 @contextmanager
 def numbered(
-    rows: DataFrame, name: str, order: Sequence[str], partitions: int, start: int = 0
+    rows: DataFrame, name: str, order: Sequence[Column | str], start: int = 0
 ) -> Iterator[tuple[DataFrame, int]]:
     """Yield the sorted rows with consecutive numbers from ``start``, and how many there are.
 
     Each range of the order is sorted and counted on its own, and only the counts are collected. If
     ``order`` has no ties, the numbers are the same in every run.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    with cached(ranges.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})) as placed:
+    placed = ranges.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    with cached(placed):
         shifts, total = [0] * partitions, 0
         for index, lowest, size in sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect()):
             shifts[index] = start + total - lowest

@@ -35,9 +35,6 @@ def shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows inside the block. Their lineage is kept, so a lost executor loses nothing."""
-    if rows.is_cached:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

@@ -48,7 +48,7 @@ def in_periods(rows: DataFrame, now: datetime, periods: Sequence[str] = PERIODS)
     starts = {period: period_start(now, period) for period in periods}
     earliest = None if None in starts.values() else min(starts.values())
     names = F.array(*(F.when(_since(rows, start), period) for period, start in starts.items()))
-    return rows.filter(_since(rows, earliest)).withColumn("period", F.explode(names)).filter(F.col("period").isNotNull())
+    return rows.filter(_since(rows, earliest)).withColumn("period", F.explode(names)).dropna(subset="period")
 
 
 def scoped(events: DataFrame, now: datetime, period: Names) -> tuple[DataFrame, list[str]]:

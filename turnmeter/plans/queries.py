@@ -83,7 +83,8 @@ def task_report(spark: SparkSession, data_dir: str, task_id: str = "CORE-1") ->
 
 def active_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's most recently linked task, with its totals."""
-    return tasks.active_task_totals(read_table(spark, data_dir, "task_states", optional=True), read_events(spark, data_dir))
+    states = read_table(spark, data_dir, "task_states", optional=True)
+    return tasks.active_task_totals(states, read_events(spark, data_dir))
 
 
 def all_task_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

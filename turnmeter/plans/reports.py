@@ -107,7 +107,9 @@ def tool_totals(events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD
     return totals.withColumn("error_rate", or_zero(rounded_ratio(F.col("errors"), F.col("uses"), 4)))
 
 
-def tool_stats(events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD, limit: int = TOOL_STATS_LIMIT) -> DataFrame:
+def tool_stats(
+    events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD, limit: int = TOOL_STATS_LIMIT
+) -> DataFrame:
     """The tool totals as section ``summary``, followed by the most-used tools as section ``tool``."""
     summary = tool_totals(events, now, period).select(
         F.lit("summary").alias("section"), F.lit(None).cast("string").alias("tool"), "*"

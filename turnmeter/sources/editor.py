@@ -89,6 +89,7 @@ def billing_rows(usage_pages: DataFrame, *, own_rows_only: bool = False) -> Data
         "ts",
         "entry.conversationId as conversation_id",
         "session_id",
+        "pulled_at",
         "user_name",
         "entry.model",
         *(f"coalesce(entry.tokenUsage.{member}, 0) as {counter}" for counter, member in TOKEN_MEMBERS.items()),
@@ -148,9 +149,10 @@ def usable(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("reason").isNull()).drop("reason", "payload")
 
 
-def first_landed(rows: DataFrame) -> DataFrame:
-    """Of the usable billing or productivity rows with one key, the one that landed first."""
-    return first_per_key(usable(rows), ["ext_id"], LANDING_ORDER)
+def first_landed(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each key of the usable billing or productivity rows, with its first page and that row's columns."""
+    chosen = usable(rows).select("ext_id", *LANDING_ORDER, *columns)
+    return first_per_key(chosen, ["ext_id"], LANDING_ORDER).drop("position")
 
 
 def turn_end_rows(turn_ends: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:

@@ -36,17 +36,13 @@ def transcript_tool_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each puller's own billed requests, once each, with tokens and cost."""
     rows = editor.billing_rows(read_table(spark, data_dir, "usage_pages"), own_rows_only=True)
-    return editor.first_landed(rows.drop("conversation_id", "user_name")).select(
-        "ext_id", "page_id", "ts", "session_id", "model", *COUNTERS, "cost_usd", "email", "kind", "is_headless"
-    )
+    return editor.first_landed(rows, "ts", "session_id", "model", *COUNTERS, "cost_usd", "email", "kind", "is_headless")
 
 
 def productivity_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's daily productivity as it was first seen."""
     rows = editor.productivity_rows(read_table(spark, data_dir, "daily_pages"))
-    return editor.first_landed(rows).select(
-        "ext_id", "page_id", "session_id", "ts", "model", "email", *editor.PRODUCTIVITY_MEMBERS
-    )
+    return editor.first_landed(rows, "session_id", "ts", "model", "email", *editor.PRODUCTIVITY_MEMBERS)
 
 
 def turn_end_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,13 @@
 
 import json
 import logging
-import math
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmeter.events import EVENT_KEY, EVENT_SCHEMA, ORIGIN_SCHEMA, REJECTION_SCHEMA
@@ -18,19 +17,16 @@ from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.joins import narrowed_to
 from turnmeter.operators.partitioning import spread_by_day
 from turnmeter.operators.reuse import staged
+from turnmeter.storage.event_ids import with_event_ids
 from turnmeter.storage.manifests import retrying
-from turnmeter.storage.table import Progress, Snapshot, Table
+from turnmeter.storage.table import Progress, Snapshot, Table, days_around
 
 STORE_SCHEMA = {"event_id": "bigint", **EVENT_SCHEMA, **ORIGIN_SCHEMA, "event_day": "date"}
 ORIGIN_ORDER = tuple(ORIGIN_SCHEMA)
 
-# About 128 MB of Parquet.
-ROWS_PER_FILE = 3_000_000
-
 # The number of usable events of a load, repeats included, by type and day.
 Tally = Mapping[tuple[str, date], int]
 
-_NEIGHBOURS = 4096
 _LAST_ID = "last_event_id"
 _log = logging.getLogger(__name__)
 
@@ -60,24 +56,31 @@ class Load:
         }
 
     def sent_per_day(self) -> DataFrame:
+        """The tally as rows of ``event``, ``event_day`` and ``sent``."""
         rows = [{"event": event, "event_day": str(day), "sent": count} for (event, day), count in self.tally.items()]
         tally = F.from_json(F.lit(json.dumps(rows)), "array<struct<event:string,event_day:date,sent:bigint>>")
         return self.snapshot.table.spark.range(1, numPartitions=1).select(F.inline(tally))
 
 
 class EventStore:
-    """The store at ``path``, which is created by its first write. Several jobs may write at once."""
+    """The store at ``path``, which is created by its first write. Several jobs may write at once.
+
+    A repeat may carry another time than the stored event, so a load checks the keys of all days.
+    Where senders always repeat an event with its own time, ``repeat_days`` narrows the check to that
+    many days around the load's, and a load's cost no longer grows with the store's history.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, repeat_days: int | None = None):
         self.spark = spark
         self.path = str(path)
+        self.repeat_days = repeat_days
         self.events = Table(spark, f"{path}/events", STORE_SCHEMA, day_column="event_day")
         self.quarantine = Table(spark, f"{path}/quarantine", {**ORIGIN_SCHEMA, **REJECTION_SCHEMA}, keys=ORIGIN_ORDER)
 
     def read(self, since: date | None = None) -> DataFrame:
         """The events of the newest finished write. Folders of days before ``since`` stay untouched."""
         snapshot = self.events.snapshot()
-        return snapshot.read(since and [day for day in snapshot.days() if day >= since])
+        return snapshot.read(None if since is None else [day for day in snapshot.days() if day >= since])
 
     def publish(self, events: DataFrame) -> None:
         """Replace the store's content with events that have their ``event_id``, changing none."""
@@ -101,24 +104,13 @@ class EventStore:
         so a caller that may repeat a load names it with ``progress`` and asks ``has_loaded`` first.
         With ``from_empty`` the result takes the place of all that is stored.
         """
+        is_usable = F.col("reason").isNull()
         with staged(records) as records:
-            is_usable = F.col("reason").isNull()
             tally = dict(records.groupBy(F.when(is_usable, F.struct("event", day_of()))).count().collect())
-            rejected = tally.pop(None, 0)
-            if rejected:
-                rejects = records.filter(~is_usable).select(*self.quarantine.schema)
-                retrying(lambda: self.quarantine.add(first_per_key(rejects, ORIGIN_ORDER, list(REJECTION_SCHEMA))))
+            if rejected := tally.pop(None, 0):
+                self._set_aside(records.filter(~is_usable))
             events = records.filter(is_usable).drop(*REJECTION_SCHEMA)
-
-            def append() -> Load:
-                snapshot = self.events.snapshot()
-                if from_empty:
-                    snapshot = Snapshot(self.events, snapshot.version)
-                fresh = _not_yet_stored(events, sum(tally.values()), order, snapshot)
-                rows, last_id = _with_ids(fresh, tally, order, snapshot.progress.get(_LAST_ID, 0))
-                return Load(tally, rejected, snapshot.add(rows, {**(progress or {}), _LAST_ID: last_id}))
-
-            load = retrying(append)
+            load = Load(tally, rejected, retrying(lambda: self._append(events, tally, order, progress, from_empty)))
         if _log.isEnabledFor(logging.INFO):
             _log.info("loaded %s into %s", load.counts(), self.path)
         return load
@@ -142,46 +134,32 @@ class EventStore:
 
         return retrying(merge)
 
+    def _set_aside(self, rejects: DataFrame) -> None:
+        once_each = first_per_key(rejects.select(*self.quarantine.schema), ORIGIN_ORDER, list(REJECTION_SCHEMA))
+        retrying(lambda: self.quarantine.add(once_each))
 
-def _not_yet_stored(events: DataFrame, count: int, order: Sequence[str], snapshot: Snapshot) -> DataFrame:
-    """All keyless events, and the first of each key that the store lacks.
-
-    A repeat may carry another time than the stored event, so the keys of all days are checked.
-    """
+    def _append(
+        self, events: DataFrame, tally: Tally, order: Sequence[str], progress: Progress | None, from_empty: bool
+    ) -> Snapshot:
+        snapshot = self.events.snapshot()
+        if from_empty:
+            snapshot = Snapshot(self.events, snapshot.version)
+        per_day = Counter()
+        for (_, day), count in tally.items():
+            per_day[day] += count
+        stored = snapshot.read(None if self.repeat_days is None else days_around(per_day, self.repeat_days))
+        fresh = _not_yet_stored(events, per_day.total(), order, stored).withColumn("event_day", day_of())
+        rows, last_id = with_event_ids(fresh, per_day, order, snapshot.progress.get(_LAST_ID, 0))
+        return snapshot.add(rows, {**(progress or {}), _LAST_ID: last_id})
+
+
+def _not_yet_stored(events: DataFrame, count: int, order: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Of ``count`` events, all keyless ones and the first of each key that is not stored."""
     keyed = events.filter(F.col("ext_id").isNotNull())
-    stored_keys = narrowed_to(snapshot.read().select(*EVENT_KEY), keyed, EVENT_KEY, count)
+    stored_keys = narrowed_to(stored.select(*EVENT_KEY), keyed, EVENT_KEY, count)
     fresh = first_per_key(keyed, EVENT_KEY, order).join(stored_keys, list(EVENT_KEY), "left_anti")
     return fresh.unionByName(events.filter(F.col("ext_id").isNull()))
 
 
-def _with_ids(events: DataFrame, tally: Tally, order: Sequence[str], last_id: int) -> tuple[DataFrame, int]:
-    """Number the events above ``last_id`` and arrange them for writing, in one shuffle.
-
-    Each day gets a block of ids and enough lanes for its rows, and each lane numbers and writes its
-    own. Neighbours in a feed that share session and time share a lane, so their ids keep their
-    order. The same events always get the same ids. Also returns the highest id that was set aside.
-    """
-    per_day, plan, all_lanes = Counter(), {}, 0
-    for (_, day), count in tally.items():
-        per_day[day] += count
-    for day, count in sorted(per_day.items()):
-        lanes = math.ceil(count / ROWS_PER_FILE)
-        plan[day.isoformat()] = {"first_id": last_id + 1, "lanes": lanes}
-        last_id, all_lanes = last_id + count * lanes, all_lanes + lanes
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(all_lanes, cores), math.ceil(per_day.total() / ROWS_PER_FILE))
-
-    plans = F.from_json(F.lit(json.dumps(plan)), "map<string, struct<first_id: bigint, lanes: bigint>>")
-    place = F.row_number().over(Window.partitionBy("event_day", "_lane").orderBy(*order))
-    numbered = (
-        events.withColumns({"event_day": day_of(), "_plan": plans[day_of().cast("string")]})
-        .withColumn("_lane", F.expr(f"pmod(xxhash64(session_id, ts, origin, origin_no div {_NEIGHBOURS}), _plan.lanes)"))
-        .repartition(tasks, "event_day", "_lane")
-        .withColumn("_place", place)
-        .withColumn("event_id", F.expr("_plan.first_id + (_place - 1) * _plan.lanes + _lane"))
-    )
-    return numbered, last_id
-
-
 def _arranged(events: DataFrame) -> DataFrame:
     return spread_by_day(events, "event_day").sortWithinPartitions("event_day", "event_id")

@@ -30,6 +30,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def last_name(self) -> str | None:
+        """The greatest name inside this folder, without fetching a long listing into Python."""
+        in_order = self._fs.globStatus((self / "*")._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -48,5 +53,10 @@ class Location:
         finally:
             stream.close()
 
-    def rename_to(self, target: Location) -> bool:
-        return self._fs.rename(self._path, target._path)
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that must not exist, in one step where the file system can do that."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")

@@ -22,20 +22,21 @@ class ConcurrentWriteError(RuntimeError):
 
 def latest(spark: SparkSession, path: str) -> tuple[int, dict]:
     """The newest version's number and content; 0 and nothing if there is none."""
-    versions = Location(spark, f"{path}/versions")
-    published = [name for name in versions.names() if name.isdigit()]
-    if not published:
+    newest = Location(spark, f"{path}/versions").last_name()
+    if newest is None:
         return 0, {}
-    return int(published[-1]), json.loads((versions / f"{published[-1]}/{_FILE}").read_text())["content"]
+    return int(newest), json.loads(Location(spark, f"{path}/versions/{newest}/{_FILE}").read_text())["content"]
 
 
 def publish(spark: SparkSession, path: str, version: int, content: dict) -> None:
     """Publish by renaming a folder, which unlike renaming a file never replaces what is there."""
     writer = uuid.uuid4().hex
     text = json.dumps({"writer": writer, "content": content})
-    draft, target = (Location(spark, f"{path}/versions/{name}") for name in (f"_draft-{writer}", f"{version:010d}"))
+    draft, target = Location(spark, f"{path}/drafts/{writer}"), Location(spark, f"{path}/versions/{version:010d}")
     (draft / _FILE).write_text(text)
-    if target.exists() or not draft.rename_to(target) or (target / _FILE).read_text() != text:
+    with suppress(FileExistsError):
+        draft.move_to(target)
+    if (target / _FILE).read_text() != text:
         raise ConcurrentWriteError(f"{target.path} was published by another job")
 
 

@@ -18,7 +18,6 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from turnmeter.events import Schema, column_list
 from turnmeter.operators.dedupe import last_per_key
@@ -28,7 +27,7 @@ from turnmeter.storage.folders import Location
 # How far jobs have come, by name: a stream's last batch, or the last id that was read.
 Progress = Mapping[str, int]
 
-# Readers of a keyed table merge its writes, so they are folded into one when there are this many.
+# Readers of a keyed table merge its writes, so the newer ones are folded together when there are this many.
 MAX_UNMERGED_WRITES = 32
 
 
@@ -88,12 +87,12 @@ class Snapshot:
 
     def read_last_write(self) -> DataFrame:
         """The rows that this version wrote."""
-        return self._scan([folder for folder in self.folders if folder.startswith(_write_prefix(self.version))])
+        return self._scan([folder for folder in self.folders if _version(folder) == self.version])
 
     def add(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Append the rows. If the table has keys they are upserted, and must hold each key once."""
-        if self.table.keys and len({_write_name(folder) for folder in self.folders}) >= MAX_UNMERGED_WRITES:
-            return self.replace(self.read()).add(rows, progress)
+        if self.table.keys and len(_versions(self.folders)) >= MAX_UNMERGED_WRITES:
+            return self._fold_newer_writes().add(rows, progress)
         return self._publish(rows, self.folders, progress)
 
     def replace(
@@ -106,10 +105,20 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes. They can go once no job reads an older version."""
         data = Location(self.table.spark, f"{self.table.path}/data")
-        finished = [name for name in data.names() if name < _write_prefix(self.version + 1)]
+        finished = [name for name in data.names() if _version(name) <= self.version]
         present = {folder for name in finished for folder in self._folders_of(name)}
         return [f"{data.path}/{folder}" for folder in sorted(present - set(self.folders))]
 
+    def _fold_newer_writes(self) -> Snapshot:
+        """An old fold stays while it covers more versions than all later writes, so it is rarely rewritten."""
+        settled = 0
+        for version in _versions(self.folders)[:-2]:
+            if version - settled <= self.version - version:
+                break
+            settled = version
+        newer = [folder for folder in self.folders if _version(folder) > settled]
+        return self._publish(self._scan(newer), sorted(set(self.folders) - set(newer)), None)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         table = self.table
         if not folders:
@@ -117,7 +126,7 @@ class Snapshot:
         data = f"{table.path}/data"
         reader = table.spark.read.schema(column_list({**table.schema, "write": "string"})).option("basePath", data)
         rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
-        if table.keys and len({_write_name(folder) for folder in folders}) > 1:
+        if table.keys and len(_versions(folders)) > 1:
             rows = last_per_key(rows, table.keys, ["write"])
         return rows.select(*table.schema)
 
@@ -129,7 +138,7 @@ class Snapshot:
 
     def _publish(self, rows: DataFrame, kept: Iterable[str], progress: Progress | None) -> Snapshot:
         table, version = self.table, self.version + 1
-        write = _write_prefix(version) + uuid.uuid4().hex
+        write = f"write={version:010d}-{uuid.uuid4().hex}"
         typed = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in table.schema.items()))
         typed.write.parquet(f"{table.path}/data/{write}", partitionBy=table.day_column)
         manifest = {"folders": [*kept, *self._folders_of(write)], "progress": {**self.progress, **(progress or {})}}
@@ -146,12 +155,18 @@ def days_of(rows: DataFrame, day_column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(day_column).distinct().collect())
 
 
-def _write_prefix(version: int) -> str:
-    return f"write={version:010d}-"
+def days_around(days: Iterable[date], reach: int) -> set[date]:
+    """The days and all that lie within ``reach`` days of one."""
+    numbers = {day.toordinal() + offset for day in days for offset in range(-reach, reach + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def _version(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("-")[0])
 
 
-def _write_name(folder: str) -> str:
-    return folder.partition("/")[0]
+def _versions(folders: Iterable[str]) -> list[int]:
+    return sorted(set(map(_version, folders)))
 
 
 def _day(folder: str) -> date:

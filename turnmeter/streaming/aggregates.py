@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmeter.events import COUNTERS
-from turnmeter.functions.measures import effort, is_event, or_zero, token_totals
+from turnmeter.functions.measures import is_event, or_zero, token_totals
 from turnmeter.functions.task_ids import TASK_ID_PATTERN
 from turnmeter.functions.times import day_of
 from turnmeter.linking.offers import all_offers, deciding_offers
@@ -34,30 +34,6 @@ def track_daily_tokens(
     return keep_current(totals, daily_token_table(spark, path), checkpoint, every)
 
 
-def task_effort_table(spark: SparkSession, path: str) -> Table:
-    counts = dict.fromkeys(("sessions", "messages", "tool_uses", "errors", "tokens"), "bigint")
-    times = dict.fromkeys(("first_seen", "last_seen"), "timestamp_ntz")
-    return Table(spark, path, {"task_id": "string", **counts, **times}, keys=["task_id"])
-
-
-def track_task_effort(
-    spark: SparkSession, landing: str, path: str, checkpoint: str, *, every: str | None = None
-) -> StreamingQuery:
-    """Keep every task's effort current.
-
-    A stream cannot count distinct values, and a set per task would grow without bound for a hot
-    one. So each pair of task and session is remembered on its own, and counted when first seen.
-    """
-    linked = stream_landed(spark, landing, "usage_events").filter(F.col("task_id").isNotNull())
-    first_sightings = linked.select("task_id", F.col("session_id").alias("new_session")).dropDuplicates()
-    totals = (
-        linked.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy("task_id")
-        .agg(F.count("new_session").alias("sessions"), *effort())
-    )
-    return keep_current(totals, task_effort_table(spark, path), checkpoint, every)
-
-
 def error_rate_table(spark: SparkSession, path: str) -> Table:
     keys = {"window_start": "timestamp_ntz", "project": "string"}
     figures = {"tool_uses": "bigint", "errors": "bigint", "error_rate": "double", "alert": "boolean"}

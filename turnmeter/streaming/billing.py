@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from turnmeter.events import COUNTERS
 from turnmeter.functions.measures import spend, sum_or_zero, sums, tokens
-from turnmeter.functions.times import DAY, HOUR, day_of, interval, slot_start, time_slot
+from turnmeter.functions.times import HOUR, day_of, interval, slot_start, time_slot
 from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.ordered import following, running
 from turnmeter.operators.partitioning import spread_by_day
-from turnmeter.operators.reuse import cached
+from turnmeter.operators.reuse import staged
 from turnmeter.sources.editor import LANDING_ORDER, billing_rows, usable
 from turnmeter.sources.tables import stream_landed
-from turnmeter.storage.table import Progress, Snapshot, Table, days_of
+from turnmeter.storage.table import Progress, Snapshot, Table, days_around, days_of
 from turnmeter.streaming.sinks import for_each_batch
 
 # A turn ends at most this long after each of its requests.
@@ -51,7 +52,7 @@ def track_billed_spend(
 
     def add_batch(requests: DataFrame, progress: Progress) -> None:
         seen, hours = ledger.snapshot(), hourly.snapshot()
-        with cached(first_per_key(requests, ["ext_id"], LANDING_ORDER)) as firsts:
+        with staged(first_per_key(requests, ["ext_id"], LANDING_ORDER)) as firsts:
             days = days_of(firsts, "event_day")
             fresh = _unseen(firsts, seen, days)
             # The ledger moves last, so that a batch that is run again finds the same requests new.
@@ -62,8 +63,8 @@ def track_billed_spend(
             seen.add(spread_by_day(fresh.select(*_SEEN), "event_day"))
 
     landed = _requests(spark, usage_page_landing).withColumn("hour_start", slot_start(F.col("ts"), HOUR))
-    unused = ("ts", "conversation_id", "session_id", "user_name", "email", "kind", "is_headless")
-    return for_each_batch(landed.drop(*unused), add_batch, checkpoint, every)
+    needed = landed.select(*_SEEN, *LANDING_ORDER, *_HOURLY_KEYS, *COUNTERS, "cost_usd")
+    return for_each_batch(needed, add_batch, checkpoint, every)
 
 
 def turn_cost_table(spark: SparkSession, path: str) -> Table:
@@ -89,11 +90,10 @@ def track_turn_costs(
 
     def add_batch(activity: DataFrame, _: Progress) -> None:
         seen = ledger.snapshot()
-        with cached(first_per_key(activity, ["ext_id"], LANDING_ORDER).select(*_ACTIVITY)) as firsts:
+        with staged(first_per_key(activity, ["ext_id"], LANDING_ORDER).select(*_ACTIVITY)) as firsts:
             days = days_of(firsts, "event_day")
             seen = seen.add(spread_by_day(_unseen(firsts, seen, days), "event_day"))
-            nearby = seen.read({day + DAY * offset for day in days for offset in (-1, 0, 1)})
-            costs.add(_costs_around(firsts, nearby))
+            costs.add(_costs_around(firsts, seen.read(days_around(days, 1))))
 
     turns = stream_landed(spark, turn_end_landing, "turn_ends").select(
         F.col("turn_end_id").cast("string").alias("ext_id"),

@@ -1,7 +1,8 @@
 """Capturing the feeds into the event store as they land.
 
 Repeats are dropped against the store's own keys, so their age does not matter and the streams hold
-no state in memory. The three captures can write to one store side by side.
+no state in memory. The three captures can write to one store side by side. Each passes
+``repeat_days`` on to the store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,17 @@ _LINE_ORDER = ["landed_at", *ORIGIN_ORDER, "is_repeat"]
 
 
 def capture_inbox(
-    spark: SparkSession, landing: str, store_path: str, checkpoint: str, *, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    store_path: str,
+    checkpoint: str,
+    *,
+    repeat_days: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Check handed-in events, quarantine the rejected ones, and append the new ones."""
     records = inbox_records(stream_landed(spark, landing, "event_inbox"))
-    return _into_store(records, EventStore(spark, store_path), checkpoint, every)
+    return _into_store(records, EventStore(spark, store_path, repeat_days), checkpoint, every)
 
 
 def capture_editor(
@@ -46,15 +53,15 @@ def capture_editor(
     checkpoint: str,
     *,
     pattern: str = TASK_ID_PATTERN,
+    repeat_days: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Capture turn ends, each puller's own billing rows, and productivity rows."""
-    records = (
-        editor.turn_end_records(stream_landed(spark, turn_end_landing, "turn_ends"), pattern)
-        .unionByName(editor.billing_records(stream_landed(spark, usage_page_landing, "usage_pages"), own_rows_only=True))
-        .unionByName(editor.productivity_records(stream_landed(spark, daily_page_landing, "daily_pages")))
-    )
-    return _into_store(records, EventStore(spark, store_path), checkpoint, every)
+    stops = editor.turn_end_records(stream_landed(spark, turn_end_landing, "turn_ends"), pattern)
+    messages = editor.billing_records(stream_landed(spark, usage_page_landing, "usage_pages"), own_rows_only=True)
+    days = editor.productivity_records(stream_landed(spark, daily_page_landing, "daily_pages"))
+    records = stops.unionByName(messages).unionByName(days)
+    return _into_store(records, EventStore(spark, store_path, repeat_days), checkpoint, every)
 
 
 def _into_store(records: DataFrame, store: EventStore, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -74,6 +81,7 @@ def capture_transcripts(
     timeline_path: str | None = None,
     segments: bool = False,
     pattern: str = TASK_ID_PATTERN,
+    repeat_days: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Capture growing transcripts, landed as Parquet lines or, with ``segments``, as text files.
@@ -82,7 +90,7 @@ def capture_transcripts(
     that of their branch. Each file's last timestamp is kept beside the checkpoint and put in front
     of its next lines, so that latency does not depend on where batches are cut.
     """
-    store = EventStore(spark, store_path)
+    store = EventStore(spark, store_path, repeat_days)
     clock_table = Table(spark, f"{checkpoint}/transcript_clocks", _CLOCK_SCHEMA, keys=_FILE)
 
     def records(lines: DataFrame, count: int, clocks: DataFrame) -> DataFrame:
@@ -107,7 +115,10 @@ def capture_transcripts(
             ticks = lines.filter(F.col("ts").isNotNull()).select(*_CLOCK_SCHEMA).unionByName(clocks)
             stored_clocks.add(last_per_key(ticks, _FILE, ["landed_at", "line_no"]), progress)
 
-    landed = stream_transcript_segments(spark, landing) if segments else stream_landed(spark, landing, "transcript_lines")
+    if segments:
+        landed = stream_transcript_segments(spark, landing)
+    else:
+        landed = stream_landed(spark, landing, "transcript_lines")
     return for_each_batch(transcripts.event_lines(landed), capture, checkpoint, every)
 
 

@@ -58,13 +58,14 @@ def _changed_groups(counts: DataFrame) -> DataFrame:
     group = Window.partitionBy(*_KEYS)
     totals = [*sums("turns"), F.max("max_ms").alias("max_ms"), F.bool_or("is_new").alias("is_new")]
     percentiles = [
-        F.min(F.when(F.col("turns_so_far") > percentile_position(percent, F.col("all_turns")), F.col("bin"))).alias(name)
+        F.min(F.when(F.col("so_far") > percentile_position(percent, F.col("all_turns")), F.col("bin"))).alias(name)
         for name, percent in LATENCY_PERCENTS.items()
     ]
     return (
         counts.groupBy(*_KEYS, "bin")
         .agg(*totals)
-        .withColumns({"turns_so_far": F.sum("turns").over(group.orderBy("bin")), "all_turns": F.sum("turns").over(group)})
+        .withColumn("so_far", F.sum("turns").over(group.orderBy("bin")))
+        .withColumn("all_turns", F.sum("turns").over(group))
         .groupBy(*_KEYS)
         .agg(*totals, *percentiles, F.sort_array(F.collect_list(F.struct("bin", "turns"))).alias("histogram"))
         .filter("is_new")

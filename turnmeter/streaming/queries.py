@@ -17,7 +17,7 @@ from turnmeter.linking.timeline import write_timeline
 from turnmeter.sources.tables import read_table
 from turnmeter.storage.event_store import EventStore
 from turnmeter.storage.scratch import scratch_folder
-from turnmeter.streaming import aggregates, billing, bursts, capture, latency
+from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort
 from turnmeter.streaming.replay import replay
 
 
@@ -57,8 +57,8 @@ def token_usage_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_effort_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task's running effort, kept current as events are written."""
-    path = replay(spark, data_dir, ["usage_events"], aggregates.track_task_effort)
-    return aggregates.task_effort_table(spark, path).read()
+    path = replay(spark, data_dir, ["usage_events"], task_effort.track_task_effort)
+    return task_effort.task_effort_table(spark, path).read()
 
 
 def tool_error_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,16 +28,21 @@ def replay(
     work = Location(spark, scratch_folder(spark, "replay"))
     output = output or (work / "output").path
     landings = {table: work / f"landing/{table}" for table in tables}
-    for table, landing in landings.items():
-        rows = read_table(spark, data_dir, table)
-        number = F.coalesce(*(F.when(load, index) for index, load in enumerate(arrival_loads(rows, deliveries))))
-        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{work.path}/waiting/{table}")
-        landing.make_folder()
+    for table in tables:
+        _cut_into_deliveries(read_table(spark, data_dir, table), deliveries, f"{work.path}/waiting/{table}")
 
     for index in range(deliveries):
         for table, landing in landings.items():
             delivery = work / f"waiting/{table}/delivery={index}"
-            if delivery.exists() and not delivery.rename_to(landing / str(index)):
-                raise OSError(f"could not move {delivery.path} to {landing.path}")
-        job(spark, *(landing.path for landing in landings.values()), output, f"{work.path}/checkpoint").awaitTermination()
+            if delivery.exists():
+                delivery.move_to(landing / str(index))
+        folders = (landing.path for landing in landings.values())
+        job(spark, *folders, output, f"{work.path}/checkpoint").awaitTermination()
     return output
+
+
+def _cut_into_deliveries(rows: DataFrame, deliveries: int, folder: str) -> None:
+    number = F.coalesce(*(F.when(load, index) for index, load in enumerate(arrival_loads(rows, deliveries))))
+    # A delivery comes from few of the table's splits. Small row groups let many tasks read it anyway.
+    writer = rows.withColumn("delivery", number).write.option("parquet.block.size", 4 * 2**20)
+    writer.partitionBy("delivery").parquet(folder)
