@@ -3,15 +3,24 @@
 from collections import defaultdict
 from datetime import timedelta
 from random import Random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, tuples
-from turnmeter.operators import components, joins
+from turnmeter.operators import components, joins, ordered, partitioning
 from turnmeter.operators.dedupe import first_per_key, last_per_key
-from turnmeter.operators.ordered import as_of_join, following, max_before, previous, running, sum_before
+from turnmeter.operators.ordered import (
+    as_of_join,
+    following,
+    max_before,
+    previous,
+    running,
+    running_in_time,
+    sum_before,
+)
 from turnmeter.operators.percentiles import exact_percentiles
 from turnmeter.operators.ranking import numbered
 from turnmeter.operators.throttle import throttle
@@ -47,27 +56,30 @@ def test_scans_cross_chunk_borders(frame, random):
     assert tuples(scanned) == sorted(expected)
 
 
-@pytest.mark.parametrize("same_time_is_after", [False, True])
-def test_as_of_join_finds_the_nearest_marks(frame, random, same_time_is_after):
+def test_a_flood_at_one_instant_is_shared_among_tasks(frame, monkeypatch):
+    monkeypatch.setattr(partitioning, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(ordered, "CUT_POINTS", 50)
+    rows = [("hot", at(0 if number < 2000 else number), number) for number in range(3000)]
+    with mock.patch.object(ordered, "shuffled_once", wraps=ordered.shuffled_once) as shuffle:
+        scanned = running_in_time(frame(rows, "key", "ts", "id"), ["key"], ["ts", "id"], back=previous(F.col("id")))
+    assert tuples(scanned, "id", "back") == [(number, number - 1 if number else None) for number in range(3000)]
+    chunked, piece = shuffle.call_args.args
+    assert max(tuples(chunked.groupBy(*piece).count(), "count")) < (500,)
+
+
+@pytest.mark.parametrize("one_task_bytes", [10**9, 0], ids=["chunks of time", "with cut points"])
+def test_as_of_join_finds_the_latest_mark(frame, random, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(partitioning, "ONE_TASK_BYTES", one_task_bytes)
+    monkeypatch.setattr(ordered, "CUT_POINTS", 50)
     rows = [(number, random.choice(KEYS), at(minutes=5 * random.randint(0, 60))) for number in range(200)]
     marks = [(random.choice(KEYS[:-1]), at(minutes=5 * random.randint(0, 60)), number) for number in range(60)]
-    joined = as_of_join(
-        frame(rows, "id", "key", "ts"),
-        frame(marks, "key", "ts", "mark"),
-        ["key"],
-        "ts",
-        before="earlier",
-        after="later",
-        same_time_is_after=same_time_is_after,
-    )
+    joined = as_of_join(frame(rows, "id", "key", "ts"), frame(marks, "key", "ts", "mark"), ["key"], "ts", "latest")
 
     expected = []
     for number, key, ts in rows:
-        own = [(time, mark) for k, time, mark in marks if k == key]
-        later = [entry for entry in own if entry[0] > ts or (same_time_is_after and entry[0] == ts)]
-        earlier = [entry for entry in own if entry not in later]
-        expected.append((number, max(earlier, default=(None, None))[1], min(later, default=(None, None))[1]))
-    assert tuples(joined, "id", "earlier.mark", "later.mark") == expected
+        so_far = [(time, mark) for mark_key, time, mark in marks if mark_key == key and time <= ts]
+        expected.append((number, max(so_far)[1] if so_far else None))
+    assert tuples(joined, "id", "latest.mark") == expected
 
 
 def test_percentiles_are_values_at_their_sorted_position(frame, random):

@@ -26,7 +26,7 @@ from tests.rows import (
 )
 from turnmeter.linking.state import task_state_table
 from turnmeter.storage.event_store import EventStore
-from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort
+from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort, transcripts
 
 
 class Stream:
@@ -57,7 +57,7 @@ def stream(spark, tmp_path):
 
 
 def test_transcript_latency_is_carried_across_batches_and_failures(spark, stream):
-    job = stream(capture.capture_transcripts, "transcript_lines")
+    job = stream(transcripts.capture_transcripts, "transcript_lines")
     store = EventStore(spark, job.output)
     first = transcript("a", reply("u1", at(0)), turn("u2", at(5)), "{broken", landed_at=at(10))
     job.run(first)
@@ -76,7 +76,7 @@ def test_transcript_latency_is_carried_across_batches_and_failures(spark, stream
 
 
 def test_a_rewritten_transcript_is_timed_by_its_new_lines(spark, stream):
-    job = stream(capture.capture_transcripts, "transcript_lines")
+    job = stream(transcripts.capture_transcripts, "transcript_lines")
     job.run(transcript("a", turn("u1", at(0)), reply("u2", at(100)), landed_at=at(200)))
     job.run(transcript("a", turn("u1", at(0)), reply("new", None), turn("u3", at(7)), landed_at=at(300)) * 3)
     stored = tuples(EventStore(spark, job.output).read(), "ext_id", "meta")
@@ -84,7 +84,7 @@ def test_a_rewritten_transcript_is_timed_by_its_new_lines(spark, stream):
 
 
 def test_transcripts_can_land_as_text_segments_while_the_job_runs(spark, stream, tmp_path):
-    job = stream(capture.capture_transcripts, "segments", segments=True, every="100 milliseconds")
+    job = stream(transcripts.capture_transcripts, "segments", segments=True, every="100 milliseconds")
     folder = tmp_path / "segments/app/session.jsonl"
     folder.mkdir(parents=True)
     query = job.start()

@@ -17,11 +17,11 @@ from turnmeter.plans.parameters import DEFAULT_PERIOD, PERIODS, period_start
 from turnmeter.session import build_session
 from turnmeter.sources.tables import read_table
 from turnmeter.storage.event_store import EventStore
-from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort
+from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort, transcripts
 
 # Each streaming job, with the feeds whose landing folders it takes.
 STREAMS = {
-    "transcripts": (capture.capture_transcripts, ["transcript_lines"]),
+    "transcripts": (transcripts.capture_transcripts, ["transcript_lines"]),
     "editor": (capture.capture_editor, ["turn_ends", "usage_pages", "daily_pages"]),
     "inbox": (capture.capture_inbox, ["event_inbox"]),
     "task-state": (aggregates.track_task_state, ["session_starts", "user_prompts"]),

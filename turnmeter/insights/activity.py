@@ -17,9 +17,9 @@ from turnmeter.functions.measures import (
     sum_or_zero,
     tokens,
 )
-from turnmeter.functions.times import MILLISECOND, MINUTE, day_of, elapsed, interval, time_slot, week_of
+from turnmeter.functions.times import MILLISECOND, day_of, elapsed, interval, week_of
 from turnmeter.operators.json_objects import with_meta
-from turnmeter.operators.ordered import previous, running, sum_before, time_chunk
+from turnmeter.operators.ordered import previous, running_in_time, sum_before
 from turnmeter.operators.percentiles import percentile_position
 from turnmeter.operators.ranking import top_places
 
@@ -32,13 +32,8 @@ ACTIVE_USER_SPANS = (1, 7, 30)
 def task_active_time(events: DataFrame, idle_gap: timedelta = IDLE_GAP) -> DataFrame:
     """Per user and task, the time between a session's events, leaving out gaps above ``idle_gap``."""
     activity = events.filter(is_activity() & in_known_session())
-    timed = running(
-        activity.select("session_id", "ts", "event_id", "user_name", "task_id"),
-        ["session_id"],
-        time_chunk("ts"),
-        ["ts", "event_id"],
-        previous_ts=previous(F.col("ts")),
-    )
+    slim = activity.select("session_id", "ts", "event_id", "user_name", "task_id")
+    timed = running_in_time(slim, ["session_id"], ["ts", "event_id"], previous_ts=previous(F.col("ts")))
     start, end = F.col("previous_ts"), F.col("ts")
     earned = F.when(end - start <= interval(idle_gap), elapsed(start, end, MILLISECOND))
     return timed.groupBy("user_name", "task_id").agg(
@@ -62,7 +57,7 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
         .agg(F.sum(1 - F.col("is_last")).alias("opens"), F.sum("is_last").alias("closes"))
     )
     still_open = sum_before(F.col("opens") - F.col("closes"))
-    swept = running(instants, ["event_day"], time_slot(F.col("ts"), MINUTE), ["ts"], still_open=still_open)
+    swept = running_in_time(instants, ["event_day"], ["ts"], still_open=still_open)
     open_now = F.col("still_open") + F.col("opens")
     return swept.groupBy("event_day").agg(
         F.sum("opens").alias("sessions"),

@@ -20,9 +20,8 @@ from turnmeter.functions.measures import (
     tokens,
 )
 from turnmeter.functions.times import day_of
-from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.json_objects import with_meta
-from turnmeter.operators.ordered import as_of_join
+from turnmeter.operators.ordered import following, previous, running_in_time
 
 
 def cost_by_model(events: DataFrame, prices: DataFrame) -> DataFrame:
@@ -121,20 +120,23 @@ def editor_usage_by_task(events: DataFrame) -> DataFrame:
 
     A message's turn is its session's next stop, or the last one if none follows.
     """
-    editor = events.filter(F.col("source") == EDITOR_SOURCE)
-    messages = editor.filter(is_event("message") & F.col("task_id").isNull())
-    stops = editor.filter(is_event("stop") & in_known_session())
-    turns = stops.select("session_id", "ts", "event_id", "task_id", "project")
-    matched = as_of_join(
-        messages.select("session_id", "ts", tokens().alias("tokens"), "cost_usd"),
-        first_per_key(turns, ["session_id", "ts"], ["event_id"]),
-        ["session_id"],
-        "ts",
-        before="last_stop",
-        after="next_stop",
-        same_time_is_after=True,
+    is_request = is_event("message") & F.col("task_id").isNull()
+    is_stop = is_event("stop") & in_known_session()
+    stop = F.col("stop")
+    instants = (
+        events.filter((F.col("source") == EDITOR_SOURCE) & (is_request | is_stop))
+        .groupBy("session_id", "ts")
+        .agg(
+            F.count_if(is_request).alias("messages"),
+            F.sum(F.when(is_request, tokens())).alias("tokens"),
+            sum_or_zero(F.when(is_request, F.col("cost_usd"))).alias("cost_usd"),
+            F.min_by(F.struct("task_id", "project"), F.when(is_stop, F.col("event_id"))).alias("stop"),
+        )
+    )
+    return (
+        running_in_time(instants, ["session_id"], ["ts"], next_stop=following(stop), last_stop=previous(stop))
+        .filter(F.col("messages") > 0)
+        .withColumn("turn", F.coalesce(stop, "next_stop", "last_stop"))
+        .groupBy(F.col("turn").isNotNull().alias("has_turn"), "turn.task_id", "turn.project")
+        .agg(*sums("messages", "tokens", "cost_usd"))
     )
-    turn = F.coalesce("next_stop", "last_stop")
-    return matched.groupBy(
-        turn.isNotNull().alias("has_turn"), turn["task_id"].alias("task_id"), turn["project"].alias("project")
-    ).agg(F.count("*").alias("messages"), *sums("tokens"), sum_or_zero("cost_usd").alias("cost_usd"))

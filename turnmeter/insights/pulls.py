@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import sum_or_zero
 from turnmeter.functions.times import MILLISECOND, day_of, interval, time_slot, wait_ms
-from turnmeter.operators.ordered import following, max_before, running, time_chunk
+from turnmeter.operators.ordered import following, max_before, running_in_time
 from turnmeter.operators.percentiles import exact_percentiles
 from turnmeter.operators.reuse import materialized
 from turnmeter.operators.throttle import throttle
@@ -53,10 +53,9 @@ def pull_gaps(usage_pages: DataFrame, turn_ends: DataFrame) -> DataFrame:
     turns = turn_ends.select("user_name", F.col("fired_at").alias("at"), "turn_end_id").distinct()
     is_turn = F.col("turn_end_id").isNotNull()
     # A span has no turn_end_id, so it sorts before the turns of the same instant.
-    placed = running(
+    placed = running_in_time(
         spans.agg(F.max("pulled_at").alias("until")).unionByName(turns, allowMissingColumns=True),
         ["user_name"],
-        time_chunk("at"),
         ["at", "turn_end_id"],
         gap_start=max_before(F.col("until")),
         gap_end=following(F.when(~is_turn, F.col("at"))),

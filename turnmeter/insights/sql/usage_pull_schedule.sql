@@ -1,9 +1,10 @@
 WITH RECURSIVE turns AS (
     SELECT DISTINCT turn_end_id, coalesce(user_name, 'self') AS user_name, fired_at FROM turn_ends
-), successors AS (
-    SELECT a.user_name, a.fired_at, min(b.fired_at) AS next_pull
-    FROM turns a JOIN turns b ON a.user_name = b.user_name AND b.fired_at >= a.fired_at + INTERVAL 120 SECOND
-    GROUP BY ALL
+), successors AS MATERIALIZED (
+    SELECT DISTINCT user_name, fired_at, min(fired_at) OVER (
+        PARTITION BY user_name ORDER BY fired_at RANGE BETWEEN INTERVAL 120 SECOND FOLLOWING AND UNBOUNDED FOLLOWING
+    ) AS next_pull
+    FROM turns
 ), pulls AS (
     SELECT user_name, min(fired_at) AS window_end FROM turns GROUP BY user_name
     UNION ALL

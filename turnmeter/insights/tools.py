@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from turnmeter.functions.measures import in_known_session, is_event, session_count, sums
 from turnmeter.functions.times import wait_ms
 from turnmeter.operators.dedupe import first_per_key, without_copies
-from turnmeter.operators.ordered import following, previous, running, time_chunk
+from turnmeter.operators.ordered import following, previous, running, running_in_time
 from turnmeter.operators.percentiles import exact_percentiles
 from turnmeter.operators.reuse import computed_once, materialized
 from turnmeter.plans.latency import LATENCY_PERCENTS
@@ -86,13 +86,8 @@ def _lines_with(lines: DataFrame, wanted: str) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """How often each tool directly follows each other within a session, and in how many sessions."""
     calls = events.filter(is_event("tool_use") & F.col("tool").isNotNull() & in_known_session())
-    steps = running(
-        calls.select("session_id", "ts", "event_id", F.col("tool").alias("next_tool")),
-        ["session_id"],
-        time_chunk("ts"),
-        ["ts", "event_id"],
-        tool=previous(F.col("next_tool")),
-    )
+    named = calls.select("session_id", "ts", "event_id", F.col("tool").alias("next_tool"))
+    steps = running_in_time(named, ["session_id"], ["ts", "event_id"], tool=previous(F.col("next_tool")))
     counts = (
         steps.filter(F.col("tool").isNotNull())
         .groupBy("tool", "next_tool")

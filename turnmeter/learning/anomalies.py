@@ -2,6 +2,7 @@
 
 Normal sessions are described by the mean and covariance of their features, and a session's score is
 its Mahalanobis distance from them. An odd mix so stands out even if no single figure is extreme.
+No session runs away by being small, so a feature counts as at most one standard deviation too low.
 """
 
 import json
@@ -45,10 +46,13 @@ class Normal:
     def scored(self, sessions: DataFrame) -> DataFrame:
         """Add the ``score``, and as ``main_reason`` the feature that contributes most to it."""
         precision = F.from_json(F.lit(json.dumps(np.linalg.inv(self.covariance).tolist())), "array<array<double>>")
+        lowest = F.lit((-np.sqrt(np.diag(self.covariance))).tolist())
         offsets, parts = F.col("offsets"), F.col("parts")
         largest = F.array_position(parts, F.array_max(parts)).cast("int")
         return (
-            sessions.withColumn("offsets", _offsets(self.means))
+            sessions.withColumn(
+                "offsets", F.zip_with(_offsets(self.means), lowest, lambda own, low: F.greatest(own, low))
+            )
             .withColumn("parts", F.zip_with(offsets, precision, lambda own, row: own * _dot(row, offsets)))
             .withColumn("score", F.sqrt(F.abs(_total(parts))))
             .withColumn("main_reason", F.element_at(F.lit(list(FEATURES)), largest))

@@ -17,7 +17,7 @@ from turnmeter.functions.times import DAY, HOUR, elapsed, time_slot
 from turnmeter.learning.saved import load_model, save_model
 from turnmeter.operators.dedupe import last_per_key
 from turnmeter.operators.json_objects import with_meta
-from turnmeter.operators.ordered import following, previous, running, time_chunk
+from turnmeter.operators.ordered import following, previous, running_in_time
 from turnmeter.operators.reuse import materialized
 from turnmeter.storage.table import no_rows
 
@@ -90,10 +90,9 @@ def _from_neighbours(sessions: DataFrame) -> DataFrame:
         ["session_id", "started", "task_id"], list(contexts), "kind", "context"
     )
     link = F.when(F.col("task_id").isNotNull(), F.struct("task_id", "started"))
-    placed = running(
+    placed = running_in_time(
         in_contexts,
         ["context", "kind"],
-        time_chunk("started"),
         ["started", "session_id"],
         before=previous(link),
         after=following(link),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnmeter.functions.measures import in_known_session
 from turnmeter.linking.offers import OFFER_ORDER, is_explicit
 from turnmeter.operators.dedupe import first_per_key
-from turnmeter.operators.ordered import as_of_join, following, running, sum_before, time_chunk
+from turnmeter.operators.ordered import as_of_join, following, running_in_time, sum_before
 from turnmeter.storage.table import Table
 
 TIMELINE_SCHEMA = {
@@ -42,14 +42,8 @@ def accepted_offers(offers: DataFrame) -> DataFrame:
 
 def task_timeline(offers: DataFrame) -> DataFrame:
     """One row per setting of a session's task, numbered from 1 and valid until the next."""
-    settings = running(
-        accepted_offers(offers),
-        ["session_id"],
-        time_chunk("set_at"),
-        OFFER_ORDER,
-        earlier=sum_before(F.lit(1)),
-        valid_to=following(F.col("set_at")),
-    )
+    scans = {"earlier": sum_before(F.lit(1)), "valid_to": following(F.col("set_at"))}
+    settings = running_in_time(accepted_offers(offers), ["session_id"], OFFER_ORDER, **scans)
     numbered = settings.withColumns({"seq": (F.col("earlier") + 1).cast("int"), "valid_from": F.col("set_at")})
     return numbered.select(*TIMELINE_SCHEMA)
 
@@ -71,7 +65,7 @@ def stamp_tasks(rows: DataFrame, settings: DataFrame) -> DataFrame:
     of_session, of_branch = F.col("_setting.task_id"), F.col("task_id")
     origin = F.when(of_session.isNotNull(), "session").when(of_branch.isNotNull(), "branch").otherwise("none")
     return (
-        as_of_join(rows, marks, ["session_id"], "ts", before="_setting")
+        as_of_join(rows, marks, ["session_id"], "ts", "_setting")
         .withColumns({"task_id": F.coalesce(of_session, of_branch), "task_origin": origin})
         .drop("_setting")
     )

@@ -7,7 +7,8 @@ from turnmeter.functions.measures import session_count, sums, time_span, tokens
 from turnmeter.functions.task_ids import TASK_ID_PATTERN
 from turnmeter.linking.timeline import stamp_tasks
 from turnmeter.operators.dedupe import without_copies
-from turnmeter.operators.reuse import computed_once
+from turnmeter.operators.partitioning import fits_one_task
+from turnmeter.operators.reuse import computed_once, materialized
 from turnmeter.sources.transcripts import event_blocks, parse_lines, timed_by_landing, with_branch_task
 
 _PLACE = ("transcript_path", "line_no")
@@ -17,6 +18,9 @@ def line_tasks(lines: DataFrame, settings: DataFrame, pattern: str = TASK_ID_PAT
     """Every assistant and user line with its task, and whether that came from session or branch."""
     spoken = parse_lines(lines, content=False).filter(F.col("role").isin("assistant", "user"))
     rows = with_branch_task(timed_by_landing(spoken), pattern).select(*_PLACE, "session_id", "ts", "task_id")
+    if not fits_one_task(rows):
+        # Stamping reads a large input twice, which must not mean parsing it twice.
+        rows = materialized(rows)
     return stamp_tasks(rows, settings).withColumnRenamed("task_origin", "origin")
 
 

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import or_zero
 from turnmeter.functions.times import time_slot
+from turnmeter.operators.partitioning import fits_one_task
 from turnmeter.operators.reuse import shuffled_once
 
 # A year of one key makes 35,040 chunks of this width.
 TIME_CHUNK = timedelta(minutes=15)
+# Time chunks are cut further at this many rows, picked evenly from the whole input.
+CUT_POINTS = 1024
 
 
 @dataclass(frozen=True)
@@ -85,32 +88,38 @@ def running(rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence
     return chunks.withColumns(near).join(carried, piece, "left").select(*rows.columns, *merged)
 
 
-def as_of_join(
-    rows: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    *,
-    before: str | None = None,
-    after: str | None = None,
-    same_time_is_after: bool = False,
-) -> DataFrame:
-    """Give each row the nearest mark of its key, as a struct of the marks' other columns.
-
-    ``before`` and ``after`` name the columns for the nearest earlier and later mark; either may be
-    left out. A mark at the row's own time is earlier unless ``same_time_is_after``. Marks that share
-    a time are ordered by their other columns. Both sides are sorted together, so the work is linear.
+def running_in_time(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """``running`` along an order that begins with a time column.
+
+    Chunks of time spread a key that is busy for weeks, but not a flood of copies at one instant. So
+    a large input is read once more to pick cut points by hash, most of which fall where rows crowd.
+    They only decide which task sees a row, never the result.
+    """
+    slot = time_chunk(order[0])
+    if fits_one_task(rows):
+        return running(rows, keys, slot, order, **scans)
+    placed = rows.withColumns({"_slot": slot, "_at": F.struct(*order)})
+    picked = placed.select(*keys, "_slot", "_at").orderBy(F.xxhash64(*keys, "_at"), *keys, "_at").limit(CUT_POINTS)
+    cuts = picked.groupBy(*keys, "_slot").agg(F.collect_list("_at").alias("_cuts"))
+    parts = placed.join(F.broadcast(cuts), [*keys, "_slot"], "left").select(
+        *rows.columns, F.expr("if(_cuts is null, 0, size(filter(_cuts, cut -> cut <= _at))) as _part")
+    )
+    return running(parts, keys, slot * (CUT_POINTS + 1) + F.col("_part"), order, **scans).drop("_part")
+
+
+def as_of_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add column ``name``: the latest mark of the row's key at or before its time, or null.
+
+    The mark is a struct of the marks' other columns, which also order marks that share a time. Both
+    sides are sorted together, so the work is linear however many marks a key has.
     """
-    details = [name for name in marks.columns if name not in (*keys, time)]
-    both = rows.withColumn("_side", F.lit(0)).unionByName(
-        marks.select(
-            *keys, time, F.lit(1 if same_time_is_after else -1).alias("_side"), F.struct(*details).alias("_mark")
-        ),
-        allowMissingColumns=True,
+    details = [column for column in marks.columns if column not in (*keys, time)]
+    # Marks have no hash, so they sort before the rows of the same instant.
+    both = rows.withColumn("_hash", F.xxhash64(*rows.columns)).unionByName(
+        marks.select(*keys, time, F.struct(*details).alias("_mark")), allowMissingColumns=True
     )
-    scans = {name: look(F.col("_mark")) for name, look in ((before, previous), (after, following)) if name}
-    scanned = running(both, keys, time_chunk(time), [time, "_side", "_mark"], **scans)
-    return scanned.filter(F.col("_side") == 0).select(*rows.columns, *scans)
+    scanned = running_in_time(both, keys, [time, "_hash", "_mark"], **{name: previous(F.col("_mark"))})
+    return scanned.filter(F.col("_mark").isNull()).select(*rows.columns, name)
 
 
 def _last_seen(value: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 _MIN_SPLIT_BYTES = 4 * 2**20
 # This much compressed text takes long enough to parse to be worth a task.
 _TEXT_BYTES_PER_TASK = 2**17
-# Rows up to this size are safely written by one task, even if they all fall on one day.
-_SMALL_WRITE_BYTES = 16 * 2**20
+# One task handles this much compressed Parquet with ease.
+ONE_TASK_BYTES = 64 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are so few that no skew among them can matter."""
+    return estimated_bytes(rows) <= ONE_TASK_BYTES
+
+
 def spread_text(scan: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Share a scan of text among all cores if its files are too small to occupy them.
 
@@ -33,6 +38,6 @@ def spread_by_day(rows: DataFrame, day_column: str) -> DataFrame:
 
     In a small write the time goes into creating the files, so the days are shared among all cores.
     """
-    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+    if fits_one_task(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
     return rows.hint("rebalance", day_column)

@@ -1,34 +1,20 @@
-"""Capturing the feeds into the event store as they land.
+"""Capturing handed-in events and the editor's feeds into the event store as they land.
 
 Repeats are dropped against the store's own keys, so their age does not matter and the streams hold
-no state in memory. The three captures can write to one store side by side. Each passes
-``repeat_days`` on to the store.
+no state in memory. ``repeat_days`` is passed on to the store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmeter.functions.task_ids import TASK_ID_PATTERN
-from turnmeter.functions.times import wait_ms
-from turnmeter.linking.timeline import stamp_tasks, timeline_table
-from turnmeter.operators.dedupe import last_per_key
-from turnmeter.operators.joins import narrowed_to
-from turnmeter.operators.ordered import previous, running, time_chunk
-from turnmeter.operators.reuse import staged
-from turnmeter.sources import editor, transcripts
+from turnmeter.sources import editor
 from turnmeter.sources.inbox import inbox_records
 from turnmeter.sources.tables import stream_landed
-from turnmeter.sources.transcript_files import stream_transcript_segments
-from turnmeter.storage.event_store import ORIGIN_ORDER, EventStore
-from turnmeter.storage.table import Progress, Table
+from turnmeter.storage.event_store import EventStore
+from turnmeter.storage.table import Progress
 from turnmeter.streaming.sinks import for_each_batch
 
-# Each transcript's most recently landed line that has a timestamp.
-_CLOCK_SCHEMA = {"transcript_path": "string", "landed_at": "timestamp_ntz", "line_no": "bigint", "ts": "timestamp_ntz"}
-_FILE = ["transcript_path"]
-_LINE_ORDER = ["landed_at", *ORIGIN_ORDER, "is_repeat"]
-
 
 def capture_inbox(
     spark: SparkSession,
@@ -70,66 +56,3 @@ def _into_store(records: DataFrame, store: EventStore, checkpoint: str, every: s
             store.load(batch, progress=progress)
 
     return for_each_batch(records, load, checkpoint, every)
-
-
-def capture_transcripts(
-    spark: SparkSession,
-    landing: str,
-    store_path: str,
-    checkpoint: str,
-    *,
-    timeline_path: str | None = None,
-    segments: bool = False,
-    pattern: str = TASK_ID_PATTERN,
-    repeat_days: int | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Capture growing transcripts, landed as Parquet lines or, with ``segments``, as text files.
-
-    Events get their session's task from the timeline table as it is when their batch runs, and else
-    that of their branch. Each file's last timestamp is kept beside the checkpoint and put in front
-    of its next lines, so that latency does not depend on where batches are cut.
-    """
-    store = EventStore(spark, store_path, repeat_days)
-    clock_table = Table(spark, f"{checkpoint}/transcript_clocks", _CLOCK_SCHEMA, keys=_FILE)
-
-    def records(lines: DataFrame, count: int, clocks: DataFrame) -> DataFrame:
-        timed = _with_latency_as_landed(lines.unionByName(clocks, allowMissingColumns=True))
-        rows = transcripts.timed_by_landing(timed.filter(transcripts.gives_records()))
-        rows = transcripts.with_branch_task(rows, pattern)
-        if timeline_path:
-            timeline = timeline_table(spark, timeline_path).read()
-            rows = stamp_tasks(rows, narrowed_to(timeline, lines, ["session_id"], count))
-        return transcripts.line_records(rows, keep=["landed_at", "is_repeat"])
-
-    def capture(lines: DataFrame, progress: Progress) -> None:
-        stored_clocks = clock_table.snapshot()
-        if stored_clocks.has_reached(progress):
-            return
-        with staged(lines) as lines:
-            count = lines.count()
-            clocks = narrowed_to(stored_clocks.read(), lines, _FILE, count)
-            # The clocks move last, so that a batch that is run again finds them as they were.
-            if not store.has_loaded(progress):
-                store.load(records(lines, count, clocks), order=_LINE_ORDER, progress=progress)
-            ticks = lines.filter(F.col("ts").isNotNull()).select(*_CLOCK_SCHEMA).unionByName(clocks)
-            stored_clocks.add(last_per_key(ticks, _FILE, ["landed_at", "line_no"]), progress)
-
-    if segments:
-        landed = stream_transcript_segments(spark, landing)
-    else:
-        landed = stream_landed(spark, landing, "transcript_lines")
-    return for_each_batch(transcripts.event_lines(landed), capture, checkpoint, every)
-
-
-def _with_latency_as_landed(lines: DataFrame) -> DataFrame:
-    """Add ``latency_ms``, going through each file in the order in which its lines landed.
-
-    That is file order, except that a rewritten file starts over: its lines then follow all the old
-    ones, and the first of them has no line before it. ``is_repeat`` marks a line's second copy.
-    """
-    tick = previous(F.expr("if(ts is null, null, struct(line_no, ts))"))
-    chunk = F.struct(time_chunk("landed_at").alias("landing"), transcripts.line_chunk().alias("lines"))
-    latency = wait_ms(F.expr("if(tick.line_no < line_no, tick.ts, null)"), F.col("ts"))
-    timed = running(lines, _FILE, chunk, ["landed_at", "line_no"], tick=tick)
-    return timed.withColumns({"latency_ms": latency, "is_repeat": F.expr("tick.line_no <=> line_no")}).drop("tick")

@@ -17,7 +17,7 @@ from turnmeter.linking.timeline import write_timeline
 from turnmeter.sources.tables import read_table
 from turnmeter.storage.event_store import EventStore
 from turnmeter.storage.scratch import scratch_folder
-from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort
+from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort, transcripts
 from turnmeter.streaming.replay import replay
 
 
@@ -25,7 +25,7 @@ def transcript_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture growing transcripts, and return the stored messages with their task and latency."""
     timeline_path = scratch_folder(spark, "task_timeline")
     write_timeline(read_offers(spark, data_dir), timeline_path)
-    job = partial(capture.capture_transcripts, timeline_path=timeline_path)
+    job = partial(transcripts.capture_transcripts, timeline_path=timeline_path)
     stored = EventStore(spark, replay(spark, data_dir, ["transcript_lines"], job)).read()
     return receipts.transcript_events(stored.filter(is_event("message"))).drop("event", "tool")
 
