@@ -31,6 +31,9 @@ def test_a_report_reads_only_its_days_and_columns(spark, table, tmp_path):
         ("usage_counts", 1, 0),
         ("token_usage_by_period", 1, 0),
         ("latency_stats", 1, 1),
+        ("all_task_breakdowns", 1, 0),
+        ("top_sessions_per_project", 1, 0),
+        ("api_usage_task_attribution", 1, 0),
         ("transcript_messages", 1, 1),
         ("transcript_turn_latency", 1, 1),
         ("usage_api_events", 1, 1),

@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+import time
 from random import Random
 
 import pytest
@@ -23,6 +25,7 @@ from tests.rows import (
     turn,
     turn_end,
     usage_page,
+    write_table,
 )
 from turnmeter.linking.state import task_state_table
 from turnmeter.storage.event_store import EventStore
@@ -144,6 +147,16 @@ def test_a_late_message_counts_on_its_own_day_once(spark, stream):
     ) == [(2, 0.0), (5, 0.0001)]
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_read(spark, stream, tmp_path):
+    job = stream(aggregates.track_daily_tokens, "usage_events")
+    job.run([event(tokens_in=1)])
+    write_table(tmp_path / "usage_events/late.parquet", "usage_events", [event(tokens_in=2)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(tmp_path / "usage_events/late.parquet", (a_year_ago, a_year_ago))
+    job.run()
+    assert tuples(aggregates.daily_token_table(spark, job.output).read(), "total") == [(3,)]
+
+
 def test_a_session_in_several_batches_counts_once_for_its_task(spark, stream):
     job = stream(task_effort.track_task_effort, "usage_events")
     job.run([event(task_id="AB-1"), event(task_id="AB-2")])

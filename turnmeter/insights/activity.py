@@ -22,6 +22,7 @@ from turnmeter.operators.json_objects import with_meta
 from turnmeter.operators.ordered import previous, running_in_time, sum_before
 from turnmeter.operators.percentiles import percentile_position
 from turnmeter.operators.ranking import top_places
+from turnmeter.operators.reuse import shuffled_once
 
 # A longer pause than this is not working time.
 IDLE_GAP = timedelta(minutes=30)
@@ -121,10 +122,10 @@ def token_spikes(events: DataFrame, factor: float = 3, history: int = 28, min_hi
 def top_sessions_per_project(events: DataFrame, limit: int = 3) -> DataFrame:
     """Each project's sessions with the most tokens, and their share of the project's."""
     messages = events.filter(is_event("message") & F.col("project").isNotNull() & in_known_session())
-    sessions = messages.groupBy("project", "session_id").agg(
-        F.count("*").alias("messages"), F.sum(tokens()).alias("tokens")
-    )
-    projects = messages.groupBy("project").agg(F.sum(tokens()).alias("project_tokens"))
+    keys = ["project", "session_id"]
+    totals = messages.groupBy(*keys).agg(F.count("*").alias("messages"), F.sum(tokens()).alias("tokens"))
+    sessions = shuffled_once(totals, keys)
+    projects = sessions.groupBy("project").agg(F.sum("tokens").alias("project_tokens"))
     share = F.try_divide("tokens", "project_tokens").alias("project_share")
     return (
         top_places(sessions, limit, [F.desc("tokens"), F.asc("session_id")], ["project"])

@@ -22,6 +22,7 @@ from turnmeter.functions.measures import (
 from turnmeter.functions.times import day_of
 from turnmeter.operators.json_objects import with_meta
 from turnmeter.operators.ordered import following, previous, running_in_time
+from turnmeter.operators.reuse import materialized
 
 
 def cost_by_model(events: DataFrame, prices: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def cost_by_model(events: DataFrame, prices: DataFrame) -> DataFrame:
 def task_cost(events: DataFrame, prices: DataFrame) -> DataFrame:
     """Every task's cost, billed where known and at list price otherwise, and its share of all."""
     unbilled = ~F.col("is_billed")
-    costs = (
+    costs = materialized(
         _priced_usage(events, prices, ["task_id"])
         .groupBy("task_id")
         .agg(
@@ -56,8 +57,7 @@ def task_cost(events: DataFrame, prices: DataFrame) -> DataFrame:
         )
         .withColumn("total_usd", F.col("billed_usd") + F.col("estimated_usd"))
     )
-    overall = _priced_usage(events, prices, []).agg(F.sum(F.coalesce("billed_usd", "list_usd")))
-    return costs.withColumn("cost_share", F.try_divide("total_usd", overall.scalar()))
+    return costs.withColumn("cost_share", F.try_divide("total_usd", costs.agg(F.sum("total_usd")).scalar()))
 
 
 def _priced_usage(events: DataFrame, prices: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,7 +10,6 @@ from turnmeter.functions.measures import TYPE_COUNTS, effort, is_event, or_zero,
 from turnmeter.functions.ratios import rounded_ratio
 from turnmeter.functions.times import day_of
 from turnmeter.linking.state import active_links, active_task, task_state_table
-from turnmeter.operators.ranking import top_places
 from turnmeter.plans.latency import LATENCY_PERCENTS, latency_figures, timed_turns
 from turnmeter.plans.reports import task_totals
 from turnmeter.storage.event_store import EventStore
@@ -38,43 +37,35 @@ def task_summaries(events: DataFrame) -> DataFrame:
     )
 
 
-def task_models(events: DataFrame) -> DataFrame:
-    """Every task's models, placed by the tokens of their messages."""
-    spent = (
-        events.filter(F.col("task_id").isNotNull() & is_event("message"))
-        .groupBy("task_id", F.col("model").alias("name"))
-        .agg(F.count("*").alias("messages"), F.sum(tokens()).alias("tokens"))
-    )
-    by_tokens = Window.partitionBy("task_id").orderBy(F.desc("tokens"), F.asc_nulls_last("name"))
-    return spent.withColumns({"place": F.row_number().over(by_tokens), "section": F.lit("model")})
-
-
-def task_tools(events: DataFrame) -> DataFrame:
-    """Every task's most-used tools, placed by their uses."""
-    uses = (
-        events.filter(F.col("task_id").isNotNull() & is_event("tool_use") & F.col("tool").isNotNull())
-        .groupBy("task_id", F.col("tool").alias("name"))
-        .agg(F.count("*").alias("tool_uses"))
-    )
-    most_used = top_places(uses, TOOLS_PER_TASK, [F.desc("tool_uses"), F.asc("name")], ["task_id"])
-    return most_used.withColumn("section", F.lit("tool"))
-
-
 def task_breakdowns(events: DataFrame) -> DataFrame:
-    """Every task's models and most-used tools, as sections ``model`` and ``tool``."""
-    models = task_models(events).withColumnRenamed("messages", "events")
-    tools = task_tools(events).withColumnRenamed("tool_uses", "events")
-    both = models.unionByName(tools, allowMissingColumns=True)
-    return both.select("task_id", "section", "place", "name", "events", "tokens")
+    """Every task's models by tokens and most-used tools by uses, as sections ``model`` and ``tool``."""
+    is_message, is_call = is_event("message"), is_event("tool_use") & F.col("tool").isNotNull()
+    section = F.when(is_message, "model").otherwise("tool")
+    name = F.when(is_message, F.col("model")).otherwise(F.col("tool"))
+    largest_first = [F.coalesce("tokens", "events").desc(), F.asc_nulls_last("name")]
+    place = F.row_number().over(Window.partitionBy("task_id", "section").orderBy(*largest_first))
+    return (
+        events.filter(F.col("task_id").isNotNull() & (is_message | is_call))
+        .groupBy("task_id", section.alias("section"), name.alias("name"))
+        .agg(F.count("*").alias("events"), F.sum(F.when(is_message, tokens())).alias("tokens"))
+        .select("task_id", "section", place.alias("place"), "name", "events", "tokens")
+        .filter(f"section = 'model' or place <= {TOOLS_PER_TASK}")
+    )
 
 
 def task_report(events: DataFrame, task_id: str) -> DataFrame:
     """One task's ``summary``, ``model`` and ``tool`` rows, in that order; none if it has no message."""
     own = events.filter(F.col("task_id") == task_id)
-    summary = task_summaries(own).select(F.lit("summary").alias("section"), F.col("task_id").alias("name"), "*")
-    models = task_models(own)
-    tools = task_tools(own).filter(models.exists())
-    sections = summary.unionByName(models, allowMissingColumns=True).unionByName(tools, allowMissingColumns=True)
+    summary = task_summaries(own).selectExpr("'summary' as section", "task_id as name", "*")
+    is_model = F.col("section") == "model"
+    breakdown = (
+        task_breakdowns(own)
+        .withColumn("has_message", F.bool_or(is_model).over(Window.partitionBy("task_id")))
+        .filter("has_message")
+        .withColumns({"messages": F.when(is_model, F.col("events")), "tool_uses": F.when(~is_model, F.col("events"))})
+        .drop("has_message", "events")
+    )
+    sections = summary.unionByName(breakdown, allowMissingColumns=True)
     return sections.orderBy(F.col("section") != "summary", "section", "place").drop("task_id", "place")
 
 

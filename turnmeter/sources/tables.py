@@ -85,6 +85,9 @@ SCHEMAS: dict[str, Schema] = {
     "model_prices": {"model": "string", **dict.fromkeys(PRICES.values(), "double")},
 }
 
+# By default a stream ignores a file that was last changed a week before the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 # The feeds that consist of text to be parsed, with the columns that identify a row.
 _TEXT_FEED_IDS = {
     "transcript_lines": ("transcript_path", "line_no"),
@@ -112,10 +115,8 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usage_events")
 
 
-def stream_landed(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files in the layout of ``table`` that appear below a folder."""
     Location(spark, folder).make_folder()
-    reader = spark.readStream.schema(column_list(SCHEMAS[table]))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(column_list(SCHEMAS[table])).options(**FILES_OF_ANY_AGE)
     return reader.parquet(str(folder), recursiveFileLookup=True)

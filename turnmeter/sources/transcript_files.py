@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnmeter.functions.times import MICROSECOND, from_epoch, time_literal
 from turnmeter.operators.ordered import running, sum_before
-from turnmeter.sources.tables import SCHEMAS
+from turnmeter.sources.tables import FILES_OF_ANY_AGE, SCHEMAS
 from turnmeter.storage.folders import Location
 from turnmeter.storage.table import no_rows
 
@@ -28,8 +28,9 @@ def read_transcript_files(
 ) -> DataFrame:
     """The lines of all ``.jsonl`` files below a folder, named by their path in it.
 
-    A missing folder has no lines. Larger files are split among tasks, and a line's number then is
-    the count of lines before it in its own split and all earlier ones.
+    A missing folder has no lines, and as always in Spark, names below it that begin with a dot or an
+    underscore are passed over. Larger files are split among tasks, and a line's number then follows
+    from the count of lines before it in its own split and all earlier ones.
     """
     root = Location(spark, folder)
     if not root.exists():
@@ -66,7 +67,7 @@ def stream_transcript_segments(spark: SparkSession, folder: str, user_name: str
     root = Location(spark, folder)
     root.make_folder()
     name = r"\A(.+)/(\d{1,18})\.jsonl\z"
-    segments = spark.readStream.options(**_ALL_TRANSCRIPTS).text(root.path, wholetext=True)
+    segments = spark.readStream.options(**_ALL_TRANSCRIPTS, **FILES_OF_ANY_AGE).text(root.path, wholetext=True)
     lines = segments.select(
         _path_below(root).alias("segment"),
         from_epoch(F.unix_micros("_metadata.file_modification_time"), MICROSECOND).alias("landed_at"),
@@ -87,5 +88,6 @@ def _lines_of(text: str) -> Column:
 
 def _path_below(root: Location) -> Column:
     """The current file's path without the root. Spark gives it as a URI, in which + is literal."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.instr(decoded, root.absolute_path() + "/") + len(root.absolute_path()) + 1)
+    escaped_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root.absolute_path().rstrip("/")) + 2))
