@@ -65,9 +65,8 @@ class _Maker(Random):
 
     def time(self) -> datetime:
         minutes = self.choice([2, 10, 30]) * self.randint(-3, 3)
-        return self.pick(_MOMENTS) + timedelta(
-            minutes=minutes, microseconds=self.pick([0, 0, 1, -1, 1000, -1000, 45_000_500])
-        )
+        microseconds = self.pick([0, 0, 1, -1, 1000, -1000, 45_000_500])
+        return self.pick(_MOMENTS) + timedelta(minutes=minutes, microseconds=microseconds)
 
     def amount(self) -> int:
         return self.choice([0, 0, 1, 50, self.randint(0, 90_000), self.randint(0, 3) * 2**31])
@@ -84,13 +83,15 @@ class _Maker(Random):
 
     def event_columns(self) -> dict:
         session = self.pick(SESSIONS)
+        # Most sessions share a task only with their neighbours, which links the tasks in long chains.
+        tasks = TASKS if session in SESSIONS[1:5] else TASKS[SESSIONS.index(session) % 60 :][:2]
         return {
             "source": self.choice(SOURCES),
             "session_id": session,
             "user_name": self.pick(USERS),
             "tool": self.pick(TOOLS, 0.2),
             "project": self.pick(["monorepo", "app", "App", ""], 0.2),
-            "task_id": self.pick(TASKS if session in SESSIONS[1:5] else TASKS[SESSIONS.index(session) % 60 :][:2], 0.4),
+            "task_id": self.pick(tasks, 0.4),
             "model": self.pick(MODELS, 0.2),
             **{counter: self.amount() for counter in COUNTERS},
             "cost_usd": self.pick([0.0, -0.0, 0.00005, 0.0145, round(self.random(), 6)], 0.5),
@@ -117,9 +118,9 @@ class _Maker(Random):
         return events
 
     def event_inbox(self) -> list[dict]:
+        clock_times = ["T10:00:00+02:00", " 10:00:00Z", "T24:00:00Z", "T10:00:00.123456789Z", "T10:00:00Z\n"]
         faults = {
-            "ts": [None, "", "2025-06-31T00:00:00Z", "2025-07-01T10:00:00+02:00", "2025-07-01 10:00:00Z",
-                   "2025-07-01T24:00:00Z", "2025-07-01T10:00:00.123456789Z", "2025-07-01T10:00:00Z\n"],
+            "ts": [None, "", "2025-06-31T00:00:00Z", *(f"2025-07-01{clock}" for clock in clock_times)],
             "source": [None, "Cursor", ""],
             "event": [None, "Message"],
             "user_name": [None, "", " "],
@@ -140,14 +141,10 @@ class _Maker(Random):
             return self.choice(NOT_OBJECTS)
         moment, blocks = self.time(), []
         for _ in range(self.randint(0, 4)):
-            call_id, flag = self.pick(
-                [f"c{number}" for number in range(60)], 0.1
-            ), self.pick([True, True, False, None, "true", 1])
-            blocks.append(
-                self.choice(
-                    [rows.call(self.pick(TOOLS, 0.1), call_id), rows.result(call_id, flag)] * 3 + [None, 5, "x"]
-                )
-            )
+            call_id = self.pick([f"c{number}" for number in range(60)], 0.1)
+            call = rows.call(self.pick(TOOLS, 0.1), call_id)
+            result = rows.result(call_id, self.pick([True, True, False, None, "true", 1]))
+            blocks.append(self.choice([call, result] * 3 + [None, 5, "x"]))
         usage = self.some(
             **{member: self.amount() for member in USAGE_MEMBERS.values()},
             service_tier="standard",

@@ -43,9 +43,8 @@ def test_a_folder_of_transcripts_is_imported_once(spark, tmp_path):
 
 
 def test_a_second_import_of_pages_adds_nothing(table, tmp_path):
-    pages = table(
-        "usage_pages", [usage_page(request(at())), usage_page(body=None)]
-    ), table("daily_pages", [daily_page(DAY)])
+    billing = table("usage_pages", [usage_page(request(at())), usage_page(body=None)])
+    pages = billing, table("daily_pages", [daily_page(DAY)])
     assert ingest.backfill_usage_api(*pages, tmp_path).counts()["inserted"] == 2
     assert ingest.backfill_usage_api(*pages, tmp_path).counts()["inserted"] == 0
 
@@ -99,9 +98,8 @@ def test_relinking_changes_only_the_task_and_only_days_that_need_it(spark, table
 
     expected = table("usage_events", [events[0] | {"task_id": "AB-1"}, *events[1:]])
     assert tuples(store.read(), *expected.columns) == tuples(expected)
-    assert tuples(
-        relink.change_table(spark, changes).read(), "event_id", "task_id"
-    ) == [(events[0]["event_id"], "AB-1")]
+    stored = tuples(relink.change_table(spark, changes).read(), "event_id", "task_id")
+    assert stored == [(events[0]["event_id"], "AB-1")]
     assert day_before in store.events.snapshot().folders
 
 

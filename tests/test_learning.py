@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, event, tuples
+from tests.rows import at, event, task_state, tuples
 from turnmeter.events import COUNTERS
 from turnmeter.insights.costs import task_cost
 from turnmeter.learning import anomalies, forecast, latency, prices, segments, suggestions
@@ -87,9 +87,8 @@ def test_segments_are_settled_and_beat_a_cut_by_length(table, random, tmp_path):
     distances = np.array([((points - points[labels == label].mean(0)) ** 2).sum(1) for label in range(4)])
     assert len(rows) == 301
     assert (distances.argmin(0) == labels).mean() >= 0.99
-    assert distances[labels, range(301)].sum() <= sum(
-        ((run - run.mean(0)) ** 2).sum() for run in np.array_split(points, 4)
-    )
+    cut_by_length = sum(((run - run.mean(0)) ** 2).sum() for run in np.array_split(points, 4))
+    assert distances[labels, range(301)].sum() <= cut_by_length
 
     twin = segments.session_sizes(table("usage_events", session("new", rows[0][0], *rows[0][2:4])))
     assert segments.assign_segments(twin, tmp_path).first().segment == labels[0]
@@ -144,6 +143,24 @@ def test_suggestions_recover_hidden_links_and_know_when_they_are_sure(spark, dat
     assert confidences.mean() == pytest.approx(hits.mean(), abs=0.1)
 
 
+def test_an_unlinked_session_gets_the_task_that_its_person_was_on(table, tmp_path):
+    events, expected = [], {}
+    for person in range(8):
+        for day in range(30):
+            name, task = f"{person} on {day}", f"P{person}-{day // 10}"
+            if day % 10 == 5:
+                expected[name] = task
+            work = {"user_name": f"person {person}", "project": ["app", "", None][person % 3], "ts": at(days=day)}
+            events.append(event(session_id=name, task_id=None if name in expected else task, meta="[", **work))
+    events += [event(session_id=name, user_name="person 0") for name in ("unknown", "linked in the state")]
+    events.append(event(session_id="no evidence", user_name="stranger"))
+    states = table("task_states", [task_state("linked in the state", "P0-0")])
+
+    suggested = suggestions.suggest_tasks(table("usage_events", events), states, tmp_path).collect()
+    assert {row.session_id: row.suggested_task_id for row in suggested} == expected
+    assert all(0.5 < row.confidence <= 1 for row in suggested)
+
+
 def test_without_linked_sessions_nothing_is_suggested(table, tmp_path):
     events = table(
         "usage_events", [event(session_id="a"), event(session_id="b"), event(session_id="unknown", task_id="AB-1")]

@@ -13,9 +13,8 @@ def test_estimated_percentiles_are_close_in_rank(table):
     events = [
         event(project=project, meta={"latency_ms": value}) for project, values in latencies.items() for value in values
     ]
-    estimates = sketches.latency_estimates(
-        table("usage_events", [*events, event(project="untimed")]).repartition(6)
-    ).collect()
+    events.append(event(project="untimed"))
+    estimates = sketches.latency_estimates(table("usage_events", events).repartition(6)).collect()
 
     assert {row.project for row in estimates} == latencies.keys()
     for row in estimates:

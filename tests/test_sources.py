@@ -73,6 +73,11 @@ def test_a_transcript_gives_full_events(table):
     assert (error.session_id, error.ts) == ("unknown", NOW)
 
 
+def test_a_member_that_a_tool_input_repeats_does_not_lose_the_line(table):
+    line = json.dumps(turn("u1", at(), call("Read"))).replace('{"name": "notes.txt"}', '{"name": 1, "name": 2}')
+    assert tuples(transcripts.messages(table("transcript_lines", transcript("a", line))), "tools") == [(["Read"],)]
+
+
 def test_latency_follows_file_order_across_a_huge_file(table):
     far = 10 * transcripts.LINES_PER_CHUNK
     lines = [
@@ -95,13 +100,8 @@ def test_billing_keys_hash_the_values_as_written(table):
     written = ["c|m|ana@corp.example|10", "c|m|ana@corp.example|0.0001", "|||"]
     keys = ["cursor:" + hashlib.sha1(f"{epoch_ms(at())}|{text}".encode()).hexdigest()[:24] for text in written]
     assert [whole.ext_id, tiny.ext_id, bare.ext_id] == keys
-    assert (
-        whole.source,
-        whole.event,
-        whole.ts,
-        whole.cost_usd,
-        whole.task_id,
-    ) == ("cursor", "message", at(), 0.1, None)
+    assert (whole.source, whole.event, whole.task_id) == ("cursor", "message", None)
+    assert (whole.ts, whole.cost_usd) == (at(), 0.1)
     assert json.loads(whole.meta) == {"cursorEmail": "ana@corp.example", "isHeadless": False}
     assert (bare.session_id, bare.user_name, bare.tokens_in, bare.cost_usd) == ("unknown", "self", 0, None)
     assert (unreadable.reason, broken.reason, broken.payload) == ("unreadable timestamp", "broken page", "<html>")

@@ -78,6 +78,18 @@ def test_transcript_latency_is_carried_across_batches_and_failures(spark, stream
     ]
 
 
+def test_captured_events_follow_corrections_of_the_task_from_then_on(spark, stream, tmp_path):
+    offers = Stream(spark, tmp_path / "offers", transcripts.capture_offers, "session_starts", "user_prompts")
+    job = stream(transcripts.capture_transcripts, "transcript_lines", offers_path=offers.output)
+    offers.run([session_start(at(10), task_file_text="AB-1")])
+    job.run(transcript("a", turn("u1", at(9), gitBranch="BR-1"), turn("u2", at(10), gitBranch="BR-1")))
+    offers.run([], [prompt(at(30), "#task ab-2")])
+    offers.repeat_last_batch()
+    job.run(transcript("a", turn("u3", at(29)), turn("u4", at(31)), first_line=3))
+    stored = tuples(EventStore(spark, job.output).read(), "ext_id", "task_id")
+    assert stored == [("u1", "BR-1"), ("u2", "AB-1"), ("u3", "AB-1"), ("u4", "AB-2")]
+
+
 def test_a_rewritten_transcript_is_timed_by_its_new_lines(spark, stream):
     job = stream(transcripts.capture_transcripts, "transcript_lines")
     job.run(transcript("a", turn("u1", at(0)), reply("u2", at(100)), landed_at=at(200)))
@@ -130,9 +142,8 @@ def test_task_state_follows_event_time_not_arrival(spark, stream):
     job = stream(aggregates.track_task_state, "session_starts", "user_prompts")
     job.run([], [prompt(at(9), "#task AB-9", session_id="marked"), prompt(at(9), "see CD-9")])
     job.run([session_start(at(days=-40), branch="CD-1")], [prompt(at(1), "#task AB-1", session_id="marked")])
-    assert tuples(
-        task_state_table(spark, job.output).read(), "session_id", "task_id"
-    ) == [("marked", "AB-9"), ("s", "CD-1")]
+    stored = tuples(task_state_table(spark, job.output).read(), "session_id", "task_id")
+    assert stored == [("marked", "AB-9"), ("s", "CD-1")]
 
 
 def test_a_late_message_counts_on_its_own_day_once(spark, stream):
@@ -142,9 +153,8 @@ def test_a_late_message_counts_on_its_own_day_once(spark, stream):
         job.run([event(ts=at(days=-90), tokens_in=4, cost_usd=0.00003)])
     job.run()
     job.repeat_last_batch()
-    assert tuples(
-        aggregates.daily_token_table(spark, job.output).read(), "total", "cost_usd"
-    ) == [(2, 0.0), (5, 0.0001)]
+    stored = tuples(aggregates.daily_token_table(spark, job.output).read(), "total", "cost_usd")
+    assert stored == [(2, 0.0), (5, 0.0001)]
 
 
 def test_a_file_that_was_written_long_before_it_landed_is_read(spark, stream, tmp_path):
@@ -165,18 +175,16 @@ def test_a_session_in_several_batches_counts_once_for_its_task(spark, stream):
     job.run()
     job.repeat_last_batch()
     effort = task_effort.task_effort_table(spark, job.output).snapshot()
-    assert tuples(
-        effort.read(), "sessions", "messages", "errors", "first_seen"
-    ) == [(1, 1, 0, at()), (2, 2, 1, at(days=-9))]
+    stored = tuples(effort.read(), "sessions", "messages", "errors", "first_seen")
+    assert stored == [(1, 1, 0, at()), (2, 2, 1, at(days=-9))]
     assert tuples(effort.read_last_write(), "task_id") == [("AB-1",)]
 
 
 def test_late_tool_calls_withdraw_an_alert(spark, stream):
     job = stream(aggregates.watch_tool_errors, "usage_events")
     job.run([*(event("tool_use") for _ in range(10)), event("error"), event("error")])
-    assert tuples(
-        aggregates.standing_alerts(spark, job.output), "window_start"
-    ) == [(at(minutes=-back),) for back in (45, 30, 15, 0)]
+    stored = tuples(aggregates.standing_alerts(spark, job.output), "window_start")
+    assert stored == [(at(minutes=-back),) for back in (45, 30, 15, 0)]
     job.run([event("tool_use", ts=at(minutes=-1))])
     assert tuples(aggregates.standing_alerts(spark, job.output), "window_start") == [(at(),)]
 

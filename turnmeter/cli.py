@@ -22,6 +22,7 @@ from turnmeter.streaming import aggregates, billing, bursts, capture, latency, t
 # Each streaming job, with the feeds whose landing folders it takes.
 STREAMS = {
     "transcripts": (transcripts.capture_transcripts, ["transcript_lines"]),
+    "offers": (transcripts.capture_offers, ["session_starts", "user_prompts"]),
     "editor": (capture.capture_editor, ["turn_ends", "usage_pages", "daily_pages"]),
     "inbox": (capture.capture_inbox, ["event_inbox"]),
     "task-state": (aggregates.track_task_state, ["session_starts", "user_prompts"]),
@@ -47,6 +48,8 @@ _OPTIONS = {
     "min_writes": {"type": int, "help": "merge the days that at least this many loads added to"},
     "landing": {"help": "folder with a subfolder per feed, named like its table"},
     "every": {"help": "keep running, with a batch this often, e.g. '1 minute'"},
+    "offers_path": {"help": "output folder of the offers stream, to stamp events with their session's task"},
+    "checkpoint": {"help": "folder for the stream's progress"},
     "segments": {"action": "store_true", "help": "transcripts land as text segments, not as Parquet"},
     "repeat_days": {"type": int, "help": "look for repeats only this many days around a batch's, not in all"},
     "report_name": {"choices": reports.REPORTS},
@@ -127,7 +130,7 @@ def capture_prompts(spark, *, data_dir, task_state, pattern=TASK_ID_PATTERN):
 
 @_command
 def write_timeline(spark, *, data_dir, output, pattern=TASK_ID_PATTERN):
-    """Write which task each session had when, for the transcript stream to stamp events with."""
+    """Write the history of which task each session had when."""
     timeline.write_timeline(offers.read_offers(spark, data_dir, pattern), output)
 
 
@@ -180,14 +183,14 @@ def stream(
     checkpoint,
     every=None,
     pattern=None,
-    timeline_path=None,
+    offers_path=None,
     segments=None,
     repeat_days=None,
 ):
     """Run a streaming job: over what has landed, or continuously."""
     job, feeds = STREAMS[stream_name]
     options = _accepted(
-        job, every=every, pattern=pattern, timeline_path=timeline_path, segments=segments, repeat_days=repeat_days
+        job, every=every, pattern=pattern, offers_path=offers_path, segments=segments, repeat_days=repeat_days
     )
     job(spark, *(f"{landing}/{feed}" for feed in feeds), output, checkpoint, **options).awaitTermination()
 

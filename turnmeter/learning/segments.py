@@ -5,6 +5,7 @@ Every step can only improve on that cut, and the same events always give the sam
 k-means takes no starting point, so the steps are written out here, as one aggregation each.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -113,8 +114,10 @@ def _settle(points: DataFrame, centres: list[list[float]], segments: int) -> lis
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its ``segment``."""
-    candidates = []
-    for segment, centre in enumerate(centres):
-        squares = (f"pow({axis} - double('{at!r}'), 2)" for axis, at in zip(_AXES, centre))
-        candidates.append(f"named_struct('distance', {' + '.join(squares)}, 'segment', {segment})")
-    return F.expr(f"array_min(array({', '.join(candidates)}))")
+    distance = " + ".join(f"pow({axis} - centre[{index}], 2)" for index, axis in enumerate(_AXES))
+    return F.expr(f"""
+        array_min(transform(
+            from_json('{json.dumps(centres)}', 'array<array<double>>'),
+            (centre, segment) -> named_struct('distance', {distance}, 'segment', segment)
+        ))
+    """)

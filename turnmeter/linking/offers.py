@@ -1,4 +1,4 @@
-"""The tasks that session starts and prompts offer. All of this works on streams as well."""
+"""The tasks that session starts and prompts offer. They can be tables or streams."""
 
 from collections.abc import Mapping
 
@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from turnmeter.functions.task_ids import TASK_ID_PATTERN, file_task_id, marked_task_id, only_one, sole_task_id, task_ids
 from turnmeter.operators.reuse import computed_once
 from turnmeter.sources.records import or_default
-from turnmeter.sources.tables import read_table
+from turnmeter.sources.tables import SCHEMAS, read_table
+from turnmeter.storage.table import Table
 
 # Offers apply by time, starts before prompts, then by their id.
 OFFER_ORDER = ("set_at", "from_prompt", "offer_id")
 LINK_COLUMNS = ("user_name", "task_id", "how", "set_at")
 
 
+def offer_table(spark: SparkSession, path: str) -> Table:
+    """All offers so far. Rows are only ever added, and one that is added twice changes nothing."""
+    return Table(spark, path, {**SCHEMAS["task_states"], "from_prompt": "boolean", "offer_id": "bigint"})
+
+
 def is_explicit() -> Column:
     return F.col("how") == "explicit"
 

@@ -41,14 +41,14 @@ def task_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_line_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcript line with the task that its session had then, or else that of its branch."""
-    settings = timeline.accepted_offers(offers.read_offers(spark, data_dir))
-    return transcripts.line_tasks(read_table(spark, data_dir, "transcript_lines"), settings)
+    lines = read_table(spark, data_dir, "transcript_lines")
+    return transcripts.line_tasks(lines, offers.read_offers(spark, data_dir))
 
 
 def task_effort_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assistant effort per task, straight from transcripts, session starts and prompts."""
-    settings = timeline.accepted_offers(offers.read_offers(spark, data_dir))
-    return transcripts.task_effort(read_table(spark, data_dir, "transcript_lines"), settings)
+    lines = read_table(spark, data_dir, "transcript_lines")
+    return transcripts.task_effort(lines, offers.read_offers(spark, data_dir))
 
 
 def _copy_of_state(spark: SparkSession, data_dir: str) -> str:

@@ -53,15 +53,14 @@ def write_timeline(offers: DataFrame, path: str) -> DataFrame:
     return timeline_table(offers.sparkSession, path).replace(task_timeline(offers)).read()
 
 
-def stamp_tasks(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def stamp_tasks(rows: DataFrame, offers: DataFrame) -> DataFrame:
     """Set each row's ``task_id`` to the task its session had at ``ts``, if it had one.
 
-    ``settings`` is a timeline or the accepted offers. The rows come with the task of their branch,
-    and ``task_origin`` tells which of the two was used. The stand-in session never has a task,
-    because unrelated people share it.
+    The rows come with the task of their branch, and ``task_origin`` tells which of the two was used.
+    The stand-in session never has a task, because unrelated people share it.
     """
-    time, *tie_break = ("valid_from", "seq") if "valid_from" in settings.columns else OFFER_ORDER
-    marks = settings.filter(in_known_session()).select("session_id", F.col(time).alias("ts"), *tie_break, "task_id")
+    settings = accepted_offers(offers.filter(in_known_session()))
+    marks = settings.select("session_id", *OFFER_ORDER, "task_id").withColumnRenamed("set_at", "ts")
     of_session, of_branch = F.col("_setting.task_id"), F.col("task_id")
     origin = F.when(of_session.isNotNull(), "session").when(of_branch.isNotNull(), "branch").otherwise("none")
     return (

@@ -14,17 +14,17 @@ from turnmeter.sources.transcripts import event_blocks, parse_lines, timed_by_la
 _PLACE = ("transcript_path", "line_no")
 
 
-def line_tasks(lines: DataFrame, settings: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:
+def line_tasks(lines: DataFrame, offers: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:
     """Every assistant and user line with its task, and whether that came from session or branch."""
     spoken = parse_lines(lines, content=False).filter(F.col("role").isin("assistant", "user"))
     rows = with_branch_task(timed_by_landing(spoken), pattern).select(*_PLACE, "session_id", "ts", "task_id")
     if not fits_one_task(rows):
         # Stamping reads a large input twice, which must not mean parsing it twice.
         rows = materialized(rows)
-    return stamp_tasks(rows, settings).withColumnRenamed("task_origin", "origin")
+    return stamp_tasks(rows, offers).withColumnRenamed("task_origin", "origin")
 
 
-def task_effort(lines: DataFrame, settings: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:
+def task_effort(lines: DataFrame, offers: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataFrame:
     """Assistant effort per task. A line that a resumed session copied counts once."""
     is_turn, blocks = F.col("is_turn"), F.col("_blocks")
     counted = computed_once(parse_lines(lines), "_blocks", F.size(event_blocks())).filter(is_turn | (blocks > 0))
@@ -41,7 +41,7 @@ def task_effort(lines: DataFrame, settings: DataFrame, pattern: str = TASK_ID_PA
     )
     originals = without_copies(rows, "uuid", _PLACE).drop(*_PLACE, "uuid")
     return (
-        stamp_tasks(originals, settings)
+        stamp_tasks(originals, offers)
         .groupBy("task_id")
         .agg(session_count(), *sums("messages", "tool_uses", "errors", "tokens"), *time_span())
     )

@@ -100,10 +100,9 @@ def running_in_time(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         return running(rows, keys, slot, order, **scans)
     placed = rows.withColumns({"_slot": slot, "_at": F.struct(*order)})
     picked = placed.select(*keys, "_slot", "_at").orderBy(F.xxhash64(*keys, "_at"), *keys, "_at").limit(CUT_POINTS)
-    cuts = picked.groupBy(*keys, "_slot").agg(F.collect_list("_at").alias("_cuts"))
-    parts = placed.join(F.broadcast(cuts), [*keys, "_slot"], "left").select(
-        *rows.columns, F.expr("if(_cuts is null, 0, size(filter(_cuts, cut -> cut <= _at))) as _part")
-    )
+    cuts = picked.groupBy(*keys, "_slot").agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
+    with_cuts = placed.join(F.broadcast(cuts), [*keys, "_slot"], "left")
+    parts = with_cuts.select(*rows.columns, _count_up_to("_cuts", "_at").alias("_part"))
     return running(parts, keys, slot * (CUT_POINTS + 1) + F.col("_part"), order, **scans).drop("_part")
 
 
@@ -122,5 +121,12 @@ def as_of_join(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str
     return scanned.filter(F.col("_mark").isNull()).select(*rows.columns, name)
 
 
+def _count_up_to(cuts: str, position: str) -> Column:
+    """How many of the sorted cut points lie at or before the position, by binary search."""
+    steps = ", ".join(str(2**power) for power in reversed(range(CUT_POINTS.bit_length())))
+    advance = f"(found, step) -> if(get({cuts}, found + step - 1) <= {position}, found + step, found)"
+    return F.expr(f"if({cuts} is null, 0, aggregate(array({steps}), 0, {advance}))")
+
+
 def _last_seen(value: Column) -> Column:
     return F.last(value, ignorenulls=True)

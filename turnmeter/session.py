@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit this library. Any other session works as well."""
+"""A Spark session with settings that suit this library. Other sessions work too."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a line whose content repeats a member name is set aside as broken.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression costs several JVM calls each.

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from turnmeter.functions.measures import is_event
 from turnmeter.jobs import receipts
 from turnmeter.jobs.queries import copy_of_store
-from turnmeter.linking.offers import read_offers
+from turnmeter.linking.offers import offer_table, read_offers
 from turnmeter.linking.state import task_state_table
-from turnmeter.linking.timeline import write_timeline
 from turnmeter.sources.tables import read_table
 from turnmeter.storage.event_store import EventStore
 from turnmeter.storage.scratch import scratch_folder
@@ -23,9 +22,9 @@ from turnmeter.streaming.replay import replay
 
 def transcript_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture growing transcripts, and return the stored messages with their task and latency."""
-    timeline_path = scratch_folder(spark, "task_timeline")
-    write_timeline(read_offers(spark, data_dir), timeline_path)
-    job = partial(transcripts.capture_transcripts, timeline_path=timeline_path)
+    offers = offer_table(spark, scratch_folder(spark, "task_offers"))
+    offers.add(read_offers(spark, data_dir))
+    job = partial(transcripts.capture_transcripts, offers_path=offers.path)
     stored = EventStore(spark, replay(spark, data_dir, ["transcript_lines"], job)).read()
     return receipts.transcript_events(stored.filter(is_event("message"))).drop("event", "tool")
 

@@ -28,6 +28,6 @@ def for_each_batch(
     return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
-def keep_current(aggregates: DataFrame, table: Table, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Upsert the groups that each batch changed. They hold totals, so a repeat does no harm."""
-    return for_each_batch(aggregates, lambda changed, _: retrying(lambda: table.add(changed)), checkpoint, every)
+def keep_current(changes: DataFrame, table: Table, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Add each batch to a table where a repeat does no harm, such as changed totals to a keyed one."""
+    return for_each_batch(changes, lambda batch, _: retrying(lambda: table.add(batch)), checkpoint, every)

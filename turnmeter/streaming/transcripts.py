@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnmeter.functions.task_ids import TASK_ID_PATTERN
 from turnmeter.functions.times import wait_ms
-from turnmeter.linking.timeline import stamp_tasks, timeline_table
+from turnmeter.linking.offers import all_offers, offer_table
+from turnmeter.linking.timeline import stamp_tasks
 from turnmeter.operators.dedupe import last_per_key
 from turnmeter.operators.joins import narrowed_to
 from turnmeter.operators.ordered import previous, running, time_chunk
@@ -21,19 +22,35 @@ from turnmeter.sources.tables import stream_landed
 from turnmeter.sources.transcript_files import stream_transcript_segments
 from turnmeter.storage.event_store import ORIGIN_ORDER, EventStore
 from turnmeter.storage.table import Progress, Table
-from turnmeter.streaming.sinks import for_each_batch
+from turnmeter.streaming.sinks import for_each_batch, keep_current
 
 _CLOCK_SCHEMA = {"transcript_path": "string", "landed_at": "timestamp_ntz", "line_no": "bigint", "ts": "timestamp_ntz"}
 _FILE = ["transcript_path"]
 
 
+def capture_offers(
+    spark: SparkSession,
+    start_landing: str,
+    prompt_landing: str,
+    offers_path: str,
+    checkpoint: str,
+    *,
+    pattern: str = TASK_ID_PATTERN,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Store the tasks that landing starts and prompts offer, for ``capture_transcripts`` to stamp with."""
+    starts = stream_landed(spark, start_landing, "session_starts")
+    prompts = stream_landed(spark, prompt_landing, "user_prompts")
+    return keep_current(all_offers(starts, prompts, pattern), offer_table(spark, offers_path), checkpoint, every)
+
+
 def capture_transcripts(
     spark: SparkSession,
     landing: str,
     store_path: str,
     checkpoint: str,
     *,
-    timeline_path: str | None = None,
+    offers_path: str | None = None,
     segments: bool = False,
     pattern: str = TASK_ID_PATTERN,
     repeat_days: int | None = None,
@@ -41,7 +58,7 @@ def capture_transcripts(
 ) -> StreamingQuery:
     """Store the events of lines that land as Parquet or, with ``segments``, as text files.
 
-    Events get their session's task from the timeline table as it is when their batch runs, and else
+    Events get their session's task by the offers that are stored when their batch runs, and else
     that of their branch. ``repeat_days`` is passed on to the store.
     """
     store = EventStore(spark, store_path, repeat_days)
@@ -50,9 +67,9 @@ def capture_transcripts(
     def store_events(lines: DataFrame, count: int, progress: Progress) -> None:
         timed = _with_latency_as_landed(lines).filter(transcripts.gives_records())
         with staged(transcripts.with_branch_task(transcripts.timed_by_landing(timed), pattern)) as rows:
-            if timeline_path:
-                timeline = timeline_table(spark, timeline_path).read()
-                rows = stamp_tasks(rows, narrowed_to(timeline, rows, ["session_id"], count))
+            if offers_path:
+                offers = offer_table(spark, offers_path).read()
+                rows = stamp_tasks(rows, narrowed_to(offers, rows, ["session_id"], count))
             records = transcripts.line_records(rows, keep=["landed_at", "is_repeat"])
             store.load(records, order=["landed_at", *ORIGIN_ORDER, "is_repeat"], progress=progress)
 
