@@ -1,4 +1,4 @@
-"""The ways that only large inputs take give the same results. Their size limits are set to nothing here."""
+"""The ways that only large inputs take give the same results. Their size limits are lowered here."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,6 +11,8 @@ from turnmeter.storage import event_ids
 
 SIZE_DEPENDENT = [
     "transcript_backfill",
+    "transcript_capture_stream",
+    "task_effort_stream",
     "untracked_event_relink",
     "stamp_line_tasks",
     "task_timeline",
@@ -24,7 +26,8 @@ SIZE_DEPENDENT = [
 
 def test_salts_cut_points_and_lanes_change_no_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioning, "ONE_TASK_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    # Some of the batches below have fewer keys than this, and some have more.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 200)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(event_ids, "ROWS_PER_FILE", 20)
     session = spark.newSession()

@@ -56,14 +56,14 @@ def test_expected_latency_exposes_a_slowdown_in_held_out_turns(table, random, tm
 
     past = [timed(model, -9) for model in ("small", "large") for _ in range(500)]
     recent = [timed("small", 1), timed("large", 1), timed("large", 1, slowdown=5), timed("unseen", 1), timed(None, 1)]
-    review = latency.review_latency(
+    checked = latency.check_latency(
         table("usage_events", [*past, *recent, event(meta={"latency_ms": 0})]), at(), tmp_path
     )
 
-    slowdowns = [slowdown for _, slowdown in tuples(review.scores, "event_id", "slowdown")]
+    slowdowns = [slowdown for _, slowdown in tuples(checked.scores, "event_id", "slowdown")]
     assert slowdowns == pytest.approx([1, 1, 5, 1, 1], rel=0.2)
-    assert review.mean_log_error == pytest.approx(np.abs(np.log(slowdowns)).mean())
-    assert latency.review_latency(table("usage_events", recent), at(), tmp_path).scores.isEmpty()
+    assert checked.mean_log_error == pytest.approx(np.abs(np.log(slowdowns)).mean())
+    assert latency.check_latency(table("usage_events", recent), at(), tmp_path).scores.isEmpty()
 
 
 def session(name: str, messages: int, tool_uses: int, tokens_out: int) -> list[dict]:

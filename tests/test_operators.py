@@ -160,6 +160,6 @@ def test_salted_lookup_equals_a_left_join(frame, random):
 
 
 def test_only_a_small_batch_is_broadcast(spark):
-    stored, batch = spark.range(1000), spark.range(990, 1010)
-    assert joins.narrowed_to(stored, batch, ["id"], 20).count() == 10
-    assert joins.narrowed_to(stored, batch, ["id"], joins.MAX_BROADCAST_KEYS + 1) is stored
+    stored = spark.range(5_000_000)
+    assert joins.narrowed_to(stored, spark.range(-10, 10), ["id"]).count() == 10
+    assert joins.narrowed_to(stored, spark.range(joins.MAX_BROADCAST_KEYS + 1), ["id"]) is stored

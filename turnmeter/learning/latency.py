@@ -31,24 +31,24 @@ _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class LatencyReview:
+class LatencyCheck:
     """The scored turns, and their mean of ``|ln(slowdown)|``, which is None if there are none."""
 
     scores: DataFrame
     mean_log_error: float | None
 
 
-def review_latency(events: DataFrame, since: datetime, model_path: str) -> LatencyReview:
+def check_latency(events: DataFrame, since: datetime, model_path: str) -> LatencyCheck:
     """Train on the turns before ``since``, save the model, and score the later turns with it."""
     measured = timed_turns(events).filter(F.col("latency_ms") > 0)
     turns = materialized(measured.select("event_id", "ts", "model", *COUNTERS, "latency_ms"))
     is_past = F.col("ts") < time_literal(since)
     if not train_latency_model(turns.filter(is_past), model_path):
-        return LatencyReview(no_rows(events.sparkSession, _SCORE_SCHEMA), None)
+        return LatencyCheck(no_rows(events.sparkSession, _SCORE_SCHEMA), None)
     scores = score_turns(turns.filter(~is_past), model_path)
     error = scores.agg(F.avg(F.abs(F.ln("slowdown")))).first()[0]
     _log.info("mean |ln(slowdown)| of the turns since %s: %s", since, error)
-    return LatencyReview(scores, error)
+    return LatencyCheck(scores, error)
 
 
 def train_latency_model(turns: DataFrame, model_path: str) -> bool:

@@ -19,7 +19,7 @@ def implied_model_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_turn_latency(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The last week's turns beside how long they should have taken, judging by all earlier ones."""
     model_path = scratch_folder(spark, "latency_model")
-    return latency.review_latency(read_events(spark, data_dir), period_start(now, "7d"), model_path).scores
+    return latency.check_latency(read_events(spark, data_dir), period_start(now, "7d"), model_path).scores
 
 
 def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:

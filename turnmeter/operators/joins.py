@@ -13,13 +13,13 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 DEFAULT_SALTS = 256
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-    """At least those rows of ``table`` whose key occurs in ``batch``, found without a shuffle.
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of ``table`` whose key occurs in a stored ``batch``, found without a shuffle.
 
-    ``batch_rows`` is the batch's counted size. A small batch filters the table during its scan, so
-    that the exact join that follows moves next to nothing. A large one leaves the table as it is.
+    A batch that is counted and found small filters a large table during its scan, so that the exact
+    join that follows moves next to nothing. In any other case the table is left as it is.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
+    if estimated_bytes(table) <= MAX_BROADCAST_BYTES or batch.count() > MAX_BROADCAST_KEYS:
         return table
     hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")

@@ -1,7 +1,7 @@
 """Looking backward and forward along each key's rows, without sorting a key in one task.
 
 A window partitioned by session or file gives a hot key's rows to a single task. Here every key is
-cut into chunks along its order, such as hours or ranges of lines. Windows run inside the chunks,
+cut into chunks along its order, such as quarter hours or ranges of lines. Windows run inside the chunks,
 and what must cross a border is carried by a second window that sees one summary row per chunk.
 """
 
@@ -49,7 +49,7 @@ def previous(value: Column) -> Scan:
 
 def following(value: Column) -> Scan:
     """The nearest non-null value after the row."""
-    return Scan(value, _last_seen, lambda v, at: F.min_by(v, F.when(v.isNotNull(), at)), F.coalesce, True)
+    return Scan(value, _last_seen, lambda v, at: F.min_by(v, F.when(v.isNotNull(), at)), F.coalesce, looks_ahead=True)
 
 
 def sum_before(value: Column) -> Scan:

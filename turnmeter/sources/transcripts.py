@@ -123,25 +123,18 @@ def with_branch_task(parsed: DataFrame, pattern: str = TASK_ID_PATTERN) -> DataF
 
 def scan_audit(lines: DataFrame) -> DataFrame:
     """Per file: how many lines were parsed, blank or broken, and how far the file has been read."""
-    blank, parsed = is_blank(F.col("raw_line")), F.col("is_object")
+    parsed, blank = F.col("is_object"), F.col("is_blank")
+    measured = {"is_blank": ~parsed & is_blank(F.col("raw_line")), "bytes": F.octet_length("raw_line") + 1}
     return (
         parse_lines(lines, content=False)
-        .select(
-            "transcript_path",
-            "line_no",
-            "ts",
-            "is_object",
-            blank.alias("is_blank"),
-            F.col("uuid").isNull().alias("lacks_uuid"),
-            (F.octet_length("raw_line") + 1).alias("bytes"),
-        )
+        .withColumns(measured)
         .groupBy("transcript_path")
         .agg(
             F.count("*").alias("total_lines"),
-            F.count_if("is_blank").alias("blank"),
-            F.count_if(~F.col("is_blank") & ~parsed).alias("broken"),
+            F.count_if(blank).alias("blank"),
+            F.count_if(~blank & ~parsed).alias("broken"),
             F.count_if(parsed).alias("parsed"),
-            F.count_if(parsed & F.col("lacks_uuid")).alias("without_uuid"),
+            F.count_if(parsed & F.col("uuid").isNull()).alias("without_uuid"),
             F.sum("bytes").alias("bytes_read"),
             F.max_by("ts", F.when(F.col("ts").isNotNull(), F.col("line_no"))).alias("last_ts"),
         )

@@ -148,15 +148,15 @@ class EventStore:
         for (_, day), count in tally.items():
             per_day[day] += count
         stored = snapshot.read(None if self.repeat_days is None else days_around(per_day, self.repeat_days))
-        fresh = _not_yet_stored(events, per_day.total(), order, stored).withColumn("event_day", day_of())
+        fresh = _not_yet_stored(events, order, stored).withColumn("event_day", day_of())
         rows, last_id = with_event_ids(fresh, per_day, order, snapshot.progress.get(_LAST_ID, 0))
         return snapshot.add(rows, {**(progress or {}), _LAST_ID: last_id})
 
 
-def _not_yet_stored(events: DataFrame, count: int, order: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Of ``count`` events, all keyless ones and the first of each key that is not stored."""
+def _not_yet_stored(events: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
+    """All keyless events, and the first of each key that is not stored."""
     keyed = events.filter(F.col("ext_id").isNotNull())
-    stored_keys = narrowed_to(stored.select(*EVENT_KEY), keyed, EVENT_KEY, count)
+    stored_keys = narrowed_to(stored.select(*EVENT_KEY), keyed, EVENT_KEY)
     fresh = first_per_key(keyed, EVENT_KEY, order).join(stored_keys, list(EVENT_KEY), "left_anti")
     return fresh.unionByName(events.filter(F.col("ext_id").isNull()))
 

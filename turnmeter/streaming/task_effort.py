@@ -35,8 +35,7 @@ def track_task_effort(
     def add_batch(events: DataFrame, progress: Progress) -> None:
         tasks, seen = table.snapshot(), ledger.snapshot()
         with staged(events.groupBy(*_PAIR).agg(*effort())) as pairs:
-            count = pairs.count()
-            new_pairs = pairs.select(*_PAIR).join(narrowed_to(seen.read(), pairs, _PAIR, count), _PAIR, "left_anti")
+            new_pairs = pairs.select(*_PAIR).join(narrowed_to(seen.read(), pairs, _PAIR), _PAIR, "left_anti")
             # The ledger moves last, so that a batch that is run again finds the same pairs new.
             if not tasks.has_reached(progress):
                 before = tasks.read().join(pairs.select("task_id").distinct(), "task_id", "left_semi")

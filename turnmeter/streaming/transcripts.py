@@ -64,12 +64,12 @@ def capture_transcripts(
     store = EventStore(spark, store_path, repeat_days)
     clock_table = Table(spark, f"{checkpoint}/transcript_clocks", _CLOCK_SCHEMA, keys=_FILE)
 
-    def store_events(lines: DataFrame, count: int, progress: Progress) -> None:
+    def store_events(lines: DataFrame, progress: Progress) -> None:
         timed = _with_latency_as_landed(lines).filter(transcripts.gives_records())
         with staged(transcripts.with_branch_task(transcripts.timed_by_landing(timed), pattern)) as rows:
             if offers_path:
                 offers = offer_table(spark, offers_path).read()
-                rows = stamp_tasks(rows, narrowed_to(offers, rows, ["session_id"], count))
+                rows = stamp_tasks(rows, narrowed_to(offers, rows, ["session_id"]))
             records = transcripts.line_records(rows, keep=["landed_at", "is_repeat"])
             store.load(records, order=["landed_at", *ORIGIN_ORDER, "is_repeat"], progress=progress)
 
@@ -78,12 +78,11 @@ def capture_transcripts(
         if stored_clocks.has_reached(progress):
             return
         with staged(batch) as lines:
-            count = lines.count()
-            clocks = narrowed_to(stored_clocks.read(), lines, _FILE, count)
+            clocks = narrowed_to(stored_clocks.read(), lines, _FILE)
             with_clocks = lines.unionByName(clocks, allowMissingColumns=True)
             # The clocks move last, so that a batch that is run again finds them as they were.
             if not store.has_loaded(progress):
-                store_events(with_clocks, count, progress)
+                store_events(with_clocks, progress)
             ticks = with_clocks.filter(F.col("ts").isNotNull()).select(*_CLOCK_SCHEMA)
             stored_clocks.add(last_per_key(ticks, _FILE, ["landed_at", "line_no"]), progress)
 
