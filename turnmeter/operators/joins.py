@@ -17,7 +17,8 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     """At least those rows of ``table`` whose key occurs in a stored ``batch``, found without a shuffle.
 
     A batch that is counted and found small filters a large table during its scan, so that the exact
-    join that follows moves next to nothing. In any other case the table is left as it is.
+    join that follows moves next to nothing. In any other case the table is left as it is. Pass it
+    with all its columns: its size is then that of its files, not a guess at the size of a few columns.
     """
     if estimated_bytes(table) <= MAX_BROADCAST_BYTES or batch.count() > MAX_BROADCAST_KEYS:
         return table

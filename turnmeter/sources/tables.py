@@ -90,6 +90,7 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 # The feeds that consist of text to be parsed, with the columns that identify a row.
 _TEXT_FEED_IDS = {
+    "event_inbox": ("inbox_id",),
     "transcript_lines": ("transcript_path", "line_no"),
     "usage_pages": ("page_id",),
     "daily_pages": ("page_id",),

@@ -156,7 +156,7 @@ class EventStore:
 def _not_yet_stored(events: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
     """All keyless events, and the first of each key that is not stored."""
     keyed = events.filter(F.col("ext_id").isNotNull())
-    stored_keys = narrowed_to(stored.select(*EVENT_KEY), keyed, EVENT_KEY)
+    stored_keys = narrowed_to(stored, keyed, EVENT_KEY).select(*EVENT_KEY)
     fresh = first_per_key(keyed, EVENT_KEY, order).join(stored_keys, list(EVENT_KEY), "left_anti")
     return fresh.unionByName(events.filter(F.col("ext_id").isNull()))
 
