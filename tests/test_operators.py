@@ -124,6 +124,17 @@ def test_throttle_equals_a_sequential_pass(frame, random, pause):
     assert tuples(throttle(frame(rows, "who", "ts"), "who", "ts", pause)) == expected
 
 
+def test_throttle_keeps_a_block_whole_when_spark_splits_skewed_joins(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 100)
+    every_second = session.createDataFrame(pa.table({"who": ["hot"] * 3600, "ts": list(map(at, range(3600)))}))
+    passed = throttle(every_second, "who", "ts", timedelta(seconds=120))
+    assert tuples(passed, "ts") == [(at(second),) for second in range(0, 3600, 120)]
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_edges(frame, random, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
     nodes = random.sample(range(1000), 600)

@@ -45,12 +45,12 @@ def _shortcuts(blocks: DataFrame, pause: int) -> DataFrame:
     """The attempts that could open their block, with the reopening after the block's last pass."""
 
     def follow_to_block_end(batches):
-        current, later = None, deque()
+        later = deque()
         for batch in batches:
             ends = []
-            for block, start, reopens in zip(zip(batch["key"], batch["block"]), batch["start"], batch["reopens"]):
-                if block != current:
-                    current, later = block, deque()
+            for is_last, start, reopens in zip(batch["is_last"], batch["start"], batch["reopens"]):
+                if is_last:
+                    later.clear()
                 while len(later) > 1 and later[1][0] >= reopens:
                     later.popleft()
                 ends.append(later[0][1] if later and later[0][0] >= reopens else reopens)
@@ -60,22 +60,25 @@ def _shortcuts(blocks: DataFrame, pause: int) -> DataFrame:
     newest_first = Window.partitionBy("key", "block").orderBy(F.desc("start"))
     # An earlier block can keep the throttle shut only during this block's first pause.
     could_open = F.coalesce(F.lead("start").over(newest_first) < F.col("block") + pause, F.lit(True))
-    marked = blocks.withColumn("could_open", could_open).sortWithinPartitions("key", "block", F.desc("start"))
-    return marked.mapInPandas(follow_to_block_end, marked.schema).select("key", "start", "reopens")
+    marked = blocks.withColumns({"is_last": F.row_number().over(newest_first) == 1, "could_open": could_open})
+    in_order = marked.sortWithinPartitions("key", "block", F.desc("start"))
+    return in_order.mapInPandas(follow_to_block_end, in_order.schema).select("key", "start", "reopens")
 
 
 def _walk_blocks(blocks: DataFrame) -> DataFrame:
     """The attempts that pass when each block begins with an open throttle."""
 
     def keep_passing(batches):
-        current, shut_until = None, 0
+        shut_until = 0
         for batch in batches:
             passes = []
-            for block, start, reopens in zip(zip(batch["key"], batch["block"]), batch["start"], batch["reopens"]):
-                passes.append(block != current or start >= shut_until)
+            for is_first, start, reopens in zip(batch["is_first"], batch["start"], batch["reopens"]):
+                passes.append(is_first or start >= shut_until)
                 if passes[-1]:
-                    current, shut_until = block, reopens
+                    shut_until = reopens
             yield batch.loc[passes]
 
-    in_order = blocks.repartition("key", "block").sortWithinPartitions("key", "block", "start")
+    # Only a window keeps a block in one task. A repartition after a join can be undone by skew splitting.
+    is_first = F.row_number().over(Window.partitionBy("key", "block").orderBy("start")) == 1
+    in_order = blocks.withColumn("is_first", is_first).sortWithinPartitions("key", "block", "start")
     return in_order.mapInPandas(keep_passing, in_order.schema).select("key", "start")
