@@ -25,6 +25,7 @@ from tests.rows import (
 from turnmeter.events import COUNTERS, TRANSCRIPT_SOURCE
 from turnmeter.sources import editor, transcripts
 from turnmeter.sources.inbox import with_faults
+from turnmeter.sources.tables import read_table
 from turnmeter.sources.transcript_files import read_transcript_files
 
 
@@ -180,3 +181,9 @@ def test_files_are_read_as_numbered_lines(spark, tmp_path, whole_file_bytes):
 
 def test_a_missing_folder_has_no_lines(spark, tmp_path):
     assert read_transcript_files(spark, str(tmp_path / "missing"), NOW).isEmpty()
+
+
+def test_a_table_may_be_a_partitioned_folder(spark, table, tmp_path):
+    notices = table("turn_ends", [turn_end(at(), user_name=name) for name in ("ana", "bo", None)])
+    notices.write.partitionBy("user_name").parquet(str(tmp_path / "turn_ends.parquet"))
+    assert tuples(read_table(spark, str(tmp_path), "turn_ends")) == tuples(notices)

@@ -59,6 +59,17 @@ def test_upserts_match_null_keys_and_folding_spares_old_data(spark, tmp_path, mo
     assert [len(list(run)) for _, run in groupby(oldest_folders)] == [3, 3, 1]
 
 
+def test_folding_a_table_of_days_keeps_every_row_and_the_progress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
+    ledger = Table(spark, tmp_path, {"id": "bigint", "day": "date"}, day_column="day").snapshot()
+    rows = spark.range(2).selectExpr("id", "date'2025-07-01' + int(id) as day")
+    for batch in range(4):
+        ledger = ledger.add(rows, {f"job {batch}": batch})
+    assert tuples(ledger.read()) == sorted(tuples(rows) * 4)
+    assert set(ledger.writes_per_day().values()) == {2}
+    assert ledger.has_reached({"job 0": 0, "job 3": 3})
+
+
 def test_publishing_keeps_every_value_and_a_second_time_doubles_nothing(spark, table, tmp_path):
     events = table(
         "usage_events", [event(ts=at(days=-30), project=""), event(ext_id=""), event(), event(ts=at(days=9))]
@@ -145,6 +156,15 @@ def test_working_files_go_to_the_shared_folder_and_staged_ones_are_removed(spark
     assert set(Path(shared).iterdir()) == before
 
 
+def test_one_machine_needs_no_shared_folder(spark):
+    session = spark.newSession()
+    with mock.patch.object(session.conf, "get", return_value=None):
+        with mock.patch.object(session.sparkContext, "getCheckpointDir", return_value=None):
+            with staged(session.range(3)) as rows:
+                assert rows.count() == 3
+                assert spark.conf.get(SHARED_FOLDER_SETTING) not in rows.inputFiles()[0]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster.example:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})

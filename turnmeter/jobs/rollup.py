@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnmeter.functions.measures import is_event, sum_or_zero, sums, tokens, type_counts
 from turnmeter.functions.times import day_of
 from turnmeter.operators.partitioning import spread_by_day
-from turnmeter.operators.reuse import cached
+from turnmeter.operators.reuse import staged
 from turnmeter.storage.table import Table
 
 _KEYS = {"event_day": "date", "source": "string", "project": "string", "model": "string"}
@@ -41,7 +41,7 @@ def refresh_rollup(events: DataFrame, path: str) -> list[date]:
             F.max("event_id").alias("last_id"),
         )
     )
-    with cached(increments):
+    with staged(increments) as increments:
         last_ids = dict(increments.groupBy("event_day").agg(F.max("last_id")).collect())
         if days := sorted(last_ids):
             merged = summary.read(days).unionByName(increments.drop("last_id")).groupBy(*_KEYS).agg(*sums(*_FIGURES))

@@ -98,18 +98,13 @@ _TEXT_FEED_IDS = {
 }
 
 
-def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Parquet in the layout of ``table``: one file, or all files below a folder."""
-    rows = spark.read.schema(column_list(SCHEMAS[table])).parquet(str(path), recursiveFileLookup=True)
-    return spread_text(rows, _TEXT_FEED_IDS[table]) if table in _TEXT_FEED_IDS else rows
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str, *, optional: bool = False) -> DataFrame:
-    """The table ``<data_dir>/<table>.parquet``. An ``optional`` one that is missing has no rows."""
+    """The file or folder ``<data_dir>/<table>.parquet``. An ``optional`` one that is missing has no rows."""
     path = f"{data_dir}/{table}.parquet"
     if optional and not Location(spark, path).exists():
         return no_rows(spark, SCHEMAS[table])
-    return read_landed(spark, path, table)
+    rows = spark.read.schema(column_list(SCHEMAS[table])).parquet(path).selectExpr(*SCHEMAS[table])
+    return spread_text(rows, _TEXT_FEED_IDS[table]) if table in _TEXT_FEED_IDS else rows
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ class EventStore:
         self.spark = spark
         self.path = str(path)
         self.repeat_days = repeat_days
-        self.events = Table(spark, f"{path}/events", STORE_SCHEMA, day_column="event_day")
+        self.events = Table(spark, f"{path}/events", STORE_SCHEMA, day_column="event_day", folds_writes=False)
         self.quarantine = Table(spark, f"{path}/quarantine", {**ORIGIN_SCHEMA, **REJECTION_SCHEMA}, keys=ORIGIN_ORDER)
 
     def read(self, since: date | None = None) -> DataFrame:

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnmeter.events import Schema, column_list
 from turnmeter.operators.dedupe import last_per_key
+from turnmeter.operators.partitioning import spread_by_day
 from turnmeter.storage import manifests
 from turnmeter.storage.folders import Location
 
 # How far jobs have come, by name: a stream's last batch, or the last id that was read.
 Progress = Mapping[str, int]
 
-# Readers of a keyed table merge its writes, so the newer ones are folded together when there are this many.
+# Every write slows readers down, so the newer ones are folded together when there are this many.
 MAX_UNMERGED_WRITES = 32
 
 
@@ -36,7 +37,8 @@ class Table:
     """A table at ``path``, which is empty until it is first written.
 
     With ``day_column`` it is laid out in a folder per day. With ``keys`` it holds one row per key:
-    an added row replaces the stored one, and null is a key value like any other.
+    an added row replaces the stored one, and null is a key value like any other. Without
+    ``folds_writes``, merging its small files is left to the owner.
     """
 
     spark: SparkSession
@@ -44,6 +46,7 @@ class Table:
     schema: Schema
     day_column: str | None = None
     keys: Sequence[str] = ()
+    folds_writes: bool = True
 
     def snapshot(self) -> Snapshot:
         """The table as it is now. Later writes do not change what the snapshot reads."""
@@ -91,7 +94,7 @@ class Snapshot:
 
     def add(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Append the rows. If the table has keys they are upserted, and must hold each key once."""
-        if self.table.keys and len(_versions(self.folders)) >= MAX_UNMERGED_WRITES:
+        if self.table.folds_writes and len(_versions(self.folders)) >= MAX_UNMERGED_WRITES:
             return self._fold_newer_writes().add(rows, progress)
         return self._publish(rows, self.folders, progress)
 
@@ -117,7 +120,9 @@ class Snapshot:
                 break
             settled = version
         newer = [folder for folder in self.folders if _version(folder) > settled]
-        return self._publish(self._scan(newer), sorted(set(self.folders) - set(newer)), None)
+        rows, day_column = self._scan(newer), self.table.day_column
+        merged = spread_by_day(rows, day_column) if day_column else rows.hint("rebalance")
+        return self._publish(merged, sorted(set(self.folders) - set(newer)), None)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         table = self.table
