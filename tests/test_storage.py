@@ -146,6 +146,20 @@ def test_jobs_that_write_at_once_store_each_key_once_and_compaction_changes_noth
     assert store.compact() == []
 
 
+def test_a_rewrite_keeps_what_was_added_meanwhile_but_yields_to_another_rewrite(spark, tmp_path):
+    numbers = Table(spark, tmp_path, {"id": "bigint", "day": "date"}, day_column="day")
+    old, added, new = (
+        spark.range(number, number + 1).selectExpr("id", "date'2025-07-01' as day") for number in range(3)
+    )
+    begun = numbers.add(old)
+    begun.add(added, {"stream": 7})
+    begun.rewrite(new, begun.days())
+    with pytest.raises(ConcurrentWriteError):
+        begun.rewrite(old, begun.days())
+    assert tuples(numbers.read(), "id") == [(1,), (2,)]
+    assert numbers.snapshot().has_reached({"stream": 7})
+
+
 def test_working_files_go_to_the_shared_folder_and_staged_ones_are_removed(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert scratch_folder(spark, "rows").startswith(shared)

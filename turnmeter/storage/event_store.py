@@ -119,8 +119,8 @@ class EventStore:
         return self.events.snapshot().has_reached(progress)
 
     def rewrite(self, snapshot: Snapshot, events: DataFrame, days: Collection[date]) -> None:
-        """Put ``events`` in place of the given days, as they were in ``snapshot``."""
-        snapshot.replace(_arranged(events), days)
+        """Put ``events`` in place of the given days, as they were in ``snapshot``; later loads stay."""
+        snapshot.rewrite(_arranged(events), days)
 
     def compact(self, min_writes: int = 2) -> list[date]:
         """Merge the small files of each day that ``min_writes`` loads added to; return those days."""

@@ -105,8 +105,26 @@ class Snapshot:
         kept = [] if days is None else sorted(set(self.folders) - set(_within(self.folders, days)))
         return self._publish(rows, kept, progress)
 
+    def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Put the rows in place of what this snapshot holds of the days, keeping what was added since.
+
+        A long rewrite would otherwise lose every race against a stream that appends each minute.
+        """
+        old, new = set(_within(self.folders, days)), self._write(rows)
+
+        def swap() -> None:
+            current = self.table.snapshot()
+            if not old <= set(current.folders):
+                raise manifests.ConcurrentWriteError(f"another job rewrote these days of {self.table.path}")
+            current._next_version([*sorted(set(current.folders) - old), *new], None)
+
+        manifests.retrying(swap)
+
     def unused_folders(self) -> list[str]:
-        """Folders of replaced and failed writes. They can go once no job reads an older version."""
+        """Folders of replaced and failed writes, which can go once no job reads an older version.
+
+        Ask while no ``rewrite`` is running, since its folders look the same until it is published.
+        """
         data = Location(self.table.spark, f"{self.table.path}/data")
         finished = [name for name in data.names() if _version(name) <= self.version]
         present = {folder for name in finished for folder in self._folders_of(name)}
@@ -142,13 +160,18 @@ class Snapshot:
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.table.day_column}=")]
 
     def _publish(self, rows: DataFrame, kept: Iterable[str], progress: Progress | None) -> Snapshot:
-        table, version = self.table, self.version + 1
-        write = f"write={version:010d}-{uuid.uuid4().hex}"
+        return self._next_version([*kept, *self._write(rows)], progress)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        table, write = self.table, f"write={self.version + 1:010d}-{uuid.uuid4().hex}"
         typed = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in table.schema.items()))
         typed.write.parquet(f"{table.path}/data/{write}", partitionBy=table.day_column)
-        manifest = {"folders": [*kept, *self._folders_of(write)], "progress": {**self.progress, **(progress or {})}}
-        manifests.publish(table.spark, table.path, version, manifest)
-        return Snapshot(table, version, **manifest)
+        return self._folders_of(write)
+
+    def _next_version(self, folders: list[str], progress: Progress | None) -> Snapshot:
+        manifest = {"folders": folders, "progress": {**self.progress, **(progress or {})}}
+        manifests.publish(self.table.spark, self.table.path, self.version + 1, manifest)
+        return Snapshot(self.table, self.version + 1, **manifest)
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
