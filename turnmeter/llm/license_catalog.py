@@ -118,11 +118,15 @@ NEAR_MISSES = (
     "The new version of the software was released with its source code and documentation.",
     "Permission was granted, provided that the talks stay confidential.",
 )
+# Words of the notices that say nothing on their own.
+COMMON_WORDS = ("the", "of", "and", "to", "in", "a", "is", "this", "that", "it", "by", "with", "as", "or", "all", "are")
 
 
 def example_paragraphs(families: Sequence[Family], per_family: int, seed: int) -> Iterator[tuple[str, str]]:
-    """Pairs of a label and a paragraph: ``per_family`` of each family, and twice as many near misses."""
+    """Pairs of a label and a paragraph: ``per_family`` of each family, and three times as many of none."""
     chance = random.Random(seed)
+    for _ in range(per_family):
+        yield UNKNOWN, " ".join(chance.sample(COMMON_WORDS, chance.choice([0, 1, 4, 12])))
     unknown = Family(UNKNOWN, OTHER_LICENSES, NEAR_MISSES)
     for family in (*families, unknown, unknown):
         for _ in range(per_family):
