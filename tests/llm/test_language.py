@@ -83,7 +83,8 @@ def test_odd_rows_each_get_a_defined_answer(spark, model):
 
 def test_a_text_in_no_one_language_is_rejected(spark, model):
     thirds = " ".join(prose(3, words, parts) for words, parts in zip((90, 90, 50), SYLLABLES.values()))
-    assert tuples(language.keep_identified(documents(spark, [(1, thirds), (2, prose(3, 9))]), model), "doc_id") == [(2,)]
+    docs = documents(spark, [(1, thirds), (2, prose(3, 9))])
+    assert tuples(language.keep_identified(docs, model), "doc_id") == [(2,)]
 
 
 def test_training_does_not_depend_on_partitioning(labelled):

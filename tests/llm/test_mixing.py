@@ -45,10 +45,9 @@ def test_the_flight_keeps_both_totals_and_every_chance_on_average():
 
 
 def test_a_hot_stratum_is_balanced_across_blocks_whatever_the_partitioning(spark):
-    units = spark.range(900).selectExpr(
-        "id < 800 as stratum", "if(id < 800, 800, 100) as stratum_units", "id as key", "id % 97 as size", "0.3d as chance"
-    )
-    drawn, again = (tuples(cube.balanced_sample(rows, 800, 1, block_units=20)) for rows in (units, units.repartition(3)))
+    strata = "id < 800 as stratum", "if(id < 800, 800, 100) as stratum_units"
+    units = spark.range(900).selectExpr(*strata, "id as key", "id % 97 as size", "0.3d as chance")
+    drawn, again = (tuples(cube.balanced_sample(units.repartition(tasks), 800, 1, block_units=20)) for tasks in (2, 5))
     assert drawn == again and len(drawn) == 900
     for stratum in (False, True):
         sizes, taken = np.array([row[3:] for row in drawn if row[0] == stratum]).T

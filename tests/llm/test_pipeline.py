@@ -10,7 +10,7 @@ from turnmeter.operators.reuse import materialized
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(number, prose(number, 80), "aa", "web") for number in range(100, 130)]
     original = prose(20, 3_000)
-    planted = [(20, original, "aa", "web"), (21, f"{original} tane", "aa", "web"), (22, "12 34 " * 30), (23, "too short")]
+    planted = [(20, original, "aa", "web"), (21, f"{original} tane", "aa", "web"), (22, "12 34 " * 30), (23, "tane")]
     docs = source = with_clashes(documents(spark, odd_rows() + planted + clean))
     ids = [Counter(tuples(docs, "doc_id"))]
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -71,7 +71,8 @@ def test_a_rejected_text_never_reaches_later_rules(spark):
     rules = [Rule("empty", lambda text: not text.n_words), Rule("short", lambda text: 1 / text.n_words == 1)]
     docs = documents(spark, [(1, None), (2, "one"), (3, "two words")])
     judged = quality.judge_documents(docs, [Step(rule, 0, 0) for rule in rules])
-    assert tuples(judged, "doc_id", "kept", "rejected_by") == [(1, False, "empty"), (2, False, "short"), (3, True, None)]
+    verdicts = tuples(judged, "doc_id", "kept", "rejected_by")
+    assert verdicts == [(1, False, "empty"), (2, False, "short"), (3, True, None)]
 
 
 def test_the_order_never_changes_what_is_kept(spark):

@@ -17,7 +17,8 @@ QUESTION = "How do I keep basil alive indoors? Mine wilts within a week of buyin
 def test_replies_are_linked_and_lose_their_quotations(spark):
     texts = [
         QUESTION,
-        "Ana wrote:\r\n> how do I keep basil\r\n>   alive indoors? Mine wilts\r\n> within a week of buying it.\r\n\r\nSplit it.",
+        "Ana wrote:\r\n> how do I keep basil\r\n>   alive indoors? Mine wilts\r\n"
+        "> within a week of buying it.\r\n\r\nSplit it.",
         "Thanks!\n\nBo wrote:\n\n> Split it.\n> Ana wrote:\n> > " + QUESTION + "\n\n\nI will: 2 > 1.",
         ">Mine wilts within a week of buying it.\nMine too. She wrote:\nnothing.",
         "> This one never reached the archive.\n>> " + QUESTION + "\nAgreed.",

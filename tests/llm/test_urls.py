@@ -37,6 +37,7 @@ def test_a_cascade_is_exact_where_its_first_level_is_not(spark):
 
 
 def test_odd_addresses_get_their_longest_rule(spark):
+    long_host, long_path = "a." * 50_000 + "com", "/fr/" + "b/" * 50_000
     cases = [
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
@@ -51,7 +52,7 @@ def test_odd_addresses_get_their_longest_rule(spark):
         ("x://com/de/", "com", "/de/", "com/de/", "block"),
         ("x://com/de/", "com", "/de/", "com/de/", "block"),
         ("x://example.com/de", "example.com", "/de", None, "allow"),
-        (f"x://{'a.' * 50_000}com/fr/{'b/' * 50_000}", f"{'a.' * 50_000}com", f"/fr/{'b/' * 50_000}", "com/fr/", "allow"),
+        (f"x://{long_host}{long_path}", long_host, long_path, "com/fr/", "allow"),
     ]
     pages = with_clashes(frame(spark, PAGES, [(None, url) for url, *_ in cases]))
     judged = urls.judge_urls(pages, urls.rule_table(spark, queries.URL_RULES))
