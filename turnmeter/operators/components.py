@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.operators.joins import salted_lookup
-from turnmeter.operators.reuse import materialized
+from turnmeter.operators.reuse import iterated, materialized
 
 # A node with more edges than this is spread over several tasks.
 EDGES_PER_TASK = 100_000
@@ -31,15 +31,18 @@ def with_component_totals(
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """(``node``, ``root``) for every node that is joined to a lesser one; ``root`` is the least."""
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    while True:
-        links = materialized(links.filter(F.col("high") != F.col("low")).distinct())
+
+    def closer_to_stars(links: DataFrame) -> DataFrame | None:
         settled, most_edges = _inspect(links)
-        if settled:
-            return links.toDF("node", "root")
         salts = math.ceil(most_edges / EDGES_PER_TASK)
-        links = _small_star(_large_star(links, salts), salts)
+        return None if settled else _simple(_small_star(_large_star(links, salts), salts))
+
+    links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    return iterated(_simple(links), closer_to_stars).toDF("node", "root")
+
+
+def _simple(links: DataFrame) -> DataFrame:
+    return links.filter(F.col("high") != F.col("low")).distinct()
 
 
 def _inspect(links: DataFrame) -> tuple[bool, int]:

@@ -13,22 +13,29 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 DEFAULT_SALTS = 256
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table can be broadcast.
+
+    Pass it with all its columns: its size is then that of its files, not a guess at the size of a few columns.
+    """
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``table`` whose key occurs in a stored ``batch``, found without a shuffle.
 
-    A batch that is counted and found small filters a large table during its scan, so that the exact
-    join that follows moves next to nothing. In any other case the table is left as it is. Pass it
-    with all its columns: its size is then that of its files, not a guess at the size of a few columns.
+    A batch whose distinct keys are counted and found few filters a large table during its scan, so that
+    the exact join that follows moves next to nothing. In any other case the table is left as it is.
     """
-    if estimated_bytes(table) <= MAX_BROADCAST_BYTES or batch.count() > MAX_BROADCAST_KEYS:
+    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct()
+    if is_small(table) or hashes.count() > MAX_BROADCAST_KEYS:
         return table
-    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a stored table with one row per key: broadcast if its files are small, else salted."""
-    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
     return salted_lookup(rows, table, key, spread_by)
 

@@ -13,8 +13,8 @@ ONE_TASK_BYTES = 64 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which starts from file sizes and is huge where it knows nothing."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    """The optimizer's estimate, which starts from the sizes of files and caches, and is huge where it knows nothing."""
+    return int(rows._jdf.queryExecution().withCachedData().stats().sizeInBytes())
 
 
 def fits_one_task(rows: DataFrame) -> bool:

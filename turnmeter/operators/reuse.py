@@ -1,12 +1,12 @@
 """Ways to compute something once although a plan uses it several times."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.storage.scratch import scratch_folder, temporary_folder
+from turnmeter.storage.scratch import OwnFolder, scratch_folder, temporary_folder
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -33,10 +33,16 @@ def shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows inside the block. Their lineage is kept, so a lost executor loses nothing."""
+def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Cache the rows inside the block. Their lineage is kept, so a lost executor loses nothing.
+
+    With ``eager`` they are computed at once, so that plans are chosen by their true size.
+    """
     try:
-        yield rows.persist()
+        rows.persist()
+        if eager:
+            rows.count()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -56,6 +62,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, f"{folder}/rows")
 
 
+def iterated(rows: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply ``step`` to the stored rows until it returns None. A pass's files go once the next is written."""
+    earlier = None
+    while rows is not None:
+        folder = OwnFolder(rows.sparkSession)
+        folder.remove_at_exit()
+        stored = _written(rows, f"{folder.path}/rows")
+        if earlier:
+            earlier.remove()
+        rows, earlier = step(stored), folder
+    return stored
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

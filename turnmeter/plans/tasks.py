@@ -10,6 +10,7 @@ from turnmeter.functions.measures import TYPE_COUNTS, effort, is_event, or_zero,
 from turnmeter.functions.ratios import rounded_ratio
 from turnmeter.functions.times import day_of
 from turnmeter.linking.state import active_links, active_task, task_state_table
+from turnmeter.operators.joins import narrowed_to
 from turnmeter.plans.latency import LATENCY_PERCENTS, latency_figures, timed_turns
 from turnmeter.plans.reports import task_totals
 from turnmeter.storage.event_store import EventStore
@@ -73,11 +74,9 @@ def active_task_totals(task_states: DataFrame, events: DataFrame) -> DataFrame:
     """Each person's active task, with the totals of everyone's work on it."""
     figures = [or_zero(name).alias(name) for name in ("sessions", *TYPE_COUNTS, "tokens")]
     has_data = (or_zero("messages") > 0).alias("has_data")
-    return (
-        active_links(task_states)
-        .join(task_totals(events), "task_id", "left")
-        .select("user_name", "session_id", "task_id", "set_at", has_data, *figures, "last_seen")
-    )
+    active = active_links(task_states)
+    totals = active.join(task_totals(narrowed_to(events, active, ["task_id"])), "task_id", "left")
+    return totals.select("user_name", "session_id", "task_id", "set_at", has_data, *figures, "last_seen")
 
 
 @dataclass(frozen=True)

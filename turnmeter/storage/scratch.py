@@ -14,7 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared folder, which lasts until the application ends."""
-    folder = _OwnFolder(spark)
+    folder = OwnFolder(spark)
     folder.remove_at_exit()
     return f"{folder.path}/{label}"
 
@@ -22,14 +22,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the cluster's shared folder, which lasts until the block ends."""
-    folder = _OwnFolder(spark)
+    folder = OwnFolder(spark)
     try:
         yield folder.path
     finally:
         folder.remove()
 
 
-class _OwnFolder(Location):
+class OwnFolder(Location):
     """A folder that is created here under a random name: the only kind that is ever removed."""
 
     def __init__(self, spark: SparkSession):
