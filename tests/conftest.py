@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import write_table
-from turnmeter.session import build_session
+from turnmeter.session import SETTINGS, build_session
 from turnmeter.sources.tables import read_table
 
 # These only make the many small jobs faster.
@@ -33,6 +33,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def default_session(spark):
+    """A session without the library's own settings, as a caller may bring it."""
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, SETTINGS):
+        session.conf.unset(name)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""

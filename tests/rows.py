@@ -13,6 +13,8 @@ from turnmeter.sources.tables import SCHEMAS
 
 NOW = datetime(2025, 7, 31, 12)
 START = datetime(2025, 7, 28, 9)
+# Readable timestamps whose UTC days lie in the years 0 and 10000.
+WILD_CLOCKS = ("0001-01-01T00:00:00+05:30", "9999-12-31T23:59:59-05:00")
 
 _ARROW_TYPES = {
     "string": pa.string(),

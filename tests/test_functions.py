@@ -111,6 +111,9 @@ def test_only_one_whole_object_counts_as_json(spark):
         '{"a": 1},{"a": 2}',
         '{"a": 1}]',
         '{"a": [1',
+        '{}],"x":[1',
+        '{}],"values":[{}',
+        '{},{"end_mark":"0"}]',
         "{'a': 1}",
         '{"a": NaN}',
         "[{}]",

@@ -63,6 +63,17 @@ def day_of(time: Column | str = "ts") -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 
+def within_calendar(time: Column) -> Column:
+    """The nearest time in the years 1 to 9999, beyond which Python and most other readers have no dates."""
+    earliest, latest = time_literal(datetime.min), time_literal(datetime.max)
+    return F.when(time.isNotNull(), F.greatest(F.least(time, latest), earliest))
+
+
+def stored_day(time: Column | str = "ts") -> Column:
+    """The day in whose folder a row is kept. A wild clock goes to the calendar's first or last day."""
+    return day_of(within_calendar(F.col(time) if isinstance(time, str) else time))
+
+
 def week_of(time: Column | str = "ts") -> Column:
     """The Monday of the week."""
     return F.trunc(day_of(time), "week")
@@ -98,4 +109,5 @@ def parse_any_time(text: Column) -> Column:
 
 
 def _zoned_to_utc(text: Column) -> Column:
-    return from_epoch(F.unix_micros(text.try_cast("timestamp_ltz")), MICROSECOND)
+    """An offset can push the calendar's first or last hours beyond it, and these stop at its end."""
+    return within_calendar(from_epoch(F.unix_micros(text.try_cast("timestamp_ltz")), MICROSECOND))

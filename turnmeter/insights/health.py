@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from turnmeter.events import COUNTERS, EVENT_KEY
 from turnmeter.functions.measures import in_known_session, is_event, or_zero, sum_or_zero, sums, time_span, tokens
 from turnmeter.functions.times import week_of
-from turnmeter.operators.json_objects import with_object
-
-# The first character of a JSON value tells its type; any other begins a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+from turnmeter.operators.json_objects import with_member_types
 
 
 def key_conflicts(events: DataFrame, inbox: DataFrame) -> DataFrame:
@@ -45,24 +42,24 @@ def key_conflicts(events: DataFrame, inbox: DataFrame) -> DataFrame:
 
 def meta_profile(events: DataFrame) -> DataFrame:
     """Which top-level meta members each source and event type uses, with which JSON type, and when."""
-    objects = with_object(events.filter(F.col("meta") != "{}"), "members", F.col("meta"), members=None)
-    members = objects.select("source", "event", "ts", F.explode("members").alias("member", "value"))
-    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    json_type = F.coalesce(F.try_element_at(types, F.left(F.to_json("value"), F.lit(1))), F.lit("number"))
-    return members.groupBy("source", "event", "member", json_type.alias("json_type")).agg(
-        F.count("*").alias("events"), *time_span()
-    )
+    members = with_member_types(events.filter(F.col("meta") != "{}"), F.col("meta"))
+    return members.groupBy("source", "event", "member", "json_type").agg(F.count("*").alias("events"), *time_span())
 
 
 def rejection_summary(records_by_feed: Mapping[str, DataFrame]) -> DataFrame:
-    """Per feed and reason: the records that a load would set aside, and their share of the feed's."""
+    """Per feed and reason: the records that a load would set aside, and their share of the feed's.
+
+    A record with several faults, which its ``reason`` joins by commas, counts under each.
+    """
     feeds = (records.select(F.lit(feed).alias("feed"), "reason") for feed, records in records_by_feed.items())
     return (
         reduce(DataFrame.unionByName, feeds)
         .groupBy("feed", "reason")
         .agg(F.count("*").alias("records"))
         .withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("feed")))
-        .filter(F.col("reason").isNotNull())
+        .withColumn("reason", F.explode(F.split("reason", ",")))
+        .groupBy("feed", "reason")
+        .agg(*sums("records", "share"))
     )
 
 

@@ -8,6 +8,7 @@ from turnmeter.insights import activity, costs, groups, health, pulls, sketches,
 from turnmeter.sources.editor import billing_rows, productivity_rows
 from turnmeter.sources.inbox import inbox_records
 from turnmeter.sources.tables import AS_OF, read_events, read_table
+from turnmeter.sources.transcripts import event_lines
 from turnmeter.storage.scratch import scratch_folder
 
 
@@ -97,8 +98,13 @@ def meta_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_input_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why pages, rows and handed-in events are set aside, to tell their senders what to fix."""
-    parsers = {"usage_pages": billing_rows, "daily_pages": productivity_rows, "event_inbox": inbox_records}
+    """Why lines, pages, rows and handed-in events are set aside, to tell their senders what to fix."""
+    parsers = {
+        "transcript_lines": event_lines,
+        "usage_pages": billing_rows,
+        "daily_pages": productivity_rows,
+        "event_inbox": inbox_records,
+    }
     return health.rejection_summary({feed: parse(read_table(spark, data_dir, feed)) for feed, parse in parsers.items()})
 
 

@@ -13,8 +13,13 @@ WITH pages AS (
     FROM (SELECT feed, unnest(json_extract(entries, '$[*]')) AS r FROM pages)
     UNION ALL
     SELECT 'event_inbox', nullif(faults, '') FROM {{validate_events}}
+    UNION ALL
+    SELECT 'transcript_lines',
+        CASE WHEN j IS NULL AND regexp_matches(raw_line, '[^\t-\r\x{FEFF}\p{Z}]') THEN 'line is not a JSON object' END
+    FROM {{parsed_lines}}
+), faults AS (
+    SELECT feed, unnest(string_split(reason, ',')) AS reason, count(*) OVER (PARTITION BY feed) AS all_records FROM verdicts
 )
-SELECT feed, reason, count(*) AS records, count(*) / sum(count(*)) OVER (PARTITION BY feed) AS share
-FROM verdicts
-GROUP BY feed, reason
-QUALIFY reason IS NOT NULL
+SELECT feed, reason, count(*) AS records, count(*) / all_records AS share
+FROM faults
+GROUP BY feed, reason, all_records

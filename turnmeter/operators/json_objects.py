@@ -6,30 +6,72 @@ from pyspark.sql import functions as F
 from turnmeter.events import Schema, struct_type
 from turnmeter.operators.reuse import computed_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only, but without the parser's limits on depth and length.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 
+_END_MARK = "end_mark"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The first character of a JSON value tells its type; any other begins a number. Strings are marked with s.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
-def with_object(rows: DataFrame, name: str, text: Column, members: Schema | None) -> DataFrame:
-    """Add column ``name``: the declared members of ``text``, or null unless it is one JSON object.
 
-    With None for ``members``, the column maps every member's name to its value as a variant.
+def with_object(rows: DataFrame, name: str, text: Column, members: Schema) -> DataFrame:
+    """Add column ``name``: the declared members of ``text``, or null unless it is one JSON object.
 
-    On its own ``from_json`` ignores whatever follows the first value and returns broken text as an
-    empty object. Parsing the text inside an envelope tells these cases apart in a single pass.
+    A member of another type is null, and members that are not declared are skipped unread.
     """
-    object_type = "map<string,variant>" if members is None else struct_type(members)
-    envelope_type = struct_type({"values": f"array<{object_type}>", "closed": "boolean"})
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = computed_once(rows, name, F.from_json(wrapped, envelope_type, _STRICT))
-    only_value = f"case when {name}.closed and size({name}.values) = 1 then {name}.values[0] end"
-    return parsed.withColumn(name, F.expr(only_value))
+    return _with_only_value(rows, name, text, struct_type({**members, _END_MARK: "string"}))
+
+
+def with_member_types(rows: DataFrame, text: Column) -> DataFrame:
+    """Each row once per top-level ``member`` of ``text``, with its ``json_type``; of repeats, the last."""
+    # Read as text, the string "7" and the number 7 look alike. So all strings, and with them all names, get a mark.
+    parsed = _with_only_value(rows, "_members", F.regexp_replace(text, _STRING, '"s$1"'), "map<string,string>")
+    entries = F.expr("""
+        if(size(array_distinct(map_keys(_members))) = size(_members), map_entries(_members), filter(
+            reverse(map_entries(_members)),
+            (entry, place) -> array_position(reverse(map_keys(_members)), entry.key) = place + 1
+        ))
+    """)
+    first = F.left("_members.value", F.lit(1))
+    json_type = F.when(first.isNull(), "null")
+    for character, name in _JSON_TYPES.items():
+        json_type = json_type.when(first == character, name)
+    described = {"member": F.substr("_members.key", F.lit(2)), "json_type": json_type.otherwise("number")}
+    return parsed.withColumn("_members", F.explode(entries)).withColumns(described).drop("_members")
 
 
 def with_meta(events: DataFrame, members: Schema, only: Column | None = None) -> DataFrame:
     """Add top-level members of the events' ``meta`` as columns; ``only`` limits which are parsed.
 
-    Text that names none of the members, not even through an escape, is not parsed at all.
+    Text that names none of the members, not even through an escape, is not parsed at all. Summaries of
+    events have the members in place of ``meta``, and stay as they are.
     """
+    if "meta" not in events.columns:
+        return events
     could_have = F.expr(" or ".join(f"contains(meta, r'{part}')" for part in (*members, r"\u")))
     text = F.when(could_have if only is None else only & could_have, F.col("meta"))
-    return with_object(events, "_meta", text, members).select("*", "_meta.*").drop("_meta")
+    parsed = with_object(events, "_meta", text, members)
+    return parsed.select("*", *(f"_meta.{member}" for member in members)).drop("_meta")
+
+
+def names_a_list(text: Column, member: str) -> Column:
+    """Whether a member of this name, at any depth, is a list."""
+    return text.rlike(rf'"{member}"\s*:\s*\[')
+
+
+def _with_only_value(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
+    """On its own ``from_json`` ignores whatever follows the first value and returns broken text as an empty one.
+
+    So the text is parsed as the first element of a list whose second holds the text's hash. A text that
+    closes the list early, or adds to it, cannot leave just those two.
+    """
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = computed_once(rows, name, F.from_json(listed, f"array<{value_type}>", STRICT_JSON))
+    values = F.col(name)
+    return parsed.withColumn(name, F.when((F.size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark), values[0]))

@@ -12,7 +12,8 @@ from turnmeter.functions.task_ids import TASK_ID_PATTERN, sole_task_id
 from turnmeter.functions.text import after_last_slash
 from turnmeter.functions.times import MILLISECOND, parse_any_time, parse_epoch_millis, since_epoch
 from turnmeter.operators.dedupe import first_per_key
-from turnmeter.operators.json_objects import with_object
+from turnmeter.operators.json_objects import STRICT_JSON, names_a_list, with_object
+from turnmeter.operators.reuse import computed_once
 from turnmeter.sources.records import as_records, meta_json, or_default
 
 LANDING_ORDER = ("page_id", "position")
@@ -64,7 +65,7 @@ _DAILY_LAYOUT = {
 
 def answered_pages(usage_pages: DataFrame) -> DataFrame:
     """The billing pages that hold their list of rows, even an empty one."""
-    parsed = with_object(usage_pages, "_page", F.col("body"), {"usageEvents": "array<struct<timestamp:string>>"})
+    parsed = with_object(usage_pages, "_page", F.col("body"), {"usageEvents": "array<string>"})
     return parsed.filter(F.col("_page.usageEvents").isNotNull()).drop("_page")
 
 
@@ -126,13 +127,18 @@ def productivity_rows(daily_pages: DataFrame) -> DataFrame:
 
 def _page_rows(pages: DataFrame, member: str, layout: Schema) -> DataFrame:
     """Each ``entry`` of the pages' list at its ``position``; a broken page is one row without either."""
-    entries = f"_page.{member}"
+    body, entry_type = F.col("body"), struct_type(layout)
+    parsed = with_object(pages, "_page", body, {member: f"array<{entry_type}>"})
+    # An entry that is no object makes the list null. Only such a page is parsed again, to lose just that entry.
+    anything = F.from_json(body, f"{member} array<variant>", STRICT_JSON)[member]
+    one_by_one = F.transform(anything, lambda entry: F.try_variant_get(entry, "$", entry_type))
+    with_strays = F.when(F.col("_page").isNotNull() & names_a_list(body, member), one_by_one)
     # Only a broken page keeps its text, or the text would be copied to every one of its rows.
     return (
-        with_object(pages, "_page", F.col("body"), {member: f"array<{struct_type(layout)}>"})
-        .filter(f"{entries} is null or size({entries}) > 0")
-        .withColumn("body", F.expr(f"if({entries} is null, body, null)"))
-        .selectExpr(*pages.columns, f"posexplode_outer({entries}) as (position, entry)")
+        computed_once(parsed, "_entries", F.coalesce(f"_page.{member}", with_strays))
+        .filter("_entries is null or size(_entries) > 0")
+        .withColumn("body", F.expr("if(_entries is null, body, null)"))
+        .selectExpr(*pages.columns, "posexplode_outer(_entries) as (position, entry)")
     )
 
 

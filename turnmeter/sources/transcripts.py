@@ -13,7 +13,7 @@ from turnmeter.events import COUNTERS, TRANSCRIPT_SOURCE, struct_type
 from turnmeter.functions.task_ids import TASK_ID_PATTERN, sole_task_id
 from turnmeter.functions.text import folder_name, is_blank
 from turnmeter.functions.times import parse_zoned_time, wait_ms
-from turnmeter.operators.json_objects import with_object
+from turnmeter.operators.json_objects import STRICT_JSON, names_a_list, with_object
 from turnmeter.operators.ordered import previous, running
 from turnmeter.sources.records import as_records, meta_json, or_default
 
@@ -31,25 +31,21 @@ _USAGE_LAYOUT = {
 }
 _MESSAGE_LAYOUT = {"role": "string", "model": "string", "stop_reason": "string", "usage": struct_type(_USAGE_LAYOUT)}
 _LINE_LAYOUT = dict.fromkeys(("uuid", "timestamp", "sessionId", "cwd", "gitBranch"), "string")
-_BLOCK_LAYOUT = {**dict.fromkeys(("type", "id", "name", "tool_use_id"), "string"), "is_error": "variant"}
+# Texts and the inputs of tools are not declared, so neither their size nor what they hold matters.
+_BLOCK = struct_type({**dict.fromkeys(("type", "id", "name", "tool_use_id"), "string"), "is_error": "boolean"})
 
 # Conditions, in SQL, on a ``block`` of a parsed line.
 IS_TOOL_CALL = "(role = 'assistant' and block.type = 'tool_use')"
 IS_TOOL_RESULT = "(role = 'user' and block.type = 'tool_result')"
 
-# Content is text or a list of anything, so it is read as a variant and cast block by block: an odd
-# block then hides no other. Only the JSON boolean counts as a failure.
-_BLOCKS = f"""
-    transform(
-        try_variant_get(_line.message.content, '$', 'array<{struct_type(_BLOCK_LAYOUT)}>'),
-        (block, index) -> named_struct(
-            'index', index,
-            'type', block.type,
-            'name', block.name,
-            'call_id', if(block.type = 'tool_use', block.id, block.tool_use_id),
-            'failed', (try_cast(block.is_error as boolean) and schema_of_variant(block.is_error) = 'BOOLEAN') is true
-        )
-    )
+_BLOCKS = """
+    transform(_content, (block, index) -> named_struct(
+        'index', index,
+        'type', block.type,
+        'name', block.name,
+        'call_id', if(block.type = 'tool_use', block.id, block.tool_use_id),
+        'failed', block.is_error is true
+    ))
 """
 
 # The keys of a line's tool calls and errors. They are null without uuid, so such lines never collide.
@@ -70,7 +66,7 @@ def parse_lines(lines: DataFrame, *, content: bool = True) -> DataFrame:
     ``is_turn`` marks an assistant line with a usage object, even an empty one. With ``content``,
     ``blocks`` holds the content list without its texts, and is empty if the content is no list.
     """
-    message = {**_MESSAGE_LAYOUT, "content": "variant"} if content else _MESSAGE_LAYOUT
+    message = {**_MESSAGE_LAYOUT, "content": f"array<{_BLOCK}>"} if content else _MESSAGE_LAYOUT
     parsed = with_object(lines, "_line", F.col("raw_line"), {**_LINE_LAYOUT, "message": struct_type(message)})
     derived = {
         "session_id": or_default("session_id", "_line.sessionId"),
@@ -93,8 +89,22 @@ def parse_lines(lines: DataFrame, *, content: bool = True) -> DataFrame:
         f"{usage}.service_tier",
     ]
     if content:
+        derived["_content"] = F.coalesce("_line.message.content", _content_with_strays())
         copied.append(f"coalesce({_BLOCKS}, array()) as blocks")
-    return parsed.withColumns(derived).selectExpr("* except (_line)", *copied)
+    return parsed.withColumns(derived).selectExpr("*", *copied).drop("_line", "_content")
+
+
+def _content_with_strays() -> Column:
+    """The blocks of a list that also holds other things, which makes it null as a list of objects.
+
+    Only such a line is parsed again, element by element. A string would then pass for the object that it
+    spells, so one that starts like an object gets a space in front.
+    """
+    line = F.col("raw_line")
+    defused = F.regexp_replace(line, r'([\[,]\s*")(?=\{|\\u007[bB])', "$1 ")
+    elements = F.from_json(defused, "message struct<content: array<string>>", STRICT_JSON)["message"]["content"]
+    blocks = F.transform(elements, lambda text: F.when(text.startswith("{"), F.from_json(text, _BLOCK, STRICT_JSON)))
+    return F.when(F.col("_line.message").isNotNull() & names_a_list(line, "content"), blocks)
 
 
 def blocks_where(condition: str) -> Column:
@@ -203,11 +213,17 @@ def tool_errors(lines: DataFrame) -> DataFrame:
 def event_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines reduced to what their events need, which is all that is ever shuffled of them.
 
-    Only a broken line keeps its text, as ``payload``.
+    Only a line that is broken, or that comes with a ``reason`` to set it aside, keeps its text as ``payload``.
     """
-    is_broken = ~F.col("is_object") & ~is_blank(F.col("raw_line"))
-    slim = {"blocks": event_blocks(), "payload": F.when(is_broken, F.col("raw_line"))}
-    return parse_lines(lines).withColumns(slim).drop("raw_line", "role", "is_object")
+    broken = F.when(~F.col("is_object") & ~is_blank(F.col("raw_line")), "line is not a JSON object")
+    reason = F.coalesce("reason", broken) if "reason" in lines.columns else broken
+    is_usable = F.col("reason").isNull()
+    slim = {
+        "is_turn": F.col("is_turn") & is_usable,
+        "blocks": F.when(is_usable, event_blocks()).otherwise(F.array()),
+        "payload": F.when(~is_usable, F.col("raw_line")),
+    }
+    return parse_lines(lines).withColumn("reason", reason).withColumns(slim).drop("raw_line", "role", "is_object")
 
 
 def gives_records() -> Column:
@@ -247,7 +263,6 @@ def line_records(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         meta=f"case event when 'message' then {message_meta} when 'error' then {error_meta} end",
         origin="transcript_path",
         origin_no="line_no",
-        reason="if(payload is null, null, 'line is not a JSON object')",
     )
 
 
