@@ -33,16 +33,19 @@ def test_from_raw_feeds_to_reports(run, data_root, tmp_path):
     assert run("task", costliest["task_id"], store=store)[0]["tokens"] == costliest["tokens"]
     assert run("task", "NONE-1", store=store) == [{"notice": "There is no data for task NONE-1."}]
 
+    checked = run("reconcile-store", data_dir=data_dir, store=store, output=tmp_path / "findings")
+    assert checked and "missing" not in {row["status"] for row in checked}
+
     assert run("refresh-rollup", store=store, output=tmp_path / "rollup")[0]["changed_days"]
     assert run("refresh-rollup", store=store, output=tmp_path / "rollup") == [{"changed_days": []}]
 
 
-def test_a_summary_stream_sees_each_stored_event_once(spark, run, tmp_path):
+def test_a_summary_stream_sees_each_stored_event_once(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr("turnmeter.storage.table.MAX_SMALL_FOLDERS", 1)
     store, landing = tmp_path / "store", tmp_path / "landing"
     for tokens in (1, 2):
         land(landing / "event_inbox", "event_inbox", [handed_in(tokens_in=tokens)])
         run("stream", "inbox", landing=landing, output=store, checkpoint=tmp_path / "inbox progress")
-        run("compact", store=store)
         assert run("forward-events", store=store, landing=landing) == [{"forwarded": 1}]
     land(landing / "usage_events/_draft-of-a-stopped-run", "usage_events", [event(tokens_in=99)])
     assert run("forward-events", store=store, landing=landing) == [{"forwarded": 0}]

@@ -6,6 +6,7 @@ from datetime import date
 from tests.faults import stop_before_publishing
 from tests.rows import (
     NOW,
+    WILD_CLOCKS,
     at,
     call,
     daily_page,
@@ -21,7 +22,7 @@ from tests.rows import (
     turn_end,
     usage_page,
 )
-from turnmeter.jobs import ingest, productivity, relink, rollup, snapshot
+from turnmeter.jobs import ingest, productivity, reconcile, relink, rollup, snapshot
 from turnmeter.storage import manifests
 from turnmeter.storage.event_store import EventStore
 
@@ -72,6 +73,35 @@ def test_rebuilding_again_or_after_a_stop_leaves_the_same_store(spark, table, tm
     assert tuples(store.quarantine.read(), "origin") == [("a",), ("usage_pages",)]
 
 
+def test_wild_clocks_stop_no_load_and_keep_their_tokens(spark, table, tmp_path):
+    wild = (turn(clock, None, timestamp=clock, usage={"input_tokens": 1}) for clock in WILD_CLOCKS)
+    lines = table("transcript_lines", transcript("a.jsonl", turn("good", at()), *wild))
+    others = (table(name, []) for name in ingest.RAW_FEEDS[1:])
+    backfill = ingest.backfill_transcripts(spark, lines, tmp_path, NOW)
+    for load in (backfill, ingest.rebuild_store(lines, *others, tmp_path)):
+        assert tuples(load.written, "event_day", "tokens_in") == [(date.min, 1), (at().date(), 0), (date.max, 1)]
+    assert rollup.refresh_rollup(load.written, tmp_path / "rollup") == [date.min, at().date(), date.max]
+
+
+def test_reconciling_lists_missing_and_differing_keys_with_their_origin(spark, table, tmp_path):
+    turns = [turn(uuid, at(), usage={"input_tokens": tokens}) for uuid, tokens in zip("aab", (1, 9, 2))]
+    lines = table("transcript_lines", transcript("f", *turns, turn("c", None), turn(None, at())))
+    events = table("usage_events", [event(ext_id="a", tokens_in=1), event(ext_id="b", tokens_out=2), event(ext_id="z")])
+    pages = [usage_page(request(at(), 8), pulled_at=at(60)), usage_page(request(at(), 4))]
+    assert tuples(reconcile.reconcile(lines, table("usage_pages", pages), events, tmp_path).drop("source")) == [
+        (None, "missing", 1, 0, 0),
+        (at().date(), "differs", 1, 2, 2),
+        (at().date(), "matched", 1, 1, 1),
+        (at().date(), "missing", 1, 8, 0),
+    ]
+    findings = reconcile.finding_table(spark, tmp_path).read()
+    assert tuples(findings, "origin", "origin_no", "raw_tokens_in", "stored_tokens_in") == [
+        ("f", 3, 2, 0),
+        ("f", 4, 0, None),
+        ("usage_pages", pages[0]["page_id"], 8, None),
+    ]
+
+
 def test_valid_and_rejected_rows_are_written_apart_and_unchanged(table, tmp_path):
     inbox = table("event_inbox", [handed_in(), handed_in(ts="yesterday", event="Message")])
     valid, rejected = ingest.split_inbox(inbox, tmp_path / "valid", tmp_path / "rejected")

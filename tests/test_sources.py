@@ -21,9 +21,10 @@ from tests.rows import (
     turn,
     turn_end,
     usage_page,
+    write_table,
 )
 from turnmeter.events import COUNTERS, TRANSCRIPT_SOURCE
-from turnmeter.sources import editor, transcripts
+from turnmeter.sources import editor, file_ranges, transcripts
 from turnmeter.sources.inbox import with_faults
 from turnmeter.sources.tables import read_table
 from turnmeter.sources.transcript_files import read_transcript_files
@@ -74,9 +75,24 @@ def test_a_transcript_gives_full_events(table):
     assert (error.session_id, error.ts) == ("unknown", NOW)
 
 
-def test_a_member_that_a_tool_input_repeats_does_not_lose_the_line(table):
-    line = json.dumps(turn("u1", at(), call("Read"))).replace('{"name": "notes.txt"}', '{"name": 1, "name": 2}')
-    assert tuples(transcripts.messages(table("transcript_lines", transcript("a", line))), "tools") == [(["Read"],)]
+@pytest.mark.parametrize("strays", [[], [7, json.dumps(call("Spelled")), [call("Nested")], None]], ids=["", "strays"])
+def test_content_that_is_never_used_does_not_lose_the_line(default_session, tmp_path, strays):
+    line = json.dumps(turn("u1", at(), *strays, call("Read"), usage={"output_tokens": 3}))
+    inputs = ['{"name": 1, "name": 2}', json.dumps({"text": "x" * 25_000_000}), "[" * 900 + "]" * 900, "9" * 2_000]
+    inputs += [] if strays else ["[" * 1_100 + "]" * 1_100]
+    lines = transcript("a", *(line.replace('{"name": "notes.txt"}', text) for text in inputs))
+    write_table(tmp_path / "transcript_lines.parquet", "transcript_lines", lines)
+    found = transcripts.messages(read_table(default_session, str(tmp_path), "transcript_lines"))
+    assert tuples(found, "tools", "tokens_out") == [(["Read"], 3)] * len(inputs)
+
+
+def test_a_stray_entry_of_a_page_costs_only_itself(table):
+    good = request(at(), chargedCents=0.0001)
+    pages = table("usage_pages", [usage_page(good), usage_page(good, 42, json.dumps(good), [good], good)])
+    rows = editor.billing_rows(pages).orderBy("page_id", "position").collect()
+    assert [row.reason is None for row in rows] == [True, True, False, False, False, True]
+    assert len({(row.ext_id, row.tokens_in, row.cost_usd) for row in rows if not row.reason}) == 1
+    assert editor.answered_pages(pages).count() == 2
 
 
 def test_latency_follows_file_order_across_a_huge_file(table):
@@ -158,21 +174,23 @@ def test_faults_name_every_broken_column_in_order(table):
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["read whole", "split among tasks"])
-def test_files_are_read_as_numbered_lines(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", [10**6, 7], ids=["read whole", "split among tasks"])
+def test_files_are_read_as_numbered_lines(default_session, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(file_ranges, "_ENTRIES_TO_SHARE", split_bytes // 2)
     files = {
         "long.jsonl": [f"línea {number} " + "x" * (number % 40) if number % 50 else "" for number in range(600)],
-        "deep/er/a b+c%.jsonl": ["only line"],
+        "deep/er/a b+c%20[1].jsonl": ["only line"],
+        "ana/.hidden/_work/all.jsonl/.a.jsonl": ["hidden", "y" * 70_000, "z"],
+        "_marked.jsonl": ["first", "second"],
         "ignored.jsonl.bak": ["not a transcript"],
     }
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text("\n".join(lines) + ("\n" if len(lines) > 1 else ""), encoding="utf-8")
+        style = {"encoding": "utf-8-sig", "newline": "\r\n"} if "marked" in name else {"encoding": "utf-8"}
+        (tmp_path / name).write_text("\n".join(lines) + ("\n" if len(lines) > 1 else ""), **style)
     (tmp_path / "empty.jsonl").touch()
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
 
-    read = read_transcript_files(session, str(tmp_path), NOW, whole_file_bytes=whole_file_bytes)
+    read = read_transcript_files(default_session, str(tmp_path), NOW, split_bytes=split_bytes)
     expected = [
         (name, *line) for name, lines in files.items() if name.endswith(".jsonl") for line in enumerate(lines, 1)
     ]

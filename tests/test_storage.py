@@ -1,6 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from itertools import groupby
 from pathlib import Path
 from unittest import mock
 
@@ -12,9 +11,10 @@ from tests.rows import at, event, handed_in, iso, tuples
 from turnmeter.operators import joins
 from turnmeter.operators.reuse import staged
 from turnmeter.sources.inbox import inbox_records
-from turnmeter.storage import event_ids
+from turnmeter.storage import buckets, event_ids, event_keys
 from turnmeter.storage import table as tables
 from turnmeter.storage.event_store import EventStore
+from turnmeter.storage.folders import Location
 from turnmeter.storage.manifests import ConcurrentWriteError
 from turnmeter.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from turnmeter.storage.table import Table
@@ -27,7 +27,7 @@ def test_a_table_is_empty_until_written_and_a_snapshot_never_changes(spark, tmp_
     numbers.replace(spark.range(5, 6))
     assert tuples(first.read()) == [(0,), (1,)]
     assert tuples(numbers.read()) == [(5,)]
-    assert numbers.snapshot().unused_folders() == [f"{tmp_path}/numbers/data/{first.folders[0]}"]
+    assert tuples(numbers.resumed_from(first.version).add(spark.range(9, 10)).read()) == [(0,), (1,), (9,)]
 
 
 def test_a_write_whose_task_fails_leaves_no_row(spark, tmp_path):
@@ -46,28 +46,28 @@ def test_a_write_from_an_outdated_snapshot_is_refused(spark, tmp_path):
     assert tuples(numbers.read()) == [(0,)]
 
 
-def test_upserts_match_null_keys_and_folding_spares_old_data(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
+def test_upserts_match_null_keys_and_outlast_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 3)
     latest = Table(spark, tmp_path, {"key": "string", "value": "int"}, keys=["key"])
-    oldest_folders = []
     for value, key in enumerate([None, "a", None, "b", "a", "c", "b"]):
         folders = latest.add(spark.range(1).select(F.lit(key).alias("key"), F.lit(value).alias("value"))).folders
         assert len(folders) <= 3
-        oldest_folders.append(folders[0])
     assert tuples(latest.read()) == [(None, 2), ("a", 4), ("b", 6), ("c", 5)]
-    # The first fold outlasts the second, and is rewritten once as many versions have followed as it covers.
-    assert [len(list(run)) for _, run in groupby(oldest_folders)] == [3, 3, 1]
 
 
-def test_folding_a_table_of_days_keeps_every_row_and_the_progress(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
-    ledger = Table(spark, tmp_path, {"id": "bigint", "day": "date"}, day_column="day").snapshot()
-    rows = spark.range(2).selectExpr("id", "date'2025-07-01' + int(id) as day")
-    for batch in range(4):
-        ledger = ledger.add(rows, {f"job {batch}": batch})
-    assert tuples(ledger.read()) == sorted(tuples(rows) * 4)
-    assert set(ledger.writes_per_day().values()) == {2}
-    assert ledger.has_reached({"job 0": 0, "job 3": 3})
+def test_two_hundred_small_batches_leave_few_folders_and_spare_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_FOLDER_BYTES", 10_000)
+    table = Table(spark, tmp_path, {"id": "bigint", "day": "date"}, day_column="day")
+    ledger = table.add(spark.range(9_000).selectExpr("id", "date'2025-07-01' as day"))
+    (large,) = ledger.folders
+    row = spark.sql("select -1 as id, date'2025-07-01' as day")
+    for batch in range(200):
+        ledger = ledger.add(row, {f"job {batch // 100}": batch})
+        assert len(ledger.folders) <= tables.MAX_SMALL_FOLDERS + 1
+    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as probes:
+        assert table.snapshot() == ledger and probes.call_count <= 16
+    assert ledger.read().count() == 9_200 and large in ledger.folders
+    assert ledger.has_reached({"job 0": 99, "job 1": 199})
 
 
 def test_publishing_keeps_every_value_and_a_second_time_doubles_nothing(spark, table, tmp_path):
@@ -78,7 +78,7 @@ def test_publishing_keeps_every_value_and_a_second_time_doubles_nothing(spark, t
     store.publish(events)
     store.publish(events)
     assert tuples(store.read(), *events.columns) == tuples(events)
-    assert list(store.events.snapshot().writes_per_day().values()) == [1, 1, 1]
+    assert len(store.events.snapshot().folders) == len(store.events.snapshot().days()) == 3
     recent = {Path(file).parent.name for file in store.read(since=date(2025, 7, 28)).inputFiles()}
     assert recent == {"event_day=2025-07-28", "event_day=2025-08-06"}
 
@@ -110,15 +110,40 @@ def test_the_first_write_of_a_key_wins_whatever_its_day(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("small_batch_limit", [10, 0], ids=["keys broadcast", "keys shuffled"])
-def test_the_check_for_repeats_can_be_narrowed_to_nearby_days(spark, table, tmp_path, monkeypatch, small_batch_limit):
+def test_the_key_table_drops_a_repeat_of_any_age(spark, table, tmp_path, monkeypatch, small_batch_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", small_batch_limit)
-    store = EventStore(spark, tmp_path, repeat_days=1)
-    store.publish(
-        table("usage_events", [event(source="other", ext_id=str(back), ts=at(days=-back)) for back in (1, 2)])
-    )
-    load = store.load(inbox_records(table("event_inbox", [handed_in(ext_id="1"), handed_in(ext_id="2")])))
-    assert tuples(load.written, "ext_id") == [("2",)]
+    monkeypatch.setattr(buckets, "MAX_LISTED_BUCKETS", small_batch_limit)
+    store = EventStore(spark, tmp_path)
+
+    def new_among(keys: str) -> str:
+        load = store.load(inbox_records(table("event_inbox", [handed_in(ext_id=key) for key in keys])))
+        return "".join(key for (key,) in tuples(load.written, "ext_id"))
+
+    old = table("usage_events", [event(source="other", ext_id="a", ts=at(days=-900), event_id=-1)])
+    store.publish(old)
+    with stop_before_publishing("/events"):
+        new_among("ab")
+    assert (new_among("ab"), new_among("abc")) == ("b", "c")
+    store.publish(old)
+    assert new_among("abc") == "bc"
+
+
+def test_a_small_batch_reads_few_of_the_stored_keys_and_shuffles_none(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(buckets, "ROW_GROUP_BYTES", 2**14)
+    store, many = EventStore(spark, tmp_path), F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+    numbered = table("usage_events", [event()]).withColumn("event_id", many)
+    events = numbered.withColumn("ext_id", F.md5(F.hex("event_id")))
+    store.publish(events)
+    keys = event_keys.stored_keys(store.events.snapshot(), events.filter("event_id <= 20"))
+    assert len(keys.collect()) == 20
+
+    step = keys._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while step.children().nonEmpty():
+        step = step.children().head()
+    assert step.nodeName().startswith("Scan parquet")
+    assert step.metrics().apply("numOutputRows").value() < 20_000
 
 
 def test_a_large_day_is_split_into_lanes_with_unique_ids_in_arrival_order(spark, table, tmp_path, monkeypatch):
@@ -131,7 +156,7 @@ def test_a_large_day_is_split_into_lanes_with_unique_ids_in_arrival_order(spark,
     assert len(stored.inputFiles()) > 3
 
 
-def test_jobs_that_write_at_once_store_each_key_once_and_compaction_changes_nothing(spark, table, tmp_path):
+def test_jobs_that_write_at_once_store_each_key_once_and_merging_changes_nothing(spark, table, tmp_path, monkeypatch):
     store = EventStore(spark, tmp_path)
     inboxes = [table("event_inbox", [handed_in(ext_id="shared"), handed_in(ext_id=own)]) for own in "abc"]
     with ThreadPoolExecutor(3) as pool:
@@ -140,24 +165,10 @@ def test_jobs_that_write_at_once_store_each_key_once_and_compaction_changes_noth
     assert tuples(store.read(), "ext_id") == [("a",), ("b",), ("c",), ("shared",)]
     assert len({row[0] for row in before}) == 4
 
-    assert store.compact() == [at().date()]
+    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 3)
+    assert store.load(inbox_records(inboxes[0])).written.isEmpty()
     assert tuples(store.read()) == before
     assert len(store.read().inputFiles()) == 1
-    assert store.compact() == []
-
-
-def test_a_rewrite_keeps_what_was_added_meanwhile_but_yields_to_another_rewrite(spark, tmp_path):
-    numbers = Table(spark, tmp_path, {"id": "bigint", "day": "date"}, day_column="day")
-    old, added, new = (
-        spark.range(number, number + 1).selectExpr("id", "date'2025-07-01' as day") for number in range(3)
-    )
-    begun = numbers.add(old)
-    begun.add(added, {"stream": 7})
-    begun.rewrite(new, begun.days())
-    with pytest.raises(ConcurrentWriteError):
-        begun.rewrite(old, begun.days())
-    assert tuples(numbers.read(), "id") == [(1,), (2,)]
-    assert numbers.snapshot().has_reached({"stream": 7})
 
 
 def test_working_files_go_to_the_shared_folder_and_staged_ones_are_removed(spark):

@@ -5,11 +5,13 @@ import math
 import os
 import time
 from random import Random
+from unittest import mock
 
 import pytest
 
 from tests.faults import stop_before_publishing
 from tests.rows import (
+    WILD_CLOCKS,
     at,
     call,
     daily_page,
@@ -28,6 +30,8 @@ from tests.rows import (
     write_table,
 )
 from turnmeter.linking.state import task_state_table
+from turnmeter.operators import reuse
+from turnmeter.sources.tables import batches_of
 from turnmeter.storage.event_store import EventStore
 from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort, transcripts
 
@@ -117,6 +121,38 @@ def test_transcripts_can_land_as_text_segments_while_the_job_runs(spark, stream,
     ]
 
 
+def test_a_misnamed_segment_goes_to_quarantine(spark, stream, tmp_path):
+    job = stream(transcripts.capture_transcripts, "segments", segments=True)
+    (tmp_path / "segments/session").mkdir(parents=True)
+    for name in ("1", "latest"):
+        (tmp_path / f"segments/session/{name}.jsonl").write_text(json.dumps(turn(name, at())), encoding="utf-8-sig")
+    job.run()
+    store = EventStore(spark, job.output)
+    assert tuples(store.read(), "ext_id") == [("1",)]
+    assert tuples(store.quarantine.read(), "origin", "payload") == [
+        ("session/latest.jsonl", json.dumps(turn("latest", at())))
+    ]
+
+
+def test_wild_clocks_do_not_stop_the_stream_and_a_batch_is_staged_once(spark, stream):
+    job = stream(transcripts.capture_transcripts, "transcript_lines")
+    with mock.patch.object(reuse, "_written", side_effect=reuse._written) as staging:
+        job.run(transcript("a", turn("good", at()), *(turn(clock, None, timestamp=clock) for clock in WILD_CLOCKS)))
+    assert len(EventStore(spark, job.output).read().collect()) == 3 and staging.call_count == 1
+
+
+def test_a_backlog_runs_as_several_batches_with_the_same_result(spark, stream, tmp_path):
+    job = stream(aggregates.track_daily_tokens, "usage_events")
+    for tokens in (1, 2, 4):
+        land(tmp_path / "usage_events", "usage_events", [event(tokens_in=tokens)])
+    with batches_of(1):
+        query = job.start()
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert tuples(aggregates.daily_token_table(spark, job.output).read(), "total") == [(7,)]
+
+
 def test_keyless_events_are_neither_lost_nor_doubled(spark, stream):
     job = stream(capture.capture_inbox, "event_inbox")
     store = EventStore(spark, job.output)
@@ -204,6 +240,16 @@ def test_a_late_event_joins_two_bursts_across_midnight(spark, stream):
     assert old_day in stored.snapshot().folders
 
 
+def test_a_late_event_leaves_the_days_of_other_bursts_alone(spark, stream):
+    job = stream(bursts.track_bursts, "usage_events")
+    stored = bursts.burst_table(spark, job.output)
+    job.run([event(ts=at(days=-back)) for back in range(20)])
+    before = set(stored.snapshot().folders)
+    job.run([event(ts=at(days=-19), user_name="new"), event(ts=at(days=-10, minutes=5))])
+    assert len(before & set(stored.snapshot().folders)) == 18
+    assert tuples(stored.read(), "events") == [(1,)] * 20 + [(2,)]
+
+
 def test_a_request_is_billed_once_as_first_seen(spark, stream):
     job = stream(billing.track_billed_spend, "usage_pages")
     job.run([usage_page(request(at(), 1), request(at(), 50))])

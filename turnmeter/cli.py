@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnmeter.catalog import QUERIES
 from turnmeter.functions.task_ids import TASK_ID_PATTERN
-from turnmeter.jobs import forward, ingest, productivity, relink, rollup, snapshot
+from turnmeter.jobs import forward, ingest, productivity, reconcile, relink, rollup, snapshot, tail
 from turnmeter.linking import offers, state, timeline
 from turnmeter.plans import reports, tasks
 from turnmeter.plans.parameters import DEFAULT_PERIOD, PERIODS, period_start
 from turnmeter.session import build_session
-from turnmeter.sources.tables import read_table
+from turnmeter.sources.tables import MAX_BATCH_BYTES, batches_of, read_table
 from turnmeter.storage.event_store import EventStore
 from turnmeter.streaming import aggregates, billing, bursts, capture, latency, task_effort, transcripts
 
@@ -45,13 +45,12 @@ _OPTIONS = {
     "pattern": {"help": "Java regular expression for task IDs"},
     "period": {"choices": PERIODS},
     "limit": {"type": int},
-    "min_writes": {"type": int, "help": "merge the days that at least this many loads added to"},
     "landing": {"help": "folder with a subfolder per feed, named like its table"},
     "every": {"help": "keep running, with a batch this often, e.g. '1 minute'"},
     "offers_path": {"help": "output folder of the offers stream, to stamp events with their session's task"},
-    "checkpoint": {"help": "folder for the stream's progress"},
+    "checkpoint": {"help": "folder for the job's progress"},
     "segments": {"action": "store_true", "help": "transcripts land as text segments, not as Parquet"},
-    "repeat_days": {"type": int, "help": "look for repeats only this many days around a batch's, not in all"},
+    "batch_bytes": {"type": int, "help": "work off a backlog in batches of this many bytes"},
     "report_name": {"choices": reports.REPORTS},
     "stream_name": {"choices": STREAMS},
     "query_name": {"choices": QUERIES, "metavar": "query_name", "help": "one of: %(choices)s"},
@@ -97,6 +96,13 @@ def backfill_transcripts(spark, *, store, folder=None, data_dir=None, now=None,
     return ingest.backfill_transcripts(spark, transcripts, store, now or _present(), pattern).counts()
 
 
+@_command
+def tail_transcripts(spark, *, folder, store, task_state, checkpoint, now=None, pattern=TASK_ID_PATTERN):
+    """Capture the lines that a nested folder of .jsonl transcripts has gained since the last run."""
+    links = state.task_state_table(spark, task_state).read()
+    return tail.capture_new_lines(spark, folder, links, store, checkpoint, now or _present(), pattern=pattern).counts()
+
+
 @_command
 def backfill_usage(spark, *, data_dir, store):
     """Import billing and productivity pages."""
@@ -115,6 +121,13 @@ def rebuild(spark, *, data_dir, store, pattern=TASK_ID_PATTERN):
     return ingest.rebuild_store(*_tables(spark, data_dir, *ingest.RAW_FEEDS), store, pattern).counts()
 
 
+@_command
+def reconcile_store(spark, *, data_dir, store, output):
+    """Compare the store's tokens with the raw feeds, and list missing and differing keys in the output."""
+    feeds = _tables(spark, data_dir, "transcript_lines", "usage_pages")
+    return reconcile.reconcile(*feeds, EventStore(spark, store).read(), output)
+
+
 @_command
 def link_starts(spark, *, data_dir, task_state, pattern=TASK_ID_PATTERN):
     """Link starting sessions to tasks by task file or branch."""
@@ -159,14 +172,6 @@ def export_snapshot(spark, *, store, output, now=None):
     snapshot.export_snapshot(EventStore(spark, store).read(), now or _present(), output)
 
 
-@_command
-def compact(spark, *, store, min_writes=2):
-    """Merge the store's small files, and list the folders that it no longer uses."""
-    event_store = EventStore(spark, store)
-    days = event_store.compact(min_writes)
-    return {"merged_days": days, "unused_folders": event_store.events.snapshot().unused_folders()}
-
-
 @_command
 def forward_events(spark, *, store, landing):
     """Land the store's new events for the streams that summarise them."""
@@ -185,14 +190,13 @@ def stream(
     pattern=None,
     offers_path=None,
     segments=None,
-    repeat_days=None,
+    batch_bytes=MAX_BATCH_BYTES,
 ):
     """Run a streaming job: over what has landed, or continuously."""
     job, feeds = STREAMS[stream_name]
-    options = _accepted(
-        job, every=every, pattern=pattern, offers_path=offers_path, segments=segments, repeat_days=repeat_days
-    )
-    job(spark, *(f"{landing}/{feed}" for feed in feeds), output, checkpoint, **options).awaitTermination()
+    options = _accepted(job, every=every, pattern=pattern, offers_path=offers_path, segments=segments)
+    with batches_of(batch_bytes):
+        job(spark, *(f"{landing}/{feed}" for feed in feeds), output, checkpoint, **options).awaitTermination()
 
 
 @_command

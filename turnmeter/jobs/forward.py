@@ -1,7 +1,7 @@
 """Passing the store's new events on to the landing folder that the summary streams read.
 
 A stream must not watch the store's own files: it would see writes that were never published, and
-every compacted event a second time.
+every rewritten event a second time.
 """
 
 import uuid

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmeter.events import EVENT_SCHEMA
-from turnmeter.jobs import ingest, productivity, receipts, relink, rollup, snapshot
+from turnmeter.jobs import ingest, productivity, receipts, reconcile, relink, rollup, snapshot
 from turnmeter.sources.arrival import arrival_loads
 from turnmeter.sources.tables import AS_OF, read_events, read_table
 from turnmeter.storage.event_store import EventStore
@@ -63,6 +63,12 @@ def rebuild_store_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.daily_totals(load.snapshot.read())
 
 
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day: the raw messages that the store matches, lacks, or holds with other counters."""
+    tables = (read_table(spark, data_dir, table) for table in ("transcript_lines", "usage_pages", "usage_events"))
+    return reconcile.reconcile(*tables, scratch_folder(spark, "findings"))
+
+
 def untracked_event_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give untracked events their session's task, and return what each task gained."""
     store = copy_of_store(spark, data_dir)

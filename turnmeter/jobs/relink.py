@@ -36,7 +36,7 @@ def relink_untracked(task_states: DataFrame, store_path: str, changes_path: str)
         changes = change_list.add(found).read_last_write()
         if days := days_of(changes, "event_day"):
             events = snapshot.read(days)
-            store.rewrite(snapshot, events.filter(~could_link).unionByName(with_session_task(events)), days)
+            store.replace_days(snapshot, events.filter(~could_link).unionByName(with_session_task(events)), days)
         return changes
 
     return retrying(relink)

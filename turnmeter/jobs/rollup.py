@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import is_event, sum_or_zero, sums, tokens, type_counts
-from turnmeter.functions.times import day_of
+from turnmeter.functions.times import stored_day
 from turnmeter.operators.partitioning import spread_by_day
 from turnmeter.operators.reuse import staged
 from turnmeter.storage.table import Table
@@ -31,7 +31,7 @@ def refresh_rollup(events: DataFrame, path: str) -> list[date]:
         events = events.filter(F.col("event_id") > summary.progress[_READ_UP_TO])
     is_message = is_event("message")
     increments = (
-        events.withColumn("event_day", day_of())
+        events.withColumn("event_day", stored_day())
         .groupBy(*_KEYS)
         .agg(
             F.count("*").alias("events"),

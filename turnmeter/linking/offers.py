@@ -18,7 +18,8 @@ LINK_COLUMNS = ("user_name", "task_id", "how", "set_at")
 
 def offer_table(spark: SparkSession, path: str) -> Table:
     """All offers so far. Rows are only ever added, and one that is added twice changes nothing."""
-    return Table(spark, path, {**SCHEMAS["task_states"], "from_prompt": "boolean", "offer_id": "bigint"})
+    schema = {**SCHEMAS["task_states"], "from_prompt": "boolean", "offer_id": "bigint"}
+    return Table(spark, path, schema, bucket_by=["session_id"])
 
 
 def is_explicit() -> Column:

@@ -16,5 +16,9 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The named statement, complete with those that it builds on."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    return completed(_FILES[name].read_text(encoding="utf-8"))
+
+
+def completed(text: str) -> str:
+    """The text with the statements that it names filled in."""
     return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(part[1])})", text)

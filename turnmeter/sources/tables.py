@@ -1,5 +1,8 @@
 """The declared schemas of the input tables, for batch and streaming reads."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,8 +88,9 @@ SCHEMAS: dict[str, Schema] = {
     "model_prices": {"model": "string", **dict.fromkeys(PRICES.values(), "double")},
 }
 
-# By default a stream ignores a file that was last changed a week before the newest one it has seen.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# A stream works off a backlog in batches of this many bytes of files, the oldest files first.
+MAX_BATCH_BYTES = 2**28
+_batch_bytes: ContextVar[int | None] = ContextVar("batch_bytes", default=MAX_BATCH_BYTES)
 
 # The feeds that consist of text to be parsed, with the columns that identify a row.
 _TEXT_FEED_IDS = {
@@ -114,5 +118,21 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files in the layout of ``table`` that appear below a folder."""
     Location(spark, folder).make_folder()
-    reader = spark.readStream.schema(column_list(SCHEMAS[table])).options(**FILES_OF_ANY_AGE)
+    reader = spark.readStream.schema(column_list(SCHEMAS[table])).options(**stream_options())
     return reader.parquet(str(folder), recursiveFileLookup=True)
+
+
+def stream_options() -> dict[str, str]:
+    # By default a stream ignores a file that was last changed a week before the newest one it has seen.
+    limit = _batch_bytes.get()
+    return {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": str(limit)} if limit else {})
+
+
+@contextmanager
+def batches_of(max_bytes: int | None) -> Iterator[None]:
+    """Streams that are started in the block take this many bytes per batch or, with None, all that has landed."""
+    before = _batch_bytes.set(max_bytes)
+    try:
+        yield
+    finally:
+        _batch_bytes.reset(before)

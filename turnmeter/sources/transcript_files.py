@@ -6,84 +6,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmeter.functions.times import MICROSECOND, from_epoch, time_literal
-from turnmeter.operators.ordered import running, sum_before
-from turnmeter.sources.tables import FILES_OF_ANY_AGE, SCHEMAS
+from turnmeter.operators.reuse import materialized
+from turnmeter.sources.file_ranges import SPLIT_BYTES, FileTree
+from turnmeter.sources.tables import stream_options
 from turnmeter.storage.folders import Location
-from turnmeter.storage.table import no_rows
 
 TRANSCRIPT_SUFFIX = ".jsonl"
 
-# A file up to this size is read in one piece, which numbers its lines without a shuffle.
-WHOLE_FILE_BYTES = 16 * 2**20
-
-_ALL_TRANSCRIPTS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{TRANSCRIPT_SUFFIX}"}
-
 
 def read_transcript_files(
-    spark: SparkSession,
-    folder: str,
-    landed_at: datetime,
-    user_name: str | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, landed_at: datetime, user_name: str | None = None, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
-    """The lines of all ``.jsonl`` files below a folder, named by their path in it.
+    """The lines of all ``.jsonl`` files below a folder, hidden ones included, named by their path in it.
 
-    A missing folder has no lines, and as always in Spark, names below it that begin with a dot or an
-    underscore are passed over. Larger files are split among tasks, and a line's number then follows
-    from the count of lines before it in its own split and all earlier ones.
+    A missing folder has no lines. Files of every size are read in the same way: a byte-order mark at the
+    start is dropped, a line ends at LF or CRLF, and the last line needs no end.
     """
-    root = Location(spark, folder)
-    if not root.exists():
-        return no_rows(spark, SCHEMAS["transcript_lines"])
-    path, is_small = _path_below(root).alias("transcript_path"), F.col("_metadata.file_size") <= whole_file_bytes
-
-    whole = spark.read.options(**_ALL_TRANSCRIPTS).text(root.path, wholetext=True).filter(is_small)
-    small = whole.select(path, F.posexplode(_lines_of("value")).alias("lines_before", "raw_line"))
-
-    splits = spark.read.options(**_ALL_TRANSCRIPTS).text(root.path, lineSep="\n").filter(~is_small)
-    placed = splits.select(
-        path,
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("raw_line"),
-    )
-    large = running(placed, ["transcript_path"], F.col("split"), ["read_order"], lines_before=sum_before(F.lit(1)))
-
-    return small.unionByName(large.drop("split", "read_order")).select(
-        "transcript_path",
-        (F.col("lines_before") + 1).alias("line_no"),
+    tree = FileTree(spark, folder, split_bytes)
+    files = materialized(tree.files(TRANSCRIPT_SUFFIX)).withColumn("start", F.lit(0))
+    return tree.lines(files, numbered=True).select(
+        F.col("path").alias("transcript_path"),
+        "line_no",
         F.lit(user_name).cast("string").alias("user_name"),
         time_literal(landed_at).alias("landed_at"),
-        "raw_line",
+        F.col("text").alias("raw_line"),
     )
 
 
 def stream_transcript_segments(spark: SparkSession, folder: str, user_name: str | None = None) -> DataFrame:
     """A stream of lines from the pieces in which growing transcripts are shipped.
 
-    Spark notices new files but not appended bytes, so a shipper lands each new stretch of complete
-    lines as ``<folder>/<transcript path>/<number of its first line>.jsonl``.
+    A shipper lands each new stretch of complete lines as ``<folder>/<transcript path>/<number of its
+    first line>.jsonl``, and keeps unfinished ones under a name that begins with a dot or an underscore.
+    The lines of any other ``.jsonl`` file have a ``reason``, and so go to quarantine.
     """
     root = Location(spark, folder)
     root.make_folder()
-    name = r"\A(.+)/(\d{1,18})\.jsonl\z"
-    segments = spark.readStream.options(**_ALL_TRANSCRIPTS, **FILES_OF_ANY_AGE).text(root.path, wholetext=True)
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{TRANSCRIPT_SUFFIX}", **stream_options()}
+    segments = spark.readStream.options(**options).text(root.path, wholetext=True)
     lines = segments.select(
         _path_below(root).alias("segment"),
         from_epoch(F.unix_micros("_metadata.file_modification_time"), MICROSECOND).alias("landed_at"),
         F.posexplode(_lines_of("value")).alias("offset", "raw_line"),
     )
-    return lines.filter(F.col("segment").rlike(name)).select(
-        F.regexp_extract("segment", name, 1).alias("transcript_path"),
-        (F.regexp_extract("segment", name, 2).try_cast("bigint") + F.col("offset")).alias("line_no"),
+    name = r"\A(.+)/(\d{1,18})\.jsonl\z"
+    path, first_line = (F.nullif(F.regexp_extract("segment", name, group), F.lit("")) for group in (1, 2))
+    return lines.select(
+        F.coalesce(path, "segment").alias("transcript_path"),
+        (F.coalesce(first_line.cast("bigint"), F.lit(1)) + F.col("offset")).alias("line_no"),
         F.lit(user_name).cast("string").alias("user_name"),
         "landed_at",
         "raw_line",
+        F.when(path.isNull(), "segment is not named by its first line").alias("reason"),
     )
 
 
 def _lines_of(text: str) -> Column:
-    return F.when(F.col(text) != "", F.split(F.regexp_replace(text, r"\n\z", ""), "\n"))
+    return F.when(F.col(text) != "", F.split(F.regexp_replace(text, r"\A\uFEFF|\r?\n\z", ""), r"\r?\n"))
 
 
 def _path_below(root: Location) -> Column:

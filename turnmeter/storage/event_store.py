@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmeter.events import EVENT_KEY, EVENT_SCHEMA, ORIGIN_SCHEMA, REJECTION_SCHEMA
-from turnmeter.functions.times import day_of
+from turnmeter.functions.times import stored_day
 from turnmeter.operators.dedupe import first_per_key
-from turnmeter.operators.joins import narrowed_to
 from turnmeter.operators.partitioning import spread_by_day
 from turnmeter.operators.reuse import staged
 from turnmeter.storage.event_ids import with_event_ids
+from turnmeter.storage.event_keys import FIRST_VERSION, LAST_ID, stored_keys
 from turnmeter.storage.manifests import retrying
-from turnmeter.storage.table import Progress, Snapshot, Table, days_around
+from turnmeter.storage.table import Progress, Snapshot, Table
 
 STORE_SCHEMA = {"event_id": "bigint", **EVENT_SCHEMA, **ORIGIN_SCHEMA, "event_day": "date"}
 ORIGIN_ORDER = tuple(ORIGIN_SCHEMA)
@@ -27,7 +27,6 @@ ORIGIN_ORDER = tuple(ORIGIN_SCHEMA)
 # The number of usable events of a load, repeats included, by type and day.
 Tally = Mapping[tuple[str, date], int]
 
-_LAST_ID = "last_event_id"
 _log = logging.getLogger(__name__)
 
 
@@ -65,16 +64,13 @@ class Load:
 class EventStore:
     """The store at ``path``, which is created by its first write. Several jobs may write at once.
 
-    A repeat may carry another time than the stored event, so a load checks the keys of all days.
-    Where senders always repeat an event with its own time, ``repeat_days`` narrows the check to that
-    many days around the load's, and a load's cost no longer grows with the store's history.
+    A repeat may carry another time than the stored event, so keys are checked against those of all days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, repeat_days: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.repeat_days = repeat_days
-        self.events = Table(spark, f"{path}/events", STORE_SCHEMA, day_column="event_day", folds_writes=False)
+        self.events = Table(spark, f"{path}/events", STORE_SCHEMA, day_column="event_day")
         self.quarantine = Table(spark, f"{path}/quarantine", {**ORIGIN_SCHEMA, **REJECTION_SCHEMA}, keys=ORIGIN_ORDER)
 
     def read(self, since: date | None = None) -> DataFrame:
@@ -85,10 +81,10 @@ class EventStore:
     def publish(self, events: DataFrame) -> None:
         """Replace the store's content with events that have their ``event_id``, changing none."""
         snapshot = self.events.snapshot()
-        last_id = max(events.agg(F.max("event_id")).first()[0] or 0, snapshot.progress.get(_LAST_ID, 0))
+        last_id = max(events.agg(F.max("event_id")).first()[0] or 0, snapshot.progress.get(LAST_ID, 0))
         no_origin = {name: F.lit(None) for name in ORIGIN_SCHEMA if name not in events.columns}
-        rows = events.withColumns({**no_origin, "event_day": day_of()})
-        snapshot.replace(_arranged(rows), progress={_LAST_ID: last_id})
+        rows = events.withColumns({**no_origin, "event_day": stored_day()})
+        snapshot.replace(_arranged(rows), progress={LAST_ID: last_id, FIRST_VERSION: snapshot.version + 1})
 
     def load(
         self,
@@ -106,7 +102,7 @@ class EventStore:
         """
         is_usable = F.col("reason").isNull()
         with staged(records) as records:
-            tally = dict(records.groupBy(F.when(is_usable, F.struct("event", day_of()))).count().collect())
+            tally = dict(records.groupBy(F.when(is_usable, F.struct("event", stored_day()))).count().collect())
             if rejected := tally.pop(None, 0):
                 self._set_aside(records.filter(~is_usable))
             events = records.filter(is_usable).drop(*REJECTION_SCHEMA)
@@ -118,21 +114,9 @@ class EventStore:
     def has_loaded(self, progress: Progress) -> bool:
         return self.events.snapshot().has_reached(progress)
 
-    def rewrite(self, snapshot: Snapshot, events: DataFrame, days: Collection[date]) -> None:
-        """Put ``events`` in place of the given days, as they were in ``snapshot``; later loads stay."""
-        snapshot.rewrite(_arranged(events), days)
-
-    def compact(self, min_writes: int = 2) -> list[date]:
-        """Merge the small files of each day that ``min_writes`` loads added to; return those days."""
-
-        def merge() -> list[date]:
-            snapshot = self.events.snapshot()
-            days = [day for day, writes in snapshot.writes_per_day().items() if writes >= min_writes]
-            if days:
-                self.rewrite(snapshot, snapshot.read(days), days)
-            return sorted(days)
-
-        return retrying(merge)
+    def replace_days(self, snapshot: Snapshot, events: DataFrame, days: Collection[date]) -> None:
+        """Put ``events``, which have the same ids and keys, in place of what ``snapshot`` holds of the days."""
+        snapshot.replace(_arranged(events), days)
 
     def _set_aside(self, rejects: DataFrame) -> None:
         once_each = first_per_key(rejects.select(*self.quarantine.schema), ORIGIN_ORDER, list(REJECTION_SCHEMA))
@@ -143,21 +127,19 @@ class EventStore:
     ) -> Snapshot:
         snapshot = self.events.snapshot()
         if from_empty:
-            snapshot = Snapshot(self.events, snapshot.version)
+            snapshot = Snapshot(self.events, snapshot.version, progress={FIRST_VERSION: snapshot.version + 1})
         per_day = Counter()
         for (_, day), count in tally.items():
             per_day[day] += count
-        stored = snapshot.read(None if self.repeat_days is None else days_around(per_day, self.repeat_days))
-        fresh = _not_yet_stored(events, order, stored).withColumn("event_day", day_of())
-        rows, last_id = with_event_ids(fresh, per_day, order, snapshot.progress.get(_LAST_ID, 0))
-        return snapshot.add(rows, {**(progress or {}), _LAST_ID: last_id})
+        fresh = _not_yet_stored(events, order, snapshot).withColumn("event_day", stored_day())
+        rows, last_id = with_event_ids(fresh, per_day, order, snapshot.progress.get(LAST_ID, 0))
+        return snapshot.add(rows, {**(progress or {}), LAST_ID: last_id})
 
 
-def _not_yet_stored(events: DataFrame, order: Sequence[str], stored: DataFrame) -> DataFrame:
+def _not_yet_stored(events: DataFrame, order: Sequence[str], stored: Snapshot) -> DataFrame:
     """All keyless events, and the first of each key that is not stored."""
     keyed = events.filter(F.col("ext_id").isNotNull())
-    stored_keys = narrowed_to(stored, keyed, EVENT_KEY).select(*EVENT_KEY)
-    fresh = first_per_key(keyed, EVENT_KEY, order).join(stored_keys, list(EVENT_KEY), "left_anti")
+    fresh = first_per_key(keyed, EVENT_KEY, order).join(stored_keys(stored, keyed), list(EVENT_KEY), "left_anti")
     return fresh.unionByName(events.filter(F.col("ext_id").isNull()))
 
 

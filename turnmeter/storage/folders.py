@@ -21,6 +21,9 @@ class Location:
         """The path from the file system's root, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -30,10 +33,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def last_name(self) -> str | None:
-        """The greatest name inside this folder, without fetching a long listing into Python."""
-        in_order = self._fs.globStatus((self / "*")._path)
-        return in_order[-1].getPath().getName() if in_order else None
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -22,10 +22,19 @@ class ConcurrentWriteError(RuntimeError):
 
 def latest(spark: SparkSession, path: str) -> tuple[int, dict]:
     """The newest version's number and content; 0 and nothing if there is none."""
-    newest = Location(spark, f"{path}/versions").last_name()
-    if newest is None:
-        return 0, {}
-    return int(newest), json.loads(Location(spark, f"{path}/versions/{newest}/{_FILE}").read_text())["content"]
+    versions, newest, stride = Location(spark, f"{path}/versions"), 0, 1
+    # Versions have no gaps, so a few probes find the last without listing them all.
+    while (versions / f"{newest + stride:010d}").exists():
+        newest, stride = newest + stride, 2 * stride
+    while stride := stride // 2:
+        newest += stride * (versions / f"{newest + stride:010d}").exists()
+    return newest, read(spark, path, newest)
+
+
+def read(spark: SparkSession, path: str, version: int) -> dict:
+    if not version:
+        return {}
+    return json.loads(Location(spark, f"{path}/versions/{version:010d}/{_FILE}").read_text())["content"]
 
 
 def publish(spark: SparkSession, path: str, version: int, content: dict) -> None:

@@ -1,9 +1,7 @@
-"""Parquet tables with all-or-nothing writes.
+"""Parquet tables that take rows together with a job's progress, all or nothing.
 
 Spark writes each change into a new folder, and a small manifest then lists the folders that make up
-the table. Readers follow the newest manifest, so they see a write wholly or not at all. The manifest
-also records how far each job has come, which makes a repeated load harmless. Nothing is overwritten
-or removed::
+the table and how far each job has come. Nothing is overwritten or removed::
 
     <path>/data/write=<version>-<id>/[<day column>=<day>/]part-*.parquet
     <path>/versions/<version>/manifest.json
@@ -22,14 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from turnmeter.events import Schema, column_list
 from turnmeter.operators.dedupe import last_per_key
 from turnmeter.operators.partitioning import spread_by_day
-from turnmeter.storage import manifests
+from turnmeter.storage import buckets, manifests
 from turnmeter.storage.folders import Location
 
 # How far jobs have come, by name: a stream's last batch, or the last id that was read.
 Progress = Mapping[str, int]
 
-# Every write slows readers down, so the newer ones are folded together when there are this many.
-MAX_UNMERGED_WRITES = 32
+# A table, or one of its days, that has this many small folders gets them rewritten as one.
+MAX_SMALL_FOLDERS = 16
+SMALL_FOLDER_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ class Table:
     """A table at ``path``, which is empty until it is first written.
 
     With ``day_column`` it is laid out in a folder per day. With ``keys`` it holds one row per key:
-    an added row replaces the stored one, and null is a key value like any other. Without
-    ``folds_writes``, merging its small files is left to the owner.
+    an added row replaces the stored one, and null is a key value like any other. With ``bucket_by``
+    its files are sorted so that ``read_matching`` can skip most of them.
     """
 
     spark: SparkSession
@@ -46,13 +45,18 @@ class Table:
     schema: Schema
     day_column: str | None = None
     keys: Sequence[str] = ()
-    folds_writes: bool = True
+    bucket_by: Sequence[str] = ()
 
     def snapshot(self) -> Snapshot:
         """The table as it is now. Later writes do not change what the snapshot reads."""
         version, manifest = manifests.latest(self.spark, self.path)
         return Snapshot(self, version, **manifest)
 
+    def resumed_from(self, version: int) -> Snapshot:
+        """The table as of an earlier version, so that the next write discards those that followed it."""
+        manifest = manifests.read(self.spark, self.path, version)
+        return Snapshot(self, self.snapshot().version, **manifest)
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         return self.snapshot().read(days)
 
@@ -70,6 +74,7 @@ class Snapshot:
     table: Table
     version: int = 0
     folders: Sequence[str] = ()
+    large_folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
 
     def has_reached(self, progress: Progress) -> bool:
@@ -78,100 +83,82 @@ class Snapshot:
             name in self.progress and self.progress[name] >= mark for name, mark in progress.items()
         )
 
-    def writes_per_day(self) -> Mapping[date, int]:
-        return Counter(map(_day, self.folders))
-
     def days(self) -> list[date]:
-        return sorted(self.writes_per_day())
+        return sorted(map(date.fromisoformat, set(map(_day, self.folders))))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of the given days, in which case no other folder is even listed."""
-        return self._scan(self.folders if days is None else _within(self.folders, days))
+        return self._scan(self._within(days))
+
+    def read_after(self, version: int) -> DataFrame:
+        """The rows in the folders that later versions wrote."""
+        return self._scan([folder for folder in self.folders if _version(folder) > version])
 
     def read_last_write(self) -> DataFrame:
-        """The rows that this version wrote."""
-        return self._scan([folder for folder in self.folders if _version(folder) == self.version])
+        return self.read_after(self.version - 1)
+
+    def read_matching(self, batch: DataFrame) -> DataFrame:
+        """At least the rows that agree with one of ``batch`` in ``bucket_by``, found without a shuffle."""
+        return self._scan(self.folders, batch)
 
     def add(self, rows: DataFrame, progress: Progress | None = None) -> Snapshot:
         """Append the rows. If the table has keys they are upserted, and must hold each key once."""
-        if self.table.folds_writes and len(_versions(self.folders)) >= MAX_UNMERGED_WRITES:
-            return self._fold_newer_writes().add(rows, progress)
-        return self._publish(rows, self.folders, progress)
+        return self._without_clutter()._publish(rows, [], progress)
 
     def replace(
         self, rows: DataFrame, days: Collection[date] | None = None, progress: Progress | None = None
     ) -> Snapshot:
         """Put the rows in place of the whole table, or of the given days."""
-        kept = [] if days is None else sorted(set(self.folders) - set(_within(self.folders, days)))
-        return self._publish(rows, kept, progress)
-
-    def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Put the rows in place of what this snapshot holds of the days, keeping what was added since.
-
-        A long rewrite would otherwise lose every race against a stream that appends each minute.
-        """
-        old, new = set(_within(self.folders, days)), self._write(rows)
-
-        def swap() -> None:
-            current = self.table.snapshot()
-            if not old <= set(current.folders):
-                raise manifests.ConcurrentWriteError(f"another job rewrote these days of {self.table.path}")
-            current._next_version([*sorted(set(current.folders) - old), *new], None)
-
-        manifests.retrying(swap)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and failed writes, which can go once no job reads an older version.
-
-        Ask while no ``rewrite`` is running, since its folders look the same until it is published.
-        """
-        data = Location(self.table.spark, f"{self.table.path}/data")
-        finished = [name for name in data.names() if _version(name) <= self.version]
-        present = {folder for name in finished for folder in self._folders_of(name)}
-        return [f"{data.path}/{folder}" for folder in sorted(present - set(self.folders))]
-
-    def _fold_newer_writes(self) -> Snapshot:
-        """An old fold stays while it covers more versions than all later writes, so it is rarely rewritten."""
-        settled = 0
-        for version in _versions(self.folders)[:-2]:
-            if version - settled <= self.version - version:
-                break
-            settled = version
-        newer = [folder for folder in self.folders if _version(folder) > settled]
-        rows, day_column = self._scan(newer), self.table.day_column
-        merged = spread_by_day(rows, day_column) if day_column else rows.hint("rebalance")
-        return self._publish(merged, sorted(set(self.folders) - set(newer)), None)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        table = self.table
+        return self._publish(rows, self._within(days), progress)
+
+    def _without_clutter(self) -> Snapshot:
+        # The newest row of a key counts, so a keyed table can only be rewritten as a whole.
+        small = sorted(set(self.folders) - set(() if self.table.keys else self.large_folders))
+        per_day = Counter(map(_day, small))
+        if not (crowded := [folder for folder in small if per_day[_day(folder)] >= MAX_SMALL_FOLDERS]):
+            return self
+        rows, day_column = self._scan(crowded), self.table.day_column
+        return self._publish(spread_by_day(rows, day_column) if day_column else rows.hint("rebalance"), crowded, None)
+
+    def _within(self, days: Collection[date] | None) -> list[str]:
+        wanted = {day.isoformat() for day in days or ()}
+        return [folder for folder in self.folders if days is None or _day(folder) in wanted]
+
+    def _scan(self, folders: Sequence[str], batch: DataFrame | None = None) -> DataFrame:
+        table, data = self.table, f"{self.table.path}/data"
         if not folders:
             return no_rows(table.spark, table.schema)
-        data = f"{table.path}/data"
-        reader = table.spark.read.schema(column_list({**table.schema, "write": "string"})).option("basePath", data)
-        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
-        if table.keys and len(_versions(folders)) > 1:
+        reader = table.spark.read.schema(column_list({**table.schema, **buckets.SCHEMA, "write": "string"}))
+        rows = reader.option("basePath", data).parquet(*(f"{data}/{folder}" for folder in folders))
+        if batch is not None:
+            rows = buckets.matching(rows, batch, table.bucket_by)
+        if table.keys and len(set(map(_version, folders))) > 1:
             rows = last_per_key(rows, table.keys, ["write"])
-        return rows.select(*table.schema)
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.table.day_column:
-            return [write]
-        names = Location(self.table.spark, f"{self.table.path}/data/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.table.day_column}=")]
-
-    def _publish(self, rows: DataFrame, kept: Iterable[str], progress: Progress | None) -> Snapshot:
-        return self._next_version([*kept, *self._write(rows)], progress)
+        return rows.selectExpr(*table.schema)
+
+    def _publish(self, rows: DataFrame, replaced: Iterable[str], progress: Progress | None) -> Snapshot:
+        replaced, written = set(replaced), self._write(rows)
+        large = [folder for folder, size in written.items() if size > SMALL_FOLDER_BYTES]
+        manifest = {
+            "folders": [folder for folder in (*self.folders, *written) if folder not in replaced],
+            "large_folders": [folder for folder in (*self.large_folders, *large) if folder not in replaced],
+            "progress": {**self.progress, **(progress or {})},
+        }
+        manifests.publish(self.table.spark, self.table.path, self.version + 1, manifest)
+        return Snapshot(self.table, self.version + 1, **manifest)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """The new folders, each with its bytes or, if the whole write is small, with those."""
         table, write = self.table, f"write={self.version + 1:010d}-{uuid.uuid4().hex}"
         typed = rows.selectExpr(*(f"cast(`{name}` as {kind}) as `{name}`" for name, kind in table.schema.items()))
-        typed.write.parquet(f"{table.path}/data/{write}", partitionBy=table.day_column)
-        return self._folders_of(write)
-
-    def _next_version(self, folders: list[str], progress: Progress | None) -> Snapshot:
-        manifest = {"folders": folders, "progress": {**self.progress, **(progress or {})}}
-        manifests.publish(self.table.spark, self.table.path, self.version + 1, manifest)
-        return Snapshot(self.table, self.version + 1, **manifest)
+        target = Location(table.spark, f"{table.path}/data/{write}")
+        writer = buckets.writer(typed, table.bucket_by) if table.bucket_by else typed.write
+        writer.parquet(target.path, partitionBy=table.day_column)
+        size = target.size()
+        if not table.day_column:
+            return {write: size}
+        days = (name for name in target.names() if name.startswith(f"{table.day_column}="))
+        return {f"{write}/{day}": (target / day).size() if size > SMALL_FOLDER_BYTES else size for day in days}
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -193,14 +180,6 @@ def _version(folder: str) -> int:
     return int(folder.removeprefix("write=").partition("-")[0])
 
 
-def _versions(folders: Iterable[str]) -> list[int]:
-    return sorted(set(map(_version, folders)))
-
-
-def _day(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
-
-
-def _within(folders: Iterable[str], days: Collection[date]) -> list[str]:
-    wanted = set(days)
-    return [folder for folder in folders if _day(folder) in wanted]
+def _day(folder: str) -> str:
+    """Empty in a table without days."""
+    return folder.partition("/")[2].partition("=")[2]

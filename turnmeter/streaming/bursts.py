@@ -4,18 +4,21 @@ Spark's session windows need a watermark to close, and so would drop the late ev
 old bursts. Here the stored bursts are the state, and new events are merged into them.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmeter.functions.measures import is_activity, is_event, sums, tokens
-from turnmeter.functions.times import day_of, interval, time_slot
+from turnmeter.functions.times import interval, stored_day, time_slot
 from turnmeter.insights.activity import IDLE_GAP
+from turnmeter.operators.joins import narrowed_to
 from turnmeter.operators.partitioning import spread_by_day
+from turnmeter.operators.reuse import staged
 from turnmeter.sources.tables import stream_landed
-from turnmeter.storage.table import Progress, Table
+from turnmeter.storage.table import Progress, Snapshot, Table, days_of
 from turnmeter.streaming.sinks import for_each_batch
 
 _FIGURES = ("events", "tool_uses", "tokens")
@@ -43,10 +46,11 @@ def track_bursts(
         stored = table.snapshot()
         if stored.has_reached(progress):
             return
-        if first_day := spans.agg(day_of(F.min("started") - interval(idle_gap))).first()[0]:
-            days = [day for day in stored.days() if day >= first_day]
-            merged = merge_spans(stored.read(days).drop("end_day").unionByName(spans), idle_gap)
-            stored.replace(spread_by_day(merged.withColumn("end_day", day_of("ended")), "end_day"), days, progress)
+        with staged(merge_spans(spans, idle_gap)) as new:
+            if days := _changed_days(stored, new, idle_gap):
+                merged = merge_spans(stored.read(days).drop("end_day").unionByName(new), idle_gap)
+                dated = merged.withColumn("end_day", stored_day("ended"))
+                stored.replace(spread_by_day(dated, "end_day"), days, progress)
 
     activity = stream_landed(spark, landing, "usage_events").filter(is_activity())
     single_events = activity.select(
@@ -61,20 +65,39 @@ def track_bursts(
 
 
 def merge_spans(spans: DataFrame, idle_gap: timedelta = IDLE_GAP) -> DataFrame:
-    """Join each user's spans that overlap or lie at most ``idle_gap`` apart.
+    """Join each user's spans that overlap or lie at most ``idle_gap`` apart."""
+    slots = _slots_in_bursts(spans, idle_gap, sums(*_FIGURES))
+    return slots.groupBy("user_name", "burst").agg(*_extent(), *sums(*_FIGURES)).drop("burst")
 
-    Spans that start within one slot of that width always join. They are added up first, so the
-    window sees at most one row per slot of even the busiest user.
+
+def _changed_days(stored: Snapshot, new: DataFrame, idle_gap: timedelta) -> list[date]:
+    """The days on which a new span ends, or a stored burst that one touches. No other day has to be rewritten."""
+    (first_day,) = new.agg(stored_day(F.min("started") - interval(idle_gap))).first()
+    if not first_day:
+        return []
+    old = narrowed_to(stored.read([day for day in stored.days() if day >= first_day]), new, ["user_name"])
+    both = old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    marks = [F.bool_or("is_new").alias("is_new"), F.collect_set(stored_day("ended")).alias("days")]
+    touched = F.bool_or("is_new").over(Window.partitionBy("user_name", "burst"))
+    slots = _slots_in_bursts(both, idle_gap, marks).withColumn("touched", touched)
+    return days_of(slots.filter("touched").select(F.explode("days").alias("day")), "day")
+
+
+def _slots_in_bursts(spans: DataFrame, idle_gap: timedelta, totals: Sequence[Column]) -> DataFrame:
+    """Add up the spans per user and slot, and number the ``burst`` that each slot is part of.
+
+    Spans that start within one slot as wide as the gap always join. So the window sees at most one row
+    per slot of even the busiest user.
     """
-    totals = [F.min("started").alias("started"), F.max("ended").alias("ended"), *sums(*_FIGURES)]
     in_order = Window.partitionBy("user_name").orderBy("started")
     busy_until = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.groupBy("user_name", time_slot(F.col("started"), idle_gap).alias("slot"))
-        .agg(*totals)
+        .agg(*_extent(), *totals)
         .withColumn("follows_gap", F.col("started") > busy_until + interval(idle_gap))
         .withColumn("burst", F.count_if("follows_gap").over(in_order))
-        .groupBy("user_name", "burst")
-        .agg(*totals)
-        .drop("burst")
     )
+
+
+def _extent() -> list[Column]:
+    return [F.min("started").alias("started"), F.max("ended").alias("ended")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmeter.sources.arrival import DEFAULT_LOADS, arrival_loads
-from turnmeter.sources.tables import read_table
+from turnmeter.sources.tables import batches_of, read_table
 from turnmeter.storage.folders import Location
 from turnmeter.storage.scratch import scratch_folder
 
@@ -37,7 +37,9 @@ def replay(
             if delivery.exists():
                 delivery.move_to(landing / str(index))
         folders = (landing.path for landing in landings.values())
-        job(spark, *folders, output, f"{work.path}/checkpoint").awaitTermination()
+        # The files of one delivery are in no order, so they must make one batch.
+        with batches_of(None):
+            job(spark, *folders, output, f"{work.path}/checkpoint").awaitTermination()
     return output
 
 

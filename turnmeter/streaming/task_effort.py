@@ -23,33 +23,33 @@ _COUNTS = ("sessions", *TYPE_COUNTS, "tokens")
 
 def task_effort_table(spark: SparkSession, path: str) -> Table:
     figures = {**dict.fromkeys(_COUNTS, "bigint"), "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz"}
-    return Table(spark, f"{path}/tasks", {"task_id": "string", **figures}, keys=["task_id"])
+    return Table(spark, f"{path}/tasks", {"task_id": "string", **figures}, keys=["task_id"], bucket_by=["task_id"])
 
 
 def track_task_effort(
     spark: SparkSession, landing: str, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the tasks that each batch has events of. Nothing expires."""
-    table, ledger = task_effort_table(spark, path), Table(spark, f"{path}/ledger", dict.fromkeys(_PAIR, "string"))
+    table = task_effort_table(spark, path)
+    ledger = Table(spark, f"{path}/ledger", dict.fromkeys(_PAIR, "string"), bucket_by=_PAIR)
 
     def add_batch(events: DataFrame, progress: Progress) -> None:
         tasks, seen = table.snapshot(), ledger.snapshot()
-        with staged(events.groupBy(*_PAIR).agg(*effort())) as pairs:
-            new_pairs = pairs.select(*_PAIR).join(narrowed_to(seen.read(), pairs, _PAIR), _PAIR, "left_anti")
+        known = seen.read_matching(events).withColumn("sessions", F.lit(0))
+        with staged(events.groupBy(*_PAIR).agg(*effort()).join(known, _PAIR, "left").fillna(1, "sessions")) as pairs:
             # The ledger moves last, so that a batch that is run again finds the same pairs new.
             if not tasks.has_reached(progress):
-                before = tasks.read().join(pairs.select("task_id").distinct(), "task_id", "left_semi")
-                tasks.add(_added_up(before, pairs, new_pairs), progress)
-            seen.add(new_pairs)
+                tasks.add(_added_up(tasks.read_matching(pairs), pairs), progress)
+            seen.add(pairs.filter(F.col("sessions") == 1))
 
     linked = stream_landed(spark, landing, "usage_events").filter(F.col("task_id").isNotNull())
     return for_each_batch(linked.select(*_PAIR, "event", "ts", *COUNTERS), add_batch, checkpoint, every)
 
 
-def _added_up(before: DataFrame, pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
+def _added_up(stored: DataFrame, pairs: DataFrame) -> DataFrame:
     return (
-        before.unionByName(pairs, allowMissingColumns=True)
-        .unionByName(new_pairs.withColumn("sessions", F.lit(1)), allowMissingColumns=True)
+        stored.join(pairs.select("task_id").distinct(), "task_id", "left_semi")
+        .unionByName(pairs.drop("session_id"))
         .groupBy("task_id")
         .agg(*sums(*_COUNTS), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )

@@ -14,9 +14,8 @@ from turnmeter.functions.times import wait_ms
 from turnmeter.linking.offers import all_offers, offer_table
 from turnmeter.linking.timeline import stamp_tasks
 from turnmeter.operators.dedupe import last_per_key
-from turnmeter.operators.joins import narrowed_to
 from turnmeter.operators.ordered import previous, running, time_chunk
-from turnmeter.operators.reuse import staged
+from turnmeter.operators.reuse import cached
 from turnmeter.sources import transcripts
 from turnmeter.sources.tables import stream_landed
 from turnmeter.sources.transcript_files import stream_transcript_segments
@@ -53,44 +52,39 @@ def capture_transcripts(
     offers_path: str | None = None,
     segments: bool = False,
     pattern: str = TASK_ID_PATTERN,
-    repeat_days: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Store the events of lines that land as Parquet or, with ``segments``, as text files.
 
     Events get their session's task by the offers that are stored when their batch runs, and else
-    that of their branch. ``repeat_days`` is passed on to the store.
+    that of their branch.
     """
-    store = EventStore(spark, store_path, repeat_days)
-    clock_table = Table(spark, f"{checkpoint}/transcript_clocks", _CLOCK_SCHEMA, keys=_FILE)
+    store = EventStore(spark, store_path)
+    clock_table = Table(spark, f"{checkpoint}/transcript_clocks", _CLOCK_SCHEMA, keys=_FILE, bucket_by=_FILE)
 
-    def store_events(lines: DataFrame, progress: Progress) -> None:
-        timed = _with_latency_as_landed(lines).filter(transcripts.gives_records())
-        with staged(transcripts.with_branch_task(transcripts.timed_by_landing(timed), pattern)) as rows:
-            if offers_path:
-                offers = offer_table(spark, offers_path).read()
-                rows = stamp_tasks(rows, narrowed_to(offers, rows, ["session_id"]))
-            records = transcripts.line_records(rows, keep=["landed_at", "is_repeat"])
-            store.load(records, order=["landed_at", *ORIGIN_ORDER, "is_repeat"], progress=progress)
+    def store_events(timed: DataFrame, progress: Progress) -> None:
+        useful = transcripts.timed_by_landing(timed.filter(transcripts.gives_records()))
+        rows = transcripts.with_branch_task(useful, pattern)
+        if offers_path:
+            rows = stamp_tasks(rows, offer_table(spark, offers_path).snapshot().read_matching(rows))
+        records = transcripts.line_records(rows, keep=["landed_at", "is_repeat"])
+        store.load(records, order=["landed_at", *ORIGIN_ORDER, "is_repeat"], progress=progress)
 
     def capture(batch: DataFrame, progress: Progress) -> None:
-        stored_clocks = clock_table.snapshot()
-        if stored_clocks.has_reached(progress):
+        clocks = clock_table.snapshot()
+        if clocks.has_reached(progress):
             return
-        with staged(batch) as lines:
-            clocks = narrowed_to(stored_clocks.read(), lines, _FILE)
-            with_clocks = lines.unionByName(clocks, allowMissingColumns=True)
+        lines = transcripts.event_lines(batch).unionByName(clocks.read_matching(batch), allowMissingColumns=True)
+        with cached(_with_latency_as_landed(lines), eager=True) as timed:
             # The clocks move last, so that a batch that is run again finds them as they were.
             if not store.has_loaded(progress):
-                store_events(with_clocks, progress)
-            ticks = with_clocks.filter(F.col("ts").isNotNull()).select(*_CLOCK_SCHEMA)
-            stored_clocks.add(last_per_key(ticks, _FILE, ["landed_at", "line_no"]), progress)
+                store_events(timed, progress)
+            ticks = timed.filter(F.col("ts").isNotNull()).select(*_CLOCK_SCHEMA)
+            clocks.add(last_per_key(ticks, _FILE, ["landed_at", "line_no"]), progress)
 
     if segments:
-        landed = stream_transcript_segments(spark, landing)
-    else:
-        landed = stream_landed(spark, landing, "transcript_lines")
-    return for_each_batch(transcripts.event_lines(landed), capture, checkpoint, every)
+        return for_each_batch(stream_transcript_segments(spark, landing), capture, checkpoint, every)
+    return for_each_batch(stream_landed(spark, landing, "transcript_lines"), capture, checkpoint, every)
 
 
 def _with_latency_as_landed(lines: DataFrame) -> DataFrame:
