@@ -4,10 +4,19 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import at, event
+from tests.compare import assert_same_rows
+from tests.messy import write_messy_tables
+from tests.rows import NOW, at, event, turn_end
 from turnmeter.catalog import QUERIES
-from turnmeter.plans import reports
+from turnmeter.insights.pulls import pull_schedule
+from turnmeter.jobs.snapshot import export_snapshot, read_snapshot
+from turnmeter.learning.forecast import forecast_tokens
+from turnmeter.operators.reuse import materialized
+from turnmeter.plans import reports, summaries
+from turnmeter.plans.parameters import PERIODS
+from turnmeter.sources.tables import read_events
 from turnmeter.storage.event_store import EventStore
 
 
@@ -46,5 +55,39 @@ def test_a_report_reads_only_its_days_and_columns(spark, table, tmp_path):
 )
 def test_each_table_is_scanned_and_parsed_once_in_the_jvm(spark, data_root, name, scans, parses):
     plan = executed_plan(QUERIES[name](spark, str(data_root / "sf0.01")))
-    assert (plan.count("FileScan"), plan.count("from_json(")) == (scans, parses)
+    # A list with stray elements is parsed again, but only in a branch that tests for one.
+    always = re.sub(r"CASE WHEN \(isnotnull\(\S+\) AND RLIKE\(.*", "", plan)
+    assert (plan.count("FileScan"), always.count("from_json(")) == (scans, parses)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_the_forecast_reads_only_its_weeks(spark, table, tmp_path):
+    store = EventStore(spark.newSession(), tmp_path)
+    store.spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    store.publish(table("usage_events", [event()]))
+    plan = executed_plan(forecast_tokens(store.read(), NOW.date()))
+    assert re.search(r"PartitionFilters: \[.*event_day#\d+ >= 2025-06-05.*event_day#\d+ < 2025-07-31", plan)
+    assert "GreaterThanOrEqual(ts,2025-06-05T00:00)" in plan and "LessThan(ts,2025-07-31T00:00)" in plan
+
+
+def test_short_runs_of_turns_are_throttled_without_python(table):
+    plan = executed_plan(pull_schedule(table("turn_ends", [turn_end(at(second)) for second in (0, 119, 239, 900)])))
+    assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_the_snapshot_scans_the_events_twice(spark, table, tmp_path):
+    scans = spark.sparkContext.accumulator(0)
+    count_scan = F.udf(lambda: scans.add(1) is None, "boolean").asNondeterministic()
+    export_snapshot(table("usage_events", [event()]).filter(count_scan()), NOW, tmp_path)
+    assert scans.value == 2 and read_snapshot(spark, tmp_path).count() == 36
+
+
+def test_reports_on_daily_summaries_equal_those_on_the_events(spark, tmp_path):
+    write_messy_tables(tmp_path, seed=3)
+    events = read_events(spark, str(tmp_path))
+    on_kinds = "usage_counts token_usage latency_stats top_tools tool_totals stop_reasons productivity_report"
+    served = {summaries.by_kind: on_kinds, summaries.by_session: "sessions_summary effort_by_task"}
+    for summarise, names in served.items():
+        summary = materialized(summarise(events))
+        for report in (getattr(reports, name) for name in names.split()):
+            assert_same_rows(report(summary, NOW, PERIODS).collect(), report(events, NOW, PERIODS).collect())

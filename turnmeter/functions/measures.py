@@ -1,6 +1,6 @@
 """The figures that reports share, so that each means the same everywhere."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.events import COUNTERS, UNKNOWN_SESSION
@@ -13,6 +13,21 @@ TOKENS_PER_PRICE = 1_000_000
 # The event types that reports count, by the column that shows them.
 TYPE_COUNTS = {"messages": "message", "tool_uses": "tool_use", "errors": "error"}
 
+# In a summary, the column that says how many events a row stands for.
+WEIGHT = "summarised_events"
+
+
+def weight_of(rows: DataFrame) -> Column | None:
+    """How many events each row stands for, if the rows are a summary."""
+    return F.col(WEIGHT) if WEIGHT in rows.columns else None
+
+
+def event_count(weight: Column | None, only: Column | None = None) -> Column:
+    """The number of events, or of those that meet a condition."""
+    if weight is None:
+        return F.count("*") if only is None else F.count_if(only)
+    return sum_or_zero(weight if only is None else F.when(only, weight))
+
 
 def is_event(*types: str) -> Column:
     return F.expr(f"event in ({', '.join(map(repr, types))})")
@@ -51,30 +66,30 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) as {name}") for name in names]
 
 
-def type_counts() -> list[Column]:
-    return [F.expr(f"count_if(event = '{event}') as {name}") for name, event in TYPE_COUNTS.items()]
+def type_counts(weight: Column | None = None) -> list[Column]:
+    return [event_count(weight, is_event(event)).alias(name) for name, event in TYPE_COUNTS.items()]
 
 
 def time_span() -> list[Column]:
     return [F.expr("min(ts) as first_seen"), F.expr("max(ts) as last_seen")]
 
 
-def effort() -> list[Column]:
+def effort(weight: Column | None = None) -> list[Column]:
     """What a group of events amounts to: counts by type, tokens, and when it began and ended."""
-    return [*type_counts(), F.sum(tokens()).alias("tokens"), *time_span()]
+    return [*type_counts(weight), F.sum(tokens()).alias("tokens"), *time_span()]
 
 
 def session_count() -> Column:
     return F.expr("count(distinct session_id) as sessions")
 
 
-def token_totals() -> list[Column]:
+def token_totals(weight: Column | None = None) -> list[Column]:
     """The counters, their total, the billed cost and the number of a group of messages."""
     return [
         *sums(*COUNTERS),
         F.sum(tokens()).alias("total"),
         rounded_usd(sum_or_zero("cost_usd")).alias("cost_usd"),
-        F.count("*").alias("messages"),
+        event_count(weight).alias("messages"),
     ]
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnmeter.functions.times import as_utc
-from turnmeter.plans import reports
+from turnmeter.operators.reuse import staged
+from turnmeter.plans import reports, summaries
 from turnmeter.plans.parameters import PERIODS
 from turnmeter.storage import manifests
 
@@ -29,13 +30,14 @@ _DOCUMENT_SCHEMA = "as_of string, entries array<variant>, totals variant, period
 def export_snapshot(events: DataFrame, now: datetime, path: str) -> None:
     """Write all documents in one job, then make them the current snapshot in one step.
 
-    A DataFrame read from the store is pinned to one version, so all documents agree. Each report
-    covers its four periods in a single scan.
+    A DataFrame read from the store is pinned to one version, so all documents agree. It is scanned twice,
+    for two daily summaries from which all reports and periods follow.
     """
     spark = events.sparkSession
     version = manifests.latest(spark, path)[0] + 1
     folder = f"snapshot-{version}-{uuid.uuid4().hex}"
-    _documents(events, now).write.partitionBy("period", "report").json(f"{path}/{folder}")
+    with staged(summaries.by_kind(events)) as kinds, staged(summaries.by_session(events)) as sessions:
+        _documents(kinds, sessions, now).write.partitionBy("period", "report").json(f"{path}/{folder}")
     manifests.publish(spark, path, version, {"folder": folder})
 
 
@@ -47,23 +49,23 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_DOCUMENT_SCHEMA).json(f"{path}/{manifest['folder']}")
 
 
-def _documents(events: DataFrame, now: datetime) -> DataFrame:
-    scope = (events, now, PERIODS)
+def _documents(kinds: DataFrame, sessions: DataFrame, now: datetime) -> DataFrame:
+    scope, by_session = (kinds, now, PERIODS), (sessions, now, PERIODS)
     by_bucket, most_used = [F.col("bucket")], [F.desc("uses"), F.col("tool")]
     lists = {
         "usage_counts": (reports.usage_counts(*scope), by_bucket),
         "top_tools": (reports.top_tools(*scope), most_used),
-        "sessions_summary": (reports.sessions_summary(*scope), [F.desc("started"), F.col("session_id")]),
+        "sessions_summary": (reports.sessions_summary(*by_session), [F.desc("started"), F.col("session_id")]),
         "token_usage": (reports.token_usage(*scope), by_bucket),
         "latency_stats": (reports.latency_stats(*scope), by_bucket),
         "tool_stats": (reports.top_tools(*scope, limit=reports.TOOL_STATS_LIMIT), most_used),
         "stop_reasons": (reports.stop_reasons(*scope), [F.desc("messages"), F.col("stop_reason")]),
         "productivity_report": (reports.productivity_report(*scope), by_bucket),
-        "effort_by_task": (reports.top_tasks(*scope), [F.desc("tokens"), F.col("task_id")]),
+        "effort_by_task": (reports.top_tasks(*by_session), [F.desc("tokens"), F.col("task_id")]),
     }
-    totals = {"tool_stats": reports.tool_totals(*scope), "effort_by_task": reports.untracked_usage(*scope)}
+    totals = {"tool_stats": reports.tool_totals(*scope), "effort_by_task": reports.untracked_usage(*by_session)}
     parts = [
-        _blank_documents(events.sparkSession),
+        _blank_documents(kinds.sparkSession),
         *(_entries(name, rows, order) for name, (rows, order) in lists.items()),
         *(_totals(name, rows) for name, rows in totals.items()),
     ]

@@ -1,12 +1,13 @@
 """Each project's daily tokens for the coming week, from its trend and its weekly rhythm."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.functions.measures import is_event, sum_or_zero, tokens
 from turnmeter.functions.times import day_literal, day_of
+from turnmeter.plans.parameters import in_span
 
 # A forecast below this is reported as no tokens at all.
 NEGLIGIBLE_TOKENS = 0.001
@@ -25,8 +26,9 @@ def forecast_tokens(events: DataFrame, first_day: date, weeks: int = 8) -> DataF
     day = F.datediff(day_of(), start) + 7 * weeks
     middle = (weeks - 1) / 2
     spread = 7 * sum((week - middle) ** 2 for week in range(weeks))
+    midnight = datetime.combine(first_day, time.min)
     fits = (
-        events.filter(is_event("message") & day.between(0, 7 * weeks - 1))
+        in_span(events.filter(is_event("message")), midnight - timedelta(weeks=weeks), midnight)
         .groupBy("project")
         .agg(
             F.array(

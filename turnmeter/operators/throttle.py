@@ -1,84 +1,86 @@
 """Which rows of a key pass a throttle that stays shut for a fixed time after each pass.
 
-Every decision depends on the one before it, yet a hot key must not be walked by one task. So time
-is cut into blocks. Only the rows at the very start of a block can be the first to pass in it, and
-for each of them the block works out on its own when the throttle would finally reopen. Those rows
-form a much smaller problem of the same kind, whose answer tells every block where to begin.
+A row that comes a whole pause after the one before it always passes, and holds back all within the next
+pause. That cuts each key into independent runs and settles most rows, in the JVM.
+
+In the rest of a longer run every decision depends on the one before, yet no task may walk it all. So it
+is cut into blocks. Only the rows at the very start of a block can be the first to pass in it, and for
+each of them the block works out on its own when the throttle would finally reopen. Those rows form a much
+smaller problem of the same kind, whose answer tells every block where to begin.
 """
 
-from collections import deque
-from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmeter.functions.times import MICROSECOND, from_epoch, since_epoch
+from turnmeter.operators.reuse import materialized
 
-# Block widths in multiples of the pause. For two minutes they are an hour and a day.
-_BLOCK_WIDTHS = (30, 720)
+# A block spans this many pauses, and on each further level this many blocks.
+_FAN_IN = 30
+_BLOCK = ["key", "run", "block"]
 
 
 def throttle(rows: DataFrame, key: str, time: str, pause: timedelta) -> DataFrame:
     """The (``key``, ``time``) pairs that pass: the first, then each first one at least ``pause`` on."""
     if pause <= timedelta(0):
         raise ValueError(f"pause must be positive, not {pause}")
-    micros = pause // MICROSECOND
-    instants = rows.select(F.col(key).alias("key"), since_epoch(F.col(time), MICROSECOND).alias("start")).distinct()
-    attempts = instants.withColumn("reopens", F.col("start") + micros)
-    passed = _passing(attempts, micros, [micros * width for width in _BLOCK_WIDTHS])
+    micros, start = pause // MICROSECOND, since_epoch(F.col(time), MICROSECOND)
+    instants = rows.select(F.col(key), start, start - F.pmod(start, F.lit(micros))).toDF("key", "start", "slot")
+    slots = materialized(_slots_in_runs(instants, micros))
+    passed = slots.filter("first = run").select("key", F.col("first").alias("start"))
+    unsettled = slots.filter(F.col("last") >= F.col("run") + micros)
+    if longest_run := unsettled.agg(F.max(F.col("last") - F.col("run"))).first()[0]:
+        later = instants.join(unsettled, ["key", "slot"]).filter(F.col("start") >= F.col("run") + micros)
+        attempts = materialized(later.select("key", "run", "start").distinct())
+        attempts = attempts.withColumn("reopens", F.col("start") + micros)
+        passed = passed.union(_passing(attempts, micros, micros * _FAN_IN, longest_run).select("key", "start"))
     return passed.select(F.col("key").alias(key), from_epoch(F.col("start"), MICROSECOND).alias(time))
 
 
-def _passing(attempts: DataFrame, pause: int, widths: Sequence[int]) -> DataFrame:
+def _slots_in_runs(instants: DataFrame, pause: int) -> DataFrame:
+    """Per slot as wide as a pause: its ``first`` and ``last`` instant, and the instant that began its ``run``."""
+    slots = instants.groupBy("key", "slot").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    in_order = Window.partitionBy("key").orderBy("slot")
+    begins_run = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= pause, F.lit(True))
+    return slots.withColumn("run", F.max(F.when(begins_run, F.col("first"))).over(in_order))
+
+
+def _passing(attempts: DataFrame, pause: int, width: int, longest_run: int) -> DataFrame:
     """The attempts that pass, each of which would shut the throttle from ``start`` to ``reopens``."""
-    if not widths:
-        return _walk_blocks(attempts.withColumn("block", F.lit(0)))
-    blocks = attempts.withColumn("block", F.col("start") - F.pmod("start", F.lit(widths[0])))
-    firsts = _passing(_shortcuts(blocks, pause), pause, widths[1:]).select(
-        "key", (F.col("start") - F.pmod("start", F.lit(widths[0]))).alias("block"), F.col("start").alias("first")
-    )
-    return _walk_blocks(blocks.join(firsts, ["key", "block"]).filter(F.col("start") >= F.col("first")).drop("first"))
+    block = F.col("start") - (F.col("start") - F.col("run")) % width
+    blocks = attempts.withColumn("block", block)
+    if width <= longest_run:
+        opening = _passing(_shortcuts(blocks, pause), pause, width * _FAN_IN, longest_run)
+        firsts = opening.select("key", "run", block.alias("block"), F.col("start").alias("first"))
+        blocks = blocks.join(firsts, _BLOCK).filter("start >= first").drop("first")
+
+    def hop(block: pa.Table) -> pa.Table:
+        """From pass to pass, of which a block has no more than it has pauses."""
+        block = block.sort_by("start")
+        following, passes = np.searchsorted(block["start"], block["reopens"]), [0]
+        while following[passes[-1]] < len(block):
+            passes.append(following[passes[-1]])
+        return block.take(passes)
+
+    return blocks.groupBy(*_BLOCK).applyInArrow(hop, blocks.schema)
 
 
 def _shortcuts(blocks: DataFrame, pause: int) -> DataFrame:
     """The attempts that could open their block, with the reopening after the block's last pass."""
 
-    def follow_to_block_end(batches):
-        later = deque()
-        for batch in batches:
-            ends = []
-            for is_last, start, reopens in zip(batch["is_last"], batch["start"], batch["reopens"]):
-                if is_last:
-                    later.clear()
-                while len(later) > 1 and later[1][0] >= reopens:
-                    later.popleft()
-                ends.append(later[0][1] if later and later[0][0] >= reopens else reopens)
-                later.append((start, ends[-1]))
-            yield batch.assign(reopens=ends)[batch["could_open"]]
-
-    newest_first = Window.partitionBy("key", "block").orderBy(F.desc("start"))
-    # An earlier block can keep the throttle shut only during this block's first pause.
-    could_open = F.coalesce(F.lead("start").over(newest_first) < F.col("block") + pause, F.lit(True))
-    marked = blocks.withColumns({"is_last": F.row_number().over(newest_first) == 1, "could_open": could_open})
-    in_order = marked.sortWithinPartitions("key", "block", F.desc("start"))
-    return in_order.mapInPandas(follow_to_block_end, in_order.schema).select("key", "start", "reopens")
-
-
-def _walk_blocks(blocks: DataFrame) -> DataFrame:
-    """The attempts that pass when each block begins with an open throttle."""
-
-    def keep_passing(batches):
-        shut_until = 0
-        for batch in batches:
-            passes = []
-            for is_first, start, reopens in zip(batch["is_first"], batch["start"], batch["reopens"]):
-                passes.append(is_first or start >= shut_until)
-                if passes[-1]:
-                    shut_until = reopens
-            yield batch.loc[passes]
-
-    # Only a window keeps a block in one task. A repartition after a join can be undone by skew splitting.
-    is_first = F.row_number().over(Window.partitionBy("key", "block").orderBy("start")) == 1
-    in_order = blocks.withColumn("is_first", is_first).sortWithinPartitions("key", "block", "start")
-    return in_order.mapInPandas(keep_passing, in_order.schema).select("key", "start")
+    def follow_to_block_end(block: pa.Table) -> pa.Table:
+        block = block.sort_by("start")
+        following = np.searchsorted(block["start"], block["reopens"])
+        last = np.where(following < len(block), following, np.arange(len(block)))
+        for _ in range(_FAN_IN.bit_length()):
+            last = last[last]
+        # An earlier block can keep the throttle shut only during this block's first pause.
+        could_open = np.searchsorted(block["start"], block["block"][0].as_py() + pause) + 1
+        reopens = block["reopens"].take(last[:could_open])
+        return block[:could_open].set_column(block.column_names.index("reopens"), block.field("reopens"), reopens)
+
+    return blocks.groupBy(*_BLOCK).applyInArrow(follow_to_block_end, blocks.schema)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.functions.measures import is_event
+from turnmeter.functions.measures import is_event, weight_of
 from turnmeter.functions.ratios import rounded_ratio
 from turnmeter.operators.json_objects import with_meta
 from turnmeter.operators.percentiles import exact_percentiles
@@ -21,7 +21,7 @@ def timed_turns(events: DataFrame) -> DataFrame:
 
 def latency_figures(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: the number of turns, and their mean, median, 95th percentile and greatest latency."""
-    return exact_percentiles(turns, keys, "latency_ms", LATENCY_PERCENTS).select(
+    return exact_percentiles(turns, keys, "latency_ms", LATENCY_PERCENTS, weight_of(turns)).select(
         *keys,
         F.col("count").alias("turns"),
         rounded_ratio(F.col("sum"), F.col("count"), 0).alias("avg_ms"),

@@ -43,6 +43,12 @@ def in_period(events: DataFrame, now: datetime, period: str, *, exact: bool = Fa
     return events.filter(_since(events, period_start(now, period, exact=exact)))
 
 
+def in_span(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The events from one midnight up to another. Both bounds reach the scan."""
+    events = events.filter(_since(events, start) & (F.col("ts") < time_literal(end)))
+    return events.filter(F.col("event_day") < day_literal(end.date())) if "event_day" in events.columns else events
+
+
 def in_periods(rows: DataFrame, now: datetime, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Each row, of events or of daily summaries, once for every ``period`` that holds it."""
     starts = {period: period_start(now, period) for period in periods}

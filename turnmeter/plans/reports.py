@@ -8,11 +8,21 @@ never read, null is a bucket like any other, and ties at a limit are broken by n
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.events import EDITOR_SOURCE, TRANSCRIPT_SOURCE
-from turnmeter.functions.measures import effort, is_event, or_zero, session_count, sum_or_zero, token_totals, tokens
+from turnmeter.functions.measures import (
+    effort,
+    event_count,
+    is_event,
+    or_zero,
+    session_count,
+    sum_or_zero,
+    token_totals,
+    tokens,
+    weight_of,
+)
 from turnmeter.functions.ratios import rounded_ratio
 from turnmeter.functions.times import SECOND, elapsed
 from turnmeter.operators.json_objects import with_meta
@@ -46,7 +56,7 @@ BILLED_SOURCES = (TRANSCRIPT_SOURCE, EDITOR_SOURCE)
 TOOL_STATS_LIMIT = 15
 
 # The member of a productivity event's meta that each column of the report sums.
-_PRODUCTIVITY_SUMS = {
+PRODUCTIVITY_SUMS = {
     "lines_added": "linesAdded",
     "lines_accepted": "acceptedLinesAdded",
     "tabs_shown": "tabsShown",
@@ -54,6 +64,7 @@ _PRODUCTIVITY_SUMS = {
     "accepts": "accepts",
     "rejects": "rejects",
 }
+WEB_CALLS = ("web_search", "web_fetch")
 _BUCKET = ("group_by", "bucket")
 
 
@@ -64,7 +75,7 @@ def usage_counts(
     if user is not None:
         events = events.filter(F.col("user_name") == user)
     rows, per = scoped(events, now, period)
-    counts = bucketed(rows, group_by, COUNT_GROUPINGS).groupBy(*per, *_BUCKET).agg(F.count("*").alias("events"))
+    counts = bucketed(rows, group_by, COUNT_GROUPINGS).groupBy(*per, *_BUCKET).agg(_count(rows).alias("events"))
     return counts.orderBy(*per, *_BUCKET)
 
 
@@ -75,7 +86,7 @@ def token_usage(
     if source is not None:
         events = events.filter(F.col("source") == check_choice("source", source, BILLED_SOURCES))
     rows, per = scoped(events.filter(is_event("message")), now, period)
-    totals = bucketed(rows, group_by, TOKEN_GROUPINGS).groupBy(*per, *_BUCKET).agg(*token_totals())
+    totals = bucketed(rows, group_by, TOKEN_GROUPINGS).groupBy(*per, *_BUCKET).agg(*token_totals(weight_of(rows)))
     return totals.orderBy(*per, *_BUCKET)
 
 
@@ -90,18 +101,18 @@ def latency_stats(
 def top_tools(events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD, limit: int = 10) -> DataFrame:
     """The most-used tools, the most used first."""
     rows, per = scoped(events.filter(is_event("tool_use") & F.col("tool").isNotNull()), now, period)
-    uses = rows.groupBy(*per, "tool").agg(F.count("*").alias("uses"))
+    uses = rows.groupBy(*per, "tool").agg(_count(rows).alias("uses"))
     return top(uses, check_limit(limit, 50), [F.desc("uses"), F.asc("tool")], per)
 
 
 def tool_totals(events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD) -> DataFrame:
     """Tool calls, named or not, with tool errors, errors per call, and web searches and fetches."""
-    web_calls = {"web_search": "bigint", "web_fetch": "bigint"}
+    web_calls = dict.fromkeys(WEB_CALLS, "bigint")
     relevant = events.filter(is_event("message", "tool_use", "error"))
     rows, per = scoped(with_meta(relevant, web_calls, only=is_event("message")), now, period)
     totals = rows.groupBy(*per).agg(
-        F.count_if(is_event("tool_use")).alias("uses"),
-        F.count_if(is_event("error")).alias("errors"),
+        _count(rows, is_event("tool_use")).alias("uses"),
+        _count(rows, is_event("error")).alias("errors"),
         *(sum_or_zero(name).alias(name) for name in web_calls),
     )
     return totals.withColumn("error_rate", or_zero(rounded_ratio(F.col("errors"), F.col("uses"), 4)))
@@ -123,8 +134,8 @@ def sessions_summary(events: DataFrame, now: datetime, period: Names = DEFAULT_P
     rows, per = scoped(events, now, period)
     sessions = rows.groupBy(*per, "session_id").agg(
         F.max_by(F.struct("user_name", "project"), F.struct("ts", "event_id")).alias("last"),
-        F.count("*").alias("events"),
-        F.count_if(is_event("tool_use")).alias("tool_uses"),
+        _count(rows).alias("events"),
+        _count(rows, is_event("tool_use")).alias("tool_uses"),
         F.min("ts").alias("started"),
         F.max("ts").alias("ended"),
     )
@@ -136,7 +147,7 @@ def sessions_summary(events: DataFrame, now: datetime, period: Names = DEFAULT_P
 def stop_reasons(events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD) -> DataFrame:
     """Why assistant turns ended, the most frequent reason first."""
     rows, per = scoped(with_meta(events.filter(is_event("message")), {"stop_reason": "string"}), now, period)
-    reasons = rows.groupBy(*per, "stop_reason").agg(F.count("*").alias("messages"))
+    reasons = rows.groupBy(*per, "stop_reason").agg(_count(rows).alias("messages"))
     return reasons.orderBy(*per, F.desc("messages"), "stop_reason")
 
 
@@ -144,12 +155,12 @@ def productivity_report(
     events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD, group_by: Names = "day"
 ) -> DataFrame:
     """Accepted lines and completions with their rates, by the day or address that the editor names."""
-    members = {"day": "string", "email": "string", **dict.fromkeys(_PRODUCTIVITY_SUMS.values(), "bigint")}
+    members = {"day": "string", "email": "string", **dict.fromkeys(PRODUCTIVITY_SUMS.values(), "bigint")}
     rows, per = scoped(with_meta(events.filter(is_event("productivity")), members), now, period)
     totals = (
         bucketed(rows, group_by, PRODUCTIVITY_GROUPINGS)
         .groupBy(*per, *_BUCKET)
-        .agg(*(F.sum(member).alias(name) for name, member in _PRODUCTIVITY_SUMS.items()))
+        .agg(*(F.sum(member).alias(name) for name, member in PRODUCTIVITY_SUMS.items()))
     )
     rates = {
         "line_accept_rate": rounded_ratio(or_zero("lines_accepted"), F.col("lines_added"), 3),
@@ -160,7 +171,8 @@ def productivity_report(
 
 def task_totals(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The sessions and the effort of every task."""
-    return events.filter(F.col("task_id").isNotNull()).groupBy(*per, "task_id").agg(session_count(), *effort())
+    linked = events.filter(F.col("task_id").isNotNull())
+    return linked.groupBy(*per, "task_id").agg(session_count(), *effort(weight_of(events)))
 
 
 def top_tasks(events: DataFrame, now: datetime, period: Names = DEFAULT_PERIOD, limit: int = 30) -> DataFrame:
@@ -181,6 +193,10 @@ def effort_by_task(events: DataFrame, now: datetime, period: Names = DEFAULT_PER
     return ranked.unionByName(untracked_usage(events, now, period), allowMissingColumns=True)
 
 
+def _count(rows: DataFrame, only: Column | None = None) -> Column:
+    return event_count(weight_of(rows), only)
+
+
 REPORTS = {
     report.__name__: report
     for report in (
