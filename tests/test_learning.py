@@ -71,6 +71,12 @@ def session(name: str, messages: int, tool_uses: int, tokens_out: int) -> list[d
     return turns + [event("tool_use", session_id=name) for _ in range(tool_uses)]
 
 
+def test_segments_that_do_not_settle_raise_an_error(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.segment_sessions(table("usage_events", session("a", 1, 1, 1) + session("b", 2, 0, 9)), tmp_path)
+
+
 def test_segments_are_settled_and_beat_a_cut_by_length(table, random, tmp_path):
     sizes = [
         (random.randint(1, 20), int(random.expovariate(0.1)), int(random.lognormvariate(7, 2))) for _ in range(301)
@@ -157,15 +163,16 @@ def test_an_unlinked_session_gets_the_task_that_its_person_was_on(table, tmp_pat
     states = table("task_states", [task_state("linked in the state", "P0-0")])
 
     suggested = suggestions.suggest_tasks(table("usage_events", events), states, tmp_path).collect()
-    assert {row.session_id: row.suggested_task_id for row in suggested} == expected
-    assert all(0.5 < row.confidence <= 1 for row in suggested)
+    assert {row.session_id: row.suggested_task_id for row in suggested} == expected | {"no evidence": None}
+    assert all(0.5 < row.confidence <= 1 for row in suggested if row.session_id in expected)
 
 
 def test_without_linked_sessions_nothing_is_suggested(table, tmp_path):
     events = table(
         "usage_events", [event(session_id="a"), event(session_id="b"), event(session_id="unknown", task_id="AB-1")]
     )
-    assert suggestions.suggest_tasks(events, table("task_states", []), tmp_path).isEmpty()
+    suggested = suggestions.suggest_tasks(events, table("task_states", []), tmp_path)
+    assert tuples(suggested, "session_id", "suggested_task_id", "confidence") == [("a", None, None), ("b", None, None)]
 
 
 def test_planted_runaways_rank_first_with_their_reason(table, random, tmp_path):

@@ -4,29 +4,32 @@ The logarithm of latency is regressed on the logarithms of the counters, with an
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.events import COUNTERS
+from turnmeter.functions.measures import or_zero
 from turnmeter.functions.times import time_literal
 from turnmeter.learning.features import log_count
-from turnmeter.learning.saved import load_model, save_model
+from turnmeter.learning.saved import load_parameters, save_parameters
+from turnmeter.operators.joins import lookup
 from turnmeter.operators.reuse import materialized
 from turnmeter.plans.latency import timed_turns
 from turnmeter.storage.table import no_rows
 
-# Model names are hashed, which keeps the regression small however many there are.
-MODEL_SLOTS = 256
 # Offsets are pulled toward 0 as if by this many turns, so rare and unseen models get the average.
 PRIOR_TURNS = 5
 
 _SCORE_SCHEMA = {"event_id": "bigint", "latency_ms": "bigint", "expected_ms": "double", "slowdown": "double"}
-_LOG_MS_RANGE = (0.0, 45.0)
+_SIZES = tuple(f"log_{counter}" for counter in COUNTERS)
+# Only keeps a prediction, and the ratio to it, within what a double can hold.
+_MAX_EXPONENT = 600.0
 _log = logging.getLogger(__name__)
 
 
@@ -52,26 +55,45 @@ def check_latency(events: DataFrame, since: datetime, model_path: str) -> Latenc
 
 
 def train_latency_model(turns: DataFrame, model_path: str) -> bool:
-    """Fit and save a model of the turns' positive ``latency_ms``; False if there are no turns."""
-    count = turns.count()
-    if count:
-        regression = LinearRegression(regParam=PRIOR_TURNS / count, standardization=False, solver="normal")
-        examples = _with_features(turns).withColumn("label", F.ln("latency_ms"))
-        save_model(turns.sparkSession, regression.fit(examples), model_path)
-    return count > 0
+    """Fit and save a model of the turns' positive ``latency_ms``; False if there are no turns.
+
+    The slopes are fitted to the turns' distances from their model's means, so the regression stays small
+    however many models there are, and each gets an offset of its own.
+    """
+    if not (count := turns.count()):
+        return False
+    logs = _with_logs(turns).withColumn("label", F.ln("latency_ms"))
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("label", *_SIZES))
+    models = materialized(logs.groupBy("named").agg(F.count("*").alias("turns"), *means))
+    label, *sizes = (F.col(name) - F.col(f"mean_{name}") for name in ("label", *_SIZES))
+    examples = lookup(logs, models, "named", "event_id").select(label, array_to_vector(F.array(*sizes)))
+    regression = LinearRegression(regParam=PRIOR_TURNS / count, standardization=False, solver="normal")
+    slopes = regression.fit(examples.toDF("label", "features")).coefficients.toArray().tolist()
+
+    level, weight = F.col("mean_label") - _weighted_sum(slopes, "mean_"), F.col("turns")
+    (usual,) = models.agg(F.sum(level * weight) / count).first()
+    spark, folder = turns.sparkSession, f"offsets-{uuid.uuid4().hex}"
+    offset = (level - usual) * weight / (weight + PRIOR_TURNS)
+    models.select("named", offset.alias("offset")).write.parquet(f"{model_path}/{folder}")
+    save_parameters(spark, {"slopes": slopes, "usual": usual, "offsets": folder}, model_path)
+    return True
 
 
 def score_turns(turns: DataFrame, model_path: str) -> DataFrame:
     """Each turn's ``expected_ms`` by the saved model, and its ``slowdown`` against that."""
-    model = load_model(turns.sparkSession, LinearRegressionModel, model_path)
-    lowest, highest = map(F.lit, _LOG_MS_RANGE)
-    expected = F.exp(F.least(F.greatest("prediction", lowest), highest))
-    return model.transform(_with_features(turns)).select(
+    saved = load_parameters(turns.sparkSession, model_path)
+    offsets = turns.sparkSession.read.parquet(f"{model_path}/{saved['offsets']}")
+    exponent = saved["usual"] + or_zero("offset") + _weighted_sum(saved["slopes"])
+    expected = F.exp(F.least(F.greatest(exponent, F.lit(-_MAX_EXPONENT)), F.lit(_MAX_EXPONENT)))
+    return lookup(_with_logs(turns), offsets, "named", "event_id").select(
         "event_id", "latency_ms", expected.alias("expected_ms"), (F.col("latency_ms") / expected).alias("slowdown")
     )
 
 
-def _with_features(turns: DataFrame) -> DataFrame:
-    sizes = {f"log_{counter}": log_count(counter) for counter in COUNTERS}
-    hashed = FeatureHasher(numFeatures=MODEL_SLOTS, inputCols=["model"], outputCol="model_slot").transform(turns)
-    return VectorAssembler(inputCols=[*sizes, "model_slot"], outputCol="features").transform(hashed.withColumns(sizes))
+def _with_logs(turns: DataFrame) -> DataFrame:
+    # Inside a struct, a null model joins like any other.
+    return turns.withColumns({"named": F.struct("model"), **dict(zip(_SIZES, map(log_count, COUNTERS)))})
+
+
+def _weighted_sum(slopes: list[float], prefix: str = "") -> Column:
+    return sum(slope * F.col(prefix + size) for slope, size in zip(slopes, _SIZES))

@@ -109,7 +109,7 @@ def _settle(points: DataFrame, centres: list[list[float]], segments: int) -> lis
         if len(centres) < segments and distance > _SAME_POINT:
             # An unused segment starts over at the point that is served worst.
             earlier, centres = None, [*centres, point]
-    return centres
+    raise RuntimeError(f"the segments have not settled after {MAX_STEPS} steps")
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

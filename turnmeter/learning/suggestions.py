@@ -19,7 +19,6 @@ from turnmeter.operators.dedupe import last_per_key
 from turnmeter.operators.json_objects import with_meta
 from turnmeter.operators.ordered import following, previous, running_in_time
 from turnmeter.operators.reuse import materialized
-from turnmeter.storage.table import no_rows
 
 # A neighbouring session this many hours away counts half.
 HALF_WEIGHT_HOURS = 48
@@ -28,35 +27,30 @@ MAIN_TASK_SHARE = 0.2
 
 _EVIDENCE = ("person_and_project", "person", "project", "week", "branch")
 _CANDIDATE = ("session_id", "task_id", "suggested_task_id")
-_SUGGESTION_SCHEMA = {
-    "session_id": "string",
-    "user_name": "string",
-    "project": "string",
-    "started": "timestamp_ntz",
-    "suggested_task_id": "string",
-    "confidence": "double",
-}
+_SESSION = ("session_id", "user_name", "project", "started")
 
 
 def suggest_tasks(events: DataFrame, task_states: DataFrame, model_path: str) -> DataFrame:
     """The likeliest task of each session that has none, with the probability that it is right.
 
-    Sessions for which nothing points to any task are left out. The fitted model is saved.
+    Both are null where nothing points to any task, or no session is linked to learn from. The fitted
+    model is saved.
     """
     spark = events.sparkSession
     sessions = materialized(_session_profiles(events, task_states))
     candidates = materialized(_candidates(sessions)).withColumn("features", array_to_vector("features"))
     is_right = (F.col("suggested_task_id") == F.col("task_id")).cast("double")
     examples = candidates.filter(F.col("task_id").isNotNull()).withColumn("label", is_right)
+    unlinked = sessions.filter(F.col("task_id").isNull())
     if examples.isEmpty():
-        return no_rows(spark, _SUGGESTION_SCHEMA)
+        return unlinked.selectExpr(*_SESSION, "string(null) as suggested_task_id", "double(null) as confidence")
     save_model(spark, LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples), model_path)
 
     model = load_model(spark, LogisticRegressionModel, model_path)
     scored = model.transform(candidates.filter(F.col("task_id").isNull()))
     rated = scored.select("session_id", "suggested_task_id", vector_to_array("probability")[1].alias("confidence"))
     best = last_per_key(rated, ["session_id"], ["confidence", "suggested_task_id"])
-    return sessions.join(best, "session_id").select(*_SUGGESTION_SCHEMA)
+    return unlinked.select(*_SESSION).join(best, "session_id", "left")
 
 
 def _session_profiles(events: DataFrame, task_states: DataFrame) -> DataFrame:
@@ -111,9 +105,9 @@ def _from_weeks(sessions: DataFrame) -> DataFrame:
     """The main tasks of the person and project in two overlapping weeks, without the session's own vote."""
     half_week = time_slot(F.col("started"), DAY * 3.5)
     week = ["person", "project", "week"]
-    placed = sessions.select(
-        "session_id", "task_id", _person(), "project", F.explode(F.array(half_week, half_week + 1)).alias("week")
-    )
+    # Inside a struct, a null project joins like any other.
+    project, weeks = F.struct("project").alias("project"), F.explode(F.array(half_week, half_week + 1))
+    placed = sessions.select("session_id", "task_id", _person(), project, weeks.alias("week"))
     votes = placed.dropna(subset="task_id").groupBy(*week, F.col("task_id").alias("suggested_task_id")).count()
     totals = votes.groupBy(*week).agg(F.sum("count").alias("linked"))
     could_be_main = votes.join(totals, week).filter(F.col("count") >= (F.col("linked") - 1) * MAIN_TASK_SHARE)
