@@ -36,7 +36,8 @@ def test_a_cascade_is_exact_where_its_first_level_is_not(spark):
         bloom.build_cascade(universe.filter("listed").distinct(), universe, max_bytes=100)
 
 
-def test_odd_addresses_get_their_longest_rule(spark):
+@pytest.mark.parametrize("max_bytes", [bloom.MAX_CASCADE_BYTES, 0], ids=["cascade", "list too large"])
+def test_odd_addresses_get_their_longest_rule(spark, max_bytes):
     long_host, long_path = "a." * 50_000 + "com", "/fr/" + "b/" * 50_000
     cases = [
         (None, "", "", None, "allow"),
@@ -55,7 +56,7 @@ def test_odd_addresses_get_their_longest_rule(spark):
         (f"x://{long_host}{long_path}", long_host, long_path, "com/fr/", "allow"),
     ]
     pages = with_clashes(frame(spark, PAGES, [(None, url) for url, *_ in cases]))
-    judged = urls.judge_urls(pages, urls.rule_table(spark, queries.URL_RULES))
+    judged = urls.judge_urls(pages, urls.rule_table(spark, queries.URL_RULES), max_bytes=max_bytes)
     assert sorted(tuples(judged, "url", "host", "path", "rule", "verdict"), key=str) == sorted(cases, key=str)
     assert set(tuples(judged, "_parts", "key")) == {("mine", "mine")}
 

@@ -24,6 +24,10 @@ _FEWEST_HASHES = 4
 _LEVEL_TYPE = "struct<number: int, hashes: int, words: array<bigint>>"
 
 
+class CascadeTooLargeError(ValueError):
+    """The levels would not fit into a query plan."""
+
+
 @dataclass(frozen=True)
 class Level:
     number: int
@@ -58,7 +62,7 @@ def build_cascade(members: DataFrame, universe: DataFrame, max_bytes: int = MAX_
         hashes = _FEWEST_HASHES if levels else max(_FEWEST_HASHES, math.ceil(math.log2(max(1, others / keys))))
         words = math.ceil(keys * hashes / math.log(2) / _WORD_BITS)
         if (words + sum(len(level.words) for level in levels)) * _WORD_BITS > 8 * max_bytes:
-            raise ValueError(f"the cascade needs more than {max_bytes} bytes")
+            raise CascadeTooLargeError(f"the cascade needs more than {max_bytes} bytes")
         levels.append(_filled_level(inside, len(levels), hashes, words))
         mistaken = outside.filter(_passes(F.col("key"), constant(asdict(levels[-1]), _LEVEL_TYPE)))
         inside, outside = materialized(mistaken if len(levels) > 1 else mistaken.distinct().exceptAll(inside)), inside

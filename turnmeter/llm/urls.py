@@ -10,8 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnmeter.llm.bloom import MAX_CASCADE_BYTES, build_cascade
+from turnmeter.llm.bloom import MAX_CASCADE_BYTES, CascadeTooLargeError, build_cascade
 from turnmeter.llm.columns import ascii_lower, constant, constant_rows, unused_name
+from turnmeter.operators.joins import salted_lookup
 from turnmeter.operators.reuse import computed_once, materialized
 
 ALLOW, BLOCK = "allow", "block"
@@ -38,7 +39,7 @@ def judge_urls(
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A null path is empty and fits all, a rule without a host
     is ignored, and a rule blocks unless all its copies say ``allow``. Of equally long rules, that with the
-    longer host wins.
+    longer host wins. Only a list whose cascade would exceed ``max_bytes`` is joined instead.
     """
     listed = _listed(rules)
     shapes = [row.asDict() for row in listed.select("labels", "length").distinct().take(MAX_RULE_SHAPES + 1)]
@@ -49,16 +50,33 @@ def judge_urls(
     # A generator keeps the optimizer from parsing the URL again for each of its keys.
     parts = unused_name(pages, "_parts")
     parsed = computed_once(pages, parts, F.struct(ascii_lower(host).alias("host"), path.alias("path")))
-    host, path = F.col(parts)["host"], F.col(parts)["path"]
-    keys = _keys(host, path, shapes)
-
+    keys = _keys(F.col(parts), shapes)
+    try:
+        ruled = _ruled_by_cascades(parsed, keys, listed, max_bytes)
+    except CascadeTooLargeError:
+        ruled = _ruled_by_join(parsed, parts, keys, listed)
+    verdict = F.when(F.col("rule").isNull(), default).when(F.col("rule.blocks"), BLOCK).otherwise(ALLOW)
+    found = {"host": F.col(parts)["host"], "path": F.col(parts)["path"], "rule": F.col("rule.key"), "verdict": verdict}
+    return ruled.withColumns(found).drop(parts)
+
+
+def _ruled_by_cascades(parsed: DataFrame, keys: Column, listed: DataFrame, max_bytes: int) -> DataFrame:
+    """One cascade tells the rules from all other keys, and a second the blocking rules from the rest."""
     is_listed = build_cascade(listed, parsed.select(F.explode(keys).alias("key")), max_bytes)
     blocks = build_cascade(listed.filter("blocks"), listed, max_bytes)
+    fitting = F.filter(keys, lambda key: is_listed.contains(key))
+    longest = F.array_max(F.transform(fitting, lambda key: _rule(key, blocks.contains(key))))
+    return computed_once(parsed, "rule", longest)
+
 
-    fitting = F.transform(F.filter(keys, lambda key: is_listed.contains(key)), _precedence)
-    ruled = parsed.withColumns({"host": host, "path": path, "rule": F.array_max(fitting)["key"]}).drop(parts)
-    verdict = F.when(F.col("rule").isNull(), default).when(blocks.contains(F.col("rule")), BLOCK).otherwise(ALLOW)
-    return ruled.withColumn("verdict", verdict)
+def _ruled_by_join(parsed: DataFrame, parts: str, keys: Column, listed: DataFrame) -> DataFrame:
+    """The same result for lists beyond the cascades' size. Both joins are salted, for hot hosts and hot URLs."""
+    tried = parsed.select(parts).distinct().select(parts, F.explode(keys).alias("key"))
+    fitting = salted_lookup(tried, listed, "key", spread_by=parts).dropna(subset="blocks")
+    longest = fitting.groupBy(parts).agg(F.max(_rule(F.col("key"), F.col("blocks"))).alias("rule"))
+    packed = parsed.select(parts, F.struct("*").alias("row"))
+    ruled = salted_lookup(packed, longest, parts, spread_by="row")
+    return ruled.select(F.col("row").withField("rule", F.col("rule")).alias("row")).select("row.*")
 
 
 def _listed(rules: DataFrame) -> DataFrame:
@@ -69,14 +87,15 @@ def _listed(rules: DataFrame) -> DataFrame:
     return materialized(named.agg(F.bool_or(~F.col("verdict").eqNullSafe(ALLOW)).alias("blocks")))
 
 
-def _keys(host: Column, path: Column, shapes: list[dict]) -> Column:
+def _keys(parts: Column, shapes: list[dict]) -> Column:
     def key(shape: Column) -> Column:
-        domain = F.call_function("substring_index", host, F.lit("."), -shape["labels"])
-        return F.concat(domain, F.left(path, shape["length"]))
+        domain = F.call_function("substring_index", parts["host"], F.lit("."), -shape["labels"])
+        return F.concat(domain, F.left(parts["path"], shape["length"]))
 
     return F.transform(constant(shapes, "array<struct<labels: int, length: int>>"), key)
 
 
-def _precedence(key: Column) -> Column:
-    host_length = F.length(F.substring_index(key, "/", 1))
-    return F.struct(F.length(key).alias("length"), host_length.alias("host_length"), key.alias("key"))
+def _rule(key: Column, blocks: Column) -> Column:
+    """A struct that is greatest for the rule that wins."""
+    lengths = F.length(key).alias("length"), F.length(F.substring_index(key, "/", 1)).alias("host_length")
+    return F.struct(*lengths, key.alias("key"), blocks.alias("blocks"))
