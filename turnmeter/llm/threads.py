@@ -14,7 +14,7 @@ from turnmeter.llm.quotes import MIN_SENTENCE_CHARS, own_text, with_lines, with_
 from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.joins import lookup
 from turnmeter.operators.ordered import previous, running_in_time
-from turnmeter.operators.reuse import materialized
+from turnmeter.operators.reuse import iterated, materialized
 
 MAX_TURNS_PER_ROW = 256
 
@@ -93,16 +93,21 @@ def _places(links: DataFrame) -> DataFrame:
         "0L as turn",
         "1L as span",
     )
-    while not (stretches := materialized(stretches)).dropna(subset="above").isEmpty():
-        higher = stretches.select(F.col("message_id").alias("above"), F.struct("*").alias("next"))
-        longer = lookup(stretches.dropna(subset="above"), higher, "above", spread_by="message_id").selectExpr(
-            "message_id",
-            "parent_id",
-            "next.above",
-            "next.thread_id",
-            "coalesce(conversation_id, next.conversation_id) as conversation_id",
-            "if(conversation_id is null, span + next.turn, turn) as turn",
-            "span + next.span as span",
-        )
-        stretches = longer.unionByName(stretches.filter("above is null"))
-    return stretches.drop("above", "span")
+    return iterated(stretches, _doubled).drop("above", "span")
+
+
+def _doubled(stretches: DataFrame) -> DataFrame | None:
+    unfinished = stretches.dropna(subset="above")
+    if unfinished.isEmpty():
+        return None
+    higher = stretches.select(F.col("message_id").alias("above"), F.struct("*").alias("next"))
+    longer = lookup(unfinished, higher, "above", spread_by="message_id").selectExpr(
+        "message_id",
+        "parent_id",
+        "next.above",
+        "next.thread_id",
+        "coalesce(conversation_id, next.conversation_id) as conversation_id",
+        "if(conversation_id is null, span + next.turn, turn) as turn",
+        "span + next.span as span",
+    )
+    return longer.unionByName(stretches.filter("above is null"))
