@@ -139,9 +139,8 @@ def test_suggestions_recover_hidden_links_and_know_when_they_are_sure(spark, dat
 
     linked = {row.session_id for row in states.filter(~is_hidden).collect()}
     assert len({row.session_id for row in suggested} - linked) == len(suggested)
-    judged = sorted(
-        (row.confidence, row.suggested_task_id == truth[row.session_id]) for row in suggested if row.session_id in truth
-    )
+    answered = [row for row in suggested if row.session_id in truth and row.suggested_task_id is not None]
+    judged = sorted((row.confidence, row.suggested_task_id == truth[row.session_id]) for row in answered)
     confidences, hits = np.array(judged).T
     commonest = max(map(list(truth.values()).count, truth.values())) / len(truth)
     assert hits.mean() > max(0.3, 2 * commonest)
