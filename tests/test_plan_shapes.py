@@ -55,9 +55,8 @@ def test_a_report_reads_only_its_days_and_columns(spark, table, tmp_path):
 )
 def test_each_table_is_scanned_and_parsed_once_in_the_jvm(spark, data_root, name, scans, parses):
     plan = executed_plan(QUERIES[name](spark, str(data_root / "sf0.01")))
-    # A list with stray elements is parsed again, but only in a branch that tests for one.
-    always = re.sub(r"CASE WHEN \(isnotnull\(\S+\) AND RLIKE\(.*", "", plan)
-    assert (plan.count("FileScan"), always.count("from_json(")) == (scans, parses)
+    # Texts are parsed inside an envelope. The other parses are branches that only a flawed text takes.
+    assert (plan.count("FileScan"), plan.count("from_json(StructField(values,")) == (scans, parses)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -86,6 +87,25 @@ def test_content_that_is_never_used_does_not_lose_the_line(default_session, tmp_
     assert tuples(found, "tools", "tokens_out") == [(["Read"], 3)] * len(inputs)
 
 
+def test_a_line_counts_as_an_object_exactly_if_python_reads_it_as_one(table):
+    random = Random(1)
+    whole = [turn("u", at(), call("A"), 5, "x", call("B")), reply("v", at(), result("c", "true"), result("d", {}))]
+
+    def damaged() -> str:
+        text = json.dumps(random.choice(whole))
+        place = random.randrange(len(text))
+        return text[:place] + random.choice(["", *'{}[],":\\1 ']) + text[place + random.choice([0, 1, 5]) :]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    parsed = transcripts.parse_lines(table("transcript_lines", transcript("a", *(damaged() for _ in range(8_000)))))
+    assert [text for text, found in tuples(parsed, "raw_line", "is_object") if found != is_object(text)] == []
+
+
 def test_a_stray_entry_of_a_page_costs_only_itself(table):
     good = request(at(), chargedCents=0.0001)
     pages = table("usage_pages", [usage_page(good), usage_page(good, 42, json.dumps(good), [good], good)])

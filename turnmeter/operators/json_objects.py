@@ -67,11 +67,17 @@ def names_a_list(text: Column, member: str) -> Column:
 def _with_only_value(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
     """On its own ``from_json`` ignores whatever follows the first value and returns broken text as an empty one.
 
-    So the text is parsed as the first element of a list whose second holds the text's hash. A text that
-    closes the list early, or adds to it, cannot leave just those two.
+    So the text is parsed as the middle element of a list whose other two hold the text's hash. A text that
+    closes the list early, or adds to it, cannot leave just those three.
     """
     mark = F.xxhash64(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = computed_once(rows, name, F.from_json(listed, f"array<{value_type}>", STRICT_JSON))
-    values = F.col(name)
-    return parsed.withColumn(name, F.when((F.size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark), values[0]))
+    end = F.concat(F.lit(f'{{"{_END_MARK}":"'), mark, F.lit('"}'))
+    envelope = F.concat(F.lit('{"values":['), end, F.lit(","), text, F.lit(","), end, F.lit("]}"))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "flawed"}
+    parsed = computed_once(rows, name, F.from_json(envelope, f"values array<{value_type}>, flawed string", options))
+    first, value, last = (F.get(f"{name}.values", place) for place in range(3))
+    is_enclosed = (F.size(f"{name}.values") == 3) & (first[_END_MARK] == mark) & (last[_END_MARK] == first[_END_MARK])
+    # The parser carries on after a member of the wrong type, and so now and then after bad syntax too. Where it
+    # met either, a pass that skips all members tells which.
+    is_valid = F.col(f"{name}.flawed").isNull() | F.from_json(envelope, "flawed string", options)["flawed"].isNull()
+    return computed_once(parsed, name, F.when(is_enclosed & is_valid, value))
