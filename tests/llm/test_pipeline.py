@@ -1,6 +1,8 @@
 import hashlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.rows import tuples
@@ -26,6 +28,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(tokens, "doc_id", "decoded_sha256") == expected
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.keep_good_quality, [None, 5, 6, 7, 8, 8]),
+        (corpus_pipeline.keep_one_of_each_group, [None, 1, 5, 6, 8]),
+        (corpus_pipeline.mix_sources, [5, *[None, None, 1, 2, 3, 6, 7, 8, 8] * 2]),
+        (corpus_pipeline.encode_tokens, [None, None, 1, 2, 3, 5, 6, 7, 8, 8]),
+    ],
+)
+def test_a_later_stage_copes_with_rows_that_the_first_would_drop(spark, tmp_path, stage, ids):
+    result = stage(spark, with_clashes(documents(spark, odd_rows())), str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
 def test_an_empty_table_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
