@@ -10,25 +10,31 @@ ATTRIBUTION = r"(?:wrote|writes|schrieb[^:]{0,200}|a écrit|escribió)\s?:\s*$"
 # Shorter sentences occur in too many messages to tell where a quotation is from.
 MIN_SENTENCE_CHARS = 30
 
-_MARKERS = r"^[> \t]*"
+# White space other than a lone blank, which needs no replacing.
+_ODD_SPACE = r"[\h\r](?:[\h\r]+|(?<! ))"
 _SENTENCE_END = r"[.!?] "
 
 
 def with_lines(messages: DataFrame) -> DataFrame:
     """Replace ``text`` by ``lines`` of quote ``level`` and ``content``, without those that introduce a quotation."""
 
+    def unmark(line: Column) -> Column:
+        return F.struct(line.alias("whole"), F.ltrim(line, F.lit("> \t")).alias("rest"))
+
     def parse(line: Column) -> Column:
-        is_quoted = F.ltrim(line, F.lit(" \t")).startswith(">")
-        level = F.when(is_quoted, F.regexp_count(F.regexp_extract(line, _MARKERS, 0), F.lit(">"))).otherwise(0)
-        content = F.when(is_quoted, F.ltrim(line, F.lit("> \t"))).otherwise(line)
-        return F.struct(level.alias("level"), content.alias("content"), (~content.rlike(r"\S")).alias("blank"))
+        whole, rest = line["whole"], line["rest"]
+        markers = F.left(whole, F.octet_length(whole) - F.octet_length(rest))
+        level = F.octet_length(F.replace(F.replace(markers, F.lit(" ")), F.lit("\t")))
+        content = F.when(markers.contains(">"), rest).otherwise(whole)
+        return F.struct(level.alias("level"), content.alias("content"), (rest == "").alias("blank"))
 
     def is_not_attribution(line: Column, place: Column) -> Column:
         below, further = F.get("lines", place + 1), F.get("lines", place + 2)
         deepest = F.greatest(below["level"], F.when(below["blank"], further["level"]), F.lit(0))
         return ~((deepest > line["level"]) & line["content"].rlike(ATTRIBUTION))
 
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), parse)
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    lines = F.transform(F.transform(F.split(text, "\n"), unmark), parse)
     parsed = computed_once(messages, "lines", lines).drop("text")
     return computed_once(parsed, "lines", F.filter("lines", is_not_attribution))
 
@@ -53,7 +59,7 @@ def with_passages(parsed: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHAR
         return F.concat(opening, F.lit(" "), line["content"])
 
     # Each paragraph becomes one line that starts with its level.
-    unwrapped = F.regexp_replace(F.lower(F.array_join(F.transform("lines", continued), "")), r"[\h\r]+", " ")
+    unwrapped = F.regexp_replace(F.lower(F.array_join(F.transform("lines", continued), "")), _ODD_SPACE, " ")
     paragraphs = parsed.withColumn("paragraph", F.explode(F.split(unwrapped, "\n"))).drop("lines")
     level = F.substring_index("paragraph", " ", 1)
     words = F.btrim(F.substr("paragraph", F.length(level) + 1), F.lit(" .!?"))
