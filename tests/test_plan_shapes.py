@@ -14,7 +14,7 @@ from turnmeter.insights.pulls import pull_schedule
 from turnmeter.jobs.snapshot import export_snapshot, read_snapshot
 from turnmeter.learning.forecast import forecast_tokens
 from turnmeter.operators.reuse import materialized
-from turnmeter.plans import reports, summaries
+from turnmeter.plans import reports, summaries, tasks
 from turnmeter.plans.parameters import PERIODS
 from turnmeter.sources.tables import read_events
 from turnmeter.storage.event_store import EventStore
@@ -81,6 +81,14 @@ def test_the_snapshot_scans_the_events_twice(spark, table, tmp_path):
     assert scans.value == 2 and read_snapshot(spark, tmp_path).count() == 36
 
 
+def test_the_task_report_scans_the_events_once(spark, table):
+    scans = spark.sparkContext.accumulator(0)
+    count_scan = F.udf(lambda: scans.add(1) is None, "boolean").asNondeterministic()
+    events = table("usage_events", [event("message", task_id="AB-1", meta='{"latency_ms":40}')])
+    report = tasks.task_report(events.filter(count_scan()), "AB-1").collect()
+    assert scans.value == 1 and [(row.section, row.p50_ms) for row in report] == [("summary", 40), ("model", None)]
+
+
 def test_reports_on_daily_summaries_equal_those_on_the_events(spark, tmp_path):
     write_messy_tables(tmp_path, seed=3)
     events = read_events(spark, str(tmp_path))

@@ -11,6 +11,8 @@ from turnmeter.functions.ratios import rounded_ratio
 from turnmeter.functions.times import day_of
 from turnmeter.linking.state import active_links, active_task, task_state_table
 from turnmeter.operators.joins import narrowed_to
+from turnmeter.operators.json_objects import with_meta
+from turnmeter.operators.reuse import materialized
 from turnmeter.plans.latency import LATENCY_PERCENTS, latency_figures, timed_turns
 from turnmeter.plans.reports import task_totals
 from turnmeter.storage.event_store import EventStore
@@ -56,7 +58,16 @@ def task_breakdowns(events: DataFrame) -> DataFrame:
 
 def task_report(events: DataFrame, task_id: str) -> DataFrame:
     """One task's ``summary``, ``model`` and ``tool`` rows, in that order; none if it has no message."""
-    own = events.filter(F.col("task_id") == task_id)
+    return _sections(_own_events(events, task_id))
+
+
+def _own_events(events: DataFrame, task_id: str) -> DataFrame:
+    """What the report needs of a task's events. They are set aside, so that all history is searched only once."""
+    timed = with_meta(events.filter(F.col("task_id") == task_id), {"latency_ms": "bigint"}, only=is_event("message"))
+    return materialized(timed.select("task_id", "session_id", "ts", "event", "model", "tool", *COUNTERS, "latency_ms"))
+
+
+def _sections(own: DataFrame) -> DataFrame:
     summary = task_summaries(own).selectExpr("'summary' as section", "task_id as name", "*")
     is_model = F.col("section") == "model"
     breakdown = (
@@ -101,7 +112,7 @@ def report_on_task(
         task_id = active_task(task_state_table(spark, task_state_path).read(), user_name)
     if not task_id:
         return TaskAnswer(None, notice="No task was given, and no session is linked to one.")
-    events = EventStore(spark, store_path).read()
-    if events.filter((F.col("task_id") == task_id) & is_event("message")).isEmpty():
+    own = _own_events(EventStore(spark, store_path).read(), task_id)
+    if own.filter(is_event("message")).isEmpty():
         return TaskAnswer(task_id, notice=f"There is no data for task {task_id}.")
-    return TaskAnswer(task_id, task_report(events, task_id))
+    return TaskAnswer(task_id, _sections(own))
