@@ -4,10 +4,11 @@ import re
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose, with_clashes
 from tests.rows import at, tuples
-from turnmeter.llm import threads
+from turnmeter.llm import quotes, threads
 from turnmeter.operators import joins, partitioning
 
 MESSAGES = {"message_id": pa.int64(), "sent_at": pa.timestamp("us"), "text": pa.string(), "role": pa.string()}
@@ -37,6 +38,25 @@ def test_replies_are_linked_and_lose_their_quotations(spark):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", turns._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_quotation_has_the_passages_of_its_original(spark):
+    rewrapped = ">> HOW do I keep basil\n> >\talive  indoors? Mine wilts\n>> within a week of buying it\nYes."
+    parsed = quotes.parse_messages(frame(spark, MESSAGES, [(1, at(), QUESTION), (2, at(), rewrapped), (3,)]))
+    original, reply, empty = parsed.orderBy("message_id").collect()
+    assert [(found.level, found.chars) for found in reply.passages] == [(2, 33), (2, 37), (0, 3)]
+    assert [found.passage for found in reply.passages[:2]] == [found.passage for found in original.passages]
+    assert (reply.text, empty.text, empty.passages) == ("Yes.", "", [])
+    assert not re.search("Python|Pandas|Exchange", parsed._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_archive_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    count_read = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    archive = frame(spark, MESSAGES, [(1, at(1), "One."), (2, at(2), "> One.\nTwo.")]).repartition(1)
+    turns = threads.conversation_turns(archive.filter(count_read()))
+    assert tuples(turns, "turn", "text") == [(0, "One."), (1, "Two.")] and reads.value == 2
+    assert tuples(threads.link_replies(archive), "message_id", "parent_id") == [(1, None), (2, 1)]
+
+
 def test_a_long_chain_and_a_common_passage_on_the_ways_for_large_inputs(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)

@@ -15,7 +15,19 @@ _ODD_SPACE = r"[\h\r](?:[\h\r]+|(?<! ))"
 _SENTENCE_END = r"[.!?] "
 
 
-def with_lines(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
+    """Cut ``text`` down to what the sender wrote, and add the ``passages`` of all its levels.
+
+    Each has its quote ``level``, the hash ``passage``, and its ``chars``. Passages are the long sentences of each
+    paragraph, so that a part of one can be quoted, or the whole paragraph if it has none. Case, white space and
+    the wrapping of lines make no difference. A null text counts as empty.
+    """
+    paragraphs = _paragraphs(F.col("lines"))
+    passages = F.flatten(F.transform(_with_sentences(paragraphs, min_sentence_chars), _passages))
+    return _with_lines(messages).withColumns({"text": _own_text(F.col("lines")), "passages": passages}).drop("lines")
+
+
+def _with_lines(messages: DataFrame) -> DataFrame:
     """Replace ``text`` by ``lines`` of quote ``level`` and ``content``, without those that introduce a quotation."""
 
     def unmark(line: Column) -> Column:
@@ -39,34 +51,44 @@ def with_lines(messages: DataFrame) -> DataFrame:
     return computed_once(parsed, "lines", F.filter("lines", is_not_attribution))
 
 
-def own_text(lines: Column) -> Column:
+def _own_text(lines: Column) -> Column:
     """What the sender wrote, with at most one blank line in a row and none at either end."""
     text = F.array_join(F.filter(lines, lambda line: line["level"] == 0)["content"], "\n")
     return F.btrim(F.regexp_replace(text, r"\n\s*\n", "\n\n"), F.lit("\n"))
 
 
-def with_passages(parsed: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
-    """Replace ``lines`` by a row per passage: its quote ``level``, the hash ``passage``, and its ``chars``.
-
-    Passages are the long sentences of each paragraph, so that a part of one can be quoted, or the whole
-    paragraph if it has none. Case, white space and the wrapping of lines make no difference.
-    """
+def _paragraphs(lines: Column) -> Column:
+    """The ``level`` and the normalised ``words`` of each paragraph that has any."""
 
     def continued(line: Column, place: Column) -> Column:
-        above = F.get("lines", place - 1)
+        above = F.get(lines, place - 1)
         goes_on = (above["level"] == line["level"]) & ~above["blank"]
-        opening = F.when(goes_on, "").otherwise(F.concat(F.lit("\n"), line["level"]))
-        return F.concat(opening, F.lit(" "), line["content"])
+        opening = F.concat(F.lit("\n"), line["level"], F.lit(" "), line["content"])
+        return F.when(goes_on, line["content"]).otherwise(opening)
+
+    def parse(paragraph: Column) -> Column:
+        level = F.substring_index(paragraph, " ", 1)
+        words = F.btrim(F.substr(paragraph, F.length(level) + 1), F.lit(" .!?"))
+        return F.struct(level.try_cast("int").alias("level"), words.alias("words"))
 
     # Each paragraph becomes one line that starts with its level.
-    unwrapped = F.regexp_replace(F.lower(F.array_join(F.transform("lines", continued), "")), _ODD_SPACE, " ")
-    paragraphs = parsed.withColumn("paragraph", F.explode(F.split(unwrapped, "\n"))).drop("lines")
-    level = F.substring_index("paragraph", " ", 1)
-    words = F.btrim(F.substr("paragraph", F.length(level) + 1), F.lit(" .!?"))
-    split = computed_once(paragraphs.withColumn("level", level.try_cast("int")), "paragraph", words)
-
-    sentences = F.filter(F.split("paragraph", _SENTENCE_END), lambda sentence: F.length(sentence) >= min_sentence_chars)
-    listed = computed_once(split.filter(F.col("paragraph") != ""), "sentences", sentences)
-    passages = F.when(F.size("sentences") > 0, F.array_distinct("sentences")).otherwise(F.array("paragraph"))
-    rows = listed.withColumn("passage", F.explode(passages)).drop("paragraph", "sentences")
-    return rows.withColumns({"passage": F.xxhash64(F.rtrim("passage", F.lit(" .!?"))), "chars": F.length("passage")})
+    unwrapped = F.regexp_replace(F.lower(F.array_join(F.transform(lines, continued), " ")), _ODD_SPACE, " ")
+    return F.filter(F.transform(F.split(unwrapped, "\n"), parse), lambda paragraph: paragraph["words"] != "")
+
+
+def _with_sentences(paragraphs: Column, min_chars: int) -> Column:
+    def add(paragraph: Column) -> Column:
+        sentences = F.split(paragraph["words"], _SENTENCE_END)
+        return paragraph.withField("sentences", F.filter(sentences, lambda sentence: F.length(sentence) >= min_chars))
+
+    return F.transform(paragraphs, add)
+
+
+def _passages(paragraph: Column) -> Column:
+    def describe(words: Column) -> Column:
+        passage = F.xxhash64(F.rtrim(words, F.lit(" .!?")))
+        return F.struct(paragraph["level"].alias("level"), passage.alias("passage"), F.length(words).alias("chars"))
+
+    sentences = paragraph["sentences"]
+    chosen = F.when(F.size(sentences) > 0, F.array_distinct(sentences)).otherwise(F.array(paragraph["words"]))
+    return F.transform(chosen, describe)

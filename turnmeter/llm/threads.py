@@ -1,7 +1,8 @@
 """Turning an archive of messages into conversations by what they quote.
 
 Messages are rows of ``message_id``, ``sent_at`` (timestamp_ntz), ``role`` and ``text``; other columns are not
-read. Only hashes of passages are shuffled to link them, and the texts just once, without their quotations.
+read. The archive is scanned and parsed once. Only hashes of passages are shuffled to link the messages, and
+the texts just once, without their quotations.
 
 A row without an id is no message. An id that is repeated is one message, with the earliest time and text.
 A null text counts as empty, a null time as before all others, and equal times are ordered by id.
@@ -10,7 +11,7 @@ A null text counts as empty, a null time as before all others, and equal times a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmeter.llm.quotes import MIN_SENTENCE_CHARS, own_text, with_lines, with_passages
+from turnmeter.llm.quotes import MIN_SENTENCE_CHARS, parse_messages
 from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.joins import lookup
 from turnmeter.operators.ordered import previous, running_in_time
@@ -28,23 +29,7 @@ def link_replies(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHA
     the most characters at the shallowest level, the latest among equals. So if a parent is missing from the
     archive, a nested quotation still leads to an ancestor. A message that quotes nothing known has no parent.
     """
-    messages = _identified(messages)
-    passages = materialized(with_passages(with_lines(messages.drop("role")), min_sentence_chars))
-    # The join of quotations to originals is a scan along each passage's history, which stays linear however
-    # many messages write and quote the same words. A message's quotations sort before its own passages.
-    marked = passages.withColumn("is_own", F.col("level") == 0)
-    writer = previous(F.when(F.col("is_own"), F.struct("sent_at", "message_id")))
-    credited = running_in_time(marked, ["passage"], ["sent_at", "message_id", "is_own"], origin=writer)
-    votes = (
-        credited.filter("not is_own and origin is not null")
-        .groupBy("message_id", "sent_at", "level", "origin")
-        .agg(F.sum("chars").alias("chars"))
-        .groupBy("message_id", "sent_at")
-        .agg(F.max(F.struct(-F.col("level"), "chars", "origin", "level")).alias("best"))
-        .selectExpr("message_id", "sent_at", "best.origin.message_id as parent_id", "best.level as quote_level")
-    )
-    first_sent = messages.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"))
-    return first_sent.join(votes, ["message_id", "sent_at"], "left")
+    return _links(materialized(_parsed(messages, min_sentence_chars).drop("role", "text")))
 
 
 def conversation_turns(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
@@ -54,10 +39,9 @@ def conversation_turns(messages: DataFrame, min_sentence_chars: int = MIN_SENTEN
     every turn answers the one before. ``conversation_id`` is the id of turn 0, and ``thread_id`` that of the
     message from which all these branches come.
     """
-    messages = _identified(messages)
-    written = with_lines(messages).select("message_id", "sent_at", "role", own_text(F.col("lines")).alias("text"))
-    texts = first_per_key(written, ["message_id"], ["sent_at", "text", "role"]).drop("sent_at")
-    places = _places(materialized(link_replies(messages, min_sentence_chars)))
+    parsed = materialized(_parsed(messages, min_sentence_chars))
+    texts = first_per_key(parsed.drop("passages"), ["message_id"], ["sent_at", "text", "role"]).drop("sent_at")
+    places = _places(materialized(_links(parsed)))
     columns = "thread_id", "conversation_id", "turn", "message_id", "parent_id", "role", "text"
     return texts.join(places, "message_id").select(*columns)
 
@@ -70,9 +54,29 @@ def chat_rows(turns: DataFrame, max_turns: int = MAX_TURNS_PER_ROW) -> DataFrame
     return parts.agg(F.count("*").alias("n_turns"), in_order.alias("messages"))
 
 
-def _identified(messages: DataFrame) -> DataFrame:
+def _parsed(messages: DataFrame, min_sentence_chars: int) -> DataFrame:
     sent_at = F.coalesce("sent_at", F.expr(_EARLIEST)).alias("sent_at")
-    return messages.select("message_id", sent_at, "role", "text").dropna(subset="message_id")
+    identified = messages.select("message_id", sent_at, "role", "text").dropna(subset="message_id")
+    return parse_messages(identified, min_sentence_chars)
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    passages = parsed.select("message_id", "sent_at", F.inline("passages"))
+    # The join of quotations to originals is a scan along each passage's history, which stays linear however
+    # many messages write and quote the same words. A message's quotations sort before its own passages.
+    marked = passages.withColumn("is_own", F.col("level") == 0)
+    writer = previous(F.when(F.col("is_own"), F.struct("sent_at", "message_id")))
+    credited = running_in_time(marked, ["passage"], ["sent_at", "message_id", "is_own"], origin=writer)
+    votes = (
+        credited.filter("not is_own and origin is not null")
+        .groupBy("message_id", "sent_at", "level", "origin")
+        .agg(F.sum("chars").alias("chars"))
+        .groupBy("message_id", "sent_at")
+        .agg(F.max(F.struct(-F.col("level"), "chars", "origin", "level")).alias("best"))
+        .selectExpr("message_id", "sent_at", "best.origin.message_id as parent_id", "best.level as quote_level")
+    )
+    first_sent = parsed.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"))
+    return first_sent.join(votes, ["message_id", "sent_at"], "left")
 
 
 def _places(links: DataFrame) -> DataFrame:
