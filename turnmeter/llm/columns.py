@@ -67,18 +67,17 @@ def row_key(id_column: str, *content: str) -> Column:
     return F.struct(row_id.isNull().alias("nameless"), row_id.alias("id"), F.xxhash64(*content).alias("content"))
 
 
-def take_copies(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+def take_copies(rows: DataFrame, key: Column, wanted: DataFrame, all_keys: DataFrame) -> DataFrame:
     """As many copies of each row as ``wanted`` says, which has one row of (``key``, ``copies``) per key.
 
-    Rows whose key is not wanted go. The rows are shuffled once, by a key that spreads equal texts.
+    Rows whose key is not wanted go. The rows are shuffled once, by a key that spreads equal texts. ``all_keys``
+    is a stored table with the ``key`` of every row. If it shows repeated rows, each task sends on only one row
+    per key, so that a flood of them never meets in the join.
     """
     names = key_name, copies, place = [unused_name(rows, name) for name in ("_key", "_copies", "_place")]
     counts = wanted.filter(F.col("copies") > 0).select("key", "copies").toDF(key_name, copies)
-    return (
-        rows.withColumn(key_name, key)
-        .join(counts, key_name)
-        .withColumn(place, F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)))
-        .filter(F.col(place) == 1)
-        .withColumn(place, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(*names)
-    )
+    keyed = rows.withColumn(key_name, key)
+    if not all_keys.groupBy("key").count().filter("count > 1").isEmpty():
+        among_repeats = F.row_number().over(Window.partitionBy(key_name).orderBy(key_name))
+        keyed = keyed.withColumn(place, among_repeats).filter(F.col(place) == 1)
+    return keyed.join(counts, key_name).withColumn(place, F.explode(F.sequence(F.lit(1), copies))).drop(*names)

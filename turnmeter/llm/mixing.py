@@ -66,25 +66,30 @@ def plan_mix(
     Repeated rows each count and each get a row. Other columns are not read.
     """
     names = F.col("key.id").alias(id_column), F.col("stratum.source").alias(source)
-    return _decisions(docs, mix, text, source, id_column).select(*names, "size", "source_size", "target", "copies")
+    decisions = _decisions(_units(docs, text, source, id_column), mix)
+    return decisions.select(*names, "size", "source_size", "target", "copies")
 
 
 def mix_documents(
     docs: DataFrame, mix: Mix, *, text: str = "text", source: str = "source", id_column: str = "doc_id"
 ) -> DataFrame:
     """The rows, unchanged, each as often as ``plan_mix`` takes it."""
-    wanted = _decisions(docs, mix, text, source, id_column).groupBy("key").agg(F.sum("copies").alias("copies"))
-    return take_copies(docs, _key(text, source, id_column), wanted)
+    units = _units(docs, text, source, id_column)
+    wanted = _decisions(units, mix).groupBy("key").agg(F.sum("copies").alias("copies"))
+    return take_copies(docs, _key(text, source, id_column), wanted, units)
 
 
 def _key(text: str, source: str, id_column: str) -> Column:
     return row_key(id_column, text, source)
 
 
-def _decisions(docs: DataFrame, mix: Mix, text: str, source: str, id_column: str) -> DataFrame:
+def _units(docs: DataFrame, text: str, source: str, id_column: str) -> DataFrame:
     # Inside a struct, a null source joins like any other.
     stratum, size = F.struct(F.col(source).alias("source")), word_count(F.col(text))
-    units = materialized(docs.select(_key(text, source, id_column), stratum, size).toDF("key", "stratum", "size"))
+    return materialized(docs.select(_key(text, source, id_column), stratum, size).toDF("key", "stratum", "size"))
+
+
+def _decisions(units: DataFrame, mix: Mix) -> DataFrame:
     totals = units.groupBy("stratum").agg(F.sum("size").alias("source_size"), F.count("*").alias("stratum_units"))
     sources = materialized(mix.weights(totals.withColumn("source", F.col("stratum.source"))))
     all_words, largest = sources.agg(F.sum("source_size"), F.max("stratum_units")).first()

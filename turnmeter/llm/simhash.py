@@ -71,9 +71,9 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_groups``: the one with the least id."""
-    leaders = _leaders(_fingerprints(docs, text, id_column, shingle_words), max_distance)
-    wanted = leaders.filter("node = leader").selectExpr("node as key", "1 as copies")
-    return take_copies(docs, row_key(id_column, text), wanted)
+    prints = _fingerprints(docs, text, id_column, shingle_words)
+    wanted = _leaders(prints, max_distance).filter("node = leader").selectExpr("node as key", "1 as copies")
+    return take_copies(docs, row_key(id_column, text), wanted, prints)
 
 
 def _fingerprints(docs: DataFrame, text: str, id_column: str, shingle_words: int) -> DataFrame:
