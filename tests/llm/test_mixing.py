@@ -82,3 +82,13 @@ def test_named_weights_leave_other_sources_out_and_stop_when_exhausted(spark):
 
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert not mixing.plan_mix(documents(spark, []), queries.TRAINING_MIX).collect()
+
+
+def test_a_flood_of_one_repeated_unit_is_dealt_over_all_blocks(spark):
+    units = spark.range(3_001).selectExpr(
+        "0 as stratum", "3001L as stratum_units", "greatest(id, 2000) as key", "7L as size", "0.25D as chance"
+    )
+    sizes = [size for _, size in cube.in_blocks(units, seed=0, block_units=100).groupBy("_block").count().collect()]
+    assert sum(sizes) == 3_001 and max(sizes) < 150
+    drawn = cube.balanced_sample(units, 3_001, seed=0, block_units=100)
+    assert dict(drawn.groupBy("chance").count().collect()) == {0: 2_251, 1: 750}

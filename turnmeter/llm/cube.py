@@ -42,9 +42,7 @@ def balanced_sample(units: DataFrame, largest_stratum: int, seed: int, block_uni
         return rows.groupBy("stratum", "_block").applyInArrow(settle_block, rows.schema)
 
     fan_in, blocks = max(2, block_units // _BALANCED_TOTALS), math.ceil(largest_stratum / block_units)
-    flying = units.withColumn("_hash", F.xxhash64("key", F.lit(seed)))
-    flying = flying.withColumn("_block", F.pmod("_hash", F.ceil(F.col("stratum_units") / block_units)))
-    parts, is_decided = [], F.col("chance").isin(0, 1)
+    flying, parts, is_decided = in_blocks(units, seed, block_units), [], F.col("chance").isin(0, 1)
     while blocks > 1:
         flown = materialized(settle(flying, land=False))
         parts.append(flown.filter(is_decided))
@@ -53,6 +51,19 @@ def balanced_sample(units: DataFrame, largest_stratum: int, seed: int, block_uni
     return reduce(lambda one, other: one.union(other), parts, settle(flying, land=True)).select(*units.columns)
 
 
+def in_blocks(units: DataFrame, seed: int, block_units: int) -> DataFrame:
+    """Add each unit's ``_hash``, and by it the ``_block`` of about ``block_units`` within its stratum.
+
+    Repeated units are counted and then numbered, a run per task, so that a flood of them is dealt out like others.
+    """
+    counted = units.groupBy(*units.columns).agg((F.count("*") - 1).alias("_last"))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(block_units))))
+    repeats = F.sequence("_first", F.least(F.col("_first") + block_units - 1, "_last"))
+    numbered = runs.repartition("key", "_first").withColumn("_repeat", F.explode(repeats))
+    hashed = numbered.select(*units.columns, F.xxhash64("key", F.lit(seed), F.nullifzero("_repeat")).alias("_hash"))
+    return hashed.withColumn("_block", F.pmod("_hash", F.ceil(F.col("stratum_units") / block_units)))
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move all disjoint triples at once, again and again, until at most two chances are neither 0 nor 1."""
     chances = chances.astype(float)
