@@ -53,6 +53,20 @@ def test_the_scan_finds_the_matches_of_the_pattern():
     assert pieces_of(texts).to_binary().to_pylist() == expected
 
 
+@pytest.mark.parametrize("max_bytes", [1, 7, 64])
+def test_a_scan_in_chunks_finds_the_same_pieces(max_bytes):
+    texts = ["".join(awkward_texts(1_500)), "", "語" * 200 + " " * 200 + "we're", *awkward_texts(200)]
+    chunks = Pretokenizer().piece_chunks(Ragged.from_binary(pa.array(texts)), max_bytes)
+    expected = [piece.encode() for text in texts for piece in regex.findall(PATTERN, text)]
+    assert [piece for chunk in chunks for piece in chunk.to_binary().to_pylist()] == expected
+
+
+def test_a_long_text_without_spaces_comes_in_bounded_chunks():
+    text = Ragged.from_binary(pa.array(["語語語。" * 5_000]))
+    sizes = [len(chunk.values) for chunk in Pretokenizer().piece_chunks(text, max_bytes=1_000)]
+    assert max(sizes) <= 1_000 and sum(sizes) == len(text.values)
+
+
 def test_every_code_point_is_encoded_as_by_the_library(vocabulary, library):
     points = [point for point in range(0x33000) if not 0xD800 <= point < 0xE000] + [0xE0001, 0x10FFFF]
     text = "".join(f"{chr(point)}'s1{chr(point)}" for point in points)

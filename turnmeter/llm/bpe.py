@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts, in the tasks that scan them.
 
 ``pretokenizer`` finds the pieces and ``merges`` their tokens. Only the vocabulary's tables, a few
-megabytes, are sent to the tasks, and nothing is shuffled.
+megabytes, are sent to the tasks, and nothing is shuffled. A long text is scanned and merged a chunk at a time.
 """
 
 from collections.abc import Iterator
@@ -33,9 +33,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(vocabulary)
         for texts in text_chunks(batches):
-            pieces = pretokenizer.pieces(texts)
-            ids = encoder.encode(pieces).joined(np.searchsorted(pieces.offsets, texts.offsets))
-            tokens = vocabulary.spell(ids.values)
+            found = np.concatenate([encoder.encode(pieces).values for pieces in pretokenizer.piece_chunks(texts)])
+            tokens = vocabulary.spell(found)
+            ids = Ragged(found, np.searchsorted(tokens.offsets, texts.offsets))
             offsets = (tokens.offsets[:-1] - np.repeat(texts.offsets[:-1], ids.lengths)).astype(np.int32)
             columns = [ids.to_lists(), Ragged(offsets, ids.offsets).to_lists(), tokens.joined(ids.offsets).to_binary()]
             yield pa.StructArray.from_arrays(columns[: len(fields)], list(fields))

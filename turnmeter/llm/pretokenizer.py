@@ -10,12 +10,13 @@ operations finds the state at every position (Ladner and Fischer, "Parallel Pref
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from turnmeter.llm.ragged import Ragged
+from turnmeter.llm.ragged import CHUNK_VALUES, Ragged
 
 # The code points with Unicode's White_Space property.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -29,6 +30,8 @@ _CLASSES = _LETTER, _NUMBER, _SYMBOL, _BLANK, _LAST_SPACE, _LAST_BLANK, _BEFORE_
 # within a contraction that has one or two letters to come.
 _STATES = *_RUNS, _LED, _CLOSED, _ONE_TO_COME, _TWO_TO_COME = range(8)
 _OPENS = {_LAST_SPACE: _LED, _LAST_BLANK: _CLOSED, _BEFORE_ONE: _ONE_TO_COME, _BEFORE_TWO: _TWO_TO_COME}
+# Cutting a text short changes at most so many pieces before the cut, as when 're becomes ' and r.
+_UNSETTLED_PIECES = 2
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -72,6 +75,24 @@ class Pretokenizer:
         starts = np.flatnonzero(_look_up(self._starts_piece, before, kinds))
         return Ragged(texts.values, np.append(byte_offsets[starts], len(texts.values)))
 
+    def piece_chunks(self, texts: Ragged, max_bytes: int = CHUNK_VALUES) -> Iterator[Ragged]:
+        """The same ``pieces`` in order, found ``max_bytes`` at a time. Only a longer piece makes a longer chunk.
+
+        The pattern never looks back, so a scan can start afresh wherever a piece begins.
+        """
+        start, width = 0, max_bytes
+        while (stop := start + width) < len(texts.values):
+            while texts.values[stop] & 0xC0 == 0x80:
+                stop -= 1
+            pieces = self.pieces(texts.stretch(start, stop))
+            if len(pieces) > _UNSETTLED_PIECES:
+                settled = pieces.rows(0, len(pieces) - _UNSETTLED_PIECES)
+                yield settled
+                start, width = start + len(settled.values), max_bytes
+            else:
+                width *= 2
+        yield self.pieces(texts.stretch(start, len(texts.values)))
+
     def _classify(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
         kinds = self._classes.take(points)
         before_other = np.roll(kinds != _BLANK, -1)

@@ -42,14 +42,20 @@ class Ragged:
         offsets = self.offsets[start : stop + 1]
         return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def stretch(self, start: int, stop: int) -> Ragged:
+        """The values from ``start`` up to ``stop``. Each row keeps those of its own that lie there, if any."""
+        return Ragged(self.values[start:stop], self.offsets.clip(start, stop) - start)
+
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, which may repeat."""
         starts = self.offsets[rows]
         lengths = self.offsets[rows + 1] - starts
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        sources = np.repeat(starts - offsets[:-1], lengths)
-        sources += np.arange(len(sources))
-        return Ragged(self.values[sources], offsets)
+        taken = Ragged.from_lengths(np.empty(lengths.sum(), self.values.dtype), lengths)
+        for chunk in taken.chunks():
+            sources = np.repeat(starts[: len(chunk)] - chunk.offsets[:-1], chunk.lengths)
+            sources += np.arange(len(sources))
+            chunk.values[:], starts = self.values[sources], starts[len(chunk) :]
+        return taken
 
     def followed_by(self, other: Ragged) -> Ragged:
         offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
