@@ -60,6 +60,18 @@ def test_a_flood_of_copies_is_spread_and_written_in_slot_order(spark, tmp_path):
     assert_even_and_gapless(found, 5)
 
 
+@pytest.mark.parametrize("flood_id", [7, None])
+def test_a_flood_of_rows_that_even_share_their_id_is_spread(spark, flood_id):
+    rows = [(flood_id, prose(0, 30), ["aa", None][n % 4 // 2]) if n % 2 else (n, prose(n, n % 50)) for n in range(600)]
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    plan = sharding.plan_shards(docs, sharding.text_layout(), shards=5)
+    placed, again = (sharding.assign_shards(docs.repartition(tasks), plan) for tasks in (3, 7))
+    assert tuples(placed, "doc_id", "text", "lang") == tuples(docs, "doc_id", "text", "lang")
+    places = tuples(placed, "shard", "slot", "offset", "n_chars", "doc_id")
+    assert_even_and_gapless([(shard, slot, offset, chars + 1) for shard, slot, offset, chars, _ in places], 5)
+    assert places == tuples(again, "shard", "slot", "offset", "n_chars", "doc_id")
+
+
 def test_odd_rows_each_get_a_slot(spark):
     docs, by_text = with_clashes(documents(spark, odd_rows())), sharding.text_layout()
     wild = F.expr("double(case doc_id when 1 then 'nan' when 2 then 'inf' when 3 then '-inf' end)")

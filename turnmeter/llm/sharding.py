@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from turnmeter.operators.reuse import computed_once, staged
 _FEWEST_CHUNKS = 4096
 _CHUNK_BYTES = 32 * 2**20
 _FARTHEST = 1e300
+# More rows than this with one group and id are shared among tasks, however little they weigh.
+_MOST_UNNUMBERED_REPEATS = 2**16
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class ShardPlan:
     layout: Layout
     tree: KdTree
     total_bytes: int
+    numbers_repeats: bool
 
 
 def category(name: str) -> Column:
@@ -70,15 +74,18 @@ def plan_shards(
     """Split until shards are down to ``target_bytes``, or into a given number of ``shards``.
 
     Each shard is within the largest row's size of the mean. A group stays in one shard unless that would
-    break this, as a flood of copies would. Rows that agree in group and id are never parted, and where there
-    are few rows some shards stay empty.
+    break this, as a flood of copies would. If the rows of such a flood also share their id, or have none, they are
+    numbered to tell them apart, which costs one more shuffle. Where there are few rows some shards stay empty.
     """
     if (target_bytes is None) == (shards is None):
         raise ValueError("give either target_bytes or shards")
     with staged(rows.select(layout.point.alias("point"), layout.weight.alias("weight"))) as points:
         total, largest = (value or 0 for value in points.agg(F.sum("weight"), F.max("weight")).first())
         leaves = max(1, math.ceil(total / target_bytes)) if shards is None else shards
-        return ShardPlan(layout, grow_tree(points, len(layout.dimensions), leaves, slack=largest / 2), total)
+        has_flood = _has_flood(points, largest)
+        with staged(_told_apart(points)) if has_flood else nullcontext(points) as divisible:
+            tree = grow_tree(divisible, len(layout.dimensions), leaves, slack=largest / 2)
+    return ShardPlan(layout, tree, total, numbers_repeats=has_flood)
 
 
 def assign_shards(rows: DataFrame, plan: ShardPlan, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
@@ -90,7 +97,9 @@ def assign_shards(rows: DataFrame, plan: ShardPlan, columns: Sequence[Column | s
     layout, leaves = plan.layout, plan.tree.leaves
     chunks = math.ceil(max(_FEWEST_CHUNKS, plan.total_bytes / _CHUNK_BYTES) / leaves)
     packed = rows.select(F.struct(*columns), layout.weight, layout.point).toDF("row", "weight", "point")
-    placed = computed_once(computed_once(packed, "point", F.col("point")), "shard", plan.tree.leaf_of(F.col("point")))
+    points = computed_once(packed, "point", F.col("point"))
+    divisible = _told_apart(points) if plan.numbers_repeats else points
+    placed = computed_once(divisible, "shard", plan.tree.leaf_of(F.col("point")))
     drawn = placed.select("row", "weight", "shard", uniform("point").alias("draw"))
     counts = {"slot": sum_before(F.lit(1)), "offset": sum_before(F.col("weight"))}
     slotted = running(drawn, ["shard"], F.floor(F.col("draw") * chunks), ["draw"], **counts)
@@ -104,3 +113,22 @@ def write_shards(rows: DataFrame, plan: ShardPlan, path: str) -> None:
     """Write the rows as Parquet to a new folder, with one file per shard in the order of its slots."""
     slotted = assign_shards(rows, plan).repartitionById(plan.tree.leaves, "shard")
     slotted.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+
+
+def _has_flood(points: DataFrame, largest: int) -> bool:
+    """Whether the rows at any one point would unbalance a shard or overload a task."""
+    totals = points.groupBy(F.xxhash64("point")).agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
+    return not totals.filter(f"weight > {largest} or rows > {_MOST_UNNUMBERED_REPEATS}").isEmpty()
+
+
+def _told_apart(points: DataFrame) -> DataFrame:
+    """Number the rows of equal ``point`` and ``weight``, and draw the point's last part from that number.
+
+    Each input partition's share of a flood is numbered in a chunk of its own. The partitioning decides which of
+    the rows gets which number, but never which points result.
+    """
+    content = F.xxhash64(F.struct(*points.columns).cast("string"))
+    keyed = points.withColumns({"tie": F.xxhash64("point", "weight"), "content": content})
+    numbered = running(keyed, ["tie"], F.spark_partition_id(), ["content"], repeat=sum_before(F.lit(1)))
+    point = F.array_append(F.slice("point", 1, F.size("point") - 1), uniform("tie", "repeat"))
+    return numbered.withColumn("point", point).select(*points.columns)
