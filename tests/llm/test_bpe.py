@@ -1,6 +1,8 @@
 import base64
 import hashlib
 import os
+import string
+import tracemalloc
 from pathlib import Path
 from random import Random
 
@@ -67,6 +69,26 @@ def test_a_long_text_without_spaces_comes_in_bounded_chunks():
     assert max(sizes) <= 1_000 and sum(sizes) == len(text.values)
 
 
+def test_long_words_are_merged_as_by_the_library(vocabulary, library):
+    random, alphabets = Random(1), ["a", "ab", "the", " ", "-=.", "01", "etaoinsr", "éèñü", "日本語の", "\n "]
+    words = ["".join(random.choices(alphabet, k=random.randint(49, 700))) for alphabet in alphabets * 50]
+    expected = [token for word in words for token in library.encode_ordinary(word)]
+    assert PieceEncoder(vocabulary).encode(pieces_of(words)).values.tolist() == expected
+
+
+def test_a_huge_word_is_merged_in_little_memory(vocabulary):
+    word, encoder = "".join(Random(1).choices(string.ascii_lowercase, k=100_000)), PieceEncoder(vocabulary)
+    encoder.encode(pieces_of([word[:100]]))
+    pieces = pieces_of([word])
+    tracemalloc.start()
+    try:
+        encoder.encode(pieces)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * len(word)
+
+
 def test_every_code_point_is_encoded_as_by_the_library(vocabulary, library):
     points = [point for point in range(0x33000) if not 0xD800 <= point < 0xE000] + [0xE0001, 0x10FFFF]
     text = "".join(f"{chr(point)}'s1{chr(point)}" for point in points)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ MAX_ARRAY_PIECE = 48
 CACHED_PIECES = 2**17
 
 _NO_MERGE = np.iinfo(np.int32).max
+_ABSORBED = -1
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -86,7 +88,7 @@ class PieceEncoder:
         ids, starts, lengths = self._vocabulary.byte_ids[pieces.values], pieces.offsets[:-1], pieces.lengths
         counts = lengths.copy()
         for piece in np.flatnonzero(lengths > MAX_ARRAY_PIECE):
-            merged = self._merge_long(ids[starts[piece] : starts[piece] + lengths[piece]].tolist())
+            merged = self._merge_long(ids[starts[piece] : starts[piece] + lengths[piece]])
             ids[starts[piece] : starts[piece] + len(merged)], counts[piece] = merged, len(merged)
 
         # Pieces of equal length form a matrix. After a merge in each row they join those that are one shorter.
@@ -110,22 +112,34 @@ class PieceEncoder:
         pairs = left * np.int64(len(self._vocabulary.tokens)) + right
         return self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
 
-    def _merge_long(self, ids: list[int | None]) -> list[int]:
-        """Merge along a linked list. A heap entry is stale once either of its two tokens has changed."""
-        end, base = len(ids), len(self._vocabulary.tokens)
-        after, before, heap = list(range(1, end + 1)), list(range(-1, end)), []
+    def _merge_long(self, piece: np.ndarray) -> np.ndarray:
+        """Merge along a linked list in flat arrays, so that even a word of megabytes takes little memory.
+
+        A heap entry is one number made of a pair's rank and place. It is stale once that place has another rank.
+        """
+        end, base, rank_of = len(piece), len(self._vocabulary.tokens), self._rank_by_pair.get
+        first_ranks = np.append(self._ranks(piece[:-1], piece[1:]), np.int32(_NO_MERGE))
+        heap = np.sort((first_ranks * np.int64(end) + np.arange(end))[first_ranks != _NO_MERGE]).tolist()
+        ids, ranks = memoryview(piece.copy()), memoryview(first_ranks)
+        after, before = (memoryview(np.arange(step, end + 1 + step, dtype=np.int32)) for step in (1, -1))
 
         def offer(left: int, right: int) -> None:
-            if left >= 0 and right < end and (pair := ids[left] * base + ids[right]) in self._pairs:
-                heapq.heappush(heap, (int(self._merged[self._pairs.get_loc(pair)]), left, right, ids[left], ids[right]))
+            ranks[left] = rank = rank_of(ids[left] * base + ids[right], _NO_MERGE) if right < end else _NO_MERGE
+            if rank != _NO_MERGE:
+                heapq.heappush(heap, rank * end + left)
 
-        for place in range(end):
-            offer(place, place + 1)
         while heap:
-            rank, left, right, left_id, right_id = heapq.heappop(heap)
-            if ids[left] == left_id and ids[right] == right_id:
-                ids[left], ids[right] = rank, None
+            rank, left = divmod(heapq.heappop(heap), end)
+            if ranks[left] == rank:
+                right = after[left]
+                ids[left], ids[right], ranks[right] = rank, _ABSORBED, _NO_MERGE
                 after[left], before[after[right]] = after[right], left
-                offer(before[left], left)
                 offer(left, after[left])
-        return [token for token in ids if token is not None]
+                if left:
+                    offer(before[left], left)
+        merged = np.asarray(ids)
+        return merged[merged != _ABSORBED]
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._vocabulary.pairs.tolist(), self._vocabulary.merged.tolist()))
