@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnmeter.llm import language, mixing, quality, simhash
 from turnmeter.llm.queries import TRAINING_MIX, tokenized
 from turnmeter.llm.tables import read_table, spread_documents
-from turnmeter.operators.reuse import materialized
+from turnmeter.operators.reuse import iterated
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result in the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``<sf_dir>/documents.parquet``, storing each result in the cluster's shared folder.
+
+    A result is removed once the next is written, so the folder never holds more than two versions of the corpus.
+    """
+    waiting = [stage for _, stage in STAGES]
+
+    def apply_next(docs: DataFrame) -> DataFrame | None:
+        return waiting.pop(0)(spark, docs, sf_dir) if waiting else None
+
+    return iterated(apply_next(read_table(spark, sf_dir, "documents")), apply_next)
