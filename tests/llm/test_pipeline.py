@@ -1,6 +1,8 @@
 import hashlib
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -42,6 +44,15 @@ def test_a_later_stage_copes_with_rows_that_the_first_would_drop(spark, tmp_path
     assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
 
 
+def test_a_run_leaves_its_input_and_no_other_copy_of_the_texts(spark, tmp_path):
+    path, shared = str(tmp_path / "documents.parquet"), Path(spark.conf.get("spark.checkpoint.dir"))
+    documents(spark, [(number, prose(number, 80), "aa", "web") for number in range(20)]).write.parquet(path)
+    earlier = set(shared.rglob("*.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 30
+    assert not [file for file in set(shared.rglob("*.parquet")) - earlier if "text" in pq.read_schema(file).names]
+    assert spark.read.parquet(path).count() == 20
+
+
 def test_an_empty_table_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))

@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose, with_clashes
@@ -48,6 +49,15 @@ def test_a_quotation_has_the_passages_of_its_original(spark):
     assert not re.search("Python|Pandas|Exchange", parsed._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "\n", "\n ", "é. ", "?", "wrote: ", "schrieb "])
+def test_a_very_long_monotonous_text_is_found_in_its_quotation(spark, unit):
+    text = f"Start\n{unit * 200_000}end"
+    reply = "> " + text.replace("\n", "\n> ") + "\n>> Older."
+    parsed = quotes.parse_messages(frame(spark, MESSAGES, [(1, at(), text), (2, at(), reply)]))
+    (_, written), (_, quoted) = tuples(parsed, "message_id", "passages.passage")
+    assert written and quoted[:-1] == written
+
+
 def test_the_archive_is_read_once(spark):
     reads = spark.sparkContext.accumulator(0)
     count_read = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
