@@ -147,6 +147,14 @@ def test_a_meta_member_counts_once_per_row_whatever_its_value_holds(check):
     check("meta_key_profile", expected, usage_events=[event(source="other", meta=meta) for meta in metas])
 
 
+def test_huge_meta_that_is_cut_off_or_repeats_its_members_is_profiled(check):
+    # Both texts are made up, the first broken on purpose.
+    cut_off = '{"log": "' + r'\"x\" ' * 200_000
+    repeated = "{" + '"a": 1, ' * 100_000 + '"b": true, ' * 100_000 + '"b": "last"}'
+    expected = [("other", "message", *member, 1, at(), at()) for member in [("a", "number"), ("b", "string")]]
+    check("meta_key_profile", expected, usage_events=[event(source="other", meta=meta) for meta in (cut_off, repeated)])
+
+
 def test_every_feed_and_every_single_fault_is_in_the_rejection_summary(check):
     expected = [
         ("transcript_lines", "line is not a JSON object", 1, 0.25),

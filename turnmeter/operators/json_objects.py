@@ -14,7 +14,8 @@ STRICT_JSON = {
 }
 
 _END_MARK = "end_mark"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A string that is cut off matches too, or it would be searched again from each of its escaped quotes.
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 # The first character of a JSON value tells its type; any other begins a number. Strings are marked with s.
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -30,19 +31,21 @@ def with_object(rows: DataFrame, name: str, text: Column, members: Schema) -> Da
 def with_member_types(rows: DataFrame, text: Column) -> DataFrame:
     """Each row once per top-level ``member`` of ``text``, with its ``json_type``; of repeats, the last."""
     # Read as text, the string "7" and the number 7 look alike. So all strings, and with them all names, get a mark.
-    parsed = _with_only_value(rows, "_members", F.regexp_replace(text, _STRING, '"s$1"'), "map<string,string>")
-    entries = F.expr("""
-        if(size(array_distinct(map_keys(_members))) = size(_members), map_entries(_members), filter(
-            reverse(map_entries(_members)),
-            (entry, place) -> array_position(reverse(map_keys(_members)), entry.key) = place + 1
+    parsed = _with_only_value(rows, "_members", F.regexp_replace(text, _STRING, '"s$1'), "map<string,string>")
+    by_name = F.expr("""
+        sort_array(transform(
+            map_entries(_members),
+            (entry, place) -> named_struct('key', entry.key, 'place', place, 'first', left(entry.value, 1))
         ))
     """)
-    first = F.left("_members.value", F.lit(1))
+    last_of_each = F.expr("filter(_members, (entry, place) -> entry.key is distinct from get(_members, place + 1).key)")
+    members = computed_once(parsed, "_members", by_name).withColumn("_members", F.explode(last_of_each))
+    first = F.col("_members.first")
     json_type = F.when(first.isNull(), "null")
     for character, name in _JSON_TYPES.items():
         json_type = json_type.when(first == character, name)
     described = {"member": F.substr("_members.key", F.lit(2)), "json_type": json_type.otherwise("number")}
-    return parsed.withColumn("_members", F.explode(entries)).withColumns(described).drop("_members")
+    return members.withColumns(described).drop("_members")
 
 
 def with_meta(events: DataFrame, members: Schema, only: Column | None = None) -> DataFrame:
