@@ -105,3 +105,28 @@ def test_odd_messages_have_a_defined_place(spark):
         (7, 6, 1, None, ""),
     ]
     assert not threads.chat_rows(threads.conversation_turns(messages.limit(0))).collect()
+
+
+def parents_of(spark, *texts: str) -> list[int | None]:
+    messages = frame(spark, MESSAGES, [(number, at(number), text) for number, text in enumerate(texts)])
+    return [parent for _, parent in tuples(threads.link_replies(messages), "message_id", "parent_id")]
+
+
+def test_a_passage_counts_for_all_its_writers(spark):
+    shared, first, second, unquoted = prose(1, 40), prose(2, 9), prose(3, 9), prose(4, 9)
+    originals = f"{shared}\n\n{first}", f"{shared}\n\n{second}\n\n{unquoted}", shared, first, second
+    replies = f"> {shared}\n>\n> {first}\nAll of it.", f"> {shared}\n>\n> {second}\nPart of it."
+    assert parents_of(spark, *originals, *replies)[5:] == [0, 1]
+
+
+@pytest.mark.parametrize("unquoted", ["", "\n\nSent from a telephone with very small keys."])
+def test_interleaved_conversations_with_equal_turns_come_back_apart(spark, unquoted):
+    talks = [[f"{QUESTION} {prose(n, 9)}", QUESTION, prose(10 + n, 9), "Thanks."] for n in range(3)]
+    rows = []
+    for number, talk in enumerate(talks):
+        for turn, text in enumerate(talk):
+            quoted = "".join(f"\n{'>' * level} {talk[turn - level]}" for level in (1, 2) if level <= turn)
+            rows.append((10 * number + turn, at(10 * turn + number), text + unquoted + quoted))
+    turns = threads.conversation_turns(frame(spark, MESSAGES, rows))
+    expected = [(10 * n, turn, text + unquoted) for n, talk in enumerate(talks) for turn, text in enumerate(talk)]
+    assert tuples(turns, "conversation_id", "turn", "text") == expected

@@ -27,6 +27,17 @@ def parse_messages(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_C
     return _with_lines(messages).withColumns({"text": _own_text(F.col("lines")), "passages": passages}).drop("lines")
 
 
+def quoted_pieces(parsed: DataFrame, key: str) -> DataFrame:
+    """What to look for to find the source of a quotation: ``key``, ``level``, the hash ``piece`` and its ``chars``."""
+    passages = parsed.select(key, F.inline("passages")).filter("level > 0")
+    return passages.selectExpr(key, "level", "passage as piece", "chars")
+
+
+def held_pieces(parsed: DataFrame, key: str) -> DataFrame:
+    """``key``, ``level`` and ``piece`` for every piece that a quotation of the message can have."""
+    return parsed.select(key, F.inline("passages")).selectExpr(key, "level", "passage as piece")
+
+
 def _with_lines(messages: DataFrame) -> DataFrame:
     """Replace ``text`` by ``lines`` of quote ``level`` and ``content``, without those that introduce a quotation."""
 

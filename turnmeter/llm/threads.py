@@ -11,10 +11,10 @@ A null text counts as empty, a null time as before all others, and equal times a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnmeter.llm.parents import find_parents, with_whole_hashes
 from turnmeter.llm.quotes import MIN_SENTENCE_CHARS, parse_messages
 from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.joins import lookup
-from turnmeter.operators.ordered import previous, running_in_time
 from turnmeter.operators.reuse import iterated, materialized
 
 MAX_TURNS_PER_ROW = 256
@@ -25,9 +25,10 @@ _EARLIEST = "timestamp_ntz '0001-01-01 00:00:00'"
 def link_replies(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
     """Per message: ``sent_at``, the ``parent_id`` that it replies to, and the ``quote_level`` that shows it.
 
-    A quoted passage is credited to the latest earlier message that wrote it. The parent is the one credited with
-    the most characters at the shallowest level, the latest among equals. So if a parent is missing from the
-    archive, a nested quotation still leads to an ancestor. A message that quotes nothing known has no parent.
+    The parent is the earlier message that wrote most of the shallowest quoted level. A passage counts for all who
+    wrote it, with its characters divided by their number. Ties go to the one that itself quotes most of the deeper
+    levels, then to one that is quoted in full, then to the latest. If a parent is missing from the archive, a
+    nested quotation still leads to an ancestor. A message that quotes nothing known has no parent.
     """
     return _links(materialized(_parsed(messages, min_sentence_chars).drop("role", "text")))
 
@@ -57,26 +58,12 @@ def chat_rows(turns: DataFrame, max_turns: int = MAX_TURNS_PER_ROW) -> DataFrame
 def _parsed(messages: DataFrame, min_sentence_chars: int) -> DataFrame:
     sent_at = F.coalesce("sent_at", F.expr(_EARLIEST)).alias("sent_at")
     identified = messages.select("message_id", sent_at, "role", "text").dropna(subset="message_id")
-    return parse_messages(identified, min_sentence_chars)
+    return with_whole_hashes(parse_messages(identified, min_sentence_chars))
 
 
 def _links(parsed: DataFrame) -> DataFrame:
-    passages = parsed.select("message_id", "sent_at", F.inline("passages"))
-    # The join of quotations to originals is a scan along each passage's history, which stays linear however
-    # many messages write and quote the same words. A message's quotations sort before its own passages.
-    marked = passages.withColumn("is_own", F.col("level") == 0)
-    writer = previous(F.when(F.col("is_own"), F.struct("sent_at", "message_id")))
-    credited = running_in_time(marked, ["passage"], ["sent_at", "message_id", "is_own"], origin=writer)
-    votes = (
-        credited.filter("not is_own and origin is not null")
-        .groupBy("message_id", "sent_at", "level", "origin")
-        .agg(F.sum("chars").alias("chars"))
-        .groupBy("message_id", "sent_at")
-        .agg(F.max(F.struct(-F.col("level"), "chars", "origin", "level")).alias("best"))
-        .selectExpr("message_id", "sent_at", "best.origin.message_id as parent_id", "best.level as quote_level")
-    )
     first_sent = parsed.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"))
-    return first_sent.join(votes, ["message_id", "sent_at"], "left")
+    return first_sent.join(find_parents(parsed), ["message_id", "sent_at"], "left")
 
 
 def _places(links: DataFrame) -> DataFrame:
