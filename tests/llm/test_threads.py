@@ -1,7 +1,9 @@
 """All messages are made up."""
 
+import math
 import re
 from datetime import datetime
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -130,3 +132,38 @@ def test_interleaved_conversations_with_equal_turns_come_back_apart(spark, unquo
     turns = threads.conversation_turns(frame(spark, MESSAGES, rows))
     expected = [(10 * n, turn, text + unquoted) for n, talk in enumerate(talks) for turn, text in enumerate(talk)]
     assert tuples(turns, "conversation_id", "turn", "text") == expected
+
+
+def test_short_sentences_and_trimmed_lines_find_their_writer(spark):
+    report = "Hello all. Is build 4711 broken? The nightly job, which signs our packages, has stopped twice this week."
+    other = "Hello all. The canteen will stay closed on Friday because of repairs."
+    replies = [
+        "> Is build 4711 broken?\nYes.",
+        "> job, which signs our\n> packages, has stopped\nI saw that.",
+        "> our packages\nWhich ones?",
+        "> Hello all. This mail never reached the archive at any time.\nA pity.",
+        "> Hello all. Nor did this one get here, for some reason.\n>> Is build 4711 broken?\nStill?",
+    ]
+    assert parents_of(spark, report, other, *replies) == [None, None, 0, 0, 0, None, 0]
+
+
+def test_the_parents_are_those_of_comparing_all_pairs(spark):
+    random = Random(7)
+    pool = [f"{'w' * number}ord" for number in range(1, 13)]
+    # Each message has a word of its own, so none is quoted in full.
+    mails = [[{f"own{n}", *random.sample(pool, 4)}, *(set(random.sample(pool, 3)) for _ in "12")] for n in range(60)]
+
+    def weight(words: set[str], depth: int) -> int:
+        return sum(math.ceil(len(word) * 10**6 / sum(word in mail[depth] for mail in mails)) for word in words)
+
+    def best(reply: int) -> int | None:
+        scores = [
+            (-level, own, weight(mails[reply][2] & mail[1], 1) if level == 1 else 0, number)
+            for number, mail in enumerate(mails[:reply])
+            for level in (1, 2)
+            if (own := weight(mails[reply][level] & mail[0], 0))
+        ]
+        return max(scores)[-1] if scores else None
+
+    texts = ["\n".join(">" * level + ". ".join(sorted(words)) for level, words in enumerate(mail)) for mail in mails]
+    assert parents_of(spark, *texts) == list(map(best, range(len(mails))))

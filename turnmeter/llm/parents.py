@@ -14,6 +14,10 @@ from turnmeter.llm.quotes import held_pieces, quoted_pieces
 from turnmeter.operators.ordered import max_before, running_in_time
 from turnmeter.operators.reuse import materialized
 
+# A stock phrase amid text that nobody wrote is a chance match. So a parent must weigh as much as the quoted
+# words that nobody wrote, or as this many characters that it alone wrote.
+CHANCE_CHARS = 30
+
 # Weights are whole millionths of a character, so that their sums do not depend on the order of the rows.
 _UNIT = 1_000_000
 _SEARCH = ["quotation", "level"]
@@ -78,13 +82,19 @@ def _matched_by_pieces(matched: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _clues(searches: DataFrame, quoted: DataFrame, held: DataFrame) -> DataFrame:
-    """The pieces that the writer of a quotation's ``level`` would hold, at which ``depth``, and their weights."""
+    """The pieces that the writer of a quotation's ``level`` would hold, at which ``depth``, and their weights.
+
+    ``needed`` is the weight that tells the writer from a chance match.
+    """
     pieces = searches.join(quoted.withColumnRenamed("level", "depth"), "quotation")
     below = pieces.withColumn("depth", F.col("depth") - F.col("level")).filter("depth >= 0")
     counts = held.groupBy(*_CLUE).agg(F.count("*").alias("holders"), F.min("origin").alias("earliest"))
-    weight = f"ceil(double(chars) * {_UNIT} / holders)"
+    weight = f"ceil(chars * {_UNIT} / holders)"
     weights = {"own": F.expr(f"if(depth = 0, {weight}, 0)"), "nested": F.expr(f"if(depth > 0, {weight}, 0)")}
-    return materialized(below.join(counts, _CLUE).withColumns(weights))
+    unwritten = F.expr(f"if(depth = 0 and is_run and holders is null, floor(chars * {_UNIT}), 0)")
+    needed = F.least(F.sum(unwritten).over(Window.partitionBy(*_SEARCH)), F.lit(CHANCE_CHARS * _UNIT))
+    weighed = below.join(counts, _CLUE, "left").withColumns({**weights, "needed": F.greatest(needed, F.lit(1))})
+    return materialized(weighed.dropna(subset="holders"))
 
 
 def _contenders(clues: DataFrame, held: DataFrame) -> DataFrame:
@@ -106,12 +116,13 @@ def _contenders(clues: DataFrame, held: DataFrame) -> DataFrame:
     commoner = Window.partitionBy(*_SEARCH).orderBy(rarity.desc()).rowsBetween(Window.unboundedPreceding, 0)
     reach = F.struct(*(F.sum(name).over(commoner).alias(name) for name in ("own", "nested")))
     ranked = clues.withColumn("reach", reach).join(bars, _SEARCH, "left")
-    deciding = ranked.filter("reach.own > 0 and (bar is null or reach >= bar)")
-    return _scored(deciding.join(held, _CLUE).filter("origin < last"), clues, held).filter("score.own > 0")
+    deciding = ranked.filter("reach.own >= needed and (bar is null or reach >= bar)")
+    return _scored(deciding.join(held, _CLUE).filter("origin < last"), clues, held)
 
 
 def _scored(candidates: DataFrame, clues: DataFrame, held: DataFrame) -> DataFrame:
     """Each candidate's ``score``: the weight of the clues that it wrote, then of those that it quotes."""
     pairs = candidates.select(*_SEARCH, "origin").distinct().join(clues, _SEARCH)
     score = F.struct(F.sum("own").alias("own"), F.sum("nested").alias("nested"))
-    return pairs.join(held, ["origin", *_CLUE], "left_semi").groupBy(*_SEARCH, "origin").agg(score.alias("score"))
+    found = pairs.join(held, ["origin", *_CLUE], "left_semi").groupBy(*_SEARCH, "origin", "needed")
+    return found.agg(score.alias("score")).filter("score.own >= needed")

@@ -7,35 +7,58 @@ from turnmeter.operators.reuse import computed_once
 
 # How the line that introduces a quotation ends, in English, German, French and Spanish.
 ATTRIBUTION = r"(?:wrote|writes|schrieb[^:]{0,200}|a écrit|escribió)\s?:\s*$"
-# Shorter sentences occur in too many messages to tell where a quotation is from.
-MIN_SENTENCE_CHARS = 30
+# A part of a sentence is found by its runs of this many words, or as one run if it has fewer.
+RUN_WORDS = 4
 
 # White space other than a lone blank, which needs no replacing.
 _ODD_SPACE = r"[\h\r](?:[\h\r]+|(?<! ))"
 _SENTENCE_END = r"[.!?] "
+# A quotation that is trimmed at a word often loses the marks beside it.
+_PUNCTUATION = ".,;:!?…()[]\"'"
 
 
-def parse_messages(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
+def parse_messages(messages: DataFrame) -> DataFrame:
     """Cut ``text`` down to what the sender wrote, and add the ``passages`` of all its levels.
 
-    Each has its quote ``level``, the hash ``passage``, and its ``chars``. Passages are the long sentences of each
-    paragraph, so that a part of one can be quoted, or the whole paragraph if it has none. Case, white space and
-    the wrapping of lines make no difference. A null text counts as empty.
+    Passages are the sentences of each paragraph, however short. Each has its quote ``level``, the hash ``passage``,
+    its ``chars`` and its ``words``. Case, white space and the wrapping of lines make no difference. A null text
+    counts as empty.
     """
-    paragraphs = _paragraphs(F.col("lines"))
-    passages = F.flatten(F.transform(_with_sentences(paragraphs, min_sentence_chars), _passages))
+    passages = F.flatten(F.transform(_paragraphs(F.col("lines")), _passages))
     return _with_lines(messages).withColumns({"text": _own_text(F.col("lines")), "passages": passages}).drop("lines")
 
 
 def quoted_pieces(parsed: DataFrame, key: str) -> DataFrame:
-    """What to look for to find the source of a quotation: ``key``, ``level``, the hash ``piece`` and its ``chars``."""
+    """What to look for to find the source of a quotation: its sentences, and their runs of words.
+
+    Each has the message's ``key``, its ``level``, the hash ``piece``, ``chars`` and ``is_run``. Runs overlap, so
+    those of a sentence share its characters.
+    """
     passages = parsed.select(key, F.inline("passages")).filter("level > 0")
-    return passages.selectExpr(key, "level", "passage as piece", "chars")
+    sentences = passages.selectExpr(key, "level", "passage as piece", "double(chars) as chars", "false as is_run")
+    count = F.greatest(F.col("n_words") - RUN_WORDS + 1, F.lit(1))
+    runs = _runs(passages, key).filter(F.col("place") < count)
+    return sentences.union(runs.select(key, "level", _run_hash(RUN_WORDS), F.col("chars") / count, F.lit(True)))
 
 
 def held_pieces(parsed: DataFrame, key: str) -> DataFrame:
     """``key``, ``level`` and ``piece`` for every piece that a quotation of the message can have."""
-    return parsed.select(key, F.inline("passages")).selectExpr(key, "level", "passage as piece")
+    passages = parsed.select(key, F.inline("passages"))
+    hashes = F.array(*map(_run_hash, range(1, RUN_WORDS + 1)))
+    runs = _runs(passages, key).select(key, "level", F.explode(hashes).alias("piece"))
+    return runs.union(passages.select(key, "level", "passage"))
+
+
+def _runs(passages: DataFrame, key: str) -> DataFrame:
+    """A row per word, with the hashed words of the ``run`` that starts at its ``place``; null past the end."""
+    words = F.transform(F.split("words", " "), lambda word: F.xxhash64(F.btrim(word, F.lit(_PUNCTUATION))))
+    hashed = computed_once(passages, "words", words).withColumn("n_words", F.size("words"))
+    shifted = (F.slice("words", step + 1, F.col("n_words")).alias(f"word_{step}") for step in range(RUN_WORDS))
+    return hashed.select(key, "level", "chars", "n_words", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
+
+
+def _run_hash(length: int) -> Column:
+    return F.xxhash64(*(f"run.word_{step}" for step in range(length)))
 
 
 def _with_lines(messages: DataFrame) -> DataFrame:
@@ -87,19 +110,10 @@ def _paragraphs(lines: Column) -> Column:
     return F.filter(F.transform(F.split(unwrapped, "\n"), parse), lambda paragraph: paragraph["words"] != "")
 
 
-def _with_sentences(paragraphs: Column, min_chars: int) -> Column:
-    def add(paragraph: Column) -> Column:
-        sentences = F.split(paragraph["words"], _SENTENCE_END)
-        return paragraph.withField("sentences", F.filter(sentences, lambda sentence: F.length(sentence) >= min_chars))
-
-    return F.transform(paragraphs, add)
-
-
 def _passages(paragraph: Column) -> Column:
     def describe(words: Column) -> Column:
-        passage = F.xxhash64(F.rtrim(words, F.lit(" .!?")))
-        return F.struct(paragraph["level"].alias("level"), passage.alias("passage"), F.length(words).alias("chars"))
+        passage = F.xxhash64(F.rtrim(words, F.lit(" .!?"))).alias("passage")
+        level, chars = paragraph["level"].alias("level"), F.length(words).alias("chars")
+        return F.struct(level, passage, chars, words.alias("words"))
 
-    sentences = paragraph["sentences"]
-    chosen = F.when(F.size(sentences) > 0, F.array_distinct(sentences)).otherwise(F.array(paragraph["words"]))
-    return F.transform(chosen, describe)
+    return F.transform(F.array_remove(F.array_distinct(F.split(paragraph["words"], _SENTENCE_END)), ""), describe)

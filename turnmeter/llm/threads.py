@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmeter.llm.parents import find_parents, with_whole_hashes
-from turnmeter.llm.quotes import MIN_SENTENCE_CHARS, parse_messages
+from turnmeter.llm.quotes import parse_messages
 from turnmeter.operators.dedupe import first_per_key
 from turnmeter.operators.joins import lookup
 from turnmeter.operators.reuse import iterated, materialized
@@ -22,25 +22,26 @@ MAX_TURNS_PER_ROW = 256
 _EARLIEST = "timestamp_ntz '0001-01-01 00:00:00'"
 
 
-def link_replies(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
+def link_replies(messages: DataFrame) -> DataFrame:
     """Per message: ``sent_at``, the ``parent_id`` that it replies to, and the ``quote_level`` that shows it.
 
-    The parent is the earlier message that wrote most of the shallowest quoted level. A passage counts for all who
-    wrote it, with its characters divided by their number. Ties go to the one that itself quotes most of the deeper
-    levels, then to one that is quoted in full, then to the latest. If a parent is missing from the archive, a
-    nested quotation still leads to an ancestor. A message that quotes nothing known has no parent.
+    The parent is the earlier message that wrote most of the shallowest quoted level. A sentence or a run of words
+    counts for all who wrote it, with its characters divided by their number. Ties go to the one that itself quotes
+    most of the deeper levels, then to one that is quoted in full, then to the latest. If a parent is missing from
+    the archive, a nested quotation still leads to an ancestor. A message that quotes nothing known, or only a
+    stock phrase amid unknown text (``parents.CHANCE_CHARS``), has no parent.
     """
-    return _links(materialized(_parsed(messages, min_sentence_chars).drop("role", "text")))
+    return _links(materialized(_parsed(messages).drop("role", "text")))
 
 
-def conversation_turns(messages: DataFrame, min_sentence_chars: int = MIN_SENTENCE_CHARS) -> DataFrame:
+def conversation_turns(messages: DataFrame) -> DataFrame:
     """Per message: its place in a conversation, its ``role``, and its ``text`` without quotations.
 
     The first reply to a message continues its conversation, and each later one starts a new conversation, so
     every turn answers the one before. ``conversation_id`` is the id of turn 0, and ``thread_id`` that of the
     message from which all these branches come.
     """
-    parsed = materialized(_parsed(messages, min_sentence_chars))
+    parsed = materialized(_parsed(messages))
     texts = first_per_key(parsed.drop("passages"), ["message_id"], ["sent_at", "text", "role"]).drop("sent_at")
     places = _places(materialized(_links(parsed)))
     columns = "thread_id", "conversation_id", "turn", "message_id", "parent_id", "role", "text"
@@ -55,10 +56,10 @@ def chat_rows(turns: DataFrame, max_turns: int = MAX_TURNS_PER_ROW) -> DataFrame
     return parts.agg(F.count("*").alias("n_turns"), in_order.alias("messages"))
 
 
-def _parsed(messages: DataFrame, min_sentence_chars: int) -> DataFrame:
+def _parsed(messages: DataFrame) -> DataFrame:
     sent_at = F.coalesce("sent_at", F.expr(_EARLIEST)).alias("sent_at")
     identified = messages.select("message_id", sent_at, "role", "text").dropna(subset="message_id")
-    return with_whole_hashes(parse_messages(identified, min_sentence_chars))
+    return with_whole_hashes(parse_messages(identified))
 
 
 def _links(parsed: DataFrame) -> DataFrame:
