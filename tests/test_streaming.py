@@ -153,6 +153,40 @@ def test_a_backlog_runs_as_several_batches_with_the_same_result(spark, stream, t
     assert tuples(aggregates.daily_token_table(spark, job.output).read(), "total") == [(7,)]
 
 
+def run_on_reversed_parts(job: Stream, *deliveries: list[dict]) -> None:
+    """One delivery above the batch size, with a file per row, in which the later rows have the older files."""
+    for feed, rows in zip(job.feeds, deliveries):
+        for number, row in enumerate(rows):
+            part = job.folder / feed / f"delivery/part-{number}.parquet"
+            write_table(part, feed, [row])
+            os.utime(part, (time.time() - 60 * number,) * 2)
+    with batches_of(1):
+        job.run()
+
+
+def test_a_large_delivery_of_transcripts_is_timed_in_line_order(spark, stream):
+    job = stream(transcripts.capture_transcripts, "transcript_lines")
+    run_on_reversed_parts(job, transcript("a", reply("u1", at(0)), turn("u2", at(5)), turn("u3", at(7))))
+    stored = tuples(EventStore(spark, job.output).read(), "ext_id", "meta")
+    assert [(key, json.loads(meta)["latency_ms"]) for key, meta in stored] == [("u2", 5000), ("u3", 2000)]
+
+
+def test_the_first_copy_wins_in_a_large_delivery_to_the_inbox(spark, stream):
+    job = stream(capture.capture_inbox, "event_inbox")
+    run_on_reversed_parts(job, [handed_in(ext_id="k", tokens_in=tokens) for tokens in (1, 99)])
+    assert tuples(EventStore(spark, job.output).read(), "tokens_in") == [(1,)]
+
+
+def test_the_first_copy_wins_in_a_large_delivery_of_billing_pages(spark, tmp_path):
+    pages = [usage_page(request(at(), tokens)) for tokens in (1, 99)]
+    editor = Stream(spark, tmp_path / "editor", capture.capture_editor, "turn_ends", "usage_pages", "daily_pages")
+    run_on_reversed_parts(editor, [], pages)
+    assert tuples(EventStore(spark, editor.output).read(), "tokens_in") == [(1,)]
+    spend = Stream(spark, tmp_path / "spend", billing.track_billed_spend, "usage_pages")
+    run_on_reversed_parts(spend, pages)
+    assert tuples(billing.hourly_spend_table(spark, spend.output).read(), "tokens") == [(1,)]
+
+
 def test_keyless_events_are_neither_lost_nor_doubled(spark, stream):
     job = stream(capture.capture_inbox, "event_inbox")
     store = EventStore(spark, job.output)

@@ -50,7 +50,7 @@ _OPTIONS = {
     "offers_path": {"help": "output folder of the offers stream, to stamp events with their session's task"},
     "checkpoint": {"help": "folder for the job's progress"},
     "segments": {"action": "store_true", "help": "transcripts land as text segments, not as Parquet"},
-    "batch_bytes": {"type": int, "help": "work off a backlog in batches of this many bytes"},
+    "batch_bytes": {"type": int, "help": "bytes per batch of a backlog, for the streams that take rows in any order"},
     "report_name": {"choices": reports.REPORTS},
     "stream_name": {"choices": STREAMS},
     "query_name": {"choices": QUERIES, "metavar": "query_name", "help": "one of: %(choices)s"},

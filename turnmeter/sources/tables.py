@@ -88,7 +88,7 @@ SCHEMAS: dict[str, Schema] = {
     "model_prices": {"model": "string", **dict.fromkeys(PRICES.values(), "double")},
 }
 
-# A stream works off a backlog in batches of this many bytes of files, the oldest files first.
+# A stream that can take its rows in any order works off a backlog in batches of this many bytes of files.
 MAX_BATCH_BYTES = 2**28
 _batch_bytes: ContextVar[int | None] = ContextVar("batch_bytes", default=MAX_BATCH_BYTES)
 
@@ -115,22 +115,26 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usage_events")
 
 
-def stream_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the Parquet files in the layout of ``table`` that appear below a folder."""
+def stream_landed(spark: SparkSession, folder: str, table: str, *, any_order: bool = False) -> DataFrame:
+    """A stream of the Parquet files in the layout of ``table`` that appear below a folder.
+
+    The files of a delivery are in no row order, so a batch takes all that have landed. Only a job whose result
+    is the same for rows in ``any_order`` has its backlog cut by size.
+    """
     Location(spark, folder).make_folder()
-    reader = spark.readStream.schema(column_list(SCHEMAS[table])).options(**stream_options())
+    reader = spark.readStream.schema(column_list(SCHEMAS[table])).options(**stream_options(any_order=any_order))
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
-def stream_options() -> dict[str, str]:
+def stream_options(*, any_order: bool = False) -> dict[str, str]:
     # By default a stream ignores a file that was last changed a week before the newest one it has seen.
-    limit = _batch_bytes.get()
+    limit = _batch_bytes.get() if any_order else None
     return {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": str(limit)} if limit else {})
 
 
 @contextmanager
 def batches_of(max_bytes: int | None) -> Iterator[None]:
-    """Streams that are started in the block take this many bytes per batch or, with None, all that has landed."""
+    """``any_order`` streams started in the block take this many bytes per batch or, with None, all that has landed."""
     before = _batch_bytes.set(max_bytes)
     try:
         yield

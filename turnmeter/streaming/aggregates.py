@@ -29,7 +29,7 @@ def track_daily_tokens(
     spark: SparkSession, landing: str, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep the tokens and the billed cost of each day and source current."""
-    messages = stream_landed(spark, landing, "usage_events").filter(is_event("message"))
+    messages = stream_landed(spark, landing, "usage_events", any_order=True).filter(is_event("message"))
     totals = messages.groupBy(day_of().alias("event_day"), "source").agg(*token_totals())
     return keep_current(totals, daily_token_table(spark, path), checkpoint, every)
 
@@ -49,7 +49,7 @@ def watch_tool_errors(
     """
     uses, errors = F.col("tool_uses"), F.col("errors")
     windows = (
-        stream_landed(spark, landing, "usage_events")
+        stream_landed(spark, landing, "usage_events", any_order=True)
         .filter(is_event("tool_use", "error"))
         .groupBy(F.window("ts", "1 hour", "15 minutes"), "project")
         .agg(F.count_if(is_event("tool_use")).alias("tool_uses"), F.count_if(is_event("error")).alias("errors"))
@@ -78,7 +78,7 @@ def track_task_state(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep every session's task current. Its state is its first offer and its last marker."""
-    starts = stream_landed(spark, start_landing, "session_starts")
-    prompts = stream_landed(spark, prompt_landing, "user_prompts")
+    starts = stream_landed(spark, start_landing, "session_starts", any_order=True)
+    prompts = stream_landed(spark, prompt_landing, "user_prompts", any_order=True)
     links = deciding_offers(all_offers(starts, prompts, pattern))
     return keep_current(links, task_state_table(spark, path), checkpoint, every)

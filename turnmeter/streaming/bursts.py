@@ -52,7 +52,7 @@ def track_bursts(
                 dated = merged.withColumn("end_day", stored_day("ended"))
                 stored.replace(spread_by_day(dated, "end_day"), days, progress)
 
-    activity = stream_landed(spark, landing, "usage_events").filter(is_activity())
+    activity = stream_landed(spark, landing, "usage_events", any_order=True).filter(is_activity())
     single_events = activity.select(
         "user_name",
         F.col("ts").alias("started"),

@@ -37,7 +37,7 @@ def track_latency(
             old_bins = stored.read().select(*_KEYS, "max_ms", F.inline("histogram"), F.lit(False).alias("is_new"))
             stored.add(_changed_groups(old_bins.unionByName(turns)), progress)
 
-    binned = timed_turns(stream_landed(spark, landing, "usage_events")).select(
+    binned = timed_turns(stream_landed(spark, landing, "usage_events", any_order=True)).select(
         day_of().alias("event_day"),
         "model",
         F.col("latency_ms").alias("max_ms"),

@@ -42,7 +42,7 @@ def track_task_effort(
                 tasks.add(_added_up(tasks.read_matching(pairs), pairs), progress)
             seen.add(pairs.filter(F.col("sessions") == 1))
 
-    linked = stream_landed(spark, landing, "usage_events").filter(F.col("task_id").isNotNull())
+    linked = stream_landed(spark, landing, "usage_events", any_order=True).filter(F.col("task_id").isNotNull())
     return for_each_batch(linked.select(*_PAIR, "event", "ts", *COUNTERS), add_batch, checkpoint, every)
 
 

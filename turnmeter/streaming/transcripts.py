@@ -38,8 +38,8 @@ def capture_offers(
     every: str | None = None,
 ) -> StreamingQuery:
     """Store the tasks that landing starts and prompts offer, for ``capture_transcripts`` to stamp with."""
-    starts = stream_landed(spark, start_landing, "session_starts")
-    prompts = stream_landed(spark, prompt_landing, "user_prompts")
+    starts = stream_landed(spark, start_landing, "session_starts", any_order=True)
+    prompts = stream_landed(spark, prompt_landing, "user_prompts", any_order=True)
     return keep_current(all_offers(starts, prompts, pattern), offer_table(spark, offers_path), checkpoint, every)
 
 
